@@ -1,0 +1,67 @@
+"""Small-file access on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark does not treat as hidden."""
+    return matching(spark, f"{folder}/[^_.]*")
+
+
+def read_bytes(spark: SparkSession, path: str, length: int | None = None) -> bytes:
+    """The content of a small file, or the first ``length`` bytes of any file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a hidden name and rename it, so that it appears whole or not at all."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(location.toUri(), system.getConf()).rename(draft, location, replacing)
