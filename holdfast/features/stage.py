@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.frames import replace_columns
+from holdfast.sources import files
+
+# Where ``PipelineModel.load`` looks for the class of a stage.
+_METADATA = "metadata/part-00000"
 
 
 @dataclass(eq=False)
@@ -46,7 +51,9 @@ class _StageWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         state = self.stage.save_state(self.sparkSession, path)
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"state": state})
+        kind = type(self.stage)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "uid": self.stage.uid, "state": state}
+        files.write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
 
 
 class _StageReader(MLReader):
@@ -55,7 +62,7 @@ class _StageReader(MLReader):
         self.kind = kind
 
     def load(self, path: str) -> Stage:
-        state = DefaultParamsReader.loadMetadata(path, self.sparkSession)["state"]
+        state = json.loads(files.read_bytes(self.sparkSession, f"{path}/{_METADATA}"))["state"]
         return self.kind.from_state(self.sparkSession, path, state)
 
 

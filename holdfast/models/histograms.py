@@ -117,7 +117,7 @@ class BinnedRows:
             margins = {model: np.full(len(bins), start) for model, start in starts.items()}
             return Block(bins=bins.astype(np.uint8), label=block.label, fold=block.fold, hash=block.hash, margins=margins)
 
-        self._generations = [training.blocks.derive(to_bins)]
+        self._generations = [training.blocks.derive(to_bins, checkpoint=True)]
         self._updates = 0
 
     def histograms(self, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spares every short Python task a delayed acknowledgement on a loopback TCP connection.
+    "spark.python.unix.domain.socket.enabled": "true",
     # The JVM never compiles longer methods, and plans over wide tables easily generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams remember every key they have seen, which outgrows the default on-heap store.
