@@ -1,4 +1,4 @@
-"""The command line: one subcommand per run, and ``query`` for the ready-made analyses."""
+"""The command line: one subcommand per job, and ``query`` for the ready-made analyses."""
 
 from __future__ import annotations
 
@@ -9,29 +9,47 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans import ingestion
 from holdfast.plans.baseline import run_all_in_one, run_quick
 from holdfast.plans.explanation import run_explanation
 from holdfast.plans.exploration import run_churn_factors, run_exploration
 from holdfast.plans.from_exports import run_from_exports
 from holdfast.plans.preparation import FeatureSets, engineer_features, prepare_data
+from holdfast.plans.scoring import score_table
 from holdfast.plans.training import run_ensembles, run_training
 from holdfast.queries import evaluation, explanations, features, ingest, profiling, runs, streams, training
 from holdfast.session import build_session
+from holdfast.sources.mixed import folder_churn_rates
 
-_FOLDERS = ("data_path", "data_folder", "model_folder", "report_folder")
+# A job's parameters without a default are its arguments on the command line.
+JOBS: dict[str, Callable] = {
+    "all-in-one": run_all_in_one,
+    "quick": run_quick,
+    "explore": run_exploration,
+    "factors": run_churn_factors,
+    "prepare": prepare_data,
+    "features": engineer_features,
+    "train": run_training,
+    "ensemble": run_ensembles,
+    "explain": run_explanation,
+    "from-exports": run_from_exports,
+    "score": score_table,
+    "ingest-arff": ingestion.ingest_arff,
+    "ingest-arff-leniently": ingestion.ingest_arff_leniently,
+    "ingest-csv": ingestion.ingest_csv,
+    "export-rates": folder_churn_rates,
+    "conclude": ingestion.conclude_runs,
+    "merge-feed": ingestion.merge_feed,
+}
 
-# Per subcommand: its function, its required paths, and its optional lists of columns.
-RUNS: dict[str, tuple[Callable, Sequence[str], Sequence[str]]] = {
-    "all-in-one": (run_all_in_one, ("data_path", "report_folder"), ()),
-    "quick": (run_quick, ("data_path", "report_folder"), ("features",)),
-    "explore": (run_exploration, ("data_path", "report_folder"), ("features",)),
-    "factors": (run_churn_factors, ("data_path", "report_folder"), ("features",)),
-    "prepare": (prepare_data, ("data_path", "data_folder"), ("exclude", "keep")),
-    "features": (engineer_features, ("data_path", "data_folder"), ()),
-    "train": (run_training, _FOLDERS, ()),
-    "ensemble": (run_ensembles, _FOLDERS, ()),
-    "explain": (run_explanation, ("model_folder", "data_path", "report_folder"), ()),
-    "from-exports": (run_from_exports, ("exports", "output_folder"), ()),
+# The parameters with a default that can be given as options.
+_COLUMN_LIST = {"nargs": "+", "metavar": "COLUMN"}
+_OPTIONS = {
+    "features": _COLUMN_LIST,
+    "exclude": _COLUMN_LIST,
+    "keep": _COLUMN_LIST,
+    "schema": {},
+    "seed": {"type": int},
 }
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -48,13 +66,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (function, paths, column_lists) in RUNS.items():
-        text = inspect.getdoc(function)
+    for name, job in JOBS.items():
+        text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for path in paths:
-            command.add_argument(path)
-        for option in column_lists:
-            command.add_argument(f"--{option}", nargs="+", default=(), metavar="COLUMN")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            elif parameter.name in _OPTIONS:
+                command.add_argument(f"--{parameter.name}", default=parameter.default, **_OPTIONS[parameter.name])
     query = commands.add_parser("query", help="Run one ready-made analysis on a data folder.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("data_dir")
@@ -71,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "query":
         result = QUERIES[options["name"]](spark, options["data_dir"])
     else:
-        result = RUNS[command][0](spark, **options)
+        result = JOBS[command](spark, **options)
     table = result.rows if isinstance(result, FeatureSets) else result
     if output:
         table.write.parquet(output)

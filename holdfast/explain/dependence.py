@@ -56,7 +56,9 @@ def _grids(df: DataFrame, places: list[int], points: int) -> list[np.ndarray]:
         .selectExpr("*", "row_number() OVER (PARTITION BY position ORDER BY value) AS number")
         .where(f"number <= {points}")
     )
-    distributions, few = together(df.sparkSession, lambda: describe_columns(entries, columns, around(*GRID_RANGE)), lowest.collect)
+    distributions, few = together(
+        df.sparkSession, lambda: describe_columns(entries, columns, around(*GRID_RANGE)), lowest.collect
+    )
     distinct = [np.sort([row.value for row in few if row.position == position]) for position in range(len(places))]
     return [
         values if len(values) < points else np.linspace(*map(found.quantile, GRID_RANGE), points)
@@ -73,7 +75,8 @@ def _rescored_in_tasks(df: DataFrame, scorer: Trees | Terms, grids: dict[int, np
             raw, sums = scorer.raw_output(matrix)[:, None], np.zeros(0)
             for place, grid in grids.items():
                 sums = np.append(sums, scorer.probability(raw + scorer.changes(matrix, place, grid[None])).sum(axis=0))
-            yield pa.record_batch({"setting": np.arange(len(sums)), "total": sums, "rows": np.full(len(sums), len(raw))})
+            row_counts = np.full(len(sums), len(matrix))
+            yield pa.record_batch({"setting": np.arange(len(sums)), "total": sums, "rows": row_counts})
 
     partial = df.select(FEATURES).mapInArrow(add_up, "setting bigint, total double, rows bigint")
     return partial.groupBy("setting").agg(*named(mean_probability="sum(total) / sum(rows)"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.explain.records import contributions
-from holdfast.functions.sql import finite, literal, named
+from holdfast.functions.sql import constants, finite, named
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import column_name
 from holdfast.workspace import materialise, together
@@ -26,14 +26,19 @@ def attribution_dependence(records: DataFrame, top: int = DEPENDENCE_FEATURES) -
 
 def dependence_points(records: DataFrame, partners: Mapping[str, str | None]) -> DataFrame:
     """Per feature and sample with a finite value: that value, its contribution and its partner's value."""
-    place = f"array_position(CAST({literal(list(partners))} AS ARRAY<STRING>), feature)"
+    place = f"array_position({constants(partners, 'STRING')}, feature)"
     return (
         records.selectExpr("sample_id", "entries", "inline_outer(entries)")
         .where(f"{place} > 0 AND {finite('value')} IS NOT NULL")
         .selectExpr("*", f"{column_name(list(partners.values()), f'{place} - 1')} AS partner")
         .selectExpr("*", "get(entries, int(array_position(entries.feature, partner)) - 1).value AS beside")
         .selectExpr(
-            "feature", "sample_id", "value AS feature_value", "contribution", "partner", f"{finite('beside')} AS partner_value"
+            "feature",
+            "sample_id",
+            "value AS feature_value",
+            "contribution",
+            "partner",
+            f"{finite('beside')} AS partner_value",
         )
     )
 

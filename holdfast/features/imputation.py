@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from holdfast.features.stage import Projection
-from holdfast.functions.sql import array, finite, literal, named, quote
+from holdfast.functions.sql import array, literal, named, quote
 from holdfast.operators.columns import column_kinds
-from holdfast.operators.quantiles import around, describe_columns
+from holdfast.operators.quantiles import around, describe_columns, median_filling
 from holdfast.workspace import together
 
 
@@ -34,11 +34,6 @@ def commonest_values(df: DataFrame, columns: Sequence[str], most: int = 1) -> di
     return found
 
 
-def filling(medians: Mapping[str, float | None]) -> dict[str, str]:
-    """Per column, SQL that replaces its missing numbers by the given one."""
-    return {name: f"coalesce({finite(quote(name))}, {literal(median)})" for name, median in medians.items()}
-
-
 def fit_imputer(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Projection:
     """Fill numeric columns with their exact median and the others with their commonest value.
 
@@ -47,7 +42,7 @@ def fit_imputer(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     distributions, commonest = together(
         df.sparkSession, lambda: describe_columns(df, numeric, around(0.5)), lambda: commonest_values(df, categorical)
     )
-    expressions = filling({name: found.median for name, found in zip(numeric, distributions)})
+    expressions = median_filling(numeric, distributions)
     kinds = column_kinds(df)
     for name, values in commonest.items():
         if values:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.features.imputation import commonest_values
 from holdfast.features.stage import Projection, Stage
-from holdfast.functions.sql import array, finite, literal, quote
+from holdfast.functions.sql import array, doubles, finite, literal, quote
 from holdfast.operators.quantiles import Distribution, around, describe_columns, per_column
 
 FEATURES = "features"
@@ -68,7 +68,7 @@ class FeatureVector(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         fill, origin, unit = (per_column(values, position="i") for values in (self.fills, self.origins, self.units))
-        raw = f"CAST({array(map(quote, self.columns))} AS ARRAY<DOUBLE>)"
+        raw = doubles(self.columns)
         vector = f"transform({raw}, (x, i) -> (coalesce({finite('x')}, {fill}) - {origin}) / {unit})"
         indicators = [
             f"double(coalesce(string({quote(name)}), {literal(levels[0])}) = {literal(level)})"

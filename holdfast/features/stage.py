@@ -9,8 +9,8 @@ from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.operators.frames import replace_columns
-from holdfast.sources import files
 
 # Where ``PipelineModel.load`` looks for the class of a stage.
 _METADATA = "metadata/part-00000"

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or lies under it."""
+    inner, outer = (system.makeQualified(location) for system, location in (_locate(spark, p) for p in (path, folder)))
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _locate(spark, path)

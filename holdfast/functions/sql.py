@@ -56,9 +56,23 @@ def finite(number: str) -> str:
     return f"if(abs(double({number})) < double('inf'), double({number}), NULL)"
 
 
+def doubles(columns: Iterable[str]) -> str:
+    """Numeric columns as one array of doubles."""
+    return f"CAST({array(map(quote, columns))} AS ARRAY<DOUBLE>)"
+
+
+def constants(values: Iterable, sql_type: str) -> str:
+    """An array of constants that has its type even if it is empty or all null."""
+    return f"CAST({literal(values)} AS ARRAY<{sql_type}>)"
+
+
 def finite_array(columns: Iterable[str]) -> str:
-    """Numeric columns as one array of doubles in which everything missing is null."""
-    return f"transform(CAST({array(map(quote, columns))} AS ARRAY<DOUBLE>), x -> {finite('x')})"
+    """Numeric columns as one array of doubles in which everything missing is null.
+
+    A plan that reads only some entries of this array also reads only their columns.
+    """
+    entries = [finite(quote(name)) for name in columns]
+    return array(entries) if entries else doubles([])
 
 
 def share(part: str, whole: str) -> str:

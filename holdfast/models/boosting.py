@@ -47,9 +47,13 @@ class Boosting(Learner):
     second_order: bool = False
 
     @classmethod
-    def fit_together(cls, training: TrainingSet, fits: Sequence[Fit], deadline: float = math.inf) -> list[TreeModel | None]:
+    def fit_together(
+        cls, training: TrainingSet, fits: Sequence[Fit], deadline: float = math.inf
+    ) -> list[TreeModel | None]:
         edges, folds = bin_edges(training), [fit.held_out for fit in fits]
-        classes = training.blocks.sums(lambda block: [np.bincount(block.label[block.fold != f], minlength=2) for f in folds])
+        classes = training.blocks.sums(
+            lambda block: [np.bincount(block.label[block.fold != fold], minlength=2) for fold in folds]
+        )
         boosters = [_Booster(fit, sizes, len(training.names), training.seed) for fit, sizes in zip(fits, classes)]
         running = dict(enumerate(boosters))
 
@@ -105,8 +109,15 @@ class _Booster:
         wanted = [self._by_size(parent)[0] for parent in self.parents] or [self.root]
         slot_of = {node: slot for slot, node in enumerate(wanted)}
         slots = np.array([slot_of.get(node, -1) for node in self.nodes])
-        draw = len(self.finished)
-        return Request(self.held_out, self.settings.subsample, draw, self.places, self.routes, slots, joined(self.recent))
+        return Request(
+            held_out=self.held_out,
+            subsample=self.settings.subsample,
+            draw=len(self.finished),
+            places=self.places,
+            tree=self.routes,
+            slots=slots,
+            recent=joined(self.recent),
+        )
 
     def grow(self, histograms: np.ndarray) -> None:
         if self.parents:
@@ -135,7 +146,8 @@ class _Booster:
                     node = (False, names[place], edges[place][last_bin], left, left + 1, 0.0, gains[node_no])
                 rows.append((tree_no, node_no, False, covers[node_no], *node))
         columns = "tree_no node_no missing_left cover is_leaf feature threshold left_no right_no leaf_value gain"
-        return TreeModel(Trees.from_nodes(pd.DataFrame(rows, columns=columns.split()), names, self.start, averaged=False))
+        nodes = pd.DataFrame(rows, columns=columns.split())
+        return TreeModel(Trees.from_nodes(nodes, names, self.start, averaged=False))
 
     def _begin_tree(self) -> None:
         drawn = np.random.default_rng([self.seed, len(self.finished)]).permutation(self.width)
@@ -190,4 +202,5 @@ class _Booster:
         steps = [(n.place, n.last_bin, left_of[n]) if n in left_of else (0, BINS, i) for i, n in enumerate(self.nodes)]
         worth = np.array([-node.gradient / max(node.hessian + settings.l2, 1e-12) for node in self.nodes])
         depth = max(node.depth for node in self.nodes)
-        self.routes = Routes(np.zeros(1, int), *np.array(steps).T.copy(), quantised(settings.learning_rate * worth), depth)
+        place, last_bin, left = map(np.array, zip(*steps))
+        self.routes = Routes(np.zeros(1, int), place, last_bin, left, quantised(settings.learning_rate * worth), depth)

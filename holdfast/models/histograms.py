@@ -9,11 +9,10 @@ import numpy as np
 
 from holdfast.features.scaling import FEATURES
 from holdfast.functions.batches import logistic
-from holdfast.functions.randomness import row_hash, uniform
+from holdfast.functions.randomness import uniform
 from holdfast.functions.sql import literal, named
 from holdfast.models.training import TrainingSet
 from holdfast.operators.blocks import Block
-from holdfast.operators.columns import KEY
 
 BINS = 32
 ROWS_FOR_BIN_EDGES = 20_000
@@ -98,9 +97,8 @@ def bin_edges(training: TrainingSet) -> list[np.ndarray]:
 
     As in MLlib, the candidates come from a bounded sample; every row counts when choosing among them.
     """
-    one_in = -(-training.size() // ROWS_FOR_BIN_EDGES)
     quantiles = (
-        training.frame.where(f"pmod({row_hash(KEY, training.seed, 'bins')}, {one_in}) = 0")
+        training.sample(ROWS_FOR_BIN_EDGES, "bins")
         .selectExpr(f"posexplode({FEATURES}) AS (place, value)")
         .groupBy("place")
         .agg(*named(edges=f"percentile(value, {literal(np.arange(1, BINS) / BINS)})"))
@@ -115,7 +113,8 @@ class BinnedRows:
         def to_bins(block: Block) -> Block:
             bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, block.features.T)])
             margins = {model: np.full(len(bins), start) for model, start in starts.items()}
-            return Block(bins=bins.astype(np.uint8), label=block.label, fold=block.fold, hash=block.hash, margins=margins)
+            kept = {"label": block.label, "fold": block.fold, "hash": block.hash}
+            return Block(bins=bins.astype(np.uint8), margins=margins, **kept)
 
         self._generations = [training.blocks.derive(to_bins, checkpoint=True)]
         self._updates = 0
@@ -133,7 +132,10 @@ class BinnedRows:
         """Add finished trees to the margins of the listed models, and forget the other models."""
 
         def advance(block: Block) -> Block:
-            margins = {m: block.margins[m] + (trees.output(block.bins) if trees else 0.0) for m, trees in recent.items()}
+            margins = {
+                model: block.margins[model] + (trees.output(block.bins) if trees else 0.0)
+                for model, trees in recent.items()
+            }
             return Block(**{**vars(block), "margins": margins})
 
         self._updates += 1

@@ -68,7 +68,8 @@ class Term(NamedTuple):
         """The term as an expression."""
         value = f"get({FEATURES}, {self.place})"
         low, high, center, spread, coefficient = map(literal, self[1:])
-        return f"if({value} IS NULL, 0D, {coefficient} * (least(greatest({value}, {low}), {high}) - {center}) / {spread})"
+        clamped = f"least(greatest({value}, {low}), {high})"
+        return f"if({value} IS NULL, 0D, {coefficient} * ({clamped} - {center}) / {spread})"
 
     def of(self, values: np.ndarray) -> np.ndarray:
         """The term for given values, NaN standing for missing."""

@@ -139,7 +139,7 @@ class NeuralNetwork(Learner):
         best, best_loss = None, math.inf
         for done in range(0, self.max_iterations, self.stint):
             model = network.setMaxIter(min(self.stint, self.max_iterations - done)).fit(rows.where(f"NOT {is_aside}"))
-            chances = model.transform(rows.where(is_aside)).select("label", vector_to_array("_chances").alias("chances"))
+            chances = model.transform(rows.where(is_aside)).withColumn("chances", vector_to_array("_chances"))
             loss = chances.selectExpr("avg(-ln(greatest(get(chances, int(label)), 1e-15)))").collect()[0][0] or 0.0
             if loss >= best_loss:
                 break

@@ -51,6 +51,11 @@ class TrainingSet:
         """The rows outside the held-out fold."""
         return self.frame.where(f"fold <> {held_out}")
 
+    def sample(self, about: int, purpose: str) -> DataFrame:
+        """Roughly ``about`` random rows, or all if there are fewer, with a random number ``shuffle``."""
+        shuffled = self.frame.selectExpr("*", f"{row_hash(KEY, self.seed, purpose)} AS shuffle")
+        return shuffled.where(f"pmod(shuffle, {self.size()}) < {about}")
+
     @property
     def blocks(self) -> RowBlocks:
         """The rows as blocks with ``features``, ``label``, ``fold`` and a random ``hash``."""

@@ -162,7 +162,8 @@ class Trees:
             cut, missing_left = self.threshold[node], bool(self.missing_left[node])
             sides = ((low, min(high, cut), missing_left), (max(low, cut), high, not missing_left))
             for child, (start, end, gets_missing) in zip(self.children[node].tolist(), sides):
-                narrowed = Condition(start, end, takes_missing and gets_missing, share * self.cover[child] / self.cover[node])
+                child_share = share * self.cover[child] / self.cover[node]
+                narrowed = Condition(start, end, takes_missing and gets_missing, child_share)
                 stack.append((child, conditions | {place: narrowed}))
         return leaves
 
@@ -198,7 +199,8 @@ class TreeModel(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         trees = self.scorer
-        return df.withColumn("probability", map_matrix(lambda rows: trees.probability(trees.raw_output(rows)), FEATURES))
+        chance = map_matrix(lambda rows: trees.probability(trees.raw_output(rows)), FEATURES)
+        return df.withColumn("probability", chance)
 
     def save_state(self, spark: SparkSession, folder: str) -> dict:
         self.scorer.node_table(spark).coalesce(1).write.parquet(f"{folder}/nodes")

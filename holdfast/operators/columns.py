@@ -21,7 +21,11 @@ DATE_WORDS = ("date", "time", "created", "modified", "timestamp")
 
 NEAR_UNIQUE_SHARE = 0.95
 
-_KINDS = {
+# The column of a customer's monthly value, and the one that stands in for it in prepaid data.
+VALUE_COLUMN = "monthly_charges"
+VALUE_FALLBACK = "user_spendings"
+
+KINDS = {
     "integer": T.IntegralType,
     "float": T.FractionalType,
     "text": T.StringType,
@@ -33,7 +37,7 @@ _KINDS = {
 def column_kinds(df: DataFrame) -> dict[str, str]:
     """Each column's kind: integer, float, text, boolean, timestamp or other."""
     return {
-        column.name: next((kind for kind, types in _KINDS.items() if isinstance(column.dataType, types)), "other")
+        column.name: next((kind for kind, types in KINDS.items() if isinstance(column.dataType, types)), "other")
         for column in df.schema
     }
 
@@ -78,6 +82,8 @@ def normalise_label(df: DataFrame, label: str) -> DataFrame:
     Whole numbers pass through. Null stays null, as the outcome is then not known yet.
     """
     column = quote(label)
+    if isinstance(df.schema[label].dataType, T.IntegerType):
+        return df
     if column_kinds(df)[label] == "text":
         return df.withColumn(label, F.expr(text_label(column)))
     whole = f"try_cast({column} AS INT)"
@@ -89,7 +95,7 @@ def labelled(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.where(f"{quote(label)} IN (0, 1)")
 
 
-def with_value_column(df: DataFrame, name: str = "monthly_charges", fallback: str = "user_spendings") -> DataFrame:
+def with_value_column(df: DataFrame, name: str = VALUE_COLUMN, fallback: str = VALUE_FALLBACK) -> DataFrame:
     """Let ``fallback`` stand in for the customer's monthly value when the table has no column ``name``."""
     if name in df.columns or fallback not in df.columns:
         return df

@@ -44,7 +44,8 @@ def with_outcomes(scores: DataFrame, customers: DataFrame, *keep: str, label: st
 
 def confusion_aggregates() -> dict[str, str]:
     """SQL aggregates over scores for the four confusion counts."""
-    return {name: f"count_if({predicted_class()} = {said} AND label = {was})" for name, (said, was) in _OUTCOMES.items()}
+    predicted = predicted_class()
+    return {name: f"count_if({predicted} = {said} AND label = {was})" for name, (said, was) in _OUTCOMES.items()}
 
 
 def with_class_metrics(counts: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
     ``churned`` and ``retained`` count the rows with that probability, and ``hits`` and ``alarms`` the
     churned and retained rows at or above it; ``hits_total`` and ``alarms_total`` are the class sizes.
     """
-    counts = scores.groupBy(*by, "probability").agg(*named(churned="count_if(label = 1)", retained="count_if(label = 0)"))
+    classes = named(churned="count_if(label = 1)", retained="count_if(label = 0)")
+    counts = scores.groupBy(*by, "probability").agg(*classes)
     return running_totals(counts, by, [F.desc("probability")], point_no="1", hits="churned", alarms="retained")
 
 

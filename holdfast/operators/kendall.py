@@ -16,13 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.features.imputation import filling
 from holdfast.functions.batches import to_vector
 from holdfast.functions.sql import array, named
 from holdfast.operators.frames import Lookup, local_frame, union_all
 from holdfast.operators.ordering import with_strips
 from holdfast.operators.pairs import column_pairs, name_pairs
-from holdfast.operators.quantiles import around, describe_columns
+from holdfast.operators.quantiles import around, describe_columns, median_filling
 from holdfast.workspace import materialise
 
 MIN_STRIP_POINTS = 8192
@@ -39,7 +38,7 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     columns = sorted(columns)
     distributions = describe_columns(df, columns, around(0.5))
-    filled = filling({name: found.median for name, found in zip(columns, distributions)})
+    filled = median_filling(columns, distributions)
     points = materialise(
         column_pairs(df.selectExpr(f"{array(filled.values())} AS values"), len(columns))
         .groupBy("pair", "x", "y")
@@ -97,7 +96,8 @@ def _strips(points: DataFrame, most_points: int) -> list[DataFrame]:
         add(points.where("x_strip % 2 = 0"), "x_strip", x="x")
         add(points.where("y_strip % 2 = 0"), "y_strip", x="x_strip")
 
-        points = points.groupBy("pair", *named(x="double(x_strip)", y="double(y_strip)")).agg(*named(weight="sum(weight)"))
+        grid = points.groupBy("pair", *named(x="double(x_strip)", y="double(y_strip)"))
+        points = grid.agg(*named(weight="sum(weight)"))
         most_points = (2 * (most_points // size) + 2) ** 2
         if most_points > MAX_GRID_POINTS:
             points = materialise(points)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array, finite, literal, named, quote
+from holdfast.functions.sql import constants, doubles, finite, literal, named, quote
 from holdfast.operators.frames import local_frame
 
 # Doubles span fewer than 1,500 powers of e, which bounds the buckets of the first scan.
@@ -103,14 +103,13 @@ def cells(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
 
     Missing values (null, NaN, infinite) are null.
     """
-    values = f"CAST({array(map(quote, columns))} AS ARRAY<DOUBLE>)"
-    long = df.selectExpr(*keep, f"posexplode({values}) AS (position, value)")
+    long = df.selectExpr(*keep, f"posexplode({doubles(columns)}) AS (position, value)")
     return long.withColumn("value", F.expr(finite("value")))
 
 
 def per_column(values: Sequence, sql_type: str = "DOUBLE", position: str = "position") -> str:
     """SQL that picks, from one constant per column, that of the column at ``position``."""
-    return f"get(CAST({literal(values)} AS ARRAY<{sql_type}>), int({position}))"
+    return f"get({constants(values, sql_type)}, int({position}))"
 
 
 def column_name(columns: Sequence[str], position: str = "position") -> str:
@@ -129,6 +128,12 @@ def describe_columns(df: DataFrame, columns: Sequence[str], positions: Positions
     return describe(values_of, len(columns), positions)
 
 
+def median_filling(columns: Sequence[str], distributions: Iterable[Distribution]) -> dict[str, str]:
+    """Per column, SQL that replaces its missing numbers by its median, if it has one."""
+    medians = (literal(found.median) for found in distributions)
+    return {name: f"coalesce({finite(quote(name))}, {median})" for name, median in zip(columns, medians)}
+
+
 def describe(
     values_of: Callable[[Collection[int]], DataFrame], series_count: int, positions: Positions | None = None
 ) -> list[Distribution]:

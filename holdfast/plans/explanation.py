@@ -11,7 +11,6 @@ from holdfast.explain.shuffling import auc_lost_by_shuffling
 from holdfast.features.scaling import FEATURES
 from holdfast.functions.randomness import DEFAULT_SEED
 from holdfast.functions.sql import literal, named
-from holdfast.operators.blocks import evenly_partitioned
 from holdfast.operators.columns import KEY, LABEL, labelled, measure_columns
 from holdfast.operators.quantiles import column_name
 from holdfast.plans import outputs
@@ -34,10 +33,10 @@ def run_explanation(
     """
     reports, saved = ReportFolder(spark, report_folder), SavedModels(spark, model_folder)
     name = saved.latest(TREE_FAMILIES)
-    customers = labelled(load_customers(spark, data_path))
+    customers = labelled(load_customers(spark, data_path, spread=True))
     loaded = saved.load([name], measure_columns(customers))
     model, names = loaded.models[name], loaded.columns
-    rows = evenly_partitioned(loaded.with_features(customers).select(KEY, LABEL, FEATURES), customers.count())
+    rows = materialise(loaded.with_features(customers).select(KEY, LABEL, FEATURES))
 
     partners = tree_shapley.top_partners(tree_shapley.interaction_strengths(rows, model.scorer))
     explained, importances, *_ = together(
@@ -55,7 +54,9 @@ def run_explanation(
     together(
         spark,
         lambda: reports.write_table("shapley_dependence", per_row),
-        lambda: reports.write_summary("partial_dependence", partial_dependence(rows, model, names, leading[:CURVE_FEATURES])),
+        lambda: reports.write_summary(
+            "partial_dependence", partial_dependence(rows, model, names, leading[:CURVE_FEATURES])
+        ),
     )
 
     sizes = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.columns import KEY, LABEL, labelled
 from holdfast.operators.sampling import train_test_split
+from holdfast.plans.ingestion import conclude_runs, ingest_arff_leniently
 from holdfast.queries.inputs import ACCOUNT, DESCRIPTIVE, MONTHLY_VALUE, fresh_reports, measure_list, subscribers
 from holdfast.sources import arff, delimited, mixed, run_reports, snapshots
 from holdfast.sources.records import TypedColumn
@@ -24,21 +25,21 @@ def arff_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {ACCOUNT: "double", MONTHLY_VALUE: "double", "tariff": "string"}
     shown = [TypedColumn(name, sql_type, name, (sql_type,)) for name, sql_type in types.items()]
     null_cells = "if(status = 'ok', size(cells) - size(array_compact(cells)), NULL) AS null_cells"
-    verdicts, _ = together(spark, lambda: export.select(shown, null_cells), lambda: export.store(scratch_folder(spark, "arff")))
+    folder = scratch_folder(spark, "arff")
+    verdicts, _ = together(spark, lambda: export.select(shown, null_cells), lambda: export.store(folder))
     return verdicts
 
 
 def arff_lenient_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every ARFF export as a number if it can be one, whatever its header declares."""
-    export = arff.parse_arff_leniently(_export_lines(spark, data_dir))
-    fresh_reports(spark).write_table("rejected_lines", export.rejections)
-    return export.cells
+    return ingest_arff_leniently(spark, _export_lines(spark, data_dir), scratch_folder(spark, "reports"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the CSV exports as a typed table; returns every accepted cell with its column's inferred type."""
     export = delimited.parse_csv(_export_lines(spark, data_dir, ".csv"))
-    cells, _ = together(spark, lambda: delimited.typed_cells(export), lambda: export.store(scratch_folder(spark, "csv")))
+    folder = scratch_folder(spark, "csv")
+    cells, _ = together(spark, lambda: delimited.typed_cells(export), lambda: export.store(folder))
     return cells
 
 
@@ -56,13 +57,7 @@ def metrics_report_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's best model, grade, lift over the baseline and top predictors."""
-    reports, folder = load_table(spark, data_dir, "run_reports"), fresh_reports(spark)
-    conclusions, _ = together(
-        spark,
-        lambda: folder.write_table("conclusions", run_reports.conclusions(reports)),
-        lambda: folder.write_table("unreadable_runs", run_reports.unreadable_runs(reports)),
-    )
-    return conclusions
+    return conclude_runs(spark, load_table(spark, data_dir, "run_reports"), scratch_folder(spark, "reports"))
 
 
 def unreadable_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from holdfast.workspace import scratch_folder
 
 SUBSCRIBERS = "subscribers"
 ACCOUNT = "user_account_id"
+SERIAL = "sim_serial"
 MONTHLY_VALUE = "user_spendings"
 CATEGORIES = ("tariff", "sales_area", "auto_reload")
 
 # The columns of a subscriber that are neither key, measure nor label.
-DESCRIPTIVE = (ACCOUNT, "sim_serial", *CATEGORIES, "customer_note", "created_at")
+DESCRIPTIVE = (ACCOUNT, SERIAL, *CATEGORIES, "customer_note", "created_at")
 
 
 def subscribers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.features.cleaning import fit_cleaner
 from holdfast.operators import churn_factors, columns, correlation, kendall, profiling, quality, revenue
 from holdfast.operators.columns import LABEL, labelled
-from holdfast.queries.inputs import CATEGORIES, MONTHLY_VALUE, subscribers, subscribers_and_measures
+from holdfast.queries.inputs import CATEGORIES, subscribers, subscribers_and_measures
 from holdfast.sources.snapshots import DELIVERY
 from holdfast.sources.tables import load_table
 
@@ -99,7 +99,8 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly revenue lost to churn and the return on retention, overall and per tariff."""
-    return revenue.business_impact(subscribers(spark, data_dir), MONTHLY_VALUE, by="tariff")
+    valued = columns.with_value_column(subscribers(spark, data_dir))
+    return revenue.business_impact(valued, columns.VALUE_COLUMN, by="tariff")
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered snapshot's measures, filled and standardised like the labelled subscribers'."""
     folder = _fresh_folder(spark)
-    snapshots.scale_snapshots(_feed(spark, data_dir), *subscribers_and_measures(spark, data_dir), folder).awaitTermination()
+    table, measures = subscribers_and_measures(spark, data_dir)
+    snapshots.scale_snapshots(_feed(spark, data_dir), table, measures, folder).awaitTermination()
     return folder.appended()
 
 

@@ -11,17 +11,18 @@ from holdfast.functions.sql import literal
 from holdfast.models.ensembles import stacking_combiner
 from holdfast.models.families import BASELINE_FAMILIES, CORE_FAMILIES, CORE_FAMILY_NAMES, ENSEMBLE_FAMILIES
 from holdfast.models.knn import neighbour_votes
-from holdfast.models.training import Learner, TrainingSet, fit_models, long_scores, probability_column, side_by_side_scorer
+from holdfast.models.training import Learner, TrainingSet, fit_models, probability_column, side_by_side_scorer
 from holdfast.models.trees import TreeModel
 from holdfast.models.validation import auc_intervals, cross_fit, cross_validate
 from holdfast.operators.columns import KEY, LABEL, labelled
 from holdfast.operators.quantiles import around, describe_columns
 from holdfast.operators.sampling import stratified_folds, train_test_split
 from holdfast.plans.exploration import TOP_FEATURES, forest_ranking
+from holdfast.plans.scoring import score_table
 from holdfast.plans.training import tune_family, validation_split
-from holdfast.queries.inputs import fresh_reports, subscribers, subscribers_and_measures
-from holdfast.sources.saved_models import SavedModels
+from holdfast.queries.inputs import SUBSCRIBERS, fresh_reports, subscribers, subscribers_and_measures
 from holdfast.sources.stores import ModelStore
+from holdfast.sources.tables import table_path
 from holdfast.workspace import concurrently, scratch_folder
 
 
@@ -138,26 +139,25 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's scores from two models before they are saved and after they are loaded back."""
     table, measures = subscribers_and_measures(spark, data_dir)
     vector = fit_feature_vector(labelled(table), measures)
+    learners = {name: BASELINE_FAMILIES[name] for name in ("random_forest", "logistic_regression")}
     with TrainingSet(vector.transform(table), measures) as training:
-        models = fit_models(training, {name: BASELINE_FAMILIES[name] for name in ("random_forest", "logistic_regression")})
+        models = fit_models(training, learners)
     store = ModelStore(spark, scratch_folder(spark, "models"))
     for name, model in models.items():
         store.save(name, chain(vector, model))
 
     reloaded = {f"reloaded_{name}": model for name, model in zip(models, concurrently(spark, store.load, models))}
     scorer = chain(vector, side_by_side_scorer(models), side_by_side_scorer(reloaded))
-    pairs = ", ".join(f"{literal(name)}, {probability_column(name)}, reloaded_{probability_column(name)}" for name in models)
+    columns = {name: probability_column(name) for name in models}
+    pairs = ", ".join(f"{literal(name)}, {column}, reloaded_{column}" for name, column in columns.items())
+    is_latest = f"model = {literal(store.latest().name)} AS is_latest"
     return (
         scorer.transform(subscribers(spark, data_dir, spread=True))
         .selectExpr(KEY, f"stack({len(models)}, {pairs}) AS (model, probability, reloaded_probability)")
-        .selectExpr("model", KEY, f"model = {literal(store.latest().name)} AS is_latest", "probability", "reloaded_probability")
+        .selectExpr("model", KEY, is_latest, "probability", "reloaded_probability")
     )
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's score under every saved model, stored as a table."""
-    loaded = SavedModels(spark, data_dir).load()
-    rows = loaded.with_features(subscribers(spark, data_dir, spread=True)).select(KEY, FEATURES)
-    scores = long_scores(side_by_side_scorer(loaded.models).transform(rows), list(loaded.models), KEY)
-    predicted = scores.selectExpr("model", KEY, "probability", f"{predicted_class()} AS prediction")
-    return fresh_reports(spark).write_table("scores", predicted)
+    return score_table(spark, data_dir, table_path(data_dir, SUBSCRIBERS), scratch_folder(spark, "scores"))

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation costs several trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spares every short Python task a delayed acknowledgement on a loopback TCP connection.
     "spark.python.unix.domain.socket.enabled": "true",
     # The JVM never compiles longer methods, and plans over wide tables easily generate them.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import literal, named
 from holdfast.functions.text import arff_text, arff_value, decimal_or_null, split_cells, trimmed
+from holdfast.operators.columns import VALUE_COLUMN, VALUE_FALLBACK
 from holdfast.sources.lines import by_file, trimmed_lines
 from holdfast.sources.records import HAS_BAD_NUMBER, Export
 from holdfast.workspace import materialise
@@ -47,7 +48,7 @@ def parse_arff(lines: DataFrame) -> Export:
             "* EXCEPT (declared, kinds)",
             f"transform({_DECLARATIONS}, line -> {arff_text(f'regexp_extract(line, {_NAME_AND_TYPE})')}) AS names",
             f"transform(kinds, kind -> if(lower(kind) IN {NUMERIC_TYPES}, 'double', 'string')) AS types",
-            f"transform(kinds, kind -> if(startswith(kind, '{{') AND endswith(kind, '}}'), {listed}, NULL)) AS nominals",
+            f"transform(kinds, kind -> if(kind LIKE '{{%}}', {listed}, NULL)) AS nominals",
         )
     )
     has_bad_nominal = "array_contains(zip_with(cells, nominals, (cell, listed) -> array_contains(listed, cell)), false)"
@@ -73,7 +74,7 @@ class LenientExport:
 
 
 def parse_arff_leniently(
-    lines: DataFrame, value_column: str = "monthly_charges", fallback: str = "user_spendings"
+    lines: DataFrame, value_column: str = VALUE_COLUMN, fallback: str = VALUE_FALLBACK
 ) -> LenientExport:
     """Read every file that has a data section, trusting only the names in its header.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.functions.labels import text_label
 from holdfast.functions.sql import finite, literal, named, quote
 from holdfast.functions.text import arff_value, csv_value, decimal_or_null, split_cells, trimmed
 from holdfast.operators.columns import column_kinds, find_label
 from holdfast.operators.frames import local_frame, union_all
-from holdfast.sources import arff, delimited, files
+from holdfast.sources import arff, delimited
 from holdfast.sources.lines import LABEL_PLACE, by_file, read_lines, trimmed_lines
 from holdfast.sources.tables import detect_format
 from holdfast.workspace import concurrently
@@ -50,13 +51,14 @@ def export_churn_rates(lines: DataFrame) -> DataFrame:
         .where(f"if(is_arff, {arff.IS_RECORD}, line_no > header_line)")
         .selectExpr("*", f"{cells} AS cells")
         .selectExpr("*", f"{trimmed('get(cells, target_place)')} AS cell")
-        .selectExpr(*_FILE, "size(cells) = width AS is_whole", f"if(is_arff, {arff_value('cell')}, {csv_value('cell')}) AS target")
+        .selectExpr("*", f"if(is_arff, {arff_value('cell')}, {csv_value('cell')}) AS target")
+        .selectExpr(*_FILE, "size(cells) = width AS is_whole", "target")
     )
     return _rates(records, layouts.table)
 
 
 def folder_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """``export_churn_rates`` for a folder of ARFF, CSV and Parquet files."""
+    """Give the format, label column and churn rate of each ARFF, CSV and Parquet file in a folder."""
     paths = files.data_files(spark, folder)
     if not paths:
         raise FileNotFoundError(f"There are no export files in {folder}.")

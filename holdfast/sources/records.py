@@ -12,6 +12,7 @@ from holdfast.operators.columns import KEY
 from holdfast.operators.frames import collect_bounded
 from holdfast.operators.ordering import running_totals
 from holdfast.sources.lines import by_file
+from holdfast.sources.report_folder import ReportFolder
 from holdfast.workspace import together
 
 MAX_COLUMNS = 5_000
@@ -83,7 +84,8 @@ class Export:
         )
         slots = f"CAST(array({', '.join(places)}) AS ARRAY<INT>) AS slots"
         values = (
-            f"try_cast(if(status = 'ok', get(cells, get(slots, {index})), NULL) AS {column.sql_type}) AS {quote(column.name)}"
+            f"try_cast(if(status = 'ok', get(cells, get(slots, {index})), NULL) AS {column.sql_type})"
+            f" AS {quote(column.name)}"
             for index, column in enumerate(columns)
         )
         located = by_file(self.layouts.selectExpr("* EXCEPT (names, types)", slots)).join(self.records)
@@ -98,11 +100,13 @@ class Export:
             extra = [f"lines_through - last_line + line_no AS {KEY}"]
         return export.select(columns, *extra).where("status = 'ok'").drop("status")
 
-    def store(self, folder: str) -> None:
-        """Write the good records to ``records`` and the file, line and reason of the others to ``rejected``."""
+    def store(self, folder: str) -> DataFrame:
+        """Write the good records to ``records`` and return them; ``rejected`` gets the others' places and reasons."""
+        output = ReportFolder(self.records.sparkSession, folder)
         rejected = self.records.where("status <> 'ok'").selectExpr("file_name", "line_no", "status AS reason")
-        together(
-            self.records.sparkSession,
-            lambda: self.typed_table().write.mode("overwrite").parquet(f"{folder}/records"),
-            lambda: rejected.write.mode("overwrite").parquet(f"{folder}/rejected"),
+        stored, _ = together(
+            output.spark,
+            lambda: output.write_table("records", self.typed_table()),
+            lambda: output.write_table("rejected", rejected),
         )
+        return stored

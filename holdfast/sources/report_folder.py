@@ -10,8 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.operators.frames import collect_bounded
-from holdfast.sources import files
+
+_FORMAT_OPTIONS = {
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+}
 
 
 @dataclass(frozen=True)
@@ -23,7 +28,7 @@ class ReportFolder:
 
     def write_table(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a result of any size in parallel, replacing an earlier one, and return it as stored."""
-        options = {"header": True, "escape": '"', "ignoreNullFields": False}
+        options = _FORMAT_OPTIONS.get(file_format, {})
         df.write.save(f"{self.path}/{name}", file_format, mode="overwrite", **options)
         return self.spark.read.load(f"{self.path}/{name}", file_format, df.schema, **options)
 

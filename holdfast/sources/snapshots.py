@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.functions.sql import quote
 from holdfast.operators.columns import KEY, LABEL, normalise_label
-from holdfast.sources import files
 from holdfast.workspace import materialise
 
 DELIVERY = "delivery_id"

@@ -16,8 +16,8 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast import files
 from holdfast.features.stage import chain
-from holdfast.sources import files
 from holdfast.sources.report_folder import ReportFolder
 from holdfast.sources.tables import READ_ERRORS
 
@@ -59,7 +59,7 @@ class SplitStore:
             finished = files.exists(self.spark, f"{self._sets}/_SUCCESS")
             return finished and self._sizes(StructType.fromJson(manifest["schema"])) == manifest["rows"]
         except (StoreError, *READ_ERRORS) as error:
-            log.info("The sets in %s cannot be used: %s", self.folder, str(error).splitlines()[0])
+            log.info("The sets in %s cannot be used: %s", self.folder, str(error).partition("\n")[0])
             return False
 
     def load_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.functions.sql import quote
 from holdfast.operators.columns import KEY, LABEL, find_label, normalise_label
-from holdfast.sources import files
 from holdfast.sources.arff import parse_arff
 from holdfast.sources.lines import read_lines
 from holdfast.workspace import materialise
@@ -34,19 +34,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """A table of a data folder.
+    """A table of a data folder."""
+    return read_parquet(spark, table_path(folder, name), spread)
+
+
+def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """A Parquet file or folder.
 
     ``spread`` is for jobs that work hard on each row: a table too small to give every core a block of
     its own is then dealt out among them. A larger table is never shuffled for this.
     """
-    path = table_path(folder, name)
     table = spark.read.parquet(path)
     if not spread:
         return table
     size, cores = files.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK + 1)
     is_lumpy = tasks > 1 and size < cores * _BYTES_THAT_FILL_A_TASK
-    return table.repartition(tasks, quote(table.columns[0])) if is_lumpy else table
+    return table.repartition(tasks, quote(KEY if KEY in table.columns else table.columns[0])) if is_lumpy else table
 
 
 def detect_format(spark: SparkSession, path: str) -> str:
@@ -71,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     return spark.read.csv(path, schema=schema, inferSchema=schema is None, **options)
 
 
-def read_table(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, file_format: str | None = None, spread: bool = False) -> DataFrame:
     """The table at a path, with a unique ``row_id`` added if it has none. Bad ARFF records are left out."""
     file_format = file_format or detect_format(spark, path)
     if file_format == "arff":
@@ -81,26 +85,28 @@ def read_table(spark: SparkSession, path: str, file_format: str | None = None) -
         return export.typed_table(with_key=True).drop("file_name", "line_no")
     if file_format not in FORMATS:
         raise ValueError(f"The format must be one of {FORMATS}, not {file_format!r}.")
-    table = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+    table = read_csv(spark, path) if file_format == "csv" else read_parquet(spark, path, spread)
     if KEY in table.columns:
         return table
     return materialise(table.selectExpr(f"monotonically_increasing_id() AS {KEY}", "*"))
 
 
-def read_first(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_first(spark: SparkSession, paths: str | Sequence[str], spread: bool = False) -> DataFrame:
     """The table at the first of the candidate paths that loads."""
     failures = []
     for path in [paths] if isinstance(paths, str) else paths:
         try:
-            return read_table(spark, path)
+            return read_table(spark, path, spread=spread)
         except READ_ERRORS as error:
-            failures.append(f"{path}: {str(error).splitlines()[0]}")
+            failures.append(f"{path}: {error}".splitlines()[0])
     raise FileNotFoundError("No candidate path could be loaded.\n" + "\n".join(failures))
 
 
-def load_customers(spark: SparkSession, paths: str | Sequence[str], label: str | None = None) -> DataFrame:
+def load_customers(
+    spark: SparkSession, paths: str | Sequence[str], label: str | None = None, spread: bool = False
+) -> DataFrame:
     """A customer table as every run expects it: keyed by ``row_id``, with an integer label ``churn``."""
-    table = read_first(spark, paths)
+    table = read_first(spark, paths, spread)
     label = find_label(table.columns, label)
     if label.lower() != LABEL:
         table = table.drop(LABEL)

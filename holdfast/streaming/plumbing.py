@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from holdfast.sources import files
+from holdfast import files
 from holdfast.sources.snapshots import VersionedTable
 
 

@@ -16,7 +16,8 @@ _UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))"
 
 def track_model_metrics(log: DataFrame, customers: DataFrame, folder: StreamFolder) -> StreamingQuery:
     """Keep confusion counts, accuracy and Brier score current per model and UTC day, late scores included."""
-    usable = log.where("probability BETWEEN 0 AND 1").selectExpr("model", KEY, "probability", f"{_UTC_DATE} AS scored_on")
+    dated = log.selectExpr("model", KEY, "probability", f"{_UTC_DATE} AS scored_on")
+    usable = dated.where("probability BETWEEN 0 AND 1")
     daily = (
         with_outcomes(once_per_key(usable, ["model", KEY]), customers)
         .groupBy("model", "scored_on")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +22,12 @@ from holdfast.sources.saved_models import SavedModels
 from holdfast.sources.snapshots import DELIVERY
 from holdfast.streaming.plumbing import StreamFolder, once_per_key, thinned
 
+# Lines with neighbouring keys share a state entry, which spreads the cost of calling into Python.
+LINES_PER_STATE = 128
+
 _UNDATED = -(2**62)
 _UNCOUNTED = -1
-_VERSION = f"created bigint, {DELIVERY} bigint, segment string, label int"
+_STATE = "line array<bigint>, created array<bigint>, delivery array<bigint>, segment array<string>, label array<int>"
 _CHANGE = "segment string, row_count bigint, churned bigint"
 
 
@@ -34,11 +39,15 @@ def score_snapshots(feed: DataFrame, saved: SavedModels, folder: StreamFolder) -
     name = settings.read_json("model")["name"]
     loaded = saved.load([name])
     scores = loaded.models[name].transform(loaded.with_features(feed))
-    columns = (DELIVERY, KEY, "created_at", f"{literal(name)} AS model", "probability", f"{predicted_class()} AS prediction")
-    return folder.append(once_per_key(scores.selectExpr(*columns), [DELIVERY]))
+    predictions = scores.selectExpr(
+        DELIVERY, KEY, "created_at", f"{literal(name)} AS model", "probability", f"{predicted_class()} AS prediction"
+    )
+    return folder.append(once_per_key(predictions, [DELIVERY]))
 
 
-def scale_snapshots(feed: DataFrame, customers: DataFrame, columns: Sequence[str], folder: StreamFolder) -> StreamingQuery:
+def scale_snapshots(
+    feed: DataFrame, customers: DataFrame, columns: Sequence[str], folder: StreamFolder
+) -> StreamingQuery:
     """Append each delivery's ``measures``, filled and standardised as the labelled customers dictate.
 
     The fit is saved at the first start and reused afterwards. A column with nothing to fit on is null.
@@ -54,7 +63,7 @@ def scale_snapshots(feed: DataFrame, customers: DataFrame, columns: Sequence[str
         DELIVERY,
         KEY,
         f"size(filter({finite_array(vector.columns)}, value -> value IS NULL)) AS filled_count",
-        f"zip_with({FEATURES}, {literal(fitted['is_fitted'])}, (value, is_fitted) -> if(is_fitted, value, NULL)) AS measures",
+        f"zip_with({FEATURES}, {literal(fitted['is_fitted'])}, (x, is_fitted) -> if(is_fitted, x, NULL)) AS measures",
     )
     return folder.append(once_per_key(scaled, [DELIVERY]))
 
@@ -74,8 +83,9 @@ def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder) -> Streamin
     )
     changes = (
         thinned(versions, [KEY], newest_by=["created", DELIVERY])
-        .groupBy(KEY)
-        .applyInPandasWithState(_replace_version, _CHANGE, _VERSION, "append", GroupStateTimeout.NoTimeout)
+        .selectExpr(f"{KEY} div {LINES_PER_STATE} AS block", "*")
+        .groupBy("block")
+        .applyInPandasWithState(_replace_versions, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
 
     def revise(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -91,16 +101,29 @@ def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder) -> Streamin
     return folder.keep_current(changes, "append", revise)
 
 
-def _replace_version(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(row[1:]) for frame in arrivals for row in frame.to_numpy().tolist())
-    held = tuple(state.get) if state.exists else None
-    if held is not None and newest[:2] <= held[:2]:
+class _Version(NamedTuple):
+    """Versions of one line compare by recency."""
+
+    line: int
+    created: int
+    delivery: int
+    segment: str
+    label: int
+
+
+def _replace_versions(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = {fields[0]: _Version(*fields) for fields in zip(*state.get)} if state.exists else {}
+    current = dict(held)
+    for frame in arrivals:
+        for _, *fields in frame.to_numpy().tolist():
+            version = _Version(*fields)
+            current[version.line] = max(version, current.get(version.line, version))
+    if current == held:
         return
-    state.update(newest)
-    changes = [
-        (version[2], sign, sign * version[3])
-        for version, sign in ((held, -1), (newest, 1))
-        if version is not None and version[3] != _UNCOUNTED
-    ]
-    if changes:
-        yield pd.DataFrame(changes, columns=["segment", "row_count", "churned"])
+    state.update(tuple(map(list, zip(*current.values()))))
+
+    change = Counter((version.segment, version.label) for version in current.values())
+    change.subtract((version.segment, version.label) for version in held.values())
+    rows = [(segment, lines, lines * label) for (segment, label), lines in change.items() if label != _UNCOUNTED]
+    if rows:
+        yield pd.DataFrame(rows, columns=["segment", "row_count", "churned"])

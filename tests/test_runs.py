@@ -113,7 +113,7 @@ def test_quick_run_explains_five_test_rows_by_signed_importances(spark, data_pat
 
 def test_training_run_tunes_and_saves_the_best_family(spark, data_path, data_folder, sets, tmp_path):
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
-    result = run_training(spark, "no such table", *folders, SMALL, Budget(trials=3), folds=2).toPandas().set_index("model")
+    result = run_training(spark, "no such table", *folders, learners=SMALL, budget=Budget(trials=3), folds=2).toPandas().set_index("model")
     families, tuned = result.drop("tuned"), result.loc["tuned"]
     assert tuned.family == families.roc_auc.idxmax() == read_json(tmp_path, "tuning")["family"]
     assert (families.cv_auc_ci_lower <= families.cv_auc_mean).all() and np.isnan(tuned.cv_auc_mean)
@@ -125,7 +125,7 @@ def test_training_run_tunes_and_saves_the_best_family(spark, data_path, data_fol
 def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder, sets, tmp_path):
     learners = ENSEMBLE_FAMILIES | SMALL | {"mlp": NeuralNetwork((4,), max_iterations=5), "unfit": UNFIT}
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
-    result = run_ensembles(spark, data_path, *folders, learners, folds=2).toPandas().sort_values("auc_rank")
+    result = run_ensembles(spark, data_path, *folders, learners=learners, folds=2).toPandas().sort_values("auc_rank")
     best = result[result.is_best].iloc[0]
     assert list(result.auc_rank) == list(range(1, 13)) and list(result.model[result.roc_auc.isna()]) == ["unfit"]
     assert best.model == result[result.is_ensemble].model.iloc[0] == ModelStore(spark, folders[1]).latest().name
