@@ -111,6 +111,7 @@ class RandomForest(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.split_features,
+            cacheNodeIds=True,
             seed=training.seed,
             **_COLUMNS,
             **_UNUSED_OUTPUTS,

@@ -25,6 +25,7 @@ from holdfast.operators.frames import local_frame
 # Doubles span fewer than 1,500 powers of e, which bounds the buckets of the first scan.
 BUCKETS_PER_E = 32
 FINER_BUCKETS = 1_000_000
+MAX_INLINE_RANGES = 12
 
 
 @dataclass
@@ -156,13 +157,10 @@ def describe(
             places = {place for place in positions(found) if 0 <= place < found.count}
             searches += _narrow(_Search(int(series), 0, found.minimum, found.maximum, places), filled, found)
 
-    value_type = dict(values.dtypes)["value"]
     while searches:
-        rows = [(number, search.series, search.low, search.high) for number, search in enumerate(searches)]
-        ranges = local_frame(values.sparkSession, rows, f"search int, series int, low {value_type}, high {value_type}")
-        inside = values_of({search.series for search in searches}).join(F.broadcast(ranges), "series")
+        inside = _within_searches(values_of({search.series for search in searches}), searches)
         finer = f"int((value - low) / (high - low) * {max(FINER_BUCKETS // len(searches), 1000)})"
-        buckets = _bucket_table(inside.where("value BETWEEN low AND high"), "search", finer)
+        buckets = _bucket_table(inside, "search", finer)
         searches = [
             narrower
             for number, table in buckets.groupby("search")
@@ -182,6 +180,21 @@ class _Search:
     places: set[int]
 
 
+def _within_searches(values: DataFrame, searches: list[_Search]) -> DataFrame:
+    """The values in the range of some search, with that ``search``'s number, ``low`` and ``high``."""
+    ranges = [(number, search.series, search.low, search.high) for number, search in enumerate(searches)]
+    if len(ranges) <= MAX_INLINE_RANGES:
+        cases = " ".join(
+            f"WHEN series = {series} AND value BETWEEN {literal(low)} AND {literal(high)}"
+            f" THEN struct({number} AS search, {literal(low)} AS low, {literal(high)} AS high)"
+            for number, series, low, high in ranges
+        )
+        return values.selectExpr("value", f"CASE {cases} END AS hit").where("hit IS NOT NULL").select("value", "hit.*")
+    value_type = dict(values.dtypes)["value"]
+    table = local_frame(values.sparkSession, ranges, f"search int, series int, low {value_type}, high {value_type}")
+    return values.join(F.broadcast(table), "series").where("value BETWEEN low AND high")
+
+
 def _bucket_table(values: DataFrame, key: str, bucket: str, **extra: str) -> pd.DataFrame:
     statistics = named(rows="count(*)", low="min(value)", high="max(value)", **extra)
     table = values.groupBy(key, *named(bucket=bucket)).agg(*statistics).toArrow()

@@ -5,7 +5,8 @@ JUDGED = f"(SELECT s.*, churn, tariff FROM {USABLE} s JOIN subscribers USING (ro
 
 CONFUSION_COUNTS = """
     count(*) FILTER (probability > 0.5 AND churn = 1) AS tp, count(*) FILTER (probability > 0.5 AND churn = 0) AS fp,
-    count(*) FILTER (probability <= 0.5 AND churn = 1) AS fn, count(*) FILTER (probability <= 0.5 AND churn = 0) AS tn"""
+    count(*) FILTER (probability <= 0.5 AND churn = 1) AS fn,
+    count(*) FILTER (probability <= 0.5 AND churn = 0) AS tn"""
 
 
 def _metrics(scores: str, by: str = "model") -> str:
@@ -15,7 +16,8 @@ def _metrics(scores: str, by: str = "model") -> str:
            coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
            coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,
            (sum(churn * mid_rank) - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0) AS roc_auc,
-           avg(churn) AS churn_rate, avg(probability) AS mean_probability, avg((probability - churn) ** 2) AS brier_score,
+           avg(churn) AS churn_rate, avg(probability) AS mean_probability,
+           avg((probability - churn) ** 2) AS brier_score,
            avg(-ln(greatest(1e-15, if(churn = 1, probability, 1 - probability)))) AS log_loss
     FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY probability)
                     + (count(*) OVER (PARTITION BY {by}, probability) - 1) / 2 AS mid_rank FROM {scores})
@@ -23,7 +25,8 @@ def _metrics(scores: str, by: str = "model") -> str:
 
 
 CONFUSION_METRICS = f"""
-SELECT model, tp, fp, fn, tn, accuracy, "precision", recall, f1, specificity, (recall + specificity) / 2 AS balanced_accuracy
+SELECT model, tp, fp, fn, tn, accuracy, "precision", recall, f1, specificity,
+       (recall + specificity) / 2 AS balanced_accuracy
 FROM {_metrics(JUDGED)}"""
 
 PER_CLASS_REPORT = f"""
@@ -41,7 +44,8 @@ FROM classes GROUP BY model"""
 
 _THRESHOLDS = f"""thresholds AS (
     SELECT model, row_number() OVER falling AS point_no, probability AS threshold,
-           (sum(count(*)) OVER falling)::BIGINT AS flagged_rows, sum(sum(churn)) OVER falling / flagged_rows AS hit_share,
+           (sum(count(*)) OVER falling)::BIGINT AS flagged_rows,
+           sum(sum(churn)) OVER falling / flagged_rows AS hit_share,
            sum(sum(churn)) OVER falling / nullif(sum(sum(churn)) OVER (PARTITION BY model), 0) AS tpr,
            sum(sum(1 - churn)) OVER falling / nullif(sum(sum(1 - churn)) OVER (PARTITION BY model), 0) AS fpr
     FROM {JUDGED} GROUP BY model, probability WINDOW falling AS (PARTITION BY model ORDER BY probability DESC))"""
@@ -74,13 +78,16 @@ FROM {_metrics(JUDGED)} JOIN (SELECT model, sum(area) AS pr_auc FROM trapezoids
 METRICS_LONG_FORM = f"""
 SELECT model, metric, value
 FROM (SELECT * FROM ({CONFUSION_METRICS}) JOIN ({PROBABILITY_METRICS}) USING (model)
-      JOIN (SELECT model, max(calibration_error) AS calibration_error FROM ({CALIBRATION_BINS}) GROUP BY model) USING (model))
+      JOIN (SELECT model, max(calibration_error) AS calibration_error FROM ({CALIBRATION_BINS}) GROUP BY model)
+          USING (model))
 UNPIVOT INCLUDE NULLS (
-    value FOR metric IN (accuracy, "precision", recall, f1, roc_auc, pr_auc, brier_score, log_loss, calibration_error))"""
+    value FOR metric IN (accuracy, "precision", recall, f1, roc_auc, pr_auc, brier_score, log_loss,
+    calibration_error))"""
 
 LEADERBOARD = f"""
 SELECT model, roc_auc, row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model) AS auc_rank, auc_rank = 1 AS is_best,
-       if(baseline > 0, 100 * (roc_auc - baseline) / baseline, 0) AS lift_pct, if(roc_auc > 0.75, 'GOOD', 'FAIR') AS grade
+       if(baseline > 0, 100 * (roc_auc - baseline) / baseline, 0) AS lift_pct,
+       if(roc_auc > 0.75, 'GOOD', 'FAIR') AS grade
 FROM (SELECT *, max(roc_auc) FILTER (model = 'logistic_regression') OVER () AS baseline FROM {_metrics(JUDGED)})"""
 
 MODEL_QUALITY_BY_TARIFF = f"""
@@ -149,7 +156,8 @@ WITH lines AS (
     SELECT user_account_id, risk, if(isfinite(user_spendings), 12 * user_spendings, 0) AS yearly
     FROM subscribers JOIN (SELECT row_id, avg(probability) AS risk FROM {USABLE} GROUP BY row_id) USING (row_id)
     WHERE user_account_id IS NOT NULL)
-SELECT user_account_id, count(*) AS line_count, count(*) FILTER (round(risk, 9) > 0.5) AS risky_lines, avg(risk) AS mean_risk,
+SELECT user_account_id, count(*) AS line_count, count(*) FILTER (round(risk, 9) > 0.5) AS risky_lines,
+       avg(risk) AS mean_risk,
        sum(yearly) AS annual_revenue, sum(yearly * risk) AS revenue_at_risk,
        row_number() OVER (ORDER BY revenue_at_risk DESC, user_account_id) AS risk_rank
 FROM lines GROUP BY user_account_id"""

@@ -11,17 +11,20 @@ WITH importances AS (
 main AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY importance DESC, feature) AS feature_rank
          FROM importances QUALIFY feature_rank <= 5)
 SELECT model, row_id, feature, feature_rank, value AS feature_value,
-       CASE WHEN model = 'boost_v2' THEN if(value > avg(value) OVER (PARTITION BY model, feature), importance, -importance)
+       CASE WHEN model = 'boost_v2' THEN if(value > avg(value) OVER (PARTITION BY model, feature), importance,
+       -importance)
             WHEN value IS NULL THEN 0
             ELSE coefficient * (least(greatest(value, low_cap), high_cap) - center) / spread END AS contribution
 FROM main JOIN {CELLS} USING (feature) LEFT JOIN linear_terms USING (model, feature)"""
 
 _ENTRIES = """
 samples AS (SELECT DISTINCT ON (sample_id) * FROM explanation_log),
-listed AS (SELECT sample_id, unnest(feature_contributions) AS entry, generate_subscripts(feature_contributions, 1) AS place
+listed AS (SELECT sample_id, unnest(feature_contributions) AS entry,
+                  generate_subscripts(feature_contributions, 1) AS place
            FROM samples),
 entries AS MATERIALIZED (
-    SELECT *, entry.feature AS feature, if(isfinite(entry.value), entry.value, NULL) AS value, entry.contribution AS contribution
+    SELECT *, entry.feature AS feature, if(isfinite(entry.value), entry.value, NULL) AS value,
+           entry.contribution AS contribution
     FROM listed WHERE entry.feature IS NOT NULL AND isfinite(entry.contribution)
     QUALIFY row_number() OVER (PARTITION BY sample_id, entry.feature ORDER BY place) = 1)"""
 
@@ -41,11 +44,13 @@ own AS (
            (row_number() OVER (PARTITION BY feature ORDER BY value, sample_id) - 1)
                // greatest(1, least(50, count(*) OVER (PARTITION BY feature) // 10)) AS chunk
     FROM entries WHERE value IS NOT NULL
-     AND feature IN (SELECT feature FROM entries GROUP BY feature ORDER BY avg(abs(contribution)) DESC, feature LIMIT 10)),
+     AND feature IN (SELECT feature FROM entries GROUP BY feature
+                     ORDER BY avg(abs(contribution)) DESC, feature LIMIT 10)),
 beside AS (SELECT sample_id, feature AS partner, value AS partner_value FROM entries),
 chunks AS (
     SELECT feature, partner, coalesce(abs({pearson('coalesce(partner_value, 0)', 'contribution')}), 0) AS size
-    FROM own JOIN (SELECT DISTINCT partner FROM beside) ON partner <> feature LEFT JOIN beside USING (sample_id, partner)
+    FROM own JOIN (SELECT DISTINCT partner FROM beside) ON partner <> feature LEFT JOIN beside
+        USING (sample_id, partner)
     GROUP BY feature, partner, chunk),
 partners AS (SELECT feature, partner FROM chunks GROUP BY feature, partner
              QUALIFY row_number() OVER (PARTITION BY feature ORDER BY round(sum(size), 9) DESC, partner) = 1)
@@ -59,19 +64,22 @@ SELECT sample_id, prediction AS probability, (prediction >= 0.5)::INT AS predict
        coalesce(list(entry {_BY_SIZE}) FILTER (place > 0), [])[:10] AS top_features,
        coalesce(list(entry {_BY_SIZE}) FILTER (contribution > 0), [])[:5] AS top_positive,
        coalesce(list(entry {_BY_SIZE}) FILTER (contribution < 0), [])[:5] AS top_negative
-FROM samples LEFT JOIN entries USING (sample_id) WHERE prediction BETWEEN 0 AND 1 GROUP BY sample_id, prediction, actual"""
+FROM samples LEFT JOIN entries USING (sample_id) WHERE prediction BETWEEN 0 AND 1
+GROUP BY sample_id, prediction, actual"""
 
 DECISION_PATHS = f"""
 WITH {_ENTRIES}
 SELECT sample_id, row_number() OVER rising AS step_no, feature, contribution,
        if(isfinite(base_value), round(base_value + sum(contribution) OVER rising, 9), NULL) AS running_value
-FROM samples JOIN entries USING (sample_id) WINDOW rising AS (PARTITION BY sample_id ORDER BY abs(contribution), place)"""
+FROM samples JOIN entries USING (sample_id)
+WINDOW rising AS (PARTITION BY sample_id ORDER BY abs(contribution), place)"""
 
 RISK_RANKING = f"""
 WITH {_ENTRIES}
 SELECT sample_id, row_number() OVER (ORDER BY prediction DESC, sample_id) AS risk_rank, user_account_id,
        prediction AS probability, if(prediction >= 0.5, 'Likely to Churn', 'Likely to Stay') AS verdict,
-       coalesce(list(struct_pack(feature, contribution, impact := if(contribution > 0, 'Increases Risk', 'Decreases Risk'))
+       coalesce(list(struct_pack(feature, contribution,
+       impact := if(contribution > 0, 'Increases Risk', 'Decreases Risk'))
                      {_BY_SIZE}) FILTER (place > 0), [])[:10] AS factors
 FROM samples LEFT JOIN entries USING (sample_id) LEFT JOIN subscribers ON row_id = sample_id
 WHERE prediction BETWEEN 0 AND 1 GROUP BY sample_id, prediction, user_account_id"""

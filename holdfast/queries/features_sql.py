@@ -4,14 +4,15 @@ from holdfast.queries.inputs_sql import CELLS, LABELLED_CELLS, median_filled
 
 
 def _mode_filled(column: str) -> str:
-    commonest = f"SELECT {column} FROM subscribers WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
-    return f"coalesce({column}, ({commonest})) AS {column}"
+    values = f"SELECT {column} FROM subscribers WHERE {column} IS NOT NULL GROUP BY 1"
+    return f"coalesce({column}, ({values} ORDER BY count(*) DESC, 1 LIMIT 1)) AS {column}"
 
 
 IMPUTE_MISSING = f"""
 SELECT row_id, {_mode_filled('tariff')}, {_mode_filled('sales_area')}, {_mode_filled('auto_reload')}, measures, churn
 FROM subscribers
-JOIN (SELECT row_id, list(value ORDER BY feature) AS measures FROM {median_filled(CELLS)} GROUP BY row_id) USING (row_id)"""
+JOIN (SELECT row_id, list(value ORDER BY feature) AS measures FROM {median_filled(CELLS)} GROUP BY row_id)
+    USING (row_id)"""
 
 
 def _scaled(origin: str, unit: str) -> str:
@@ -32,6 +33,7 @@ WITH classes AS (
            sum(sum(value)) OVER (PARTITION BY feature) / sum(count(*)) OVER (PARTITION BY feature) AS grand_mean
     FROM {median_filled(LABELLED_CELLS)} GROUP BY feature, churn)
 SELECT feature,
-       if(count(*) = 2 AND bool_or(varies), sum(n * (mean - grand_mean) ** 2) / (sum(squares) / (sum(n) - 2)), NULL) AS f_score,
+       if(count(*) = 2 AND bool_or(varies), sum(n * (mean - grand_mean) ** 2) / (sum(squares) / (sum(n) - 2)), NULL)
+           AS f_score,
        row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature) AS f_rank, f_rank <= 40 AS selected
 FROM classes GROUP BY feature"""

@@ -13,7 +13,8 @@ def _number(text: str) -> str:
 
 def _cells(text: str, mark: str) -> str:
     """Every other stretch between quote marks lies outside quotes, and only its commas separate."""
-    stretches = f"list_transform(string_split({text}, {mark}), lambda part, i: if(i % 2 = 1, replace(part, ',', chr(31)), part))"
+    mark_commas = "lambda part, i: if(i % 2 = 1, replace(part, ',', chr(31)), part)"
+    stretches = f"list_transform(string_split({text}, {mark}), {mark_commas})"
     return f"string_split(array_to_string({stretches}, {mark}), chr(31))"
 
 
@@ -51,8 +52,10 @@ SELECT file_name, line_no,
             WHEN bool_or(is_number AND cell IS NOT NULL AND {_number('cell')} IS NULL) THEN 'bad_number'
             WHEN bool_or(NOT list_contains(listed, cell)) THEN 'bad_nominal' ELSE 'ok' END AS status,
        if(status = 'ok', count(*) - count(cell), NULL) AS null_cells,
-       if(status = 'ok', max(try_cast(cell AS DOUBLE)) FILTER (is_number AND name = 'user_account_id'), NULL) AS user_account_id,
-       if(status = 'ok', max(try_cast(cell AS DOUBLE)) FILTER (is_number AND name = 'user_spendings'), NULL) AS user_spendings,
+       if(status = 'ok', max(try_cast(cell AS DOUBLE)) FILTER (is_number AND name = 'user_account_id'), NULL)
+           AS user_account_id,
+       if(status = 'ok', max(try_cast(cell AS DOUBLE)) FILTER (is_number AND name = 'user_spendings'), NULL)
+           AS user_spendings,
        if(status = 'ok', max(cell) FILTER (NOT is_number AND name = 'tariff'), NULL) AS tariff
 FROM cells GROUP BY file_name, line_no"""
 
@@ -70,16 +73,19 @@ FROM (SELECT *, {_trim('cells[source]')} AS cell FROM cut JOIN outputs USING (fi
 
 CSV_INGEST = rf"""
 WITH cut AS MATERIALIZED (
-    SELECT file_name, line_no, {_cells('text', _DOUBLE)} AS cells, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
+    SELECT file_name, line_no, {_cells('text', _DOUBLE)} AS cells,
+           line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
     FROM (SELECT *, regexp_replace(line_text, '\r$', '') AS text FROM export_lines WHERE file_name LIKE '%.csv')
     WHERE text <> ''),
 accepted AS (
-    SELECT file_name, r.line_no, generate_subscripts(r.cells, 1) AS column_no, unnest(h.cells) AS name, unnest(r.cells) AS raw
+    SELECT file_name, r.line_no, generate_subscripts(r.cells, 1) AS column_no, unnest(h.cells) AS name,
+           unnest(r.cells) AS raw
     FROM cut r JOIN cut h USING (file_name) WHERE h.is_header AND NOT r.is_header AND len(r.cells) = len(h.cells)),
 cells AS (SELECT *, nullif({_csv_text('raw')}, '') AS cell, {_number('cell')} AS number FROM accepted)
 SELECT file_name, line_no, column_no, {_csv_text('name')} AS column_name,
        CASE WHEN count(number) OVER whole < greatest(count(cell) OVER whole, 1) THEN 'string'
-            WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?\d+')) OVER whole = count(cell) OVER whole
+            WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?\d+')) OVER whole
+                = count(cell) OVER whole
             THEN 'bigint' ELSE 'double' END AS column_type,
        if(column_type = 'string', NULL, number) AS number_value, if(column_type = 'string', cell, NULL) AS text_value
 FROM cells WINDOW whole AS (PARTITION BY file_name, column_no)"""
@@ -87,13 +93,17 @@ FROM cells WINDOW whole AS (PARTITION BY file_name, column_no)"""
 MIXED_EXPORT_CHURN_RATE = f"""
 WITH {_ARFF},
 formats AS (
-    SELECT file_name, min(line_no) FILTER (text <> '') AS first_line, arg_min(text, line_no) FILTER (text <> '') AS header,
+    SELECT file_name, min(line_no) FILTER (text <> '') AS first_line,
+           arg_min(text, line_no) FILTER (text <> '') AS header,
            file_name LIKE '%.arff' OR file_name NOT LIKE '%.csv' AND bool_or(text ILIKE '@relation%') AS is_arff
     FROM texts GROUP BY file_name),
 headers AS (
-    SELECT *, if(is_arff, declared, list_transform({_cells('header', _DOUBLE)}, lambda cell: {_csv_text('cell')})) AS names
-    FROM formats LEFT JOIN (SELECT file_name, list(name ORDER BY column_no) AS declared FROM attributes GROUP BY 1) USING (file_name)),
-files AS (SELECT *, coalesce(list_position(list_transform(names, lambda name: name ILIKE '%churn%'), true), len(names)) AS place
+    SELECT *, if(is_arff, declared, list_transform({_cells('header', _DOUBLE)}, lambda cell: {_csv_text('cell')}))
+           AS names
+    FROM formats LEFT JOIN (SELECT file_name, list(name ORDER BY column_no) AS declared FROM attributes GROUP BY 1)
+        USING (file_name)),
+files AS (SELECT *, coalesce(list_position(list_transform(names, lambda name: name ILIKE '%churn%'), true), len(names))
+                 AS place
           FROM headers),
 cut AS (SELECT file_name, {_cells('text', _SINGLE)} AS cells FROM records JOIN files USING (file_name) WHERE is_arff
         UNION ALL
@@ -121,24 +131,28 @@ reports AS (
            json_extract(if(json_valid(churn_rate_json), churn_rate_json, NULL), 'churn_rate') AS rate
     FROM run_reports),
 models AS (SELECT *, unnest(list_distinct(json_keys(report, 'metrics'))) AS model FROM reports),
-entries AS (SELECT *, json_extract(report, '/metrics/' || model) AS entry, unnest(list_distinct(json_keys(entry))) AS metric FROM models),
+entries AS (SELECT *, json_extract(report, '/metrics/' || model) AS entry,
+                   unnest(list_distinct(json_keys(entry))) AS metric FROM models),
 figures AS (SELECT *, {_json_number("json_extract(entry, '/' || metric)")} AS metric_value FROM entries)"""
 
 METRICS_REPORT_READ = f"""
 WITH {_REPORTS}
-SELECT run_id, model, metric, metric_value, model IS NOT DISTINCT FROM best AS is_best, {_json_number('rate')} AS churn_rate
+SELECT run_id, model, metric, metric_value, model IS NOT DISTINCT FROM best AS is_best,
+       {_json_number('rate')} AS churn_rate
 FROM figures"""
 
 UNREADABLE_RUN_REPORTS = f"""
 WITH {_REPORTS}
-SELECT run_id, CASE WHEN metrics_json IS NULL THEN 'absent' WHEN json_type(report) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
+SELECT run_id, CASE WHEN metrics_json IS NULL THEN 'absent'
+                    WHEN json_type(report) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                     ELSE 'without_metrics' END AS problem
 FROM reports WHERE json_type(report, 'metrics') IS DISTINCT FROM 'OBJECT'"""
 
 RUN_CONCLUSIONS = rf"""
 WITH {_REPORTS},
 scores AS (
-    SELECT run_id, max(metric_value) FILTER (model = coalesce(best, 'Unknown') AND metric = 'accuracy') AS best_accuracy,
+    SELECT run_id, max(metric_value) FILTER (model = coalesce(best, 'Unknown') AND metric = 'accuracy')
+           AS best_accuracy,
            max(metric_value) FILTER (model = coalesce(best, 'Unknown') AND metric = 'roc_auc') AS best_auc,
            max(metric_value) FILTER (model = 'logistic_regression' AND metric = 'roc_auc') AS baseline
     FROM figures GROUP BY run_id),
@@ -148,8 +162,10 @@ predictors AS (
     SELECT run_id, list(regexp_extract(line, '(.*),', 1) ORDER BY weight DESC, place)[:5] AS features
     FROM (SELECT *, {_number("regexp_extract(line, ',([^,]*)$', 1)")} AS weight FROM lines)
     WHERE place > 1 AND weight IS NOT NULL GROUP BY run_id)
-SELECT run_id, coalesce(best, 'Unknown') AS best_model, coalesce(best_accuracy, 0) AS accuracy, coalesce(best_auc, 0) AS roc_auc,
-       if(roc_auc > 0.75, 'GOOD', 'FAIR') AS grade, if(baseline > 0, 100 * (roc_auc - baseline) / baseline, 0) AS lift_pct,
+SELECT run_id, coalesce(best, 'Unknown') AS best_model, coalesce(best_accuracy, 0) AS accuracy,
+       coalesce(best_auc, 0) AS roc_auc,
+       if(roc_auc > 0.75, 'GOOD', 'FAIR') AS grade,
+       if(baseline > 0, 100 * (roc_auc - baseline) / baseline, 0) AS lift_pct,
        coalesce(features, []) AS top_features
 FROM reports LEFT JOIN scores USING (run_id) LEFT JOIN predictors USING (run_id) WHERE json_type(report) = 'OBJECT'"""
 

@@ -7,7 +7,8 @@ _KIND = """CASE WHEN column_type LIKE '%INT%' THEN 'integer' WHEN column_type =
 
 _COLUMNS = f"""(
     SELECT column_name, {_KIND} AS kind, count(*) AS n,
-           count(*) FILTER (text IS NULL OR column_type = 'DOUBLE' AND NOT isfinite(try_cast(text AS DOUBLE))) AS missing,
+           count(*) FILTER (text IS NULL OR column_type = 'DOUBLE' AND NOT isfinite(try_cast(text AS DOUBLE)))
+               AS missing,
            count(DISTINCT text) + max((text IS NULL)::INT) AS different
     FROM (SELECT COLUMNS(*)::VARCHAR FROM subscribers) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     JOIN (DESCRIBE subscribers) USING (column_name)
@@ -27,7 +28,8 @@ SELECT column_name, kind,
             WHEN regexp_matches(column_name, 'id|customer|account|record|number|uuid|guid', 'i') THEN 'id_name'
             WHEN regexp_matches(column_name, 'date|time|created|modified|timestamp', 'i') THEN 'date_name'
             WHEN kind = 'integer' AND different > 0.95 * n THEN 'near_unique' ELSE 'feature' END AS role,
-       missing AS missing_count, 100e0 * missing / n AS missing_pct, if(kind = 'integer', different, NULL) AS distinct_count
+       missing AS missing_count, 100e0 * missing / n AS missing_pct,
+       if(kind = 'integer', different, NULL) AS distinct_count
 FROM {_COLUMNS}"""
 
 _SUSPECTS = f"""(
@@ -52,7 +54,8 @@ FROM (SELECT column_name, 0 AS rarity_rank, 'Null Values' AS issue_type, NULL::D
 def _fenced(cells: str) -> str:
     return f"""(
     WITH given AS MATERIALIZED {cells},
-    sorted AS (SELECT feature, list(value ORDER BY value NULLS LAST) AS items, count(value) AS n FROM given GROUP BY feature)
+    sorted AS (SELECT feature, list(value ORDER BY value NULLS LAST) AS items, count(value) AS n FROM given
+               GROUP BY feature)
     SELECT *, q1 - 1.5e0 * (q3 - q1) AS lower_fence, q3 + 1.5e0 * (q3 - q1) AS upper_fence
     FROM given JOIN (SELECT feature, items[floor((n - 1) * 0.25 + 1.5)::INT] AS q1,
                             items[floor((n - 1) * 0.75 + 1.5)::INT] AS q3 FROM sorted) USING (feature))"""
@@ -105,7 +108,8 @@ FROM boxes GROUP BY ALL"""
 
 def _class_balance(table: str) -> str:
     return f"""
-SELECT churn, if(churn = 1, 'Churn', 'No Churn') AS class_name, n AS row_count, 100e0 * n / sum(n) OVER () AS percentage,
+SELECT churn, if(churn = 1, 'Churn', 'No Churn') AS class_name, n AS row_count,
+       100e0 * n / sum(n) OVER () AS percentage,
        sum(n * churn) OVER () / sum(n) OVER () AS churn_rate,
        if(count(*) OVER () = 2, max(n) OVER () / min(n) OVER (), NULL) AS imbalance_ratio,
        ((SELECT count(*) FROM {table}) - sum(n) OVER ())::BIGINT AS unlabelled_rows
@@ -125,12 +129,15 @@ GROUP BY feature, category"""
 CHURN_BY_QUANTILE = f"""
 WITH present AS (SELECT * FROM {LABELLED_CELLS} WHERE value IS NOT NULL),
 sorted AS (SELECT feature, list(value ORDER BY value) AS items FROM present GROUP BY feature),
-steps AS (SELECT *, unnest(range(bin_count + 1)) * (len(items) - 1) AS scaled FROM (SELECT *, unnest([4, 5]) AS bin_count FROM sorted)),
+steps AS (SELECT *, unnest(range(bin_count + 1)) * (len(items) - 1) AS scaled
+          FROM (SELECT *, unnest([4, 5]) AS bin_count FROM sorted)),
 quantiles AS (SELECT feature, bin_count, items[scaled // bin_count + 1] AS low,
-                     low + (coalesce(items[scaled // bin_count + 2], low) - low) * (scaled % bin_count / bin_count) AS edge
+                     low + (coalesce(items[scaled // bin_count + 2], low) - low) * (scaled % bin_count / bin_count)
+                         AS edge
               FROM steps),
 binnings AS (SELECT feature, bin_count, list_sort(list(DISTINCT edge)) AS edges FROM quantiles GROUP BY ALL),
-placed AS (SELECT *, len(list_filter(edges[2:-2], lambda edge: edge < value)) AS bin FROM present JOIN binnings USING (feature))
+placed AS (SELECT *, len(list_filter(edges[2:-2], lambda edge: edge < value)) AS bin FROM present JOIN binnings
+           USING (feature))
 SELECT feature, bin_count, bin, edges[bin + 1] AS lower_edge, coalesce(edges[bin + 2], edges[1]) AS upper_edge,
        count(*) AS row_count, avg(churn) AS churn_rate
 FROM placed GROUP BY ALL"""
@@ -144,17 +151,21 @@ WHERE correlation IS NOT NULL"""
 _SHORTLISTED = f"""
 present AS (SELECT * FROM {LABELLED_CELLS} WHERE value IS NOT NULL
             AND feature IN (SELECT feature FROM ({CHURN_CORRELATIONS}) WHERE correlation_rank <= 8)),
-classes AS (SELECT feature, churn, count(*) AS n, min(value) AS lo, max(value) AS hi, stddev_samp(value) * n ** (-0.2) AS h,
+classes AS (SELECT feature, churn, count(*) AS n, min(value) AS lo, max(value) AS hi,
+                   stddev_samp(value) * n ** (-0.2) AS h,
                    quantile_cont(value, 0.75e0) - quantile_cont(value, 0.25e0) AS r
             FROM present GROUP BY feature, churn)"""
 
 CLASS_HISTOGRAMS = f"""
 WITH {_SHORTLISTED},
 layouts AS (SELECT feature, churn, n, if(lo = hi, lo - 0.5, lo) AS low, if(lo = hi, 1, hi - lo) AS span,
-                   if(lo = hi, 1, greatest(ceil(log2(n) + 1), if(r > 0, ceil((hi - lo) * cbrt(n) / (2 * r)), 0)))::BIGINT AS k
+                   if(lo = hi, 1, greatest(ceil(log2(n) + 1),
+                                           if(r > 0, ceil((hi - lo) * cbrt(n) / (2 * r)), 0)))::BIGINT AS k
             FROM classes),
-placed AS (SELECT *, least(floor(k * (value - low) / span), k - 1)::BIGINT AS bin FROM present JOIN layouts USING (feature, churn))
-SELECT feature, churn, bin, k AS bin_count, low + bin * span / k AS lower_edge, low + (bin + 1) * span / k AS upper_edge,
+placed AS (SELECT *, least(floor(k * (value - low) / span), k - 1)::BIGINT AS bin FROM present JOIN layouts
+           USING (feature, churn))
+SELECT feature, churn, bin, k AS bin_count, low + bin * span / k AS lower_edge,
+       low + (bin + 1) * span / k AS upper_edge,
        count(*) AS row_count, count(*) / (n * span / k) AS density
 FROM placed GROUP BY feature, churn, bin, k, low, span, n"""
 
@@ -174,7 +185,8 @@ SELECT scope, segment, count(*) AS customers, avg(churn) AS churn_rate,
        0.3e0 * sum(churn) AS customers_saved, 0.3 * annual_loss AS annual_savings,
        100 * (annual_savings - 10000) / 60000 AS roi_pct, 12 * 60000 / nullif(annual_savings, 0) AS payback_months,
        5 * annual_savings - 100000 AS five_year_net
-FROM (SELECT unnest(['all', 'tariff']) AS scope, unnest(['all', tariff]) AS segment, churn, user_spendings FROM {LABELLED})
+FROM (SELECT unnest(['all', 'tariff']) AS scope, unnest(['all', tariff]) AS segment, churn, user_spendings
+      FROM {LABELLED})
 WHERE segment IS NOT NULL GROUP BY scope, segment"""
 
 
@@ -193,7 +205,8 @@ def _with_churn(cells: str, table: str) -> str:
 _FILLED = _with_churn(median_filled(LABELLED_CELLS), LABELLED)
 _RANKS = f"""(
     SELECT row_id, feature,
-           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS value
+           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2
+               AS value
     FROM {_FILLED})"""
 
 PEARSON_MATRIX = f"""
@@ -201,7 +214,8 @@ SELECT feature_a, feature_b, count(x) AS pair_count, {pearson('x', 'y')} AS corr
 FROM {_column_pairs(_with_churn(CELLS, 'subscribers'))} GROUP BY feature_a, feature_b"""
 
 SPEARMAN_MATRIX = f"""
-SELECT feature_a, feature_b, {pearson('x', 'y')} AS correlation FROM {_column_pairs(_RANKS)} GROUP BY feature_a, feature_b"""
+SELECT feature_a, feature_b, {pearson('x', 'y')} AS correlation FROM {_column_pairs(_RANKS)}
+GROUP BY feature_a, feature_b"""
 
 _ACCOUNT_MEASURES = f"(SELECT * FROM {_FILLED} WHERE feature = 'churn' OR starts_with(feature, 'user_'))"
 
@@ -209,5 +223,6 @@ KENDALL_MATRIX = f"""
 WITH points AS MATERIALIZED (SELECT *, count(*) AS w FROM {_column_pairs(_ACCOUNT_MEASURES)} GROUP BY ALL)
 SELECT feature_a, feature_b, sum(if(p.x < q.x AND p.y < q.y, p.w * q.w, 0))::BIGINT AS concordant,
        sum(if(p.x < q.x AND p.y > q.y, p.w * q.w, 0))::BIGINT AS discordant,
-       (concordant - discordant) / sqrt(sum(p.w * q.w) FILTER (p.x < q.x) * sum(p.w * q.w) FILTER (p.y < q.y)) AS correlation
+       (concordant - discordant) / sqrt(sum(p.w * q.w) FILTER (p.x < q.x) * sum(p.w * q.w) FILTER (p.y < q.y))
+           AS correlation
 FROM points p JOIN points q USING (feature_a, feature_b) GROUP BY feature_a, feature_b"""

@@ -15,7 +15,8 @@ STREAM_FEATURE_SCALING = f"""
 SELECT delivery_id, row_id, count(*) - count(value) AS filled_count,
        list((coalesce(value, fill) - mean) / deviation ORDER BY feature) AS measures
 FROM {_DELIVERED_CELLS}
-JOIN (SELECT feature, median(value) AS fill, avg(value) AS mean, if(min(value) < max(value), stddev_pop(value), 1) AS deviation
+JOIN (SELECT feature, median(value) AS fill, avg(value) AS mean,
+             if(min(value) < max(value), stddev_pop(value), 1) AS deviation
       FROM {median_filled(LABELLED_CELLS)} GROUP BY feature) USING (feature)
 GROUP BY delivery_id, row_id"""
 

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def frame(spark: SparkSession, **columns: object) -> DataFrame:
     """A table of the given columns with a ``row_id`` from 0. A matrix becomes an array column."""
-    arrays = {
-        name: pa.array(values.tolist() if isinstance(values, np.ndarray) else values) for name, values in columns.items()
-    }
+    arrays = {name: pa.array(v.tolist() if isinstance(v, np.ndarray) else v) for name, v in columns.items()}
     row_ids = np.arange(len(next(iter(arrays.values()))))
     return spark.createDataFrame(pa.table({"row_id": row_ids, **arrays}))
 
@@ -27,7 +25,8 @@ def roc_auc(labels: np.ndarray, scores: np.ndarray, weights: np.ndarray | None =
     labels, scores = np.asarray(labels), np.asarray(scores)
     weights = np.ones(len(labels)) if weights is None else weights.astype(float)
     wins = (np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2
-    return weights[labels == 1] @ wins @ weights[labels == 0] / (weights[labels == 1].sum() * weights[labels == 0].sum())
+    churned, retained = weights[labels == 1], weights[labels == 0]
+    return churned @ wins @ retained / (churned.sum() * retained.sum())
 
 
 def distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -64,4 +63,5 @@ def as_arff(table: pd.DataFrame) -> str:
         else f"@ATTRIBUTE {name} {{{', '.join(map(str, values.unique()))}}}"
         for name, values in table.items()
     ]
-    return "\n".join(["@RELATION customers", *declarations, "@DATA", table.to_csv(header=False, index=False, na_rep="?")])
+    records = table.to_csv(header=False, index=False, na_rep="?")
+    return "\n".join(["@RELATION customers", *declarations, "@DATA", records])

@@ -15,7 +15,13 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "6g",
+        # Test inputs are too small to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     return build_session("local[*]", settings)
 
 

@@ -30,14 +30,17 @@ def test_quantiles_are_exact_however_the_values_crowd(spark):
     shares = (0, 0.05, 0.25, 0.5, 0.6, 1)
     found = describe_columns(frame(spark, **table), list(table), around(*shares))
     for distribution, values in zip(found, table.values()):
-        assert [distribution.quantile(q) for q in shares] == pytest.approx(np.nanquantile(values, shares), rel=1e-12, abs=0)
+        expected = pytest.approx(np.nanquantile(values, shares), rel=1e-12, abs=0)
+        assert [distribution.quantile(q) for q in shares] == expected
         assert all(np.sort(values)[place] == value for place, value in distribution.ordered.items())
     filled = np.nan_to_num(table["gappy"], nan=np.nanmedian(table["gappy"]))
-    assert (found[3].median_filled().mean, found[3].median_filled().variance) == pytest.approx((filled.mean(), filled.var()))
+    derived = found[3].median_filled()
+    assert (derived.mean, derived.variance) == pytest.approx((filled.mean(), filled.var()))
 
 
 def test_the_three_quartile_rules_differ_as_documented(spark):
-    found, empty = describe_columns(frame(spark, x=[1, 2, 4, 100], y=[math.inf] * 4), ["x", "y"], around(0.25, 0.5, 0.75))
+    df = frame(spark, x=[1, 2, 4, 100], y=[math.inf] * 4)
+    found, empty = describe_columns(df, ["x", "y"], around(0.25, 0.5, 0.75))
     assert (found.quantile(0.25), found.median, found.quantile(0.75)) == (1.75, 3, 28)
     assert (found.nearest(0.25), found.nearest(0.75)) == (2, 4)
     assert (empty.count, empty.missing, empty.median) == (0, 4, None)
@@ -45,7 +48,8 @@ def test_the_three_quartile_rules_differ_as_documented(spark):
 
 def test_running_totals_continue_across_partitions(spark, many_partitions):
     random = np.random.default_rng(2)
-    table = pd.DataFrame({"team": random.choice(["big", "big", "small", None], 300), "amount": random.integers(0, 9, 300)})
+    names = random.choice(["big", "big", "small", None], 300)
+    table = pd.DataFrame({"team": names, "amount": random.integers(0, 9, 300)})
     df = frame(spark, team=list(table.team), amount=table.amount.to_numpy())
     totals = running_totals(df, ["team"], [F.desc("row_id")], so_far="amount")
     teams = table[::-1].groupby("team", dropna=False).amount
@@ -85,8 +89,10 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 
 def test_literals_and_names_survive_the_sql_parser(spark):
-    values = [0.1, -5e-324, 1.7976931348623157e308, -math.inf, -(2**63), True, None, "it's \\ \n ${env:HOME} é", [1.5, None]]
-    row = spark.range(1).selectExpr(*(f"{literal(value)} AS {quote(f'a`b.{n}')}" for n, value in enumerate(values))).first()
+    numbers = [0.1, -5e-324, 1.7976931348623157e308, -math.inf, -(2**63)]
+    values = [*numbers, True, None, "it's \\ \n ${env:HOME} é", [1.5, None]]
+    expressions = (f"{literal(value)} AS {quote(f'a`b.{n}')}" for n, value in enumerate(values))
+    row = spark.range(1).selectExpr(*expressions).first()
     assert list(row) == values
     assert row["a`b.0"] == 0.1
 

@@ -26,7 +26,12 @@ def test_the_label_is_the_named_column_else_the_first_about_churn_else_the_last(
 
 
 def test_labels_of_any_type_become_integers(spark):
-    df = frame(spark, text=["Yes", "YES", "1", "no", None], number=[1.0, 0.0, nan, 0.5, None], flag=[True, False] * 2 + [None])
+    df = frame(
+        spark,
+        text=["Yes", "YES", "1", "no", None],
+        number=[1.0, 0.0, nan, 0.5, None],
+        flag=[True, False, True, False, None],
+    )
     assert list(column(normalise_label(df, "text"), "text")) == [1, 0, 1, 0, None]
     assert list(column(normalise_label(df, "number"), "number")) == [1, 0, None, None, None]
     assert list(column(normalise_label(df, "flag"), "flag")) == [1, 0, 1, 0, None]
@@ -34,12 +39,14 @@ def test_labels_of_any_type_become_integers(spark):
 
 def test_spendings_stand_in_for_absent_monthly_charges(spark):
     assert list(column(with_value_column(frame(spark, user_spendings=[2.0])), "monthly_charges")) == [2.0]
-    assert list(column(with_value_column(frame(spark, user_spendings=[2.0], monthly_charges=[3.0])), "monthly_charges")) == [3.0]
+    both = frame(spark, user_spendings=[2.0], monthly_charges=[3.0])
+    assert list(column(with_value_column(both), "monthly_charges")) == [3.0]
 
 
 def test_keep_and_exclude_override_what_names_and_values_suggest(spark):
     df = frame(spark, user_lifetime=[1, 2], serial=[5, 6], calls=[3, 3], colour=["r", "g"], left=[0, 1])
-    roles = {row.column_name: row.role for row in column_roles(df, exclude=["colour"], keep=["user_lifetime"]).collect()}
+    rows = column_roles(df, exclude=["colour"], keep=["user_lifetime"]).collect()
+    roles = {row.column_name: row.role for row in rows}
     assert roles == {
         "row_id": "key",
         "user_lifetime": "feature",
@@ -51,8 +58,9 @@ def test_keep_and_exclude_override_what_names_and_values_suggest(spark):
 
 
 def test_imputer_takes_the_median_and_the_smallest_commonest_value(spark):
-    df = frame(spark, x=[1.0, 2.0, 4.0, 100.0, inf], text=["b", "a", "b", "a", None], flag=[True, False, True, False, None])
-    assert tuple(fit_imputer(df, ["x"], ["text", "flag"]).transform(df).where("row_id = 4").first()) == (4, 3.0, "a", False)
+    df = frame(spark, x=[1.0, 2.0, 4.0, 100.0, inf], text=[*"baba", None], flag=[True, False, True, False, None])
+    filled = fit_imputer(df, ["x"], ["text", "flag"]).transform(df)
+    assert tuple(filled.where("row_id = 4").first()) == (4, 3.0, "a", False)
 
 
 def test_cleaning_spares_flags_and_the_label_and_keeps_every_row(spark):
@@ -81,7 +89,8 @@ def test_shape_statistics_have_no_bias_correction(spark):
 
 def test_the_sketched_profile_is_close_to_the_truth(spark):
     random = np.random.default_rng(4)
-    table = {"serial": 2**62 + np.arange(6000), "amount": random.exponential(9, 6000).round(2), "few": np.arange(6000) % 3}
+    numbers = np.arange(6000)
+    table = {"serial": 2**62 + numbers, "amount": random.exponential(9, 6000).round(2), "few": numbers % 3}
     profile = approximate_profile(frame(spark, **table, empty=[nan] * 6000), [*table, "empty"])
     rows = {row.column_name: row for row in profile.collect()}
     for name, values in table.items():

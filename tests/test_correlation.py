@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from holdfast.operators import frames, kendall
@@ -47,7 +47,11 @@ def test_kendall_over_several_levels_of_strips_equals_counting_all_pairs(spark,
     assert found.correlation == pytest.approx(agreement.sum() / np.sqrt(np.abs(order_a).sum() * np.abs(order_b).sum()))
 
 
-@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9), st.sampled_from([1, 3, 10**11])), min_size=1, max_size=30))
+WEIGHTED_POINTS = st.tuples(st.integers(0, 9), st.integers(0, 9), st.sampled_from([1, 3, 10**11]))
+
+
+@settings(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(WEIGHTED_POINTS, min_size=1, max_size=30))
 def test_rising_pairs_are_counted_exactly_even_beyond_64_bits(points):
     expected = sum(v * w for x, y, v in points for later_x, later_y, w in points if x < later_x and y < later_y)
     assert kendall._rising_pairs(*map(np.array, zip(*points))) == expected

@@ -14,7 +14,10 @@ from tests.builders import column, frame, roc_auc
 
 
 def scores_of(spark, labels, **probabilities):
-    tables = (frame(spark, label=labels, probability=p, model=[name] * len(labels)) for name, p in probabilities.items())
+    tables = (
+        frame(spark, label=labels, probability=scores, model=[name] * len(labels))
+        for name, scores in probabilities.items()
+    )
     return union_all(tables).where("NOT isnan(probability)")
 
 
@@ -47,7 +50,8 @@ def test_pair_statistics_of_a_worked_example(worked_example):
 
 def test_class_metrics_of_known_confusion_counts(spark):
     row = with_class_metrics(frame(spark, tp=[1908], fp=[801], fn=[873], tn=[9712])).first()
-    assert (row.accuracy, row.precision, row.recall, row.f1) == pytest.approx((0.8741, 0.7043, 0.6861, 0.6951), abs=5e-5)
+    expected = pytest.approx((0.8741, 0.7043, 0.6861, 0.6951), abs=5e-5)
+    assert (row.accuracy, row.precision, row.recall, row.f1) == expected
 
 
 def test_bootstrap_over_strips_equals_resampling_in_one_place(spark, monkeypatch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import combinations
 from math import comb
 
@@ -31,8 +32,11 @@ def random_nodes(trees: int = 4, depth: int = 4) -> pd.DataFrame:
 
     def grow(tree: int, node: int, level: int) -> int:
         is_leaf = level == depth or tree == trees - 1 or (level > 1 and random.random() < 0.2)
-        cover = int(random.integers(1, 50)) if is_leaf else sum(grow(tree, 2 * node + side, level + 1) for side in (1, 2))
-        split = ("", -1, -1, random.normal()) if is_leaf else (random.choice(NAMES[:4]), 2 * node + 1, 2 * node + 2, 0.0)
+        if is_leaf:
+            cover, split = int(random.integers(1, 50)), ("", -1, -1, random.normal())
+        else:
+            cover = sum(grow(tree, 2 * node + side, level + 1) for side in (1, 2))
+            split = (random.choice(NAMES[:4]), 2 * node + 1, 2 * node + 2, 0.0)
         rows.append((tree, node, is_leaf, round(random.normal(0, 0.6), 1), random.random() < 0.5, 1.0, cover, *split))
         return cover
 
@@ -64,7 +68,8 @@ def summed_worth(row: np.ndarray, known: set[int]) -> float:
         if (place := NAMES.index(node.feature)) in known:
             goes_left = node.missing_left if np.isnan(row[place]) else row[place] <= node.threshold
             return descend(tree, node.left_no if goes_left else node.right_no)
-        return sum(BY_NUMBER[tree, child].cover * descend(tree, child) for child in (node.left_no, node.right_no)) / node.cover
+        children = (node.left_no, node.right_no)
+        return sum(BY_NUMBER[tree, child].cover * descend(tree, child) for child in children) / node.cover
 
     return sum(descend(tree, 0) for tree in NODES.tree_no.unique())
 
@@ -86,7 +91,7 @@ def test_tree_shapley_values_equal_the_sum_over_all_coalitions(spark, averaged,
     x, trees = points(24), Trees.from_nodes(NODES, NAMES, -1.0, averaged)
     explained = tree_shapley.with_shapley_values(table_of(spark, x).repartition(partitions), trees)
     scale = 1 / 4 if averaged else 1
-    expected = [[scale * shapley_index(lambda s, r=row: summed_worth(r, s), {place}) for place in range(5)] for row in x]
+    expected = [[scale * shapley_index(partial(summed_worth, row), {place}) for place in range(5)] for row in x]
     values = column(explained, "shapley")
     assert values == pytest.approx(np.array(expected), abs=1e-12)
     assert values.sum(axis=1) + tree_shapley.base_value(trees) == pytest.approx(trees.raw_output(x))
@@ -98,7 +103,7 @@ def test_interactions_equal_their_definition_and_add_up(spark):
     values = tree_shapley.interaction_values(df, BOOSTED, "row_id").toPandas()
     pairs = values[values.feature_a != values.feature_b]
     for row_id, a, b, found in pairs.itertuples(index=False):
-        index = shapley_index(lambda s, r=x[row_id]: summed_worth(r, s), {NAMES.index(a), NAMES.index(b)})
+        index = shapley_index(partial(summed_worth, x[row_id]), {NAMES.index(a), NAMES.index(b)})
         assert found == pytest.approx(index / 2, abs=1e-12)
     totals = values.groupby("row_id").interaction.sum() + pairs.groupby("row_id").interaction.sum()
     assert list(totals + tree_shapley.base_value(BOOSTED)) == pytest.approx(BOOSTED.raw_output(x))
@@ -107,7 +112,8 @@ def test_interactions_equal_their_definition_and_add_up(spark):
     of_a = pairs[pairs.feature_a == "a"].groupby("feature_b").interaction.agg(lambda v: v.abs().sum())
     strongest = tree_shapley.top_partners(strengths, top=1).where("feature = 'a'").first()
     assert tuple(strongest) == ("a", of_a.idxmax(), 1, pytest.approx(of_a.max()), pytest.approx(of_a.sum()))
-    matrix = tree_shapley.strength_matrix(strengths, top=3).toPandas().pivot(index="feature", columns="partner").to_numpy()
+    cells = tree_shapley.strength_matrix(strengths, top=3).toPandas()
+    matrix = cells.pivot(index="feature", columns="partner").to_numpy()
     assert matrix.shape == (3, 3) and np.array_equal(matrix, matrix.T) and not matrix.diagonal().any()
 
 
@@ -116,7 +122,8 @@ def test_sampled_shapley_values_add_up_and_come_close_to_the_exact_ones(spark):
     df = table_of(spark, x)
     background = background_sample(df, LINEAR, size=40)
     others = x[[row.row_id for row in background.collect()]]
-    explained = with_sampled_shapley(df.where("row_id < 12"), chain(LINEAR), background).toPandas().sort_values("row_id")
+    explained = with_sampled_shapley(table_of(spark, x[:12]), chain(LINEAR), background)
+    explained = explained.toPandas().sort_values("row_id")
 
     def chance(rows: np.ndarray) -> np.ndarray:
         return LINEAR.scorer.probability(LINEAR.scorer.raw_output(rows))
@@ -127,7 +134,8 @@ def test_sampled_shapley_values_add_up_and_come_close_to_the_exact_ones(spark):
     values = np.stack(explained.shapley)
     assert len(others) == 40 and chance(others).mean() == pytest.approx(chance(x).mean(), abs=0.02)
     assert list(values.sum(axis=1) + explained.base_value) == pytest.approx(chance(x[:12]))
-    assert values == pytest.approx(np.array([[shapley_index(worth_for(row), {p}) for p in range(5)] for row in x[:12]]), abs=0.01)
+    exact = [[shapley_index(worth_for(row), {place}) for place in range(5)] for row in x[:12]]
+    assert values == pytest.approx(np.array(exact), abs=0.01)
 
 
 @pytest.mark.parametrize("model", [TreeModel(BOOSTED), LINEAR], ids=["trees", "linear"])
@@ -148,7 +156,7 @@ def test_shuffle_importance_matches_shuffling_in_one_place(spark, model):
     assert list(quick.baseline_auc) == pytest.approx([baseline] * 5)
     for found in (quick, general):
         assert list(found.importance_mean) == pytest.approx(expected, abs=0.5 / np.sqrt(600))
-        assert (found.importance_mean["unused"], found.importance_std["unused"]) == (0, 0) and found.importance_std["a"] > 0
+        assert found.importance_mean["unused"] == found.importance_std["unused"] == 0 < found.importance_std["a"]
 
 
 def test_shuffle_importance_is_null_with_one_class(spark):
@@ -160,7 +168,8 @@ def test_shuffle_importance_is_null_with_one_class(spark):
 def test_partial_dependence_is_the_mean_probability_with_the_feature_forced(spark, wrap):
     x = points(200)
     x[:, 1], x[:, 3] = np.sign(x[:, 1]), np.nan
-    curves = partial_dependence(table_of(spark, x), wrap(TreeModel(BOOSTED)), NAMES, ["a", "b", "d", "unused"], points=10)
+    varied = ["a", "b", "d", "unused"]
+    curves = partial_dependence(table_of(spark, x), wrap(TreeModel(BOOSTED)), NAMES, varied, points=10)
     curves = curves.toPandas().sort_values(["feature", "point_no"])
     grids = {name: list(rows.grid_value) for name, rows in curves.groupby("feature")}
     assert grids["a"] == pytest.approx(np.linspace(*np.nanquantile(x[:, 0], [0.05, 0.95]), 10))
@@ -171,6 +180,7 @@ def test_partial_dependence_is_the_mean_probability_with_the_feature_forced(spar
 
 
 def test_samples_looked_up_by_id_keep_their_overall_rank(spark, small_dir):
-    records, customers = usable_records(load_table(spark, small_dir, "explanation_log")), load_table(spark, small_dir, "subscribers")
+    records = usable_records(load_table(spark, small_dir, "explanation_log"))
+    customers = load_table(spark, small_dir, "subscribers")
     wanted = risk_ranking(records, customers, "user_account_id").where("risk_rank = 7").first()
     assert risk_ranking(records, customers, "user_account_id", [wanted.sample_id, -1]).collect() == [wanted]

@@ -44,13 +44,14 @@ def test_no_power_is_more_likely_than_the_fitted_one(spark):
         power = scaler.powers[name]
         assert likelihood(x, power) > max(likelihood(x, other) for other in np.linspace(-5, 5, 2001)) - 1e-5
         fitted = yeo_johnson(x, power)
-        assert list(scaled[name]) == pytest.approx((yeo_johnson(unseen, power) - fitted.mean()) / fitted.std(), rel=1e-6)
+        expected = (yeo_johnson(unseen, power) - fitted.mean()) / fitted.std()
+        assert list(scaled[name]) == pytest.approx(expected, rel=1e-6)
     assert (scaler.powers["constant"], list(scaled.constant)) == (1.0, [-8, -5, -1])
     assert scaler.powers["empty"] is None and scaled["empty"].isna().all()
 
 
 def test_feature_vector_fills_scales_and_encodes(spark):
-    df = frame(spark, x=[1.0, 3.0, None, 2.0], same=[5, 5, 5, 5], plan=["b", "b", None, "a"], flag=[True, False, True, None])
+    df = frame(spark, x=[1.0, 3.0, None, 2.0], same=[5] * 4, plan=["b", "b", None, "a"], flag=[True, False, True, None])
     vector = fit_feature_vector(df, ["x", "same"], ["plan", "flag"], max_levels=1)
     assert vector.names == ["x", "same", "plan=b", "flag=true"]
     expected = [[-(2**0.5), 0, 1, 1], [2**0.5, 0, 1, 0], [0, 0, 1, 1], [0, 0, 0, 1]]

@@ -52,10 +52,12 @@ def unseen(spark):
 def test_logistic_fits_meet_their_optimality_conditions(training):
     fits = [Fit(Logistic(0.05, penalty), fold) for penalty in ("l2", "l1", "elasticnet", "none") for fold in (-1, 1)]
     for fit, model in zip(fits, Logistic.fit_together(training, fits)):
-        problem, weights, used = fit.learner.problem(4, fit.held_out), np.array(model.coefficients), FOLD != fit.held_out
+        problem, used = fit.learner.problem(4, fit.held_out), FOLD != fit.held_out
+        weights = np.array(model.coefficients)
         error = 1 / (1 + np.exp(-X[used] @ weights - model.intercept)) - Y[used]
         gradient = X[used].T @ error + problem.l2 * weights
-        beyond = np.where(np.abs(weights) < 1e-6, np.abs(gradient) - problem.l1, np.abs(gradient + problem.l1 * np.sign(weights)))
+        at_zero, elsewhere = np.abs(gradient) - problem.l1, np.abs(gradient + problem.l1 * np.sign(weights))
+        beyond = np.where(np.abs(weights) < 1e-6, at_zero, elsewhere)
         assert abs(error.sum()) < 1e-2 and beyond.max() < 1e-2
 
 
@@ -102,7 +104,8 @@ def test_boosters_sharing_their_passes_equal_brute_force(training, monkeypatch):
     edges = histograms.bin_edges(training)
     for fit, model in zip(fits, Boosting.fit_together(training, fits)):
         used = FOLD != fit.held_out
-        assert model.scorer.raw_output(X[used]) == pytest.approx(boost_one_leaf_at_a_time(fit.learner, edges, used), abs=1e-5)
+        expected = boost_one_leaf_at_a_time(fit.learner, edges, used)
+        assert model.scorer.raw_output(X[used]) == pytest.approx(expected, abs=1e-5)
 
     nodes = model.scorer.node_table(training.spark).toPandas()
     assert (nodes.groupby("tree_no").is_leaf.sum() == 7).all()
@@ -137,7 +140,8 @@ def test_nonlinear_families_beat_the_linear_one_on_unseen_rows(training, unseen)
 
 def test_a_forest_scores_the_same_with_its_nodes_exposed(spark, training, unseen):
     forest = RandomForest(trees=5, max_depth=4).fit(training)
-    assert forest.as_trees(spark, NAMES).scorer.raw_output(UNSEEN_X) == pytest.approx(column(forest.transform(unseen), "probability"))
+    expected = column(forest.transform(unseen), "probability")
+    assert forest.as_trees(spark, NAMES).scorer.raw_output(UNSEEN_X) == pytest.approx(expected)
     importances = dict(zip(NAMES, forest.importances()))
     assert importances["b"] > importances["c"] >= importances["constant"] == 0
 
@@ -185,11 +189,13 @@ def test_cross_validation_reports_each_fold_and_the_interval(spark):
 
 
 def test_tuning_repeats_under_one_seed_and_returns_its_best_trial(spark, training, unseen):
-    first, second = (tune(training, unseen, Logistic(), SEARCH_SPACES["logistic_regression"], Budget(7, wave=4)) for _ in "ab")
+    space = SEARCH_SPACES["logistic_regression"]
+    first, second = (tune(training, unseen, Logistic(), space, Budget(trials=7, wave=4)) for _ in range(2))
     trials = first.table(spark).toPandas()
     assert trials.equals(second.table(spark).toPandas()) and list(trials.trial_no) == list(range(1, 8))
     assert list(trials.index[trials.is_best]) == [trials.validation_auc.idxmax()]
-    assert roc_auc(UNSEEN_Y, column(first.model.transform(unseen), "probability")) == pytest.approx(trials.validation_auc.max())
+    scores = column(first.model.transform(unseen), "probability")
+    assert roc_auc(UNSEEN_Y, scores) == pytest.approx(trials.validation_auc.max())
 
 
 def test_tuning_out_of_time_still_finishes_one_trial(training, unseen):

@@ -78,10 +78,12 @@ def test_engineered_features_are_fitted_on_the_train_rows(spark, data_path, sets
     train = column(sets.train, "features")
     scaled, cluster, to_centres, components = np.split(train, [5, 6, 11], axis=1)
     assert len(sets.names) == 5 + 11 and len(train) == 400
-    assert scaled.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-9) and scaled.std(axis=0) == pytest.approx(np.ones(5))
+    assert scaled.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-9)
+    assert scaled.std(axis=0) == pytest.approx(np.ones(5))
     assert np.array_equal(cluster[:, 0], to_centres.argmin(axis=1)) and len(np.unique(cluster)) == 5
     assert np.cov(components.T) == pytest.approx(np.diag(np.sort(components.var(axis=0, ddof=1))[::-1]), abs=1e-9)
-    assert np.array_equal(column(sets.preparation.transform(load_customers(spark, data_path)), "features"), column(sets.rows, "features"))
+    from_raw = sets.preparation.transform(load_customers(spark, data_path))
+    assert np.array_equal(column(from_raw, "features"), column(sets.rows, "features"))
 
 
 def test_all_in_one_run_trains_once_and_leaves_no_metrics_when_stopped(spark, data_path, tmp_path):
@@ -97,7 +99,8 @@ def test_all_in_one_run_trains_once_and_leaves_no_metrics_when_stopped(spark, da
     assert set(importances.Feature) == set(TABLE.columns) - {"customer_no", "churn"}
 
     conclusion = run_reports.conclusions(run_reports.read_report_folders(spark, str(tmp_path))).first()
-    assert (conclusion.best_model, conclusion.grade, conclusion.top_features[0]) == (best.model, "GOOD", "inactive_days")
+    assert (conclusion.best_model, conclusion.grade) == (best.model, "GOOD")
+    assert conclusion.top_features[0] == "inactive_days"
     assert run_all_in_one(spark, "no such table", str(tmp_path)).toPandas().equals(result)
     assert list(run_quick(spark, "no such table", str(tmp_path)).toPandas().model) == list(SMALL)
 
@@ -108,12 +111,16 @@ def test_quick_run_explains_five_test_rows_by_signed_importances(spark, data_pat
     importances = pd.read_csv(tmp_path / "feature_importance.csv")
     samples = read_json(tmp_path, "sample_explanations")
     assert len(samples) == 5 and importances.Importance.is_monotonic_decreasing
-    assert [abs(entry["contribution"]) for entry in samples[0]["feature_contributions"]] == pytest.approx(list(importances.Importance))
+    sizes = [abs(entry["contribution"]) for entry in samples[0]["feature_contributions"]]
+    assert sizes == pytest.approx(list(importances.Importance))
+    read_back = run_reports.read_explanations(spark, str(tmp_path / "sample_explanations.json")).drop("base_value")
+    assert [row.asDict(recursive=True) for row in read_back.collect()] == samples
 
 
 def test_training_run_tunes_and_saves_the_best_family(spark, data_path, data_folder, sets, tmp_path):
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
-    result = run_training(spark, "no such table", *folders, learners=SMALL, budget=Budget(trials=3), folds=2).toPandas().set_index("model")
+    result = run_training(spark, "no such table", *folders, learners=SMALL, budget=Budget(trials=3), folds=2)
+    result = result.toPandas().set_index("model")
     families, tuned = result.drop("tuned"), result.loc["tuned"]
     assert tuned.family == families.roc_auc.idxmax() == read_json(tmp_path, "tuning")["family"]
     assert (families.cv_auc_ci_lower <= families.cv_auc_mean).all() and np.isnan(tuned.cv_auc_mean)
@@ -131,7 +138,8 @@ def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder,
     assert best.model == result[result.is_ensemble].model.iloc[0] == ModelStore(spark, folders[1]).latest().name
     assert pd.read_csv(tmp_path / "fits.csv").dropna().model.tolist() == ["unfit"]
     assert len(pd.read_csv(tmp_path / "model_diversity.csv")) == 28
-    assert reloaded_auc(spark, tmp_path / "models", data_path, sets) == pytest.approx(best.roc_auc) and best.roc_auc > 0.85
+    assert best.roc_auc > 0.85
+    assert reloaded_auc(spark, tmp_path / "models", data_path, sets) == pytest.approx(best.roc_auc)
 
 
 def test_exploration_run_ranks_the_true_factors_first(spark, data_path, tmp_path):
@@ -145,7 +153,8 @@ def test_exploration_run_ranks_the_true_factors_first(spark, data_path, tmp_path
 
 
 def test_explanation_run_writes_every_report(spark, small_dir, tmp_path):
-    result = run_explanation(spark, small_dir, f"{small_dir}/subscribers.parquet", str(tmp_path)).toPandas().set_index("feature")
+    result = run_explanation(spark, small_dir, f"{small_dir}/subscribers.parquet", str(tmp_path))
+    result = result.toPandas().set_index("feature")
     leading = pd.read_csv(tmp_path / "permutation_importance.csv").feature
     assert len(result) == 64 and set(result.model) == {"boost_v2"} and leading[0] == result.importance_mean.idxmax()
     assert not result.loc["year", ["mean_abs_shapley", "importance_mean", "importance_std"]].any()

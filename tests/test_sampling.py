@@ -35,7 +35,8 @@ def test_split_depends_on_rows_and_seed_only(spark):
 
 
 def test_split_takes_another_share_without_stratifying(spark):
-    assert (column(train_test_split(outcomes(spark, 90, 10), test_share=0.07, stratified=False), "split") == "test").sum() == 7
+    split = train_test_split(outcomes(spark, 90, 10), test_share=0.07, stratified=False)
+    assert split.where("split = 'test'").count() == 7
     with pytest.raises(ValueError, match="between 0 and 1"):
         train_test_split(outcomes(spark, 9, 1), test_share=1.0)
 

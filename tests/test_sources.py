@@ -23,7 +23,7 @@ from holdfast.sources.snapshots import VersionedTable, merge_snapshots, upsert
 from holdfast.sources.stores import ModelStore, SplitStore, StoreError
 from holdfast.sources.tables import load_customers, load_table, read_first
 from tests.awkward_tables import EXPORTS
-from tests.builders import as_arff, column, customers, frame
+from tests.builders import as_arff, customers, frame
 from tests.comparison import assert_same_rows
 
 
@@ -41,7 +41,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         lines = sorted(map(tuple, read_lines(spark, folder).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert lines == [(name, n, text) for name in ("quoted.csv", "typed.arff") for n, text in enumerate(EXPORTS[name], start=1)]
+    assert lines == [
+        (name, number, text) for name in ("quoted.csv", "typed.arff") for number, text in enumerate(EXPORTS[name], 1)
+    ]
 
 
 def test_arff_files_are_stored_typed_with_their_rejects(spark, tmp_path):
@@ -52,7 +54,8 @@ def test_arff_files_are_stored_typed_with_their_rejects(spark, tmp_path):
     assert len(records) == 8 and (first.user_spendings, first.tariff_text, first.Churned) == (2.5, "A, b", "yes")
     assert sorted(records.tariff.dropna()) == [1, 2, 3]
     assert rejected.reason.value_counts().to_dict() == {"field_count": 3, "bad_number": 3, "bad_nominal": 1}
-    assert dict(parse_arff_leniently(lines).rejections.collect()) == {"typed.arff": 3, "numeric.arff": 0, "header_only.arff": 0}
+    too_long = dict(parse_arff_leniently(lines).rejections.collect())
+    assert too_long == {"typed.arff": 3, "numeric.arff": 0, "header_only.arff": 0}
 
 
 def test_a_given_csv_schema_overrides_inference_and_rejects_misfits(spark, tmp_path):
@@ -79,7 +82,8 @@ def test_customers_load_alike_from_any_format(spark, tmp_path, name):
     table.to_csv(tmp_path / "table.csv", index=False)
     table.to_parquet(tmp_path / "table.parquet")
     (tmp_path / "unnamed").write_text(as_arff(table))
-    loaded = load_customers(spark, [str(tmp_path / "absent.csv"), str(tmp_path / name)]).toPandas().sort_values("row_id")
+    candidates = [str(tmp_path / "absent.csv"), str(tmp_path / name)]
+    loaded = load_customers(spark, candidates).toPandas().sort_values("row_id")
     assert loaded.row_id.is_unique and list(loaded.churn) == list(table.Has_Churned)
     assert list(loaded.balance) == pytest.approx(list(table.balance), nan_ok=True)
 
@@ -91,7 +95,7 @@ def test_failing_to_load_names_every_candidate(spark, tmp_path):
 
 def test_report_folders_are_read_as_strictly_as_a_json_parser_does(spark, tmp_path):
     documents = {
-        "repeats": '{"best_model": "x", "best_model": "m", "metrics": {"m": {"a": 9}, "m": {"a": 1, "b": 3, "a": 2e0}}}',
+        "repeats": '{"best_model":"x", "best_model":"m", "metrics": {"m": {"a": 9}, "m": {"a": 1, "b": 3, "a": 2e0}}}',
         "escapes": '{"metrics": {"m \\"q\\": 1": {"\\u00e9": -1, "s": "\\\\", "t": 0.5}}}',
         "two documents": '{"metrics": {"m": {"a": 1}}}, "end"] {}',
         "single quotes": "{'metrics': {'m': {'a': 1}}}",
@@ -114,7 +118,8 @@ def test_report_folders_are_read_as_strictly_as_a_json_parser_does(spark, tmp_pa
 
 
 def test_split_store_is_reused_when_whole_and_rebuilt_when_not(spark, tmp_path):
-    rows = frame(spark, x=[nan, None, inf, -0.0, 1.5] * 4, note=["", None, 'a "b"\nc', " é ", "x"] * 4, churn=[0, 0, 0, 1] * 5)
+    notes = ["", None, 'a "b"\nc', " é ", "x"]
+    rows = frame(spark, x=[nan, None, inf, -0.0, 1.5] * 4, note=notes * 4, churn=[0, 0, 0, 1] * 5)
     store, builds = SplitStore(spark, str(tmp_path)), []
     split = train_test_split(rows)
 
@@ -144,7 +149,7 @@ def test_model_store_loads_by_name_or_time_and_says_what_is_wrong(spark, tmp_pat
     (tmp_path / "unfinished" / "20990101" / "model").mkdir(parents=True)
 
     assert store.latest().name == "aardvark"
-    assert list(column(store.load("zebra").transform(raw), "probability")) == list(column(model.transform(raw), "probability"))
+    assert store.load("zebra").transform(raw).collect() == model.transform(raw).collect()
     (Path(latest.folder) / "model").rename(tmp_path / "moved")
     with pytest.raises(StoreError, match="'aardvark'.* is unreadable"):
         store.load()
@@ -166,6 +171,7 @@ def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir
     (tmp_path / "v0000000001").mkdir()
     (tmp_path / "v0000000001" / "part-0.parquet").write_bytes(b"left by a stopped merge")
     assert target.read().count() == earlier
-    assert_same_rows(upsert(stored, feed.where("delivery_id < 40"), target).toArrow(), merge_snapshots(stored, feed).toArrow())
+    in_batches = upsert(stored, feed.where("delivery_id < 40"), target)
+    assert_same_rows(in_batches.toArrow(), merge_snapshots(stored, feed).toArrow())
     with pytest.raises(ValueError, match="lacks these columns.*tariff"):
         merge_snapshots(stored, feed.drop("tariff"))
