@@ -38,6 +38,7 @@ JOBS: dict[str, Callable] = {
     "ingest-arff-leniently": ingestion.ingest_arff_leniently,
     "ingest-csv": ingestion.ingest_csv,
     "export-rates": folder_churn_rates,
+    "read-metrics": ingestion.read_metrics,
     "conclude": ingestion.conclude_runs,
     "merge-feed": ingestion.merge_feed,
 }

@@ -1,7 +1,7 @@
 """Exact quantiles of many columns at once, without sorting.
 
 Spark's own ``percentile`` gathers all distinct values of a column in one task. Here a first scan
-counts the values in narrow logarithmic buckets and notes each bucket's smallest and largest value.
+counts the values in narrow buckets by magnitude and notes each bucket's smallest and largest value.
 That settles a sorted position if it is a bucket's first or last, or if the bucket holds only one
 value, however often. Other positions are followed into their bucket, which is cut a thousand times
 finer or more by each further scan. Amounts and counts take one or two scans at any table size.
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import constants, doubles, finite, literal, named, quote
 from holdfast.operators.frames import local_frame
 
-# Doubles span fewer than 1,500 powers of e, which bounds the buckets of the first scan.
-BUCKETS_PER_E = 32
+# The first scan's buckets are steps of the 256th root, which spreads values like a logarithm but costs
+# the JVM much less. A bucket is about 3% wide, and all doubles together fill only 2^18 of them.
+_FIRST_BUCKET = f"int(signum(value) * 8192 * {'sqrt(' * 8}abs(double(value)){')' * 8})"
+
 FINER_BUCKETS = 1_000_000
 MAX_INLINE_RANGES = 12
 
@@ -144,8 +146,7 @@ def describe(
     ``positions`` says which zero-based places of a series' sorted values to find.
     """
     values = values_of(range(series_count))
-    magnitude = f"int(ln(abs(double(value))) * {BUCKETS_PER_E} + {800 * BUCKETS_PER_E})"
-    bucket = f"if(value = 0, 0, int(signum(value)) * {magnitude})" if positions else "value IS NULL"
+    bucket = _FIRST_BUCKET if positions else "value IS NULL"
     buckets = _bucket_table(values, "series", bucket, mean="avg(value)", variance="var_pop(value)")
 
     distributions = [Distribution() for _ in range(series_count)]

@@ -1,21 +1,28 @@
-"""The run that explains the latest saved tree model."""
+"""The run that explains the latest saved model."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.explain import tree_shapley
 from holdfast.explain.dependence import partial_dependence
-from holdfast.explain.shuffling import auc_lost_by_shuffling
+from holdfast.explain.records import with_attributions, with_exposed_trees
+from holdfast.explain.shuffling import auc_lost_by_shuffling, metric_lost_by_shuffling
+from holdfast.features.engineering import split_preparation
 from holdfast.features.scaling import FEATURES
 from holdfast.functions.randomness import DEFAULT_SEED
 from holdfast.functions.sql import literal, named
+from holdfast.models.trees import TreeModel
 from holdfast.operators.columns import KEY, LABEL, labelled, measure_columns
 from holdfast.operators.quantiles import column_name
 from holdfast.plans import outputs
 from holdfast.sources.report_folder import ReportFolder
 from holdfast.sources.saved_models import TREE_FAMILIES, SavedModels
+from holdfast.sources.stores import ModelStore
 from holdfast.sources.tables import load_customers
 from holdfast.workspace import materialise, together
 
@@ -24,26 +31,33 @@ CURVE_FEATURES = 5
 EXPLAINED_ROWS = 5
 
 
+@dataclass(frozen=True)
+class _Subject:
+    """The classifier to explain, the labelled rows with its ``features``, and the names of those."""
+
+    name: str
+    model: Transformer
+    rows: DataFrame
+    names: list[str]
+
+
 def run_explanation(
     spark: SparkSession, model_folder: str, data_path: str, report_folder: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Attribute the model's scores of all labelled rows, measure shuffle importance and write the reports.
+    """Attribute a model's scores of all labelled rows, measure shuffle importance and write the reports.
 
-    Returns one row per measure.
+    ``model_folder`` holds either model tables, whose latest tree model is explained, or the store that
+    the training runs write, whose latest model of any kind is. Returns one row per feature.
     """
-    reports, saved = ReportFolder(spark, report_folder), SavedModels(spark, model_folder)
-    name = saved.latest(TREE_FAMILIES)
-    customers = labelled(load_customers(spark, data_path, spread=True))
-    loaded = saved.load([name], measure_columns(customers))
-    model, names = loaded.models[name], loaded.columns
-    rows = materialise(loaded.with_features(customers).select(KEY, LABEL, FEATURES))
-
-    partners = tree_shapley.top_partners(tree_shapley.interaction_strengths(rows, model.scorer))
+    reports = ReportFolder(spark, report_folder)
+    subject = _latest_model(spark, model_folder, labelled(load_customers(spark, data_path, spread=True)))
+    model, rows, names = subject.model, subject.rows, subject.names
+
     explained, importances, *_ = together(
         spark,
-        lambda: materialise(tree_shapley.with_shapley_values(rows, model.scorer)),
-        lambda: materialise(auc_lost_by_shuffling(rows, model.scorer, names, seed=seed).drop("baseline_auc")),
-        lambda: reports.write_summary("top_interactions", partners.orderBy("feature", "partner_rank")),
+        lambda: materialise(with_attributions(rows, model, population=rows)),
+        lambda: materialise(_shuffle_importances(subject, seed)),
+        lambda: _write_interactions(reports, subject),
         lambda: outputs.write_explanations(reports, rows, model, names, EXPLAINED_ROWS),
     )
 
@@ -67,9 +81,36 @@ def run_explanation(
     )
     return importances.join(sizes, "feature", "left").selectExpr(
         "feature",
-        f"{literal(name)} AS model",
+        f"{literal(subject.name)} AS model",
         "mean_abs_shapley",
         "row_number() OVER (ORDER BY mean_abs_shapley DESC, feature) AS shapley_rank",
         "importance_mean",
         "importance_std",
     )
+
+
+def _latest_model(spark: SparkSession, model_folder: str, customers: DataFrame) -> _Subject:
+    tables = SavedModels(spark, model_folder)
+    if tables.catalogue:
+        name = tables.latest(TREE_FAMILIES)
+        loaded = tables.load([name], measure_columns(customers))
+        model, prepared, names = loaded.models[name], loaded.with_features(customers), loaded.columns
+    else:
+        store = ModelStore(spark, model_folder)
+        version = store.latest()
+        preparation, names, classifier = split_preparation(store.load(version))
+        name, prepared = version.name, preparation.transform(customers)
+        model = with_exposed_trees(spark, classifier, names)
+    return _Subject(name, model, materialise(prepared.select(KEY, LABEL, FEATURES)), names)
+
+
+def _shuffle_importances(subject: _Subject, seed: int) -> DataFrame:
+    if isinstance(subject.model, TreeModel):
+        return auc_lost_by_shuffling(subject.rows, subject.model.scorer, subject.names, seed=seed).drop("baseline_auc")
+    return metric_lost_by_shuffling(subject.rows, subject.model, subject.names, seed=seed)
+
+
+def _write_interactions(reports: ReportFolder, subject: _Subject) -> None:
+    if isinstance(subject.model, TreeModel):
+        partners = tree_shapley.top_partners(tree_shapley.interaction_strengths(subject.rows, subject.model.scorer))
+        reports.write_summary("top_interactions", partners.orderBy("feature", "partner_rank"))

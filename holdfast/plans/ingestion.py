@@ -36,6 +36,16 @@ def ingest_arff_leniently(spark: SparkSession, exports: str | DataFrame, report_
     return export.cells
 
 
+def read_metrics(spark: SparkSession, runs: str | DataFrame, report_folder: str) -> DataFrame:
+    """Read metric reports into one long table, and list the runs whose metrics cannot be read.
+
+    ``runs`` is a folder with one JSON report per run, or a table of the runs' report files.
+    """
+    reports = run_reports.read_metric_files(spark, runs) if isinstance(runs, str) else runs
+    ReportFolder(spark, report_folder).write_table("unreadable_runs", run_reports.unreadable_runs(reports))
+    return run_reports.metric_values(reports)
+
+
 def conclude_runs(spark: SparkSession, runs: str | DataFrame, report_folder: str) -> DataFrame:
     """Write the conclusion of every training run, and list the runs whose metrics cannot be read.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.columns import KEY, LABEL, labelled
 from holdfast.operators.sampling import train_test_split
-from holdfast.plans.ingestion import conclude_runs, ingest_arff_leniently
-from holdfast.queries.inputs import ACCOUNT, DESCRIPTIVE, MONTHLY_VALUE, fresh_reports, measure_list, subscribers
+from holdfast.plans.ingestion import conclude_runs, ingest_arff_leniently, read_metrics
+from holdfast.queries.inputs import ACCOUNT, DESCRIPTIVE, MONTHLY_VALUE, measure_list, subscribers
 from holdfast.sources import arff, delimited, mixed, run_reports, snapshots
 from holdfast.sources.records import TypedColumn
 from holdfast.sources.stores import SplitStore
@@ -50,9 +50,7 @@ def mixed_export_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_report_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric reports of all training runs as one long table; unreadable reports are listed aside."""
-    reports = load_table(spark, data_dir, "run_reports")
-    fresh_reports(spark).write_table("unreadable_runs", run_reports.unreadable_runs(reports))
-    return run_reports.metric_values(reports)
+    return read_metrics(spark, load_table(spark, data_dir, "run_reports"), scratch_folder(spark, "reports"))
 
 
 def run_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:

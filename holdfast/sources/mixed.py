@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
@@ -12,7 +14,7 @@ from holdfast.operators.columns import column_kinds, find_label
 from holdfast.operators.frames import local_frame, union_all
 from holdfast.sources import arff, delimited
 from holdfast.sources.lines import LABEL_PLACE, by_file, read_lines, trimmed_lines
-from holdfast.sources.tables import detect_format
+from holdfast.sources.tables import detect_format, first_that_loads
 from holdfast.workspace import concurrently
 
 _FILE = ("file_name", "file_format", "target_column")
@@ -57,11 +59,18 @@ def export_churn_rates(lines: DataFrame) -> DataFrame:
     return _rates(records, layouts.table)
 
 
-def folder_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the format, label column and churn rate of each ARFF, CSV and Parquet file in a folder."""
-    paths = files.data_files(spark, folder)
+def folder_churn_rates(spark: SparkSession, exports: str | Sequence[str]) -> DataFrame:
+    """Give the format, label column and churn rate of each ARFF, CSV and Parquet file in a folder.
+
+    ``exports`` may also be a single file, or a list of candidates of which the first that loads is used.
+    """
+    return first_that_loads(exports, lambda path: _rates_at(spark, path))
+
+
+def _rates_at(spark: SparkSession, location: str) -> DataFrame:
+    paths = [location] if files.is_file(spark, location) else files.data_files(spark, location)
     if not paths:
-        raise FileNotFoundError(f"There are no export files in {folder}.")
+        raise FileNotFoundError("There are no export files.")
     parquet = {path for path in paths if detect_format(spark, path) == "parquet"}
     text = [path for path in paths if path not in parquet]
     parts = [export_churn_rates(read_lines(spark, text))] if text else []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -91,12 +91,12 @@ def read_table(spark: SparkSession, path: str, file_format: str | None = None, s
     return materialise(table.selectExpr(f"monotonically_increasing_id() AS {KEY}", "*"))
 
 
-def read_first(spark: SparkSession, paths: str | Sequence[str], spread: bool = False) -> DataFrame:
-    """The table at the first of the candidate paths that loads."""
+def first_that_loads(paths: str | Sequence[str], load: Callable[[str], DataFrame]) -> DataFrame:
+    """What ``load`` gives for the first of the candidate paths that it can read."""
     failures = []
     for path in [paths] if isinstance(paths, str) else paths:
         try:
-            return read_table(spark, path, spread=spread)
+            return load(path)
         except READ_ERRORS as error:
             failures.append(f"{path}: {error}".splitlines()[0])
     raise FileNotFoundError("No candidate path could be loaded.\n" + "\n".join(failures))
@@ -106,7 +106,7 @@ def load_customers(
     spark: SparkSession, paths: str | Sequence[str], label: str | None = None, spread: bool = False
 ) -> DataFrame:
     """A customer table as every run expects it: keyed by ``row_id``, with an integer label ``churn``."""
-    table = read_first(spark, paths, spread)
+    table = first_that_loads(paths, lambda path: read_table(spark, path, spread=spread))
     label = find_label(table.columns, label)
     if label.lower() != LABEL:
         table = table.drop(LABEL)

@@ -117,7 +117,7 @@ def test_quick_run_explains_five_test_rows_by_signed_importances(spark, data_pat
     assert [row.asDict(recursive=True) for row in read_back.collect()] == samples
 
 
-def test_training_run_tunes_and_saves_the_best_family(spark, data_path, data_folder, sets, tmp_path):
+def test_training_run_saves_a_tuned_model_that_can_be_explained(spark, data_path, data_folder, sets, tmp_path):
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
     result = run_training(spark, "no such table", *folders, learners=SMALL, budget=Budget(trials=3), folds=2)
     result = result.toPandas().set_index("model")
@@ -128,6 +128,10 @@ def test_training_run_tunes_and_saves_the_best_family(spark, data_path, data_fol
     assert pd.read_parquet(tmp_path / "roc_points").tpr.max() == 1
     assert reloaded_auc(spark, tmp_path / "models", data_path, sets) == pytest.approx(tuned.roc_auc)
 
+    explained = run_explanation(spark, folders[1], data_path, str(tmp_path)).toPandas()
+    assert set(explained.feature) == set(sets.names) and set(explained.model) == {tuned.family}
+    assert explained.mean_abs_shapley.corr(explained.importance_mean) > 0.7
+
 
 def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder, sets, tmp_path):
     learners = ENSEMBLE_FAMILIES | SMALL | {"mlp": NeuralNetwork((4,), max_iterations=5), "unfit": UNFIT}

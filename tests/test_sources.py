@@ -21,7 +21,7 @@ from holdfast.sources.mixed import folder_churn_rates
 from holdfast.sources.saved_models import SavedModels
 from holdfast.sources.snapshots import VersionedTable, merge_snapshots, upsert
 from holdfast.sources.stores import ModelStore, SplitStore, StoreError
-from holdfast.sources.tables import load_customers, load_table, read_first
+from holdfast.sources.tables import load_customers, load_table
 from tests.awkward_tables import EXPORTS
 from tests.builders import as_arff, customers, frame
 from tests.comparison import assert_same_rows
@@ -69,7 +69,7 @@ def test_a_given_csv_schema_overrides_inference_and_rejects_misfits(spark, tmp_p
 def test_a_folder_may_mix_all_three_formats(spark, tmp_path):
     folder = write_exports(tmp_path, "unnamed_arff", "unnamed_csv")
     pd.DataFrame({"Churned": ["Yes", "no", None, "YES"], "x": range(4)}).to_parquet(tmp_path / "unnamed_parquet")
-    assert sorted(map(tuple, folder_churn_rates(spark, folder).collect())) == [
+    assert sorted(map(tuple, folder_churn_rates(spark, [f"{folder}/absent", folder]).collect())) == [
         ("unnamed_arff", "arff", "churn", 2, 1, 0.5),
         ("unnamed_csv", "csv", "y", 3, 1, 0.3),
         ("unnamed_parquet", "parquet", "Churned", 4, 0, 0.25),
@@ -90,7 +90,7 @@ def test_customers_load_alike_from_any_format(spark, tmp_path, name):
 
 def test_failing_to_load_names_every_candidate(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"(?s)one\.csv.*two"):
-        read_first(spark, [str(tmp_path / "one.csv"), str(tmp_path / "two")])
+        load_customers(spark, [str(tmp_path / "one.csv"), str(tmp_path / "two")])
 
 
 def test_report_folders_are_read_as_strictly_as_a_json_parser_does(spark, tmp_path):
