@@ -80,11 +80,13 @@ class Request(NamedTuple):
         chance = logistic(margins[rows] + (self.recent.output(bins) if self.recent else 0.0))
         gradient, hessian = quantised(chance - block.label[rows]), np.maximum(quantised(chance * (1 - chance)), QUANTUM)
 
-        shape = (int(self.slots.max()) + 1, len(self.places), BINS)
-        cell = np.arange(0, np.prod(shape), BINS).reshape(shape[:2])[slot[rows]]
-        cell += bins.take(self.places, axis=1)
-        weights = (np.repeat(gradient, shape[1]), np.repeat(hessian, shape[1]), None)
-        return np.array([np.bincount(cell.ravel(), w, np.prod(shape)) for w in weights], dtype=float).reshape(3, *shape)
+        first_cell, cell_count = slot[rows] * BINS, (self.slots.max() + 1) * BINS
+        sums = np.empty((3, len(self.places), cell_count))
+        for index, column in enumerate(bins.T[self.places]):
+            cell = first_cell + column
+            for total, weights in zip(sums, (gradient, hessian, None)):
+                total[index] = np.bincount(cell, weights, cell_count)
+        return np.ascontiguousarray(sums.reshape(3, len(self.places), -1, BINS).swapaxes(1, 2))
 
 
 def quantised(values: np.ndarray | float) -> np.ndarray:
