@@ -105,7 +105,13 @@ def bin_edges(training: TrainingSet) -> list[np.ndarray]:
         .groupBy("place")
         .agg(*named(edges=f"percentile(value, {literal(np.arange(1, BINS) / BINS)})"))
     )
-    return [np.unique(row.edges or []) for row in sorted(quantiles.collect())]
+    return [_distinct_edges(row.edges or []) for row in sorted(quantiles.collect())]
+
+
+def _distinct_edges(quantiles: list[float]) -> np.ndarray:
+    """A value that fills several quantiles gets a bin to itself, so that rare lower ones can be split off."""
+    values, repeats = np.unique(quantiles, return_counts=True)
+    return np.union1d(values, np.nextafter(values[repeats > 1], -np.inf))
 
 
 class BinnedRows:

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB makes of the same tables."""
+"""Inspecting a Spark result, and comparing it with what DuckDB makes of the same tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain('formatted')`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

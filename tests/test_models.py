@@ -123,6 +123,27 @@ def test_sampled_boosting_grows_the_same_trees_on_any_partitioning(spark, traini
     assert trees.cover[trees.roots] / len(Y) == pytest.approx([0.6, 0.6], abs=0.06)
 
 
+def test_boosting_grows_the_same_trees_when_cached_blocks_are_lost(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    learner = Boosting(trees=3, max_depth=2, subsample=0.7)
+    undisturbed = learner.fit(training).scorer
+    one_pass = histograms.BinnedRows.histograms
+
+    def pass_after_losing_the_cache(rows, requests):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return one_pass(rows, requests)
+
+    monkeypatch.setattr(histograms.BinnedRows, "histograms", pass_after_losing_the_cache)
+    assert np.array_equal(learner.fit(training).scorer.value, undisturbed.value)
+
+
+def test_boosting_can_split_off_a_rare_low_value(spark):
+    is_active = np.arange(200) >= 3
+    with TrainingSet(frame(spark, features=is_active[:, None] * 1.0, churn=1 - is_active), ["is_active"]) as rows:
+        assert list(Boosting(trees=1).fit(rows).scorer.cover) == [200, 3, 197]
+
+
 def test_nonlinear_families_beat_the_linear_one_on_unseen_rows(training, unseen):
     learners = {
         "linear": Logistic(),
