@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans import ingestion
+from holdfast.plans import ingestion, monitoring
 from holdfast.plans.baseline import run_all_in_one, run_quick
 from holdfast.plans.explanation import run_explanation
 from holdfast.plans.exploration import run_churn_factors, run_exploration
@@ -41,6 +41,10 @@ JOBS: dict[str, Callable] = {
     "read-metrics": ingestion.read_metrics,
     "conclude": ingestion.conclude_runs,
     "merge-feed": ingestion.merge_feed,
+    "score-feed": monitoring.score_feed,
+    "scale-feed": monitoring.scale_feed,
+    "watch-tariffs": monitoring.watch_tariffs,
+    "watch-models": monitoring.watch_models,
 }
 
 # The parameters with a default that can be given as options.
@@ -49,7 +53,9 @@ _OPTIONS = {
     "features": _COLUMN_LIST,
     "exclude": _COLUMN_LIST,
     "keep": _COLUMN_LIST,
-    "schema": {},
+    "label": {"metavar": "COLUMN"},
+    "schema": {"metavar": "DDL"},
+    "interval": {},
     "seed": {"type": int},
 }
 

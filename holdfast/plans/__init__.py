@@ -1 +1,5 @@
-"""End-to-end runs. Each takes paths, writes its files and returns its main result."""
+"""End-to-end runs. Each takes paths, writes its files and returns its main result.
+
+A run's ``label`` names the outcome column. By default that is the first column whose name mentions
+churn, or else the last.
+"""

@@ -42,7 +42,12 @@ class _Subject:
 
 
 def run_explanation(
-    spark: SparkSession, model_folder: str, data_path: str, report_folder: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    model_folder: str,
+    data_path: str,
+    report_folder: str,
+    label: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Attribute a model's scores of all labelled rows, measure shuffle importance and write the reports.
 
@@ -50,7 +55,7 @@ def run_explanation(
     the training runs write, whose latest model of any kind is. Returns one row per feature.
     """
     reports = ReportFolder(spark, report_folder)
-    subject = _latest_model(spark, model_folder, labelled(load_customers(spark, data_path, spread=True)))
+    subject = _latest_model(spark, model_folder, labelled(load_customers(spark, data_path, label, spread=True)))
     model, rows, names = subject.model, subject.rows, subject.names
 
     explained, importances, *_ = together(

@@ -4,48 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.queries.inputs import subscribers, subscribers_and_measures
-from holdfast.sources import schemas
-from holdfast.sources.saved_models import SavedModels
+from holdfast.plans import monitoring
+from holdfast.queries.inputs import SUBSCRIBERS
 from holdfast.sources.tables import table_path
-from holdfast.streaming import scores, snapshots
-from holdfast.streaming.plumbing import StreamFolder, read_stream
 from holdfast.workspace import scratch_folder
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "snapshot_feed"), schemas.SNAPSHOT_FEED)
-
-
-def _fresh_folder(spark: SparkSession) -> StreamFolder:
-    return StreamFolder(spark, scratch_folder(spark, "stream"))
-
-
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per delivered snapshot from the latest saved model."""
-    folder = _fresh_folder(spark)
-    snapshots.score_snapshots(_feed(spark, data_dir), SavedModels(spark, data_dir), folder).awaitTermination()
-    return folder.appended()
+    feed = table_path(data_dir, "snapshot_feed")
+    return monitoring.score_feed(spark, feed, data_dir, scratch_folder(spark, "stream"))
 
 
 def stream_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered snapshot's measures, filled and standardised like the labelled subscribers'."""
-    folder = _fresh_folder(spark)
-    table, measures = subscribers_and_measures(spark, data_dir)
-    snapshots.scale_snapshots(_feed(spark, data_dir), table, measures, folder).awaitTermination()
-    return folder.appended()
+    feed, customers = table_path(data_dir, "snapshot_feed"), table_path(data_dir, SUBSCRIBERS)
+    return monitoring.scale_feed(spark, feed, customers, scratch_folder(spark, "stream"))
 
 
 def stream_churn_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate per tariff among the latest delivered version of each line."""
-    folder = _fresh_folder(spark)
-    snapshots.track_churn_rate(_feed(spark, data_dir), "tariff", folder).awaitTermination()
-    return folder.current.read()
+    return monitoring.watch_tariffs(spark, table_path(data_dir, "snapshot_feed"), scratch_folder(spark, "stream"))
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily confusion counts, accuracy and Brier score."""
-    folder = _fresh_folder(spark)
-    log = read_stream(spark, table_path(data_dir, "model_scores"), schemas.MODEL_SCORES)
-    scores.track_model_metrics(log, subscribers(spark, data_dir), folder).awaitTermination()
-    return folder.current.read()
+    log, customers = table_path(data_dir, "model_scores"), table_path(data_dir, SUBSCRIBERS)
+    return monitoring.watch_models(spark, log, customers, scratch_folder(spark, "stream"))

@@ -69,8 +69,14 @@ def detect_format(spark: SparkSession, path: str) -> str:
     return "arff" if re.search(rb"(?im)^\s*@relation", beginning) else "csv"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
-    """CSV files with one header. Turn ``multiline`` off, if no cell has line breaks, to split large files."""
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """CSV files that share one header, with the given or an inferred schema.
+
+    Spark cannot split a file whose cells hold line breaks, so that mode is used only if some line ends
+    inside quotes.
+    """
+    quotes = "length(value) - length(replace(value, '\"'))"
+    multiline = not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
     options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     return spark.read.csv(path, schema=schema, inferSchema=schema is None, **options)
 

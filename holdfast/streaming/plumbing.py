@@ -57,10 +57,12 @@ class StreamFolder:
     path: str
     interval: str | None = None
 
-    @property
-    def current(self) -> VersionedTable:
+    def current(self) -> DataFrame:
         """The result of a job that replaces it after each batch."""
-        return VersionedTable(self.spark, f"{self.path}/current")
+        result = VersionedTable(self.spark, f"{self.path}/current").read()
+        if result is None:
+            raise FileNotFoundError(f"The job in {self.path} has no result, as no input has arrived yet.")
+        return result
 
     def appended(self) -> DataFrame:
         """The result of a job that appends to it."""
@@ -79,7 +81,7 @@ class StreamFolder:
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            table = VersionedTable(batch.sparkSession, self.current.folder)
+            table = VersionedTable(batch.sparkSession, f"{self.path}/current")
             if batch_id in table.versions():
                 # Stateful operators commit their state only if the batch is consumed.
                 batch.write.format("noop").mode("overwrite").save()

@@ -64,9 +64,9 @@ def reloaded_auc(spark, model_folder: Path, data_path: str, sets: FeatureSets) -
 
 
 def test_preparation_from_the_command_line(spark, tmp_path):
-    TABLE.assign(serial=range(len(TABLE))).to_csv(tmp_path / "raw.csv", index=False)
+    TABLE.rename(columns={"churn": "left"}).assign(serial=range(len(TABLE))).to_csv(tmp_path / "raw.csv", index=False)
     arguments = ["prepare", str(tmp_path / "raw.csv"), str(tmp_path), "--exclude", "noise", "--keep", "customer_no"]
-    main(["--output", str(tmp_path / "result"), *arguments])
+    main(["--output", str(tmp_path / "result"), *arguments, "--label", "left"])
     result, report = pd.read_parquet(tmp_path / "result"), read_json(tmp_path, "cleaning_report")
     assert result.split.value_counts().to_dict() == {"train": 400, "test": 100}
     assert report["dropped_columns"] == {"noise": "excluded", "serial": "near_unique"}

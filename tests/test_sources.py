@@ -88,6 +88,13 @@ def test_customers_load_alike_from_any_format(spark, tmp_path, name):
     assert list(loaded.balance) == pytest.approx(list(table.balance), nan_ok=True)
 
 
+def test_csv_cells_may_hold_line_breaks(spark, tmp_path):
+    notes = ['said "no"\nand left', "plain"]
+    pd.DataFrame({"note": notes, "churn": ["Yes", "No"]}).to_csv(tmp_path / "notes.csv", index=False)
+    loaded = load_customers(spark, str(tmp_path / "notes.csv")).drop("row_id").collect()
+    assert loaded == [(notes[0], 1), (notes[1], 0)]
+
+
 def test_failing_to_load_names_every_candidate(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"(?s)one\.csv.*two"):
         load_customers(spark, [str(tmp_path / "one.csv"), str(tmp_path / "two")])
