@@ -73,7 +73,7 @@ def json_document(text: str, fields: str) -> str:
     marked = f"""regexp_replace({text}, {literal(_JSON_TEXT_VALUE)}, '$1"{_TEXT_MARK}$2"')"""
     elements = f"""from_json(concat('[', {marked}, ',"end"]'), 'ARRAY<STRING>', {_STRICT_JSON})"""
     is_whole = "size(parts) = 2 AND parts[1] = 'end' AND startswith(parts[0], '{')"
-    return f"transform(array({elements}), parts -> if({is_whole}, from_json(parts[0], {literal(fields)}), NULL))[0]"
+    return _with_name("parts", elements, f"if({is_whole}, from_json(parts[0], {literal(fields)}), NULL)")
 
 
 def json_text(value: str) -> str:
@@ -84,9 +84,14 @@ def json_text(value: str) -> str:
 def json_entries(value: str) -> str:
     """A value from ``json_document`` as (key, value) entries if it is an object. Of equal keys the last counts."""
     entries = f"reverse(map_entries(from_json(if(startswith({value}, '{{'), {value}, NULL), 'MAP<STRING, STRING>')))"
-    return f"transform(array({entries}), es -> filter(es, (e, i) -> array_position(es.key, e.key) = i + 1))[0]"
+    return _with_name("pairs", entries, "filter(pairs, (pair, i) -> array_position(pairs.key, pair.key) = i + 1)")
 
 
 def json_member(entries: str, key: str) -> str:
     """The value under a key among ``json_entries``, or null."""
     return f"get(filter({entries}, member -> member.key = {key}), 0).value"
+
+
+def _with_name(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

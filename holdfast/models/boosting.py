@@ -101,6 +101,7 @@ class _Booster:
         return len(self.finished) >= self.settings.trees
 
     def take_recent(self) -> Routes | None:
+        """Hand over the trees that the cached margins do not include yet."""
         recent, self.recent = joined(self.recent), []
         return recent
 
@@ -120,6 +121,7 @@ class _Booster:
         )
 
     def grow(self, histograms: np.ndarray) -> None:
+        """Use the answer to ``request``, and start the next tree if this one can grow no further."""
         if self.parents:
             larger = np.stack([parent.histogram for parent in self.parents], axis=1) - histograms
             children = [child for side in zip(*map(self._by_size, self.parents)) for child in side]
@@ -137,6 +139,7 @@ class _Booster:
             self._begin_tree()
 
     def model(self, names: list[str], edges: list[np.ndarray]) -> TreeModel:
+        """The finished trees, with their bins turned back into thresholds."""
         rows = []
         for tree_no, (tree, gains, covers) in enumerate(self.finished):
             for node_no, (place, last_bin, left) in enumerate(zip(tree.place, tree.last_bin, tree.left)):
@@ -160,6 +163,7 @@ class _Booster:
         return sorted(parent.children, key=lambda child: child.rows)
 
     def _find_splits(self, nodes: list[_Node], histograms: np.ndarray) -> None:
+        """Give each node its best allowed split. The axes are statistic, node, feature and bin."""
         settings = self.settings
         left = np.cumsum(histograms, axis=3).reshape(3, len(nodes), -1)
         whole = left[:, :, -1:]

@@ -77,7 +77,8 @@ def solve(blocks: RowBlocks, problems: Sequence[Problem]) -> list[np.ndarray]:
         iteration += 1
         steps = _newton_steps(blocks, [(problems[index], weights[index]) for index in running])
         improving = []
-        for index, (weights[index], relative_gain) in zip(running, steps):
+        for index, (stepped, relative_gain) in zip(running, steps):
+            weights[index] = stepped
             if relative_gain > RELATIVE_TOLERANCE and iteration < problems[index].max_iterations:
                 improving.append(index)
         running = improving

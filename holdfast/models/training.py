@@ -9,13 +9,12 @@ import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from holdfast.features.scaling import FEATURES
-from holdfast.features.stage import Projection, chain
 from holdfast.functions.randomness import DEFAULT_SEED, row_hash
-from holdfast.functions.sql import literal, quote
+from holdfast.functions.sql import quote
 from holdfast.operators.blocks import RowBlocks, evenly_partitioned
 from holdfast.operators.columns import KEY, LABEL, labelled
 from holdfast.workspace import concurrently
@@ -128,6 +127,7 @@ def fit_all(training: TrainingSet, fits: Iterable[Fit], keep_going: bool = False
         except Exception as error:
             if not keep_going:
                 raise
+            # Learners that shared their passes failed together, so try them apart to find the culprit.
             first = [fit for fit in group if fit.learner == group[0].learner]
             if len(first) < len(group):
                 return run(first) | run([fit for fit in group if fit not in first])
@@ -144,26 +144,3 @@ def fit_models(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[s
     """One model per named learner, fitted on all training rows."""
     outcomes = fit_all(training, map(Fit, learners.values()))
     return {name: outcomes[Fit(learner)].model for name, learner in learners.items()}
-
-
-def probability_column(name: str) -> str:
-    """The column in which ``side_by_side_scorer`` puts the named model's probability."""
-    return f"{name}_probability"
-
-
-def side_by_side_scorer(models: Mapping[str, Transformer]) -> PipelineModel:
-    """A pipeline that scores rows with all the models in one scan, each into its own column."""
-    keepers = {name: Projection({probability_column(name): "probability"}, ["probability"]) for name in models}
-    return chain(*(chain(model, keepers[name]) for name, model in models.items()))
-
-
-def long_scores(scored: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """The output of ``side_by_side_scorer`` as one row ``(model, probability)`` per model and row."""
-    entries = ", ".join(f"{literal(name)}, {quote(probability_column(name))}" for name in names)
-    return scored.selectExpr(*keep, f"stack({len(names)}, {entries}) AS (model, probability)")
-
-
-def score_models(df: DataFrame, models: Mapping[str, Transformer], label: str = LABEL) -> DataFrame:
-    """The scores table ``(row_id, label, model, probability)`` that the evaluation operators read."""
-    scored = side_by_side_scorer(models).transform(df.selectExpr(KEY, FEATURES, f"int({quote(label)}) AS label"))
-    return long_scores(scored, list(models), KEY, "label")

@@ -130,6 +130,20 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def near_unique_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the integer columns that have a different value in almost every row."""
+    if not columns:
+        return []
+    return [row.column_name for row in distinct_counts(df, columns).where("is_near_unique").collect()]
+
+
+def quantity_columns(df: DataFrame, label: str = LABEL) -> list[str]:
+    """The numeric columns, less integers that are identifiers by name or by being nearly unique; sorted."""
+    integers = columns_of_kind(df, "integer", exclude=(KEY, label))
+    counts = [name for name in integers if not name_contains(name, ID_WORDS)]
+    return sorted({*measure_columns(df, label), *counts} - set(near_unique_columns(df, counts)))
+
+
 def roles_by_name(
     columns: Sequence[str], label: str, exclude: Collection[str] = (), keep: Collection[str] = ()
 ) -> dict[str, str | None]:
@@ -182,7 +196,5 @@ def unusable_columns(
     """
     roles = roles_by_name(df.columns, label, exclude, keep)
     undecided = [name for name in columns_of_kind(df, "integer") if roles[name] is None]
-    if undecided:
-        for row in distinct_counts(df, undecided).where("is_near_unique").collect():
-            roles[row.column_name] = "near_unique"
+    roles |= dict.fromkeys(near_unique_columns(df, undecided), "near_unique")
     return {name: role for name, role in roles.items() if role not in (None, "key", "label", "feature")}

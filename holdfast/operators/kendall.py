@@ -93,6 +93,7 @@ def _strips(points: DataFrame, most_points: int) -> list[DataFrame]:
         for axis, name in enumerate("xy"):
             joined = lookup.join(points.selectExpr("*", f"{axis} AS axis", f"{name} AS value"))
             points = joined.selectExpr(*points.columns, f"strip AS {name}_strip")
+        # Odd strips are tied throughout. In a y strip, numbering x by its strip ties the pairs counted already.
         add(points.where("x_strip % 2 = 0"), "x_strip", x="x")
         add(points.where("y_strip % 2 = 0"), "y_strip", x="x_strip")
 

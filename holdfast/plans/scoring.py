@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features.scaling import FEATURES
 from holdfast.functions.labels import predicted_class
-from holdfast.models.training import long_scores, side_by_side_scorer
+from holdfast.models.scoring import long_scores, side_by_side_scorer
 from holdfast.operators.columns import KEY
 from holdfast.sources.report_folder import ReportFolder
 from holdfast.sources.saved_models import SavedModels

@@ -11,7 +11,8 @@ from holdfast.functions.sql import literal
 from holdfast.models.ensembles import stacking_combiner
 from holdfast.models.families import BASELINE_FAMILIES, CORE_FAMILIES, CORE_FAMILY_NAMES, ENSEMBLE_FAMILIES
 from holdfast.models.knn import neighbour_votes
-from holdfast.models.training import Learner, TrainingSet, fit_models, probability_column, side_by_side_scorer
+from holdfast.models.scoring import probability_column, side_by_side_scorer
+from holdfast.models.training import Learner, TrainingSet, fit_models
 from holdfast.models.trees import TreeModel
 from holdfast.models.validation import auc_intervals, cross_fit, cross_validate
 from holdfast.operators.columns import KEY, LABEL, labelled

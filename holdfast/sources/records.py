@@ -37,7 +37,7 @@ class TypedColumn:
 
 @dataclass(frozen=True)
 class Export:
-    """``layouts`` has ``(file_name, line_count, names, types)``; a type is bigint, double or string.
+    """``layouts`` has ``(file_name, line_count, last_line, names, types)``; a type is bigint, double or string.
 
     ``records`` has ``(file_name, line_no, status, cells)``; the status is 'ok' or why it was rejected.
     """

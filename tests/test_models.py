@@ -16,8 +16,9 @@ from holdfast.models.ensembles import stacking_combiner
 from holdfast.models.knn import NearestNeighbours
 from holdfast.models.linear import Logistic
 from holdfast.models.mllib import NeuralNetwork, RandomForest, SparkLearner
+from holdfast.models.scoring import score_models
 from holdfast.models.svm import KernelSvm
-from holdfast.models.training import Fit, Learner, TrainingSet, fit_all, fit_models, score_models
+from holdfast.models.training import Fit, Learner, TrainingSet, fit_all, fit_models
 from holdfast.models.tuning import SEARCH_SPACES, Budget, Interval, tune
 from holdfast.models.validation import auc_intervals, cross_fit, cross_validate
 from holdfast.operators import blocks

@@ -150,6 +150,7 @@ def test_exploration_run_ranks_the_true_factors_first(spark, data_path, tmp_path
     settings = {"forest": replace(SMALL["random_forest"], trees=20), "maps": {"umap": Umap(iterations=20)}}
     result = run_exploration(spark, data_path, str(tmp_path), **settings).toPandas().set_index("feature")
     filled = TABLE[[*result.index, "churn"]].fillna({"balance": TABLE.balance.median()})
+    assert set(result.index) == {"balance", "calls", "complaints", "inactive_days", "noise"}
     assert set(result.index[result.importance_rank <= 2]) == {"calls", "inactive_days"}
     assert list(result.pearson) == pytest.approx(list(filled.corr().churn[result.index]))
     assert list(result.spearman) == pytest.approx(list(filled.rank().corr().churn[result.index]))
