@@ -32,14 +32,17 @@ def business_impact(
     """
     improvement, upkeep = literal(float(programme.improvement)), literal(float(programme.yearly_upkeep))
     first_year = literal(float(programme.setup_cost + programme.yearly_upkeep))
+    # A rollup of no rows has no total, so add one row that counts for nothing.
+    nobody = df.sparkSession.sql("SELECT string(NULL) AS segment")
     return (
         labelled(df, label)
         .selectExpr(f"string({quote(by)}) AS segment", f"{quote(label)} AS label", f"{finite(quote(value))} AS value")
+        .unionByName(nobody, allowMissingColumns=True)
         .rollup("segment")
         .agg(
             *named(
                 is_total="grouping(segment) = 1",
-                customers="count(*)",
+                customers="count(label)",
                 churned="count_if(label = 1)",
                 monthly_value="avg(value)",
             )
@@ -49,7 +52,7 @@ def business_impact(
             f"if(is_total, 'all', {literal(by)}) AS scope",
             "if(is_total, 'all', segment) AS segment",
             "customers",
-            "churned / customers AS churn_rate",
+            "try_divide(churned, customers) AS churn_rate",
             "monthly_value",
             "12 * monthly_value * customers AS annual_revenue",
             "annual_revenue * churn_rate AS annual_loss",
