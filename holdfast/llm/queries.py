@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.additive import score_texts
 from holdfast.llm.bpe import BytePairTokenizer, encode
+from holdfast.llm.chat import parse_turns, text_under_mask
 from holdfast.llm.context_tree import ContextTreeModel
+from holdfast.llm.decontamination import flag_contamination
 from holdfast.llm.line_dedup import drop_common_lines
 from holdfast.llm.near_dedup import MinHash, near_duplicate_classes
+from holdfast.llm.quality_ranking import classify_quality
+from holdfast.llm.quality_rules import apply_quality_rules
+from holdfast.llm.toxicity import fit_toxicity, score_toxicity
 from holdfast.llm.unigram import UnigramModel
 from holdfast.sources.tables import load_table
 
@@ -23,6 +28,40 @@ def load_word_tokenizer(folder: str | None = None) -> BytePairTokenizer:
     return BytePairTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
 
 
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the labels as ``label``, without the fifth of the documents that is held out."""
+    return load_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)).select("doc_id", F.col(name).alias("label"))
+
+
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Read formatted conversations back: per conversation, counts and digests of its turns and of its masked text.
+
+    A digest needs its whole input in one value, so this audit, unlike the formatting, gathers each conversation.
+    """
+    segments = formatted.select(
+        "conv_id",
+        "segment",
+        F.length("formatted").alias("chars"),
+        parse_turns(F.col("formatted")).alias("turns"),
+        text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("masked"),
+    )
+    listed = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    conversations = segments.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        F.sum("chars").alias("formatted_chars"),
+        F.expr(f"sort_array(collect_list(struct(segment, {listed} AS listed, masked))) AS parts"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(parts.listed, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(parts.masked, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs = _documents(spark, data_dir)
@@ -32,6 +71,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, learnt from the labels of four fifths of the documents."""
+    labels = training_labels(spark, data_dir, "quality")
+    return _with_holdout(classify_quality(_documents(spark, data_dir), labels, cutoff=0.3, keep=["doc_id"]))
+
+
 def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses for being in ten or more documents, and a digest of what stays."""
     cleaned = drop_common_lines(_documents(spark, data_dir), min_documents=10, keep=["doc_id"])
@@ -50,6 +95,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, [UnigramModel(train), ContextTreeModel(train)], keep=["doc_id", "held_out"])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, learnt from the labels of four fifths of the documents."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _with_holdout(score_toxicity(docs, model, cutoff=0.5, keep=["doc_id"]))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics and whether the rules keep it. The documents labelled good are trusted."""
+    trusted = load_table(spark, data_dir, "labels").where("quality = 1")
+    return apply_quality_rules(_documents(spark, data_dir), trusted, keep=["doc_id"])
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases the benchmark, and which items."""
+    return flag_contamination(_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"), keep=["doc_id"])
+
+
+def _with_holdout(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents", spread=True).select("doc_id", "text")
 

@@ -26,9 +26,9 @@ MAX_BROADCAST_IDS = 500_000
 Texts = list[bytes]
 
 
-def text_bytes() -> Column:
-    """The UTF-8 bytes of the column ``text``; none for a null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+def text_bytes(column: str = "text") -> Column:
+    """The UTF-8 bytes of a column; none for a null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
 def carried(docs: DataFrame, keep: Sequence[str] | None, outputs: Iterable[str]) -> list[str]:
