@@ -51,16 +51,23 @@ class Lookup:
     """A table with one row per key, ready to be joined to facts in which some keys may be very common.
 
     ``weight`` names the column that says how many facts have each key, and ``row_bytes`` is SQL for
-    the size of a row. A table that measures small enough is broadcast. Otherwise only its hot keys
+    the size of a row. A table that measures at most ``max_bytes`` is broadcast. Otherwise only its hot keys
     are, of which there cannot be more than ``MAX_HOT_KEYS``, and the other facts are shuffled evenly.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: str, row_bytes: str = "64"):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        weight: str,
+        row_bytes: str = "64",
+        max_bytes: int = MAX_BROADCAST_BYTES,
+    ):
         self.table = materialise(table)
         self.keys = list(keys)
         totals = self.table.agg(*named(size=f"sum({row_bytes})", facts=f"sum({weight})")).collect()[0]
         self.is_empty = totals.size is None
-        self.is_small = self.is_empty or totals.size <= MAX_BROADCAST_BYTES
+        self.is_small = self.is_empty or totals.size <= max_bytes
         self._is_hot = f"{weight} > {(totals.facts or 0) // MAX_HOT_KEYS}"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
