@@ -18,6 +18,7 @@ _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSED_BY |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,7 +54,6 @@ def read_page(html: str) -> Page:
     reader = _PageReader()
     reader.feed(html)
     reader.close()
-    reader.end_block()
     return reader.page
 
 
@@ -72,7 +72,7 @@ class _PageReader(HTMLParser):
         elif tag == "br":
             self.pieces.append(" ")
         elif tag == "hr":
-            self.end_block()
+            self._end_block()
         elif tag not in _VOID:
             self._open(tag, {name: value or "" for name, value in attrs})
 
@@ -90,7 +90,17 @@ class _PageReader(HTMLParser):
         elif self._innermost() == "title" and not self.page.title:
             self.page.title = " ".join(data.split())
 
-    def end_block(self) -> None:
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers read ``<![...>`` as a comment, whereas the base class may fail on it."""
+        return self.parse_bogus_comment(start, report)
+
+    def close(self) -> None:
+        """A tag or comment that the page cuts off is not text."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 self.page.blocks.append(Block(text, self.path[-1], min(self.link_chars, len(text))))
@@ -105,7 +115,7 @@ class _PageReader(HTMLParser):
             while (innermost := self._innermost()) == "p" or innermost in _CLOSED_BY.get(tag, ()):
                 self._close()
         if not is_unseen and not self.unseen_depth:
-            self.end_block()
+            self._end_block()
         names = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
         self.page.elements.append(Element(tag, names, self.path[-1]))
         self.path.append(len(self.page.elements) - 1)
@@ -115,7 +125,7 @@ class _PageReader(HTMLParser):
 
     def _close(self) -> str:
         if not self.unseen_depth:
-            self.end_block()
+            self._end_block()
         tag = self.page.elements[self.path.pop()].tag
         self.n_open[tag] -= 1
         if len(self.path) < self.unseen_depth:
