@@ -5,6 +5,12 @@ _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxy
 _TEXT = "coalesce(text, '')"
 _LOWER_WORDS = _WORDS.format(_LOWER.format(_TEXT))
 
+# DuckDB has no CRC-32, so the bits of the written id are folded one by one with the reflected polynomial.
+_ID_BITS = "flatten([[(ascii(digit) >> place) & 1 FOR place IN range(8)] FOR digit IN string_split(doc_id::TEXT, '')])"
+_ID_CRC = f"""xor({0xFFFFFFFF}, list_reduce(
+    [{0xFFFFFFFF}] || {_ID_BITS}, lambda crc, next: xor(crc >> 1, xor(crc & 1, next) * {0xEDB88320})
+))"""
+
 COMMON_LINES_DROPPED = rf"""
 WITH split AS (
     SELECT doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents
@@ -22,7 +28,7 @@ FROM lines LEFT JOIN common USING (key) GROUP BY doc_id
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 2, least(len(words), 1)) + 1), i -> array_to_string(words[i:i + 2], ' ')
+        range(1, greatest(len(words) - 2, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 2], ' ')
     )) AS shingles
     FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents)
 ), members AS (
@@ -41,7 +47,7 @@ FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP
 
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out) AS held_out, unnest({_LOWER_WORDS} || [' ']) AS token
+    SELECT doc_id, {_ID_CRC} % 7 = 2 AS held_out, unnest({_LOWER_WORDS} || [' ']) AS token
     FROM documents
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
@@ -55,7 +61,7 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 TEXT_STATISTICS = rf"""
 WITH split AS (
     SELECT doc_id, {_TEXT} AS text, {_WORDS.format(_TEXT)} AS words,
-        list_filter(string_split({_TEXT}, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split({_TEXT}, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS gram
