@@ -93,13 +93,15 @@ class LatentIndex:
 
         random = np.random.default_rng(seed).normal(size=(space.size, min(space.size, rank + _OVERSAMPLING)))
         basis = np.linalg.qr(gram_times(random))[0]
-        rotation = np.linalg.eigh(basis.T @ gram_times(basis))[1][:, ::-1]
-        self._components = (basis @ rotation[:, :rank]).astype(np.float32)
+        variances, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+        self._components = (basis @ rotation[:, -rank:]).astype(np.float32)
 
+        # Both sides are folded in with inverse singular values, lest what all passages share outweigh the rest.
         latent = own.times(self._components)
-        captured = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
-        self._directions = np.ascontiguousarray((latent / captured[:, None]).T)
-        self._lengths = (captured * own.norms).astype(np.float32)
+        directions = latent / np.maximum(variances[-rank:], emphasis.max())
+        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-30)
+        self._directions = np.ascontiguousarray(directions.T, np.float32)
+        self._lengths = ((directions * latent).sum(axis=1) * own.norms).astype(np.float32)
 
     def search(self, hashes: np.ndarray, passages: Windows, least: float) -> Iterator[tuple[int, int, float]]:
         """Every (passage, piece, cosine) that reaches ``least`` times the cosine of a verbatim copy of the piece.
