@@ -10,7 +10,7 @@ from holdfast.functions.batches import logistic, row_slices
 
 PADDING = -1
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)

@@ -36,8 +36,8 @@ class ToxicitySettings:
     ``bytes_per_class`` bytes of text.
     """
 
-    window_words: int = 64
-    stride_words: int = 48
+    window_words: int = 128
+    stride_words: int = 96
     hidden_units: int = 8
     documents_per_class: int = 4_000
     bytes_per_class: int = 8 << 20
@@ -147,7 +147,7 @@ class _Examples:
 
     def log_odds(self, model: ToxicityModel) -> np.ndarray:
         result = np.empty(len(self.windows))
-        for chosen in np.array_split(np.arange(len(result)), len(result) // 2048 + 1):
+        for chosen in np.array_split(np.arange(len(result)), len(result) // 1024 + 1):
             _, inputs, windows = self.batch(model, chosen)
             result[chosen] = model.network.log_odds(inputs, windows)
         return result

@@ -20,8 +20,8 @@ N_CHANNELS = 1 + len(GRAM_BYTES)
 EMBEDDING_BITS = 14
 EMBEDDING_WIDTH = 4
 
-_PRIOR_DOCUMENTS = 6.0
-_LEAST_EVIDENCE = 0.3
+_PRIOR_DOCUMENTS = 30.0
+_LEAST_EVIDENCE = 0.1
 
 
 @dataclass(frozen=True)
