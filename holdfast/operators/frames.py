@@ -67,7 +67,7 @@ class Lookup:
         self.keys = list(keys)
         totals = self.table.agg(*named(size=f"sum({row_bytes})", facts=f"sum({weight})")).collect()[0]
         self.is_empty = totals.size is None
-        self.is_small = self.is_empty or totals.size <= max_bytes
+        self.is_small = self.is_empty or totals.size <= min(max_bytes, MAX_BROADCAST_BYTES)
         self._is_hot = f"{weight} > {(totals.facts or 0) // MAX_HOT_KEYS}"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
