@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +25,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def temporary_area(spark: SparkSession) -> str:
+    """Hadoop's folder for temporary files, on the default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the path is the folder or lies under it."""
-    inner, outer = (system.makeQualified(location) for system, location in (_locate(spark, p) for p in (path, folder)))
-    return f"{inner}/".startswith(f"{outer}/")
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -42,9 +53,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The entries of a folder that Spark does not treat as hidden."""
-    return matching(spark, f"{folder}/[^_.]*")
+def files_below(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files that a path or pattern names, and the visible ones at any depth of the folders that it names."""
+    for path in matching(spark, pattern):
+        yield from [path] if is_file(spark, path) else files_below(spark, f"{path}/[^_.]*")
 
 
 def read_bytes(spark: SparkSession, path: str, length: int | None = None) -> bytes:

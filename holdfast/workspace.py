@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,14 +23,17 @@ CONCURRENT_JOBS = 8
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 
-    A single-machine session without the setting gets a temporary folder. A cluster must name one.
+    Without the setting it lies under ``hadoop.tmp.dir`` on the session's default file system. A cluster
+    whose default file system is each machine's own disk must name a folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdfast-"))
+        if not folder:
+            folder = f"{files.temporary_area(spark)}/holdfast"
+            if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

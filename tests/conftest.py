@@ -14,9 +14,10 @@ from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         # Test inputs are too small to repay the JVM's optimising compiler.
@@ -46,3 +47,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand tasks their rows a few at a time, so that tiny inputs span many Arrow batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "17")
+    yield
+    spark.conf.unset(setting)
