@@ -22,15 +22,7 @@ _DECLARATION = literal(r"(?i)\A@attribute\s")
 _SECOND_WORD = literal(r"\A\S++\s++(\S++)")
 _NAME_AND_TYPE = literal(r"(?s)\A\S++\s++('[^']*+'|\S++)\s*+(.*)")
 
-# Aggregates over a file's trimmed lines. Only declarations are collected, one per column.
-HEADER_AGGREGATES = {
-    "line_count": "count(*)",
-    "last_line": "max(line_no)",
-    "data_line": "min(if(lower(text) = '@data', line_no, NULL))",
-    "declared": f"collect_list(if(startswith(text, '@') AND text RLIKE {_DECLARATION}, struct(line_no, text), NULL))",
-}
-_DECLARATIONS = "filter(array_sort(declared), line -> data_line IS NULL OR line.line_no < data_line).text"
-SECOND_WORDS = f"transform({_DECLARATIONS}, line -> regexp_extract(line, {_SECOND_WORD}))"
+SECOND_WORDS = f"transform(declared, line -> regexp_extract(line, {_SECOND_WORD}))"
 IS_RECORD = "line_no > data_line AND NOT startswith(text, '%')"
 
 
@@ -42,11 +34,11 @@ def parse_arff(lines: DataFrame) -> Export:
     texts = trimmed_lines(lines)
     listed = f"transform({split_cells('substring(kind, 2, length(kind) - 2)', QUOTE)}, value -> {arff_text('value')})"
     layouts = by_file(
-        _headers(texts)
-        .selectExpr("*", f"transform({_DECLARATIONS}, line -> regexp_extract(line, {_NAME_AND_TYPE}, 2)) AS kinds")
+        headers(texts)
+        .selectExpr("*", f"transform(declared, line -> regexp_extract(line, {_NAME_AND_TYPE}, 2)) AS kinds")
         .selectExpr(
             "* EXCEPT (declared, kinds)",
-            f"transform({_DECLARATIONS}, line -> {arff_text(f'regexp_extract(line, {_NAME_AND_TYPE})')}) AS names",
+            f"transform(declared, line -> {arff_text(f'regexp_extract(line, {_NAME_AND_TYPE})')}) AS names",
             f"transform(kinds, kind -> if(lower(kind) IN {NUMERIC_TYPES}, 'double', 'string')) AS types",
             f"transform(kinds, kind -> if(kind LIKE '{{%}}', {listed}, NULL)) AS nominals",
         )
@@ -84,7 +76,7 @@ def parse_arff_leniently(
     texts = trimmed_lines(lines)
     copied = f"if(array_contains(names, {literal(value_column)}), 0, int(array_position(names, {literal(fallback)})))"
     layouts = by_file(
-        _headers(texts)
+        headers(texts)
         .where("data_line IS NOT NULL")
         .selectExpr("* EXCEPT (declared)", f"{SECOND_WORDS} AS names")
         .selectExpr("*", f"{copied} AS copied_place")
@@ -108,5 +100,26 @@ def parse_arff_leniently(
     return LenientExport(cells, rejections)
 
 
-def _headers(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("file_name").agg(*named(**HEADER_AGGREGATES))
+def headers(texts: DataFrame, **aggregates: str) -> DataFrame:
+    """Per file: its size, its ``data_line``, further aggregates, and the declarations before that line.
+
+    Those are picked before they are collected, so what follows a header cannot make it large.
+    """
+    outlines = by_file(
+        texts.groupBy("file_name").agg(
+            *named(
+                line_count="count(*)",
+                last_line="max(line_no)",
+                data_line="min(if(lower(text) = '@data', line_no, NULL))",
+                **aggregates,
+            )
+        )
+    )
+    declarations = (
+        outlines.join(texts.where(f"startswith(text, '@') AND text RLIKE {_DECLARATION}"))
+        .where("data_line IS NULL OR line_no < data_line")
+        .groupBy("file_name")
+        .agg(*named(listed="array_sort(collect_list(struct(line_no, text))).text"))
+    )
+    joined = outlines.table.join(declarations, "file_name", "left")
+    return joined.selectExpr("* EXCEPT (listed)", "coalesce(listed, array()) AS declared")

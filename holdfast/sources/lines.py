@@ -6,10 +6,13 @@ No file is ever gathered in one task.
 
 from __future__ import annotations
 
+import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.functions.labels import LABEL_WORD
 from holdfast.functions.sql import literal, named
 from holdfast.functions.text import trimmed
@@ -22,16 +25,34 @@ LABEL_PLACE = (
     " true), 0), size(names)))"
 )
 
+_FILE_SYSTEM = r"^[^:/]+:(?://[^/]*)?+"
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of text files, or of the files in a folder, numbered from 1 within each file.
 
-    A large file is read in many blocks. Lines are counted per block, and the counts of the earlier
-    blocks are added.
+def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The deepest folder that holds everything that these files, folders or patterns name, with a final slash."""
+    fixed = (re.split(r"[*?\[{]", f"{files.qualified(spark, path)}/")[0] for path in paths)
+    folder = posixpath.commonprefix(list(fixed)).rpartition("/")[0]
+    return f"{folder.rpartition('/')[0] if files.is_file(spark, f'{folder}/') else folder}/"
+
+
+def path_below(folder: str) -> str:
+    """SQL for the path of the file being scanned, relative to a ``common_folder``."""
+    depth = re.sub(_FILE_SYSTEM, "", folder).count("/")
+    relative = f"regexp_replace(_metadata.file_path, {literal(f'{_FILE_SYSTEM}(?:[^/]*/){{{depth}}}')}, '')"
+    return f"url_decode(replace({relative}, '+', '%2B'))"
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str], folder: str | None = None) -> DataFrame:
+    """The lines of text files, or of all files below a folder, numbered from 1 within each file.
+
+    A file's name is its path below ``folder``, by default the common folder of the paths, so like-named
+    files in different folders stay apart. A large file is read in many blocks. Lines are counted per block,
+    and the counts of the earlier blocks are added.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
     raw = materialise(
-        spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").selectExpr(
-            "_metadata.file_name",
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            f"{path_below(folder or common_folder(spark, paths))} AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",

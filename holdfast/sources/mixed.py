@@ -13,7 +13,7 @@ from holdfast.functions.text import arff_value, csv_value, decimal_or_null, spli
 from holdfast.operators.columns import column_kinds, find_label
 from holdfast.operators.frames import local_frame, union_all
 from holdfast.sources import arff, delimited
-from holdfast.sources.lines import LABEL_PLACE, by_file, read_lines, trimmed_lines
+from holdfast.sources.lines import LABEL_PLACE, by_file, common_folder, path_below, read_lines, trimmed_lines
 from holdfast.sources.tables import detect_format, first_that_loads
 from holdfast.workspace import concurrently
 
@@ -28,14 +28,11 @@ def export_churn_rates(lines: DataFrame) -> DataFrame:
     texts = trimmed_lines(lines)
     is_arff = "endswith(file_name, '.arff') OR (has_relation AND NOT endswith(file_name, '.csv'))"
     layouts = by_file(
-        texts.groupBy("file_name")
-        .agg(
-            *named(
-                **arff.HEADER_AGGREGATES,
-                has_relation="count_if(lower(left(text, 9)) = '@relation') > 0",
-                header_line="min(if(text IS NULL, NULL, line_no))",
-                header=delimited.HEADER_LINE,
-            )
+        arff.headers(
+            texts,
+            has_relation="count_if(lower(left(text, 9)) = '@relation') > 0",
+            header_line="min(if(text IS NULL, NULL, line_no))",
+            header=delimited.HEADER_LINE,
         )
         .selectExpr("*", f"{is_arff} AS is_arff")
         .selectExpr("*", f"if(is_arff, {arff.SECOND_WORDS}, {delimited.HEADER_NAMES}) AS names")
@@ -68,32 +65,32 @@ def folder_churn_rates(spark: SparkSession, exports: str | Sequence[str]) -> Dat
 
 
 def _rates_at(spark: SparkSession, location: str) -> DataFrame:
-    paths = [location] if files.is_file(spark, location) else files.data_files(spark, location)
+    paths, folder = list(files.files_below(spark, location)), common_folder(spark, [location])
     if not paths:
         raise FileNotFoundError("There are no export files.")
     parquet = {path for path in paths if detect_format(spark, path) == "parquet"}
     text = [path for path in paths if path not in parquet]
-    parts = [export_churn_rates(read_lines(spark, text))] if text else []
+    parts = [export_churn_rates(read_lines(spark, text, folder))] if text else []
 
     by_schema: dict[str, list[str]] = {}
     schemas = concurrently(spark, lambda path: spark.read.parquet(path).schema.json(), sorted(parquet))
     for path, schema in zip(sorted(parquet), schemas):
         by_schema.setdefault(schema, []).append(path)
-    return union_all(parts + [_parquet_rates(spark, alike) for alike in by_schema.values()])
+    return union_all(parts + [_parquet_rates(spark, alike, folder) for alike in by_schema.values()])
 
 
-def _parquet_rates(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _parquet_rates(spark: SparkSession, paths: list[str], folder: str) -> DataFrame:
     table = spark.read.parquet(*paths)
     label = find_label(table.columns)
     target = finite(quote(label)) if column_kinds(table)[label] == "float" else quote(label)
     records = table.selectExpr(
-        "_metadata.file_name",
+        f"{path_below(folder)} AS file_name",
         "'parquet' AS file_format",
         f"{literal(label)} AS target_column",
         "true AS is_whole",
         f"string({target}) AS target",
     )
-    listed = [(path.rpartition("/")[2], "parquet", label) for path in paths]
+    listed = [(path.removeprefix(folder), "parquet", label) for path in paths]
     return _rates(records, local_frame(spark, listed, ", ".join(f"{name} string" for name in _FILE)))
 
 

@@ -100,13 +100,16 @@ class Export:
             extra = [f"lines_through - last_line + line_no AS {KEY}"]
         return export.select(columns, *extra).where("status = 'ok'").drop("status")
 
+    def rejected(self) -> DataFrame:
+        """The file, line and reason of each record that does not fit its header."""
+        return self.records.where("status <> 'ok'").selectExpr("file_name", "line_no", "status AS reason")
+
     def store(self, folder: str) -> DataFrame:
         """Write the good records to ``records`` and return them; ``rejected`` gets the others' places and reasons."""
         output = ReportFolder(self.records.sparkSession, folder)
-        rejected = self.records.where("status <> 'ok'").selectExpr("file_name", "line_no", "status AS reason")
         stored, _ = together(
             output.spark,
             lambda: output.write_table("records", self.typed_table()),
-            lambda: output.write_table("rejected", rejected),
+            lambda: output.write_table("rejected", self.rejected()),
         )
         return stored

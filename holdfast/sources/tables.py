@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.functions.sql import quote
-from holdfast.operators.columns import KEY, LABEL, find_label, normalise_label
+from holdfast.operators.columns import KEY, LABEL, columns_of_kind, find_label, normalise_label
+from holdfast.operators.frames import collect_bounded, replace_columns
 from holdfast.sources.arff import parse_arff
-from holdfast.sources.lines import read_lines
+from holdfast.sources.lines import common_folder, read_lines
+from holdfast.sources.report_folder import ReportFolder
 from holdfast.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "csv", "arff")
+REJECTED_RECORDS = "rejected_records"
 
 # What Spark and the file system raise for a path that is absent or damaged.
 READ_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError, KeyError)
@@ -54,15 +58,14 @@ def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFr
 
 
 def detect_format(spark: SparkSession, path: str) -> str:
-    """A file's format by its extension, else by how it begins. A folder has that of its first entry."""
+    """A file's format by its extension, else by how it begins. A folder has that of its first file."""
     extension = path.rstrip("/").rpartition(".")[2].lower()
     if extension in FORMATS:
         return extension
     if not files.is_file(spark, path):
-        entries = files.data_files(spark, path)
-        if not entries:
+        if (first := next(files.files_below(spark, path), None)) is None:
             raise FileNotFoundError(f"There is no data at {path}.")
-        return detect_format(spark, entries[0])
+        return detect_format(spark, first)
     beginning = files.read_bytes(spark, path, 1 << 16)
     if beginning.startswith(b"PAR1"):
         return "parquet"
@@ -72,22 +75,45 @@ def detect_format(spark: SparkSession, path: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """CSV files that share one header, with the given or an inferred schema.
 
-    Spark cannot split a file whose cells hold line breaks, so that mode is used only if some line ends
-    inside quotes.
+    Spark cannot split a file whose cells hold line breaks, so that mode is used only for the files in which
+    some line ends inside quotes.
     """
     quotes = "length(value) - length(replace(value, '\"'))"
-    multiline = not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
-    options = {"header": True, "escape": '"', "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, **options)
-
+    lines = spark.read.text(path)
+    broken = lines.where(f"({quotes}) % 2 = 1").select("_metadata.file_path").distinct()
+    whole = {files.qualified(spark, unquote(file)) for (file,) in collect_bounded(broken, "files with line breaks")}
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False, "inferSchema": not schema}
+    split = {files.qualified(spark, unquote(file)) for file in lines.inputFiles()} - whole if whole else None
+    if not split:
+        return spark.read.csv(path, schema, multiLine=bool(whole), **options)
+    first, second = (
+        spark.read.option("basePath", common_folder(spark, [path])).csv(sorted(own), schema, multiLine=mode, **options)
+        for own, mode in ((split, False), (whole, True))
+    )
+    # A column that is text in either part is text in both, as one inference over all files would have it.
+    numeric = set.intersection(*(set(columns_of_kind(part, "integer", "float")) for part in (first, second)))
+    differing = {name for name, _ in set(first.dtypes) - set(second.dtypes)}
+    texts = {name: f"string({quote(name)})" for name in differing - numeric}
+    return replace_columns(first, texts).unionByName(replace_columns(second, texts))
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    file_format: str | None = None,
+    spread: bool = False,
+    reports: ReportFolder | None = None,
+) -> DataFrame:
+    """The table at a path, with a unique ``row_id`` added if it has none.
 
-def read_table(spark: SparkSession, path: str, file_format: str | None = None, spread: bool = False) -> DataFrame:
-    """The table at a path, with a unique ``row_id`` added if it has none. Bad ARFF records are left out."""
+    ARFF records that do not fit their header are left out, and listed in ``reports`` as ``rejected_records``.
+    """
     file_format = file_format or detect_format(spark, path)
     if file_format == "arff":
         export = parse_arff(read_lines(spark, path))
-        if rejected := export.records.where("status <> 'ok'").count():
-            log.warning("%d records of %s do not fit their header and were left out.", rejected, path)
+        rejected = reports.write_table(REJECTED_RECORDS, export.rejected()) if reports else export.rejected()
+        if count := rejected.count():
+            log.warning("%d records of %s do not fit their header and were left out.", count, path)
         return export.typed_table(with_key=True).drop("file_name", "line_no")
     if file_format not in FORMATS:
         raise ValueError(f"The format must be one of {FORMATS}, not {file_format!r}.")
@@ -109,10 +135,14 @@ def first_that_loads(paths: str | Sequence[str], load: Callable[[str], DataFrame
 
 
 def load_customers(
-    spark: SparkSession, paths: str | Sequence[str], label: str | None = None, spread: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    label: str | None = None,
+    spread: bool = False,
+    reports: ReportFolder | None = None,
 ) -> DataFrame:
     """A customer table as every run expects it: keyed by ``row_id``, with an integer label ``churn``."""
-    table = first_that_loads(paths, lambda path: read_table(spark, path, spread=spread))
+    table = first_that_loads(paths, lambda path: read_table(spark, path, spread=spread, reports=reports))
     label = find_label(table.columns, label)
     if label.lower() != LABEL:
         table = table.drop(LABEL)

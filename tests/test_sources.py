@@ -13,6 +13,7 @@ from holdfast.features.scaling import fit_feature_vector
 from holdfast.features.stage import chain
 from holdfast.models.linear import LinearModel
 from holdfast.operators.sampling import train_test_split
+from holdfast.plans.ingestion import ingest_arff, ingest_arff_leniently, ingest_csv
 from holdfast.sources import run_reports
 from holdfast.sources.arff import parse_arff, parse_arff_leniently
 from holdfast.sources.delimited import parse_csv
@@ -24,7 +25,7 @@ from holdfast.sources.stores import ModelStore, SplitStore, StoreError
 from holdfast.sources.tables import load_customers, load_table
 from tests.awkward_tables import EXPORTS
 from tests.builders import as_arff, customers, frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def write_exports(folder: Path, *names: str) -> str:
@@ -182,3 +183,34 @@ def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir
     assert_same_rows(in_batches.toArrow(), merge_snapshots(stored, feed).toArrow())
     with pytest.raises(ValueError, match="lacks these columns.*tariff"):
         merge_snapshots(stored, feed.drop("tariff"))
+
+
+@pytest.mark.parametrize("pattern", ["", "/*/export.*"], ids=["folder", "pattern"])
+def test_like_named_files_with_other_column_orders_stay_apart(spark, tmp_path, pattern):
+    first = pd.DataFrame({"calls": [10.0, 20.0], "churn": [0, 1]})
+    months = {"month=1": first, "month 2+%é": first.assign(calls=[30.0, 40.0], churn=1).iloc[:, ::-1]}
+    for month, table in months.items():
+        for kind in ("arff", "csv", "parquet"):
+            (tmp_path / "in box" / kind / month).mkdir(parents=True)
+        (tmp_path / "in box" / "arff" / month / "export.arff").write_text(as_arff(table))
+        table.to_csv(tmp_path / "in box" / "csv" / month / "export.csv", index=False)
+        table.to_parquet(tmp_path / "in box" / "parquet" / month / "export.parquet")
+    sources = {kind: f"{tmp_path}/in box/{kind}{pattern}" for kind in ("arff", "csv", "parquet")}
+
+    tables = [ingest_arff(spark, sources["arff"], f"{tmp_path}/a"), ingest_csv(spark, sources["csv"], f"{tmp_path}/c")]
+    for table in [*tables, load_customers(spark, sources["arff"])]:
+        rows = table.selectExpr("calls", "int(churn)").collect()
+        assert sorted(rows) == [(10, 0), (20, 1), (30, 1), (40, 1)]
+    cells = ingest_arff_leniently(spark, sources["arff"], f"{tmp_path}/l").where("column_name = 'churn'")
+    assert sorted(cells.select("line_no", "number_value").collect()) == [(5, 0), (5, 1), (6, 1), (6, 1)]
+    for kind, source in sources.items():
+        rates = dict(folder_churn_rates(spark, source).select("file_name", "churn_rate").collect())
+        assert rates == {f"{month}/export.{kind}": table.churn.mean() for month, table in months.items()}
+
+
+def test_only_csv_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
+    (tmp_path / "plain 1.csv").write_text("row_id,note,amount,churn\n1,7,2,0\n")
+    (tmp_path / "quoted 2.csv").write_text('row_id,note,amount,churn\n2,"two\nlines",2.5,1\n')
+    table = load_customers(spark, str(tmp_path))
+    assert sorted(table.collect()) == [(1, "7", 2.0, 0), (2, "two\nlines", 2.5, 1)]
+    assert physical_plan(table).count(") Scan csv") == 2
