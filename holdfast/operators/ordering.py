@@ -2,41 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.batches import to_vector
 from holdfast.functions.sql import named, quote
+from holdfast.operators.frames import MAX_COLLECTED_ROWS
 from holdfast.workspace import materialise
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **amounts: str) -> DataFrame:
     """Add, for each ``name=amount``, its running sum ``name`` and its group's total ``name_total``.
 
-    A plain window would sort a whole group in one task. Here the rows are range-partitioned, each
-    range is summed on its own, and the subtotals of the earlier ranges are added. The ranges are
+    A plain window would sort a whole group in one task. Here the rows are sorted into ranges, in their only
+    shuffle. Each task sums along its range and adds the subtotals of the earlier ranges. The ranges are
     checkpointed because their bounds come from sampling and must not change between the two uses.
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group, and amounts are whole numbers.
     """
     group = f"struct({', '.join(map(quote, groups))})" if groups else "0"
-    ranged = materialise(df.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() AS _range"))
-    ranged = ranged.selectExpr("*", f"{group} AS _group")
-
-    subtotals = ranged.groupBy("_group", "_range").agg(*named(**{n: f"sum({a})" for n, a in amounts.items()}))
-    offsets = subtotals.selectExpr(
+    in_order = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranged = materialise(in_order.selectExpr("*", "spark_partition_id() AS _range")).selectExpr(
+        "*", f"{group} AS _group", *(f"bigint({amount}) AS {name}" for name, amount in amounts.items())
+    )
+    runs = ranged.groupBy("_group", "_range").agg(*named(**{name: f"sum({name})" for name in amounts}))
+    offsets = runs.selectExpr(
         "_group",
         "_range",
+        "monotonically_increasing_id() AS _run",
         *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _range) - {name} AS _before_{name}" for name in amounts),
         *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
     )
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumns({f"_within_{n}": F.expr(f"sum({a})").over(so_far) for n, a in amounts.items()})
-    return within.join(offsets.hint("shuffle_hash"), ["_group", "_range"]).selectExpr(
-        *map(quote, df.columns),
-        *(f"_before_{name} + _within_{name} AS {name}" for name in amounts),
-        *(f"{name}_total" for name in amounts),
-    )
+    offsets = materialise(offsets)
+    if offsets.count() <= MAX_COLLECTED_ROWS:
+        joined = ranged.join(F.broadcast(offsets), ["_group", "_range"])
+    else:
+        joined = ranged.join(offsets.hint("merge"), ["_group", "_range"]).repartition("_run")
+        joined = joined.sortWithinPartitions("_run", *order)
+    joined, names = joined.drop("_group", "_range"), list(amounts)
+    summed = joined.mapInArrow(lambda batches: _sum_along_runs(batches, names), joined.schema)
+    return summed.selectExpr(*map(quote, df.columns), *names, *(f"{name}_total" for name in names))
+
+
+def _sum_along_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Replace amounts by their running sums. A run's rows arrive together, but may span batches."""
+    last_run, carried = None, dict.fromkeys(names, 0)
+    for batch in filter(len, batches):
+        runs = to_vector(batch["_run"])
+        starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+        for name in names:
+            amounts = to_vector(batch[name])
+            sums = np.cumsum(amounts)
+            sums -= np.repeat((sums - amounts)[starts], np.diff(starts, append=len(runs)))
+            sums[runs == last_run] += carried[name]
+            carried[name], place = sums[-1], batch.schema.get_field_index(name)
+            batch = batch.set_column(place, name, pa.array(sums + to_vector(batch[f"_before_{name}"])))
+        last_run = runs[-1]
+        yield batch
 
 
 def with_rank(df: DataFrame, name: str, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from holdfast.operators import evaluation, revenue, significance, voting
 from holdfast.operators.evaluation import CLASS_METRICS, PROBABILITY_METRICS, evaluate, usable_scores, with_outcomes
 from holdfast.queries.inputs import ACCOUNT, MONTHLY_VALUE, subscribers
 from holdfast.sources.tables import load_table
+from holdfast.workspace import materialise
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def model_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One churn probability per subscriber from all models, by plain and by ROC-AUC-weighted vote."""
-    weights = voting.auc_weights(evaluate(_judged_scores(spark, data_dir)))
-    return voting.with_vote_predictions(voting.votes(_scores(spark, data_dir), weights))
+    scores = materialise(_scores(spark, data_dir))
+    weights = voting.auc_weights(evaluate(with_outcomes(scores, subscribers(spark, data_dir))))
+    return voting.with_vote_predictions(voting.votes(scores, weights))
 
 
 def ensemble_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

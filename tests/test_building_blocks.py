@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast import files
 from holdfast.functions.randomness import bootstrap_counts
 from holdfast.functions.sql import chi_square_tail, literal, quote
-from holdfast.operators import frames
+from holdfast.operators import frames, ordering
 from holdfast.operators.ordering import running_totals, with_strips
 from holdfast.operators.quantiles import around, describe_columns
 from holdfast.workspace import shared_folder
@@ -46,7 +47,9 @@ def test_the_three_quartile_rules_differ_as_documented(spark):
     assert (empty.count, empty.missing, empty.median) == (0, 4, None)
 
 
-def test_running_totals_continue_across_partitions(spark, many_partitions):
+@pytest.mark.parametrize("most_offsets", [1000, 0], ids=["offsets broadcast", "offsets joined"])
+def test_running_totals_continue_across_partitions(spark, many_partitions, small_batches, monkeypatch, most_offsets):
+    monkeypatch.setattr(ordering, "MAX_COLLECTED_ROWS", most_offsets)
     random = np.random.default_rng(2)
     names = random.choice(["big", "big", "small", None], 300)
     table = pd.DataFrame({"team": names, "amount": random.integers(0, 9, 300)})
@@ -82,8 +85,13 @@ def test_collecting_too_much_fails_instead_of_truncating(spark):
         frames.collect_bounded(spark.range(4), "things", limit=3)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_checkpoint_folder_unless_its_file_system_is_shared(spark, monkeypatch):
+    chosen, own_disk = [], files.temporary_area(spark)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    monkeypatch.setattr(files, "temporary_area", lambda _: "hdfs://cluster/tmp")
+    shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == ["hdfs://cluster/tmp/holdfast"]
+    monkeypatch.setattr(files, "temporary_area", lambda _: own_disk)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
