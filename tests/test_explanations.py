@@ -11,11 +11,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.explain import tree_shapley
+from holdfast.explain import sampled_shapley, shuffling, tree_shapley
 from holdfast.explain.dependence import partial_dependence
 from holdfast.explain.records import risk_ranking, usable_records
 from holdfast.explain.sampled_shapley import background_sample, with_sampled_shapley
-from holdfast.explain.shuffling import auc_lost_by_shuffling, metric_lost_by_shuffling
+from holdfast.explain.shuffling import auc_lost_by_shuffling, metric_lost_by_shuffling, with_donors
 from holdfast.features.stage import chain
 from holdfast.models.linear import ClampedLinearModel, Term
 from holdfast.models.trees import TreeModel, Trees
@@ -159,6 +159,35 @@ def test_shuffle_importance_matches_shuffling_in_one_place(spark, model):
         assert found.importance_mean["unused"] == found.importance_std["unused"] == 0 < found.importance_std["a"]
 
 
+def test_each_repeat_permutes_all_rows_and_loses_exactly_what_brute_force_does(spark, monkeypatch, small_batches):
+    monkeypatch.setattr(shuffling, "STRIP_ROWS", 100)
+    x = points(500)
+    x[:, 4] = np.arange(500)
+    labels = (np.random.default_rng(20).logistic(size=500) < 2 * BOOSTED.raw_output(x)).astype(int)
+    df = table_of(spark, x, churn=labels)
+    donors = column(with_donors(df, repeats=3), "donors")[:, :, 4].astype(int).T
+    assert (np.sort(donors) == np.arange(500)).all() and len({tuple(own) for own in donors}) == 3
+
+    def auc(place: int, order: np.ndarray) -> float:
+        return roc_auc(labels, BOOSTED.raw_output(np.where(np.arange(5) == place, x[order], x)).round(9))
+
+    losses = np.array([[auc(4, order) - auc(place, order) for order in donors] for place in range(5)])
+    general = metric_lost_by_shuffling(df, TreeModel(BOOSTED), NAMES, repeats=3)
+    for result in (auc_lost_by_shuffling(df, BOOSTED, NAMES, repeats=3), general):
+        found = result.toPandas().set_index("feature").loc[NAMES]
+        assert list(found.importance_mean) == pytest.approx(losses.mean(axis=1), abs=1e-12)
+        assert list(found.importance_std) == pytest.approx(losses.std(axis=1), abs=1e-12)
+
+
+@pytest.mark.parametrize("model", [TreeModel(BOOSTED), LINEAR], ids=["trees", "linear"])
+def test_walks_in_tasks_equal_walks_as_batches_of_a_table(spark, monkeypatch, model):
+    monkeypatch.setattr(sampled_shapley, "STEPS_PER_CORE_AND_BATCH", 1000 // spark.sparkContext.defaultParallelism)
+    df = table_of(spark, points(40))
+    in_tasks, as_table = (with_sampled_shapley(df, own, df.where("row_id < 5")) for own in (model, chain(model)))
+    for name in ("shapley", "base_value"):
+        assert column(in_tasks, name) == pytest.approx(column(as_table, name))
+
+
 def test_shuffle_importance_is_null_with_one_class(spark):
     losses = auc_lost_by_shuffling(table_of(spark, points(9), churn=[1] * 9), BOOSTED, NAMES).toPandas()
     assert len(losses) == 5 and losses.drop(columns="feature").isna().all(axis=None)

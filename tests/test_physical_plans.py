@@ -12,7 +12,7 @@ from tests.comparison import physical_plan
 
 @pytest.mark.parametrize(
     "name",
-    ["stratified_split", "sample_rows", "scale_standard", "tree_shapley_values", "metrics_report_read"],
+    "stratified_split sample_rows scale_standard tree_shapley_values agnostic_shapley_values metrics_report_read".split(),
 )
 def test_row_by_row_results_need_no_shuffle(spark, small_dir, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, small_dir))
@@ -27,6 +27,10 @@ def test_scans_read_only_the_columns_in_use(spark, small_dir, name, most_columns
     assert max(len(schema.split(",")) for schema in schemas) == most_columns
 
 
+def test_a_curve_is_summed_along_its_sorted_ranges_without_another_shuffle(spark, small_dir):
+    assert ") Exchange" not in physical_plan(QUERIES["roc_points"](spark, small_dir))
+
+
 def test_label_and_score_filters_reach_the_scans(spark, small_dir):
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", physical_plan(QUERIES["confusion_metrics"](spark, small_dir))))
     assert "In(churn, [0,1])" in pushed and "LessThanOrEqual(probability,1.0)" in pushed
