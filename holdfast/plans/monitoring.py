@@ -1,7 +1,7 @@
 """The streaming jobs by path. Each resumes from its ``job_folder`` and returns its result so far.
 
 Without an ``interval`` a job works off the files that have arrived and ends. With one, such as
-'1 minute', it runs until it is stopped.
+'1 minute', it runs until it is stopped. Either way it saves its progress after ``files_per_batch`` files.
 """
 
 from __future__ import annotations
@@ -12,38 +12,64 @@ from holdfast.sources import schemas
 from holdfast.sources.saved_models import SavedModels
 from holdfast.sources.tables import load_customers
 from holdfast.streaming import scores, snapshots
-from holdfast.streaming.plumbing import StreamFolder, read_stream
+from holdfast.streaming.plumbing import FILES_PER_BATCH, StreamFolder, read_stream
 
 
 def score_feed(
-    spark: SparkSession, feed_path: str, model_folder: str, job_folder: str, interval: str | None = None
+    spark: SparkSession,
+    feed_path: str,
+    model_folder: str,
+    job_folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score each delivered snapshot once with the latest saved model."""
-    folder, feed = StreamFolder(spark, job_folder, interval), read_stream(spark, feed_path, schemas.SNAPSHOT_FEED)
+    folder = StreamFolder(spark, job_folder, interval)
+    feed = read_stream(spark, feed_path, schemas.SNAPSHOT_FEED, files_per_batch)
     snapshots.score_snapshots(feed, SavedModels(spark, model_folder), folder).awaitTermination()
     return folder.appended()
 
 
 def scale_feed(
-    spark: SparkSession, feed_path: str, data_path: str, job_folder: str, interval: str | None = None
+    spark: SparkSession,
+    feed_path: str,
+    data_path: str,
+    job_folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Fill and standardise each delivered snapshot like the labelled customers."""
-    folder, feed = StreamFolder(spark, job_folder, interval), read_stream(spark, feed_path, schemas.SNAPSHOT_FEED)
+    folder = StreamFolder(spark, job_folder, interval)
+    feed = read_stream(spark, feed_path, schemas.SNAPSHOT_FEED, files_per_batch)
     snapshots.scale_snapshots(feed, load_customers(spark, data_path), schemas.MEASURES, folder).awaitTermination()
     return folder.appended()
 
 
-def watch_tariffs(spark: SparkSession, feed_path: str, job_folder: str, interval: str | None = None) -> DataFrame:
+def watch_tariffs(
+    spark: SparkSession,
+    feed_path: str,
+    job_folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_buckets: int = snapshots.STATE_BUCKETS,
+) -> DataFrame:
     """Keep the churn rate per tariff current over the latest version of each delivered line."""
-    folder, feed = StreamFolder(spark, job_folder, interval), read_stream(spark, feed_path, schemas.SNAPSHOT_FEED)
-    snapshots.track_churn_rate(feed, "tariff", folder).awaitTermination()
+    folder = StreamFolder(spark, job_folder, interval)
+    feed = read_stream(spark, feed_path, schemas.SNAPSHOT_FEED, files_per_batch)
+    snapshots.track_churn_rate(feed, "tariff", folder, state_buckets).awaitTermination()
     return folder.current()
 
 
 def watch_models(
-    spark: SparkSession, log_path: str, data_path: str, job_folder: str, interval: str | None = None
+    spark: SparkSession,
+    log_path: str,
+    data_path: str,
+    job_folder: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each model's daily confusion counts, accuracy and Brier score current as scores are logged."""
-    folder, log = StreamFolder(spark, job_folder, interval), read_stream(spark, log_path, schemas.MODEL_SCORES)
+    folder = StreamFolder(spark, job_folder, interval)
+    log = read_stream(spark, log_path, schemas.MODEL_SCORES, files_per_batch)
     scores.track_model_metrics(log, load_customers(spark, data_path), folder).awaitTermination()
     return folder.current()

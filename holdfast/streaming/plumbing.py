@@ -14,14 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from holdfast import files
 from holdfast.sources.snapshots import VersionedTable
 
+FILES_PER_BATCH = 1_000
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A folder of Parquet files, or a single file, as a stream with the declared schema."""
+
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A folder of Parquet files, or a single file, as a stream with the declared schema.
+
+    A backlog is worked off in batches of bounded size, and progress is saved after each.
+    """
     if files.is_file(spark, path):
         # A file source wants a folder or a pattern, so the name's last character becomes a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def thinned(stream: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,12 +22,11 @@ from holdfast.sources.saved_models import SavedModels
 from holdfast.sources.snapshots import DELIVERY
 from holdfast.streaming.plumbing import StreamFolder, once_per_key, thinned
 
-# Lines with neighbouring keys share a state entry, which spreads the cost of calling into Python.
-LINES_PER_STATE = 128
+STATE_BUCKETS = 256
 
 _UNDATED = -(2**62)
 _UNCOUNTED = -1
-_STATE = "line array<bigint>, created array<bigint>, delivery array<bigint>, segment array<string>, label array<int>"
+_STATE = "versions binary"
 _CHANGE = "segment string, row_count bigint, churned bigint"
 
 
@@ -68,12 +67,16 @@ def scale_snapshots(
     return folder.append(once_per_key(scaled, [DELIVERY]))
 
 
-def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder) -> StreamingQuery:
+def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder, buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Keep the churn rate per value of ``by`` current, counting only each line's latest version.
 
-    The state holds that version. When a line changes it emits a retraction and an addition, so a batch
-    costs work in proportion to its own size and not to the number of lines seen so far.
+    The state holds that version, in ``buckets`` Arrow tables by a hash of the line. When a line changes it emits
+    a retraction and an addition. A batch rewrites only the buckets that it touches, so allow about one bucket
+    per 10,000 lines. The number is fixed at the first start.
     """
+    settings = ReportFolder(folder.spark, folder.path)
+    if settings.read_json("state") is None:
+        settings.write_json("state", {"buckets": buckets})
     versions = normalise_label(feed, LABEL).selectExpr(
         KEY,
         f"coalesce(unix_micros(created_at), {_UNDATED}) AS created",
@@ -83,8 +86,8 @@ def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder) -> Streamin
     )
     changes = (
         thinned(versions, [KEY], newest_by=["created", DELIVERY])
-        .selectExpr(f"{KEY} div {LINES_PER_STATE} AS block", "*")
-        .groupBy("block")
+        .selectExpr(f"pmod(xxhash64({KEY}), {settings.read_json('state')['buckets']}) AS bucket", "*")
+        .groupBy("bucket")
         .applyInPandasWithState(_replace_versions, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
 
@@ -101,29 +104,20 @@ def track_churn_rate(feed: DataFrame, by: str, folder: StreamFolder) -> Streamin
     return folder.keep_current(changes, "append", revise)
 
 
-class _Version(NamedTuple):
-    """Versions of one line compare by recency."""
-
-    line: int
-    created: int
-    delivery: int
-    segment: str
-    label: int
-
+def _replace_versions(bucket: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = [pa.ipc.deserialize_pandas(bytes(state.get[0]), use_threads=False)] if state.exists else []
+    versions = pd.concat([*held, *arrivals], ignore_index=True).drop(columns="bucket")
+    was_current = np.arange(len(versions)) < sum(map(len, held))
 
-def _replace_versions(block: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = {fields[0]: _Version(*fields) for fields in zip(*state.get)} if state.exists else {}
-    current = dict(held)
-    for frame in arrivals:
-        for _, *fields in frame.to_numpy().tolist():
-            version = _Version(*fields)
-            current[version.line] = max(version, current.get(version.line, version))
-    if current == held:
+    # Among equal versions the held one sorts last, so that a copy changes nothing.
+    order = np.lexsort((was_current, versions[DELIVERY], versions["created"], versions[KEY]))
+    lines, is_current = versions[KEY].to_numpy()[order], np.empty(len(order), bool)
+    is_current[order] = np.append(lines[1:] != lines[:-1], True)
+    change = is_current.astype(int) - was_current
+    if not change.any():
         return
-    state.update(tuple(map(list, zip(*current.values()))))
+    state.update((pa.ipc.serialize_pandas(versions[is_current], nthreads=1, preserve_index=False).to_pybytes(),))
 
-    change = Counter((version.segment, version.label) for version in current.values())
-    change.subtract((version.segment, version.label) for version in held.values())
-    rows = [(segment, lines, lines * label) for (segment, label), lines in change.items() if label != _UNCOUNTED]
-    if rows:
-        yield pd.DataFrame(rows, columns=["segment", "row_count", "churned"])
+    labels, (numbers, segments) = versions["label"].to_numpy(), pd.factorize(versions["segment"])
+    row_count, churned = (np.bincount(numbers, change * own).astype(int) for own in (labels != _UNCOUNTED, labels == 1))
+    yield pd.DataFrame({"segment": segments, "row_count": row_count, "churned": churned})
