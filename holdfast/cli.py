@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.features.engineering import SCALERS
+from holdfast.models.mllib import FOREST_DEPTH
 from holdfast.plans import ingestion, monitoring
 from holdfast.plans.baseline import run_all_in_one, run_quick
 from holdfast.plans.explanation import run_explanation
@@ -57,6 +59,13 @@ _OPTIONS = {
     "schema": {"metavar": "DDL"},
     "interval": {},
     "seed": {"type": int},
+    "test_share": {"type": float, "help": "the share of the labelled rows that is held out"},
+    "scaler": {"choices": list(SCALERS)},
+    "trials": {"type": int, "help": "how many settings the search tries"},
+    "time_limit": {"type": float, "metavar": "SECONDS", "help": "when the search stops starting trials; may be inf"},
+    "forest_depth": {"type": int, "help": f"the depth of untuned forests, {FOREST_DEPTH} by default and at most 30"},
+    "files_per_batch": {"type": int, "help": "how many files a stream reads before it saves its progress"},
+    "state_buckets": {"type": int, "help": "how many state entries the lines are spread over; fixed at the first start"},
 }
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -80,7 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             elif parameter.name in _OPTIONS:
-                command.add_argument(f"--{parameter.name}", default=parameter.default, **_OPTIONS[parameter.name])
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, **_OPTIONS[parameter.name])
     query = commands.add_parser("query", help="Run one ready-made analysis on a data folder.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("data_dir")

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.features.categories import fit_level_rates, level_of, rate_lookup, with_level_rate
 from holdfast.features.imputation import commonest_values
 from holdfast.features.stage import Projection, Stage
 from holdfast.functions.sql import array, doubles, finite, literal, quote
+from holdfast.operators.frames import Lookup
 from holdfast.operators.quantiles import Distribution, around, describe_columns, per_column
 
 FEATURES = "features"
-MAX_CATEGORY_LEVELS = 10
+MAX_INDICATORS = 16
 
 
 def standardisation(found: Distribution) -> tuple[float | None, float]:
@@ -45,9 +48,11 @@ def fit_minmax_scaler(df: DataFrame, columns: Sequence[str]) -> Projection:
 
 @dataclass(eq=False)
 class FeatureVector(Stage):
-    """Adds ``features``: the filled and scaled numeric columns, then one 0/1 entry per category level.
+    """Adds ``features``: the filled and scaled numeric columns, then the categories.
 
-    A null category counts as its first level, the commonest; levels not listed are 0 throughout.
+    A column in ``levels`` gets one 0/1 entry per level, and one in ``rated`` a single entry, the churn rate of its
+    level in the table ``rates``. A null category counts as the commonest value, which is the first of its
+    ``levels`` or its value in ``rated``. A level that the fit never saw is 0 throughout.
     """
 
     columns: list[str]
@@ -55,27 +60,46 @@ class FeatureVector(Stage):
     origins: list[float]
     units: list[float]
     levels: dict[str, list[str]] = field(default_factory=dict)
+    rated: dict[str, str] = field(default_factory=dict)
+    rates: DataFrame | None = None
 
     @property
     def names(self) -> list[str]:
         """The name of each entry of the array."""
-        return [*self.columns, *(f"{name}={level}" for name, levels in self.levels.items() for level in levels)]
+        indicators = (f"{name}={level}" for name, levels in self.levels.items() for level in levels)
+        return [*self.columns, *indicators, *self.rated]
 
     @property
     def sources(self) -> list[str]:
         """The input column behind each entry of the array."""
-        return [*self.columns, *(name for name, levels in self.levels.items() for _ in levels)]
+        return [*self.columns, *(name for name, levels in self.levels.items() for _ in levels), *self.rated]
+
+    @cached_property
+    def _lookups(self) -> dict[str, Lookup]:
+        return {name: rate_lookup(self.rates, name) for name in self.rated}
 
     def _transform(self, df: DataFrame) -> DataFrame:
         fill, origin, unit = (per_column(values, position="i") for values in (self.fills, self.origins, self.units))
         raw = doubles(self.columns)
         vector = f"transform({raw}, (x, i) -> (coalesce({finite('x')}, {fill}) - {origin}) / {unit})"
         indicators = [
-            f"double(coalesce(string({quote(name)}), {literal(levels[0])}) = {literal(level)})"
+            f"double({level_of(name, levels[0])} = {literal(level)})"
             for name, levels in self.levels.items()
             for level in levels
         ]
-        return df.withColumn(FEATURES, F.expr(f"concat({vector}, {array(indicators)})" if indicators else vector))
+        df = df.withColumn(FEATURES, F.expr(f"concat({vector}, {array(indicators)})" if indicators else vector))
+        for name, commonest in self.rated.items():
+            df = with_level_rate(df, self._lookups[name], level_of(name, commonest), FEATURES)
+        return df
+
+    def save_state(self, spark: SparkSession, folder: str) -> dict:
+        if self.rated:
+            self.rates.write.parquet(f"{folder}/rates")
+        return asdict(replace(self, rates=None))
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, folder: str, state: dict) -> FeatureVector:
+        return cls(**state | {"rates": spark.read.parquet(f"{folder}/rates") if state.get("rated") else None})
 
 
 def feature_vector(distributions: Mapping[str, Distribution], standardise: bool = True) -> FeatureVector:
@@ -95,13 +119,16 @@ def fit_feature_vector(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     standardise: bool = True,
-    max_levels: int = MAX_CATEGORY_LEVELS,
+    max_indicators: int = MAX_INDICATORS,
 ) -> FeatureVector:
     """Fit the usual preparation of a model's input. Filling and standardising share their scans.
 
-    A categorical column gets an indicator for each of its ``max_levels`` commonest values, and its
-    rarer values together form the baseline, so the width of the array does not grow with the table.
+    Every level of a categorical column reaches the model: by an indicator of its own if the column has at most
+    ``max_indicators`` levels, else by its churn rate. So the width of the array does not grow with the table.
     """
     vector = feature_vector(dict(zip(numeric, describe_columns(df, numeric, around(0.5)))), standardise)
-    vector.levels = commonest_values(df, categorical, max_levels)
+    commonest = commonest_values(df, categorical, max_indicators + 1)
+    vector.levels = {name: levels for name, levels in commonest.items() if len(levels) <= max_indicators}
+    vector.rated = {name: levels[0] for name, levels in commonest.items() if len(levels) > max_indicators}
+    vector.rates = fit_level_rates(df, vector.rated) if vector.rated else None
     return vector

@@ -3,27 +3,36 @@
 MLlib has only first-order boosting and fits one model at a time. Here every level of a tree is one
 pass that sums histograms on the cluster, and all models of a run - families, folds or trials - share
 each pass. Only the histograms, whose size does not depend on the number of rows, leave the executors.
+
+Where there are more models than the rows could keep tasks busy, as in a search on a small table, the
+work is divided by model instead of by row. The trees are the same either way.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-import pandas as pd
 
-from holdfast.models.histograms import BINS, BinnedRows, Request, Routes, bin_edges, joined, quantised
+from holdfast.models.binning import DEFAULT_BINS, MAX_BINS, bin_edges
+from holdfast.models.histograms import BinnedRows, Request, Routes, binned, joined, quantised
 from holdfast.models.training import Fit, Learner, TrainingSet
 from holdfast.models.trees import TreeModel, Trees
+from holdfast.operators.blocks import Block, task_count
+from holdfast.operators.frames import MAX_BROADCAST_BYTES
 
 NODES_PER_PASS = 128
 PASSES_PER_UPDATE = 30
 
+# ``sums`` are a node's gradient, Hessian and rows. Its children, once it has a split, are ``left`` and the next.
+_NODE = np.dtype(
+    [("sums", float, 3), ("gain", float), ("depth", "i2"), ("place", "i4"), ("last_bin", "u1"), ("left", "i4")]
+)
+
 
 @dataclass(frozen=True)
 class Boosting(Learner):
@@ -31,6 +40,7 @@ class Boosting(Learner):
 
     Splits maximise the gain in G^2 / (H + l2) if ``second_order``, else in G^2 / rows, which is a
     regression tree on the residuals. With ``max_leaves``, the leaf of largest gain is always split first.
+    Each feature is cut into at most ``bins`` bins, up to 255, whose edges are the candidate thresholds.
     """
 
     trees: int = 100
@@ -45,54 +55,69 @@ class Boosting(Learner):
     subsample: float = 1.0
     feature_share: float = 1.0
     second_order: bool = False
+    bins: int = DEFAULT_BINS
 
     @classmethod
-    def fit_together(
-        cls, training: TrainingSet, fits: Sequence[Fit], deadline: float = math.inf
-    ) -> list[TreeModel | None]:
-        edges, folds = bin_edges(training), [fit.held_out for fit in fits]
+    def fit_together(cls, training: TrainingSet, fits: Sequence[Fit]) -> list[TreeModel]:
+        folds = [fit.held_out for fit in fits]
         classes = training.blocks.sums(
             lambda block: [np.bincount(block.label[block.fold != fold], minlength=2) for fold in folds]
         )
         boosters = [_Booster(fit, sizes, len(training.names), training.seed) for fit, sizes in zip(fits, classes)]
-        running = dict(enumerate(boosters))
-
-        with BinnedRows(training, edges, {number: booster.start for number, booster in running.items()}) as rows:
-            for passes in count(1):
-                histograms = rows.histograms({number: booster.request() for number, booster in running.items()})
-                for number, booster in running.items():
-                    booster.grow(histograms[number])
-                running = {number: booster for number, booster in running.items() if not booster.is_done}
-                if not running or (time.monotonic() > deadline and len(running) < len(boosters)):
-                    break
-                if passes % PASSES_PER_UPDATE == 0:
-                    rows.add_trees({number: booster.take_recent() for number, booster in running.items()})
-        return [booster.model(training.names, edges) if booster.is_done else None for booster in boosters]
-
-
-@dataclass(eq=False)
-class _Node:
-    """A node's sums and, once its histogram has been examined, its best split."""
-
-    depth: int
-    gradient: float = 0.0
-    hessian: float = 0.0
-    rows: float = 0.0
-    gain: float = 0.0
-    place: int = 0
-    last_bin: int = BINS
-    children: tuple[_Node, ...] = ()
-    histogram: np.ndarray | None = None
+        models = {}
+        for bins in {booster.settings.bins for booster in boosters}:
+            alike, edges = [booster for booster in boosters if booster.settings.bins == bins], bin_edges(training, bins)
+            grow = _grow_by_model if divides_by_model(training, len(alike)) else _grow_by_row
+            for booster, trees in zip(alike, grow(training, edges, alike)):
+                models[booster] = booster.model(trees, training.names, edges)
+        return [models[booster] for booster in boosters]
+
+
+def divides_by_model(training: TrainingSet, models: int) -> bool:
+    """Whether that gives more tasks than dividing the rows does, and the binned rows are few enough to broadcast."""
+    rows = training.size()
+    return models > task_count(training.spark, rows) and rows * (len(training.names) + 16) <= MAX_BROADCAST_BYTES
+
+
+def _grow_by_row(training: TrainingSet, edges: list[np.ndarray], boosters: list[_Booster]) -> list[list[np.ndarray]]:
+    running = dict(enumerate(boosters))
+    with BinnedRows(training, edges, {number: booster.start for number, booster in running.items()}) as rows:
+        for passes in count(1):
+            histograms = rows.histograms({number: booster.request() for number, booster in running.items()})
+            for number, booster in running.items():
+                booster.grow(histograms[number])
+            running = {number: booster for number, booster in running.items() if not booster.is_done}
+            if not running:
+                return [booster.finished for booster in boosters]
+            if passes % PASSES_PER_UPDATE == 0:
+                rows.add_trees({number: booster.take_recent() for number, booster in running.items()})
+
+
+def _grow_by_model(training: TrainingSet, edges: list[np.ndarray], boosters: list[_Booster]) -> list[list[np.ndarray]]:
+    def grow(rows: Block, number: int) -> list[np.ndarray]:
+        booster = boosters[number]
+        margins = np.full(len(rows.label), booster.start)
+        while not booster.is_done:
+            booster.grow(booster.request().histograms(rows, margins))
+            if tree := booster.take_recent():
+                margins += tree.output(rows.bins)
+        return booster.finished
+
+    with training.blocks.derive(lambda block: binned(block, edges)) as rows:
+        return rows.to_each_of(len(boosters), grow)
 
 
 class _Booster:
-    """One model in the making. It asks for histograms, and turns them into splits and finished trees."""
+    """One model in the making. It asks for histograms, and turns them into splits and finished trees.
+
+    Of a histogram it keeps only the cells that hold rows, so a small node costs little however many bins there are.
+    """
 
     def __init__(self, fit: Fit, class_sizes: np.ndarray, width: int, seed: int):
         self.settings: Boosting = fit.learner
         self.held_out, self.width, self.seed = fit.held_out, width, seed
         self.start = float(quantised(math.log(max(class_sizes[1], 0.5) / max(class_sizes[0], 0.5))))
-        self.finished: list[tuple[Routes, list[float], list[float]]] = []
+        self.finished: list[np.ndarray] = []
         self.recent: list[Routes] = []
         self._begin_tree()
 
@@ -107,104 +132,146 @@ class _Booster:
 
     def request(self) -> Request:
         """Only the smaller child of a split is summed; the other is its parent less that."""
-        wanted = [self._by_size(parent)[0] for parent in self.parents] or [self.root]
-        slot_of = {node: slot for slot, node in enumerate(wanted)}
-        slots = np.array([slot_of.get(node, -1) for node in self.nodes])
+        wanted = self._children_by_size()[0] if len(self.parents) else [0]
+        slots = np.full(len(self.nodes), -1)
+        slots[wanted] = np.arange(len(wanted))
         return Request(
             held_out=self.held_out,
             subsample=self.settings.subsample,
             draw=len(self.finished),
             places=self.places,
-            tree=self.routes,
+            bins=self.settings.bins,
+            tree=self._routes(),
             slots=slots,
             recent=joined(self.recent),
         )
 
     def grow(self, histograms: np.ndarray) -> None:
         """Use the answer to ``request``, and start the next tree if this one can grow no further."""
-        if self.parents:
-            larger = np.stack([parent.histogram for parent in self.parents], axis=1) - histograms
-            children = [child for side in zip(*map(self._by_size, self.parents)) for child in side]
-            self._find_splits(children, np.concatenate([histograms, larger], axis=1))
-            for parent in self.parents:
-                parent.histogram = None
+        if len(self.parents):
+            cells, of_parents = zip(*map(self.unexamined.pop, self.parents.tolist()))
+            slots = np.repeat(np.arange(len(cells)), list(map(len, cells)))
+            cells = np.concatenate(cells)
+            of_smaller = histograms.reshape(3, -1).take(slots * histograms.shape[2] + cells, axis=1)
+            for children, sums in zip(self._children_by_size(), (of_smaller, np.hstack(of_parents) - of_smaller)):
+                self._find_splits(children, slots, cells, sums)
         else:
-            self.root.gradient, self.root.hessian, self.root.rows = histograms[:, 0, 0].sum(axis=1).tolist()
-            self._find_splits([self.root], histograms)
-
-        self._lay_out()
-        if not self.parents:
-            self.finished.append((self.routes, [node.gain for node in self.nodes], [node.rows for node in self.nodes]))
-            self.recent.append(self.routes)
+            self.nodes["sums"][0] = histograms[:, 0, : self.settings.bins].sum(axis=1)
+            cells = np.arange(histograms.shape[2])
+            self._find_splits(np.zeros(1, int), np.zeros_like(cells), cells, histograms[:, 0])
+
+        self._choose_splits()
+        if not len(self.parents):
+            self.recent.append(self._routes())
+            self.finished.append(self._applied_nodes())
             self._begin_tree()
 
-    def model(self, names: list[str], edges: list[np.ndarray]) -> TreeModel:
+    def model(self, trees: list[np.ndarray], names: list[str], edges: list[np.ndarray]) -> TreeModel:
         """The finished trees, with their bins turned back into thresholds."""
-        rows = []
-        for tree_no, (tree, gains, covers) in enumerate(self.finished):
-            for node_no, (place, last_bin, left) in enumerate(zip(tree.place, tree.last_bin, tree.left)):
-                if left == node_no:
-                    node = (True, "", 0.0, -1, -1, tree.value[node_no], 0.0)
-                else:
-                    node = (False, names[place], edges[place][last_bin], left, left + 1, 0.0, gains[node_no])
-                rows.append((tree_no, node_no, False, covers[node_no], *node))
-        columns = "tree_no node_no missing_left cover is_leaf feature threshold left_no right_no leaf_value gain"
-        nodes = pd.DataFrame(rows, columns=columns.split())
-        return TreeModel(Trees.from_nodes(nodes, names, self.start, averaged=False))
+        nodes, sizes = np.concatenate(trees), list(map(len, trees))
+        roots, is_leaf = np.cumsum([0, *sizes[:-1]]), nodes["left"] == 0
+        first_edges = np.cumsum([0, *map(len, edges)])
+        children = (nodes["left"] + np.repeat(roots, sizes))[:, None] + [0, 1]
+        scorer = Trees(
+            names,
+            self.start,
+            averaged=False,
+            roots=roots,
+            place=np.where(is_leaf, -1, nodes["place"].astype(int)),
+            threshold=np.where(is_leaf, 0.0, np.concatenate(edges)[first_edges[nodes["place"]] + nodes["last_bin"]]),
+            missing_left=np.zeros(len(nodes), bool),
+            children=np.where(is_leaf[:, None], np.arange(len(nodes))[:, None], children),
+            value=np.where(is_leaf, self._values(nodes), 0.0),
+            gain=np.where(is_leaf, 0.0, nodes["gain"]),
+            cover=nodes["sums"][:, 2].astype(np.int64),
+        )
+        return TreeModel(scorer)
 
     def _begin_tree(self) -> None:
         drawn = np.random.default_rng([self.seed, len(self.finished)]).permutation(self.width)
         self.places = np.sort(drawn[: max(1, round(self.settings.feature_share * self.width))])
-        self.root = _Node(depth=0)
-        self._lay_out()
-
-    @staticmethod
-    def _by_size(parent: _Node) -> list[_Node]:
-        return sorted(parent.children, key=lambda child: child.rows)
-
-    def _find_splits(self, nodes: list[_Node], histograms: np.ndarray) -> None:
-        """Give each node its best allowed split. The axes are statistic, node, feature and bin."""
-        settings = self.settings
-        left = np.cumsum(histograms, axis=3).reshape(3, len(nodes), -1)
-        whole = left[:, :, -1:]
-        right = whole - left
-
-        def merit(sums: np.ndarray) -> np.ndarray:
-            return sums[0] ** 2 / np.maximum(sums[1] + settings.l2 if settings.second_order else sums[2], 1e-30)
+        self.nodes = np.zeros(1, _NODE)
+        self.unexamined: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._choose_splits()
+
+    def _children_by_size(self) -> tuple[np.ndarray, np.ndarray]:
+        left, rows = self.nodes["left"][self.parents], self.nodes["sums"][:, 2]
+        right_is_smaller = rows[left + 1] < rows[left]
+        return left + right_is_smaller, left + ~right_is_smaller
+
+    def _find_splits(self, nodes: np.ndarray, slots: np.ndarray, cells: np.ndarray, sums: np.ndarray) -> None:
+        """Give each node its best allowed split. Each cell and column of ``sums`` belongs to the node of its slot."""
+        settings, totals = self.settings, self.nodes["sums"][nodes].T
+        least_rows = max(2 * settings.min_leaf_rows, settings.min_split_rows)
+        used = np.flatnonzero((sums[2] > 0) & (totals[2] >= least_rows)[slots])
+        if not len(used):
+            return
+        slots, cells, sums = slots[used], cells[used], sums.take(used, axis=1)
+
+        # The cells of each feature add up to their node's total, so subtracting that restarts the running sum.
+        left, restarts = sums.copy(), np.flatnonzero(np.diff(slots * len(self.places) + cells // settings.bins))
+        left[:, restarts + 1] -= totals[:, slots[restarts]]
+        np.cumsum(left, axis=1, out=left)
+        right = totals.take(slots, axis=1) - left
+
+        def merit(of: np.ndarray) -> np.ndarray:
+            return of[0] ** 2 / np.maximum(of[1] + settings.l2 if settings.second_order else of[2], 1e-30)
 
         lighter = np.minimum(left[1:], right[1:])
         is_allowed = (lighter[0] >= settings.min_leaf_hessian) & (lighter[1] >= settings.min_leaf_rows)
-        gains = np.where(is_allowed, merit(left) + merit(right) - merit(whole), -1.0)
-        for index, (node, best) in enumerate(zip(nodes, gains.argmax(axis=1).tolist())):
-            if gains[index, best] > max(settings.min_gain, 1e-12) and node.rows >= settings.min_split_rows:
-                node.gain, node.place, node.last_bin = float(gains[index, best]), self.places[best // BINS], best % BINS
-                node.children = tuple(_Node(node.depth + 1, *side[:, index, best].tolist()) for side in (left, right))
-                if node.depth + 1 < settings.max_depth:
-                    node.histogram = histograms[:, index].copy()
-
-    def _lay_out(self) -> None:
+        gains = np.where(is_allowed, merit(left) + merit(right) - merit(totals)[slots], -1.0)
+        bounds = np.searchsorted(slots, np.arange(len(nodes) + 1))
+        best = np.array([start + gains[start:end].argmax() for start, end in zip(bounds, bounds[1:]) if start < end])
+        best = best[gains[best] > max(settings.min_gain, 1e-12)]
+
+        split, children = nodes[slots[best]], np.zeros((len(best), 2), _NODE)
+        feature, self.nodes["last_bin"][split] = np.divmod(cells[best], settings.bins)
+        self.nodes["place"][split], self.nodes["gain"][split] = self.places[feature], gains[best]
+        self.nodes["left"][split] = len(self.nodes) + 2 * np.arange(len(best))
+        children["sums"] = np.stack([left[:, best].T, right[:, best].T], axis=1)
+        children["depth"] = self.nodes["depth"][split, None] + 1
+        self.nodes = np.concatenate([self.nodes, children.ravel()])
+
+        may_grow = ((children["depth"] < settings.max_depth) & (children["sums"][..., 2] >= least_rows)).any(axis=1)
+        for node, slot in zip(split[may_grow].tolist(), slots[best[may_grow]]):
+            own = slice(bounds[slot], bounds[slot + 1])
+            self.unexamined[node] = cells[own], sums[:, own]
+
+    def _choose_splits(self) -> None:
         """Apply the known splits best first, up to the leaf limit, and note whose children to examine next.
 
         A split that misses the cut can never make it later, as new candidates only add competition. So
         examining all applied splits in one pass gives the same tree as splitting one leaf per pass.
         """
-        settings = self.settings
-        self.nodes, left_of = [self.root], {}
-        candidates = [(-self.root.gain, 0)] if self.root.children else []
-        while candidates and len(left_of) + 1 < (settings.max_leaves or math.inf):
-            node = self.nodes[heapq.heappop(candidates)[1]]
-            left_of[node] = len(self.nodes)
-            for child in node.children:
-                if child.children:
-                    heapq.heappush(candidates, (-child.gain, len(self.nodes)))
-                self.nodes.append(child)
+        self.is_applied = self.nodes["left"] > 0
+        if self.is_applied.sum() >= (self.settings.max_leaves or math.inf):
+            lefts, gains, candidates = self.nodes["left"].tolist(), self.nodes["gain"].tolist(), [(0.0, 0)]
+            self.is_applied[:] = False
+            for _ in range(self.settings.max_leaves - 1):
+                node = heapq.heappop(candidates)[1]
+                self.is_applied[node] = True
+                for child in filter(lefts.__getitem__, (lefts[node], lefts[node] + 1)):
+                    heapq.heappush(candidates, (-gains[child], child))
 
         # Going deepest first bounds the histograms that wait here for their children.
-        waiting = sorted((node for node in left_of if node.histogram is not None), key=lambda node: -node.depth)
-        self.parents = waiting[:NODES_PER_PASS]
-
-        steps = [(n.place, n.last_bin, left_of[n]) if n in left_of else (0, BINS, i) for i, n in enumerate(self.nodes)]
-        worth = np.array([-node.gradient / max(node.hessian + settings.l2, 1e-12) for node in self.nodes])
-        depth = max(node.depth for node in self.nodes)
-        place, last_bin, left = map(np.array, zip(*steps))
-        self.routes = Routes(np.zeros(1, int), place, last_bin, left, quantised(settings.learning_rate * worth), depth)
+        waiting = np.array([node for node in self.unexamined if self.is_applied[node]], int)
+        self.parents = waiting[np.argsort(-self.nodes["depth"][waiting], kind="stable")[:NODES_PER_PASS]]
+
+    def _routes(self) -> Routes:
+        nodes = self.nodes
+        last_bin = np.where(self.is_applied, nodes["last_bin"], MAX_BINS)
+        left = np.where(self.is_applied, nodes["left"], np.arange(len(nodes)))
+        depth = int(nodes["depth"][self.is_applied].max(initial=-1)) + 1
+        return Routes(np.zeros(1, int), nodes["place"].astype(int), last_bin, left, self._values(nodes), depth)
+
+    def _values(self, nodes: np.ndarray) -> np.ndarray:
+        gradient, hessian, _ = nodes["sums"].T
+        return quantised(-self.settings.learning_rate * gradient / np.maximum(hessian + self.settings.l2, 1e-12))
+
+    def _applied_nodes(self) -> np.ndarray:
+        """The tree without the splits that missed the cut."""
+        lefts = self.nodes["left"] * self.is_applied
+        kept = np.union1d(lefts, lefts[self.is_applied] + 1)
+        nodes = self.nodes[kept]
+        nodes["left"] = np.searchsorted(kept, lefts[kept])
+        return nodes

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from holdfast.models.boosting import Boosting
 from holdfast.models.knn import NearestNeighbours
 from holdfast.models.linear import Logistic
@@ -21,6 +24,7 @@ BASELINE_FAMILIES: dict[str, Learner] = {
 
 ENSEMBLE_FAMILIES: dict[str, Learner] = {
     **BASELINE_FAMILIES,
+    "random_forest": RandomForest(min_leaf_rows=4),
     "gradient_boosting": Boosting(max_depth=5),
     "svm": KernelSvm(),
     "mlp": NeuralNetwork(),
@@ -29,3 +33,11 @@ ENSEMBLE_FAMILIES: dict[str, Learner] = {
 
 CORE_FAMILY_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 CORE_FAMILIES = {name: BASELINE_FAMILIES[name] for name in CORE_FAMILY_NAMES}
+
+
+def with_forest_depth(learners: Mapping[str, Learner], depth: int | None) -> dict[str, Learner]:
+    """The learners with their forests limited to ``depth``, unless that is None."""
+    return {
+        name: replace(learner, max_depth=depth) if depth and isinstance(learner, RandomForest) else learner
+        for name, learner in learners.items()
+    }

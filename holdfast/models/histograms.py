@@ -7,15 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.features.scaling import FEATURES
-from holdfast.functions.batches import logistic
+from holdfast.functions.batches import logistic, row_slices
 from holdfast.functions.randomness import uniform
-from holdfast.functions.sql import literal, named
 from holdfast.models.training import TrainingSet
 from holdfast.operators.blocks import Block
 
-BINS = 32
-ROWS_FOR_BIN_EDGES = 20_000
 UPDATES_PER_CHECKPOINT = 10
 
 # Derivatives and leaf values are multiples of this. Their sums are then exact, so the same trees grow
@@ -65,12 +61,13 @@ class Request(NamedTuple):
     subsample: float
     draw: int
     places: np.ndarray
+    bins: int
     tree: Routes
     slots: np.ndarray
     recent: Routes | None
 
     def histograms(self, block: Block, margins: np.ndarray) -> np.ndarray:
-        """Gradient, Hessian and row sums, each by slot, feature and bin."""
+        """Gradient, Hessian and row sums, each by slot and cell. The cells run through the bins of each feature."""
         is_used = block.fold != self.held_out
         if self.subsample < 1:
             is_used &= uniform(block.hash, self.draw) < self.subsample
@@ -80,13 +77,14 @@ class Request(NamedTuple):
         chance = logistic(margins[rows] + (self.recent.output(bins) if self.recent else 0.0))
         gradient, hessian = quantised(chance - block.label[rows]), np.maximum(quantised(chance * (1 - chance)), QUANTUM)
 
-        first_cell, cell_count = slot[rows] * BINS, (self.slots.max() + 1) * BINS
-        sums = np.empty((3, len(self.places), cell_count))
-        for index, column in enumerate(bins.T[self.places]):
-            cell = first_cell + column
-            for total, weights in zip(sums, (gradient, hessian, None)):
-                total[index] = np.bincount(cell, weights, cell_count)
-        return np.ascontiguousarray(sums.reshape(3, len(self.places), -1, BINS).swapaxes(1, 2))
+        slot, slot_count = slot[rows], self.slots.max() + 1
+        sums = np.empty((3, slot_count, len(self.places), self.bins))
+        for some in row_slices(len(self.places), len(rows), cells=1 << 13):
+            width = some.stop - some.start
+            cells = (bins.T[self.places[some]] + (slot * width + np.arange(width)[:, None]) * self.bins).ravel()
+            for total, weights in zip(sums, (np.tile(gradient, width), np.tile(hessian, width), None)):
+                total[:, some] = np.bincount(cells, weights, total[:, some].size).reshape(slot_count, width, -1)
+        return sums.reshape(3, slot_count, -1)
 
 
 def quantised(values: np.ndarray | float) -> np.ndarray:
@@ -94,37 +92,21 @@ def quantised(values: np.ndarray | float) -> np.ndarray:
     return np.rint(values / QUANTUM) * QUANTUM
 
 
-def bin_edges(training: TrainingSet) -> list[np.ndarray]:
-    """Per feature, up to 31 quantiles as candidate thresholds. A value equal to an edge is below it.
-
-    As in MLlib, the candidates come from a bounded sample; every row counts when choosing among them.
-    """
-    quantiles = (
-        training.sample(ROWS_FOR_BIN_EDGES, "bins")
-        .selectExpr(f"posexplode({FEATURES}) AS (place, value)")
-        .groupBy("place")
-        .agg(*named(edges=f"percentile(value, {literal(np.arange(1, BINS) / BINS)})"))
-    )
-    return [_distinct_edges(row.edges or []) for row in sorted(quantiles.collect())]
-
-
-def _distinct_edges(quantiles: list[float]) -> np.ndarray:
-    """A value that fills several quantiles gets a bin to itself, so that rare lower ones can be split off."""
-    values, repeats = np.unique(quantiles, return_counts=True)
-    return np.union1d(values, np.nextafter(values[repeats > 1], -np.inf))
+def binned(block: Block, edges: list[np.ndarray]) -> Block:
+    """The block with one byte per feature, its bin, in place of the features."""
+    bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, block.features.T)])
+    return Block(bins=bins.astype(np.uint8), label=block.label, fold=block.fold, hash=block.hash)
 
 
 class BinnedRows:
     """The training rows as one byte per feature, with the current margin of each running model."""
 
     def __init__(self, training: TrainingSet, edges: list[np.ndarray], starts: Mapping[int, float]):
-        def to_bins(block: Block) -> Block:
-            bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, block.features.T)])
-            margins = {model: np.full(len(bins), start) for model, start in starts.items()}
-            kept = {"label": block.label, "fold": block.fold, "hash": block.hash}
-            return Block(bins=bins.astype(np.uint8), margins=margins, **kept)
+        def begin(block: Block) -> Block:
+            margins = {model: np.full(len(block.label), start) for model, start in starts.items()}
+            return Block(**vars(binned(block, edges)), margins=margins)
 
-        self._generations = [training.blocks.derive(to_bins, checkpoint=True)]
+        self._generations = [training.blocks.derive(begin, checkpoint=True)]
         self._updates = 0
 
     def histograms(self, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:

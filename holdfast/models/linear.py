@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -49,7 +48,7 @@ class Logistic(Learner):
         return newton.Problem(width, held_out, l1, l2, self.max_iterations)
 
     @classmethod
-    def fit_together(cls, training: TrainingSet, fits: Sequence[Fit], deadline: float = math.inf) -> list[LinearModel]:
+    def fit_together(cls, training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
         problems = [fit.learner.problem(len(training.names), fit.held_out) for fit in fits]
         return [LinearModel(w[:-1].tolist(), float(w[-1])) for w in newton.solve(training.blocks, problems)]
 

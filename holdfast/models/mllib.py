@@ -21,6 +21,8 @@ from holdfast.operators.columns import KEY
 from holdfast.operators.quantiles import column_name
 from holdfast.workspace import scratch_folder
 
+FOREST_DEPTH = 10
+
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "label", "probabilityCol": "_chances"}
 _UNUSED_OUTPUTS = {"predictionCol": "_predicted", "rawPredictionCol": "_raw"}
 
@@ -48,6 +50,11 @@ class SparkModel(Stage):
 class ForestModel(SparkModel):
     """A random forest. Its probability is the mean of the trees' leaf churn shares."""
 
+    @property
+    def node_count(self) -> int:
+        """The size of the model."""
+        return self.model.totalNumNodes
+
     def importances(self) -> np.ndarray:
         """Each feature's share of the Gini impurity reduction, averaged over the trees."""
         return self.model.featureImportances.toArray()
@@ -98,13 +105,18 @@ class SparkLearner(Learner):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Trees on bootstrap resamples. ``split_features`` is 'sqrt', 'log2' or a share such as '0.3'."""
+    """Trees on bootstrap resamples. ``split_features`` is 'sqrt', 'log2' or a share such as '0.3'.
+
+    ``max_depth``, at most 30, is what keeps the model from growing with the table.
+    """
 
     trees: int = 100
-    max_depth: int = 10
-    min_leaf_rows: int = 4
+    max_depth: int = FOREST_DEPTH
+    min_leaf_rows: int = 1
     split_features: str = "sqrt"
 
+    most_at_once = 3
+
     def fit(self, training: TrainingSet, held_out: int = NO_FOLD) -> ForestModel:
         forest = RandomForestClassifier(
             numTrees=self.trees,
@@ -123,8 +135,9 @@ class RandomForest(Learner):
 class NeuralNetwork(Learner):
     """A fully connected network of sigmoid units, fitted by L-BFGS on log loss.
 
-    MLlib's network has no weight penalty and overfits if left to run. So it trains in stints, and stops
-    when the loss on a tenth of the training rows, set aside for this, no longer falls.
+    MLlib's network has no weight penalty and overfits if left to run. So a trial fit runs in stints until the
+    loss on a tenth of the rows, set aside for this, no longer falls. The network is then fitted afresh on
+    all training rows for that many iterations.
     """
 
     hidden_layers: tuple[int, ...] = (100, 50)
@@ -137,13 +150,14 @@ class NeuralNetwork(Learner):
         layers = [len(training.names), *self.hidden_layers, 2]
         network = MultilayerPerceptronClassifier(layers=layers, seed=training.seed, **_COLUMNS, **_UNUSED_OUTPUTS)
 
-        best, best_loss = None, math.inf
-        for done in range(0, self.max_iterations, self.stint):
-            model = network.setMaxIter(min(self.stint, self.max_iterations - done)).fit(rows.where(f"NOT {is_aside}"))
+        trial, iterations, best_loss = network.copy(), 0, math.inf
+        while iterations < self.max_iterations:
+            stint = min(self.stint, self.max_iterations - iterations)
+            model = trial.setMaxIter(stint).fit(rows.where(f"NOT {is_aside}"))
             chances = model.transform(rows.where(is_aside)).withColumn("chances", vector_to_array("_chances"))
             loss = chances.selectExpr("avg(-ln(greatest(get(chances, int(label)), 1e-15)))").collect()[0][0] or 0.0
             if loss >= best_loss:
                 break
-            best, best_loss = model, loss
-            network.setInitialWeights(model.weights)
-        return SparkModel(best)
+            iterations, best_loss = iterations + stint, loss
+            trial.setInitialWeights(model.weights)
+        return SparkModel(network.setMaxIter(iterations).fit(rows))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import threading
 import time
 from collections.abc import Iterable, Mapping, Sequence
@@ -75,23 +74,17 @@ class TrainingSet:
 class Learner:
     """A kind of classifier with its settings. Subclasses are frozen dataclasses and override one method."""
 
+    # How many of its models a search may hold at the same time.
+    most_at_once = 64
+
     def fit(self, training: TrainingSet, held_out: int = NO_FOLD) -> Transformer:
         """Fit one model on the rows outside the held-out fold."""
         return self.fit_together(training, [Fit(self, held_out)])[0]
 
     @classmethod
-    def fit_together(
-        cls, training: TrainingSet, fits: Sequence[Fit], deadline: float = math.inf
-    ) -> list[Transformer | None]:
-        """Fit several models of this kind. Those not done by the ``time.monotonic`` deadline may be None,
-        but at least one is always finished.
-        """
-
-        def fit_in_time(fit: Fit) -> Transformer | None:
-            is_due = fit is fits[0] or time.monotonic() < deadline
-            return fit.learner.fit(training, fit.held_out) if is_due else None
-
-        return concurrently(training.spark, fit_in_time, fits)
+    def fit_together(cls, training: TrainingSet, fits: Sequence[Fit]) -> list[Transformer]:
+        """Fit several models of this kind."""
+        return concurrently(training.spark, lambda fit: fit.learner.fit(training, fit.held_out), fits)
 
 
 @dataclass(frozen=True)

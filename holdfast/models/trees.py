@@ -193,6 +193,11 @@ class TreeModel(Stage):
 
     scorer: Trees
 
+    @property
+    def node_count(self) -> int:
+        """The size of the model."""
+        return len(self.scorer.place)
+
     def importances(self) -> np.ndarray:
         """Each feature's share of the total gain."""
         return self.scorer.importances()

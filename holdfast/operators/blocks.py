@@ -7,7 +7,6 @@ a row per cell. Blocks stay on the executors, and a lost one is rebuilt from its
 
 from __future__ import annotations
 
-import gc
 import math
 import operator
 import pickle
@@ -15,6 +14,7 @@ from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +57,29 @@ class RowBlocks:
 
     def derive(self, function: Callable[[Block], Block], checkpoint: bool = False) -> RowBlocks:
         """New cached blocks from these. ``checkpoint`` cuts their lineage at the first pass over them."""
-        derived = RowBlocks(self._blocks.map(_quick(function)))
+        derived = RowBlocks(self._blocks.map(function))
         if checkpoint:
             derived._blocks.checkpoint()
         return derived
 
     def reduce(self, function: Callable[[Block], Result], merge: Callable[[Result, Result], Result]) -> Result:
         """One pass: apply the function to every block and merge the results up a tree."""
-        results = self._blocks.map(_quick(function))
+        results = self._blocks.map(function)
         return results.reduce(merge) if self._merge_depth == 1 else results.treeReduce(merge, self._merge_depth)
 
     def sums(self, function: Callable[[Block], list]) -> list:
         """One pass that adds up, place by place, the list of arrays that the function gives per block."""
         return self.reduce(function, lambda left, right: list(map(operator.add, left, right)))
 
+    def to_each_of(self, tasks: int, function: Callable[[Block, int], Result]) -> list[Result]:
+        """Run numbered tasks that each get all rows as one block. The caller must have checked that they are few."""
+        parts, context = list(map(vars, self._blocks.collect())), self._blocks.context
+        shared = context.broadcast(Block(**{name: np.concatenate([part[name] for part in parts]) for name in parts[0]}))
+        try:
+            return context.parallelize(range(tasks), tasks).map(lambda number: function(shared.value, number)).collect()
+        finally:
+            shared.destroy()
+
     def release(self) -> None:
         """Free the cache."""
         self._blocks.unpersist()
@@ -87,17 +96,3 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = zip(batch.schema.names, batch.columns)
         block = Block(**{name: to_matrix(c) if pa.types.is_list(c.type) else to_vector(c) for name, c in columns})
         yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _quick(function: Callable[[Block], Result]) -> Callable[[Block], Result]:
-    """A worker collects garbage after each task, which takes longer than a short pass does.
-
-    Exempting the objects of its imported modules, once per worker, halves the time of such a pass.
-    """
-
-    def run(block: Block) -> Result:
-        if gc.get_freeze_count() < 10_000:
-            gc.freeze()
-        return function(block)
-
-    return run

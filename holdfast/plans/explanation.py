@@ -55,7 +55,8 @@ def run_explanation(
     the training runs write, whose latest model of any kind is. Returns one row per feature.
     """
     reports = ReportFolder(spark, report_folder)
-    subject = _latest_model(spark, model_folder, labelled(load_customers(spark, data_path, label, spread=True)))
+    customers = labelled(load_customers(spark, data_path, label, spread=True, reports=reports))
+    subject = _latest_model(spark, model_folder, customers)
     model, rows, names = subject.model, subject.rows, subject.names
 
     explained, importances, *_ = together(

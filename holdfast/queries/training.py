@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features.scaling import FEATURES, feature_vector, fit_feature_vector
@@ -14,6 +16,7 @@ from holdfast.models.knn import neighbour_votes
 from holdfast.models.scoring import probability_column, side_by_side_scorer
 from holdfast.models.training import Learner, TrainingSet, fit_models
 from holdfast.models.trees import TreeModel
+from holdfast.models.tuning import Budget
 from holdfast.models.validation import auc_intervals, cross_fit, cross_validate
 from holdfast.operators.columns import KEY, LABEL, labelled
 from holdfast.operators.quantiles import around, describe_columns
@@ -51,7 +54,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test scores of a random forest."""
-    return _fit_and_score(spark, data_dir, BASELINE_FAMILIES["random_forest"], standardise=False)
+    return _fit_and_score(spark, data_dir, ENSEMBLE_FAMILIES["random_forest"], standardise=False)
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +99,12 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_ranking(filled, measures).selectExpr("*", f"importance_rank <= {TOP_FEATURES} AS is_top")
 
 
-def _tune(spark: SparkSession, data_dir: str, family: str, standardise: bool) -> DataFrame:
+def _tune(spark: SparkSession, data_dir: str, family: str, budget: Budget, standardise: bool) -> DataFrame:
     table, measures = subscribers_and_measures(spark, data_dir)
     fitting, validation = validation_split(train_test_split(labelled(table)).where("split = 'train'"))
     vector = fit_feature_vector(fitting, measures, standardise=standardise)
-    tuning = tune_family(vector.transform(fitting), vector.transform(validation), measures, family)
+    prepared = map(vector.transform, (fitting, validation))
+    tuning = tune_family(*prepared, measures, family, budget=budget, fixed=["min_split_rows"])
     reports = fresh_reports(spark)
     ModelStore(spark, f"{reports.path}/models").save(family, chain(vector, tuning.model))
     reports.write_json("tuning", {"family": family, **tuning.summary()})
@@ -109,12 +113,12 @@ def _tune(spark: SparkSession, data_dir: str, family: str, standardise: bool) ->
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search for the logistic regression's best regularisation; the winner is saved."""
-    return _tune(spark, data_dir, "logistic_regression", standardise=True)
+    return _tune(spark, data_dir, "logistic_regression", Budget(seconds=math.inf), standardise=True)
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search for boosting's best size, rate and sampling; the winner is saved."""
-    return _tune(spark, data_dir, "gradient_boosting", standardise=False)
+    return _tune(spark, data_dir, "gradient_boosting", Budget(), standardise=False)
 
 
 def cv_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,22 @@ def test_no_power_is_more_likely_than_the_fitted_one(spark):
 
 def test_feature_vector_fills_scales_and_encodes(spark):
     df = frame(spark, x=[1.0, 3.0, None, 2.0], same=[5] * 4, plan=["b", "b", None, "a"], flag=[True, False, True, None])
-    vector = fit_feature_vector(df, ["x", "same"], ["plan", "flag"], max_levels=1)
-    assert vector.names == ["x", "same", "plan=b", "flag=true"]
-    expected = [[-(2**0.5), 0, 1, 1], [2**0.5, 0, 1, 0], [0, 0, 1, 1], [0, 0, 0, 1]]
+    vector = fit_feature_vector(df, ["x", "same"], ["plan", "flag"])
+    assert vector.names == ["x", "same", "plan=b", "plan=a", "flag=true", "flag=false"]
+    expected = [[-(2**0.5), 0, 1, 0, 1, 0], [2**0.5, 0, 1, 0, 0, 1], [0, 0, 1, 0, 1, 0], [0, 0, 0, 1, 1, 0]]
     assert column(vector.transform(df), "features") == pytest.approx(np.array(expected))
 
 
+def test_the_rate_of_a_level_never_knows_the_rows_own_label(spark):
+    churn, town = np.arange(200) % 2, [f"town {number}" for number in np.arange(200) % 20]
+    df = frame(spark, town=town, serial=list(map(str, range(200))), churn=churn)
+    vector = fit_feature_vector(df, [], ["town", "serial"])
+    by_town, by_serial = column(vector.transform(df), "features").T
+    assert vector.names == ["town", "serial"] and ((by_town > 0) == churn).all() and not by_serial.any()
+    unseen, missing = column(vector.transform(frame(spark, town=["new", None], serial=["new"] * 2)), "features")[:, 0]
+    assert unseen == 0 > missing
+
+
 def test_segments_recover_separate_groups_whatever_the_partitioning(spark):
     points = blobs(np.random.default_rng(9), count=5, size=60, width=4)
     df = frame(spark, features=points)

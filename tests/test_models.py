@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 
 from holdfast.features.scaling import fit_feature_vector
-from holdfast.models import boosting, histograms
+from holdfast.models import boosting, histograms, tuning
+from holdfast.models.binning import bin_edges
 from holdfast.models.boosting import Boosting
 from holdfast.models.ensembles import stacking_combiner
 from holdfast.models.knn import NearestNeighbours
@@ -19,7 +21,7 @@ from holdfast.models.mllib import NeuralNetwork, RandomForest, SparkLearner
 from holdfast.models.scoring import score_models
 from holdfast.models.svm import KernelSvm
 from holdfast.models.training import Fit, Learner, TrainingSet, fit_all, fit_models
-from holdfast.models.tuning import SEARCH_SPACES, Budget, Interval, tune
+from holdfast.models.tuning import SEARCH_SPACES, Budget, Interval, SearchSpace, Trial, proposals, tune
 from holdfast.models.validation import auc_intervals, cross_fit, cross_validate
 from holdfast.operators import blocks
 from tests.builders import column, frame, roc_auc
@@ -94,7 +96,9 @@ def boost_one_leaf_at_a_time(settings: Boosting, edges: list[np.ndarray], used:
     return margin
 
 
-def test_boosters_sharing_their_passes_equal_brute_force(training, monkeypatch):
+@pytest.mark.parametrize("by_model", [False, True], ids=["divided by row", "divided by model"])
+def test_boosters_fitted_together_equal_brute_force(training, monkeypatch, by_model):
+    monkeypatch.setattr(boosting, "divides_by_model", lambda *_: by_model)
     monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 4)
     monkeypatch.setattr(boosting, "NODES_PER_PASS", 2)
     monkeypatch.setattr(histograms, "UPDATES_PER_CHECKPOINT", 2)
@@ -102,7 +106,7 @@ def test_boosters_sharing_their_passes_equal_brute_force(training, monkeypatch):
     newton = replace(plain, max_depth=3, second_order=True, l2=1.0)
     leafwise = replace(plain, trees=3, max_depth=6, second_order=True, max_leaves=7)
     fits = [Fit(plain), Fit(newton, 2), Fit(leafwise, 0)]
-    edges = histograms.bin_edges(training)
+    edges = bin_edges(training)
     for fit, model in zip(fits, Boosting.fit_together(training, fits)):
         used = FOLD != fit.held_out
         expected = boost_one_leaf_at_a_time(fit.learner, edges, used)
@@ -145,6 +149,27 @@ def test_boosting_can_split_off_a_rare_low_value(spark):
         assert list(Boosting(trees=1).fit(rows).scorer.cover) == [200, 3, 197]
 
 
+def test_boosting_isolates_a_thin_tail_of_a_large_table_with_outliers(spark):
+    x = np.append(np.random.default_rng(0).random(60_000), [-1e12, 1e300])
+    with TrainingSet(frame(spark, features=x[:, None], churn=(x > 0.99) * 1), ["x"]) as rows:
+        trees, finest = Boosting(trees=1, max_depth=2).fit(rows).scorer, bin_edges(rows, 255)[0]
+    half_a_bin = (np.sin(5 * np.pi / 128) ** 2 - np.sin(4 * np.pi / 128) ** 2) / 2
+    assert np.mean((trees.raw_output(x[:, None]) > 0) != (x > 0.99)) < half_a_bin < 0.003
+    assert finest == pytest.approx(np.quantile(x, np.sin(np.arange(1, 255) * np.pi / 510) ** 2), abs=0.002)
+
+
+def test_the_final_network_is_fitted_on_every_train_row(training, monkeypatch):
+    fits, fit = [], MultilayerPerceptronClassifier._fit
+
+    def recorded(network, rows):
+        fits.append((rows.count(), network.getMaxIter(), network.isSet("initialWeights"), fit(network, rows)))
+        return fits[-1][-1]
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "_fit", recorded)
+    model = NeuralNetwork(hidden_layers=(4,), max_iterations=6, stint=4).fit(training).model
+    assert fits[0][0] < len(Y) and fits[-1] in [(len(Y), 4, False, model), (len(Y), 6, False, model)]
+
+
 def test_nonlinear_families_beat_the_linear_one_on_unseen_rows(training, unseen):
     learners = {
         "linear": Logistic(),
@@ -220,10 +245,31 @@ def test_tuning_repeats_under_one_seed_and_returns_its_best_trial(spark, trainin
     assert roc_auc(UNSEEN_Y, scores) == pytest.approx(trials.validation_auc.max())
 
 
-def test_tuning_out_of_time_still_finishes_one_trial(training, unseen):
-    space = replace(SEARCH_SPACES["gradient_boosting"], dimensions={"trees": range(1, 40)})
-    tuning = tune(training, unseen, Boosting(max_depth=1), space, Budget(trials=12, seconds=0, wave=6, thrift=0))
-    assert 1 <= len(tuning.trials) < 6
+def test_tuning_out_of_time_finishes_the_wave_that_it_began(training, unseen):
+    space = SearchSpace({"trees": range(1, 40)})
+    assert len(tune(training, unseen, Boosting(max_depth=1), space, Budget(trials=12, seconds=0, wave=6)).trials) == 6
+
+
+def test_tuning_reports_but_does_not_ship_a_forest_that_is_too_large(training, unseen, monkeypatch):
+    monkeypatch.setattr(tuning, "MAX_MODEL_NODES", 50)
+    found = tune(training, unseen, RandomForest(trees=3), SearchSpace({"max_depth": (2, 12)}), Budget(trials=2, wave=2))
+    assert {trial.settings["max_depth"]: trial.validation_auc is None for trial in found.trials} == {2: False, 12: True}
+    assert found.model.node_count <= 50
+
+
+@pytest.mark.parametrize("family", SEARCH_SPACES)
+def test_the_first_wave_covers_every_tenth_of_every_range(family):
+    points = np.array(list(islice(proposals(SEARCH_SPACES[family], [], Budget().wave, seed=42), Budget().wave)))
+    assert (np.sort(np.floor(10 * points), axis=0).T == np.arange(10)).all()
+
+
+def test_later_waves_move_toward_a_planted_optimum_among_the_costliest_models():
+    space, optimum, trials = SEARCH_SPACES["gradient_boosting"], np.array([0.9, 0.3, 0.85, 0.5, 0.2, 0.7]), []
+    proposed = proposals(space, trials, 10, seed=42)
+    for _ in range(5):
+        trials += [Trial({}, 0, 1 - np.abs(point - optimum).mean(), point) for point in islice(proposed, 10)]
+    first, *_, last = 1 - np.reshape([trial.merit for trial in trials], (5, 10)).mean(axis=1)
+    assert last < 0.6 * first
 
 
 @pytest.mark.parametrize("family", SEARCH_SPACES)

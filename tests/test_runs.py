@@ -14,20 +14,20 @@ from holdfast.cli import main
 from holdfast.functions.forces import Umap
 from holdfast.models.families import BASELINE_FAMILIES, ENSEMBLE_FAMILIES
 from holdfast.models.linear import Logistic
-from holdfast.models.mllib import NeuralNetwork
-from holdfast.models.tuning import Budget
+from holdfast.models.mllib import NeuralNetwork, RandomForest
 from holdfast.plans.baseline import run_all_in_one, run_quick
 from holdfast.plans.explanation import run_explanation
 from holdfast.plans.exploration import run_exploration
 from holdfast.plans.from_exports import run_from_exports
-from holdfast.plans.preparation import FeatureSets, engineer_features
+from holdfast.plans.preparation import FeatureSets, engineer_features, load_feature_sets
 from holdfast.plans.training import run_ensembles, run_training
 from holdfast.sources import run_reports
 from holdfast.sources.stores import ModelStore
 from holdfast.sources.tables import load_customers
 from tests.builders import as_arff, column, customers, roc_auc
 
-TABLE = customers()
+TRAIN_ROWS, TEST_ROWS = 1600, 400
+TABLE = customers(TRAIN_ROWS + TEST_ROWS)
 SMALL = {
     name: learner if name == "logistic_regression" else replace(learner, trees=4, max_depth=2)
     for name, learner in BASELINE_FAMILIES.items()
@@ -68,7 +68,7 @@ def test_preparation_from_the_command_line(spark, tmp_path):
     arguments = ["prepare", str(tmp_path / "raw.csv"), str(tmp_path), "--exclude", "noise", "--keep", "customer_no"]
     main(["--output", str(tmp_path / "result"), *arguments, "--label", "left"])
     result, report = pd.read_parquet(tmp_path / "result"), read_json(tmp_path, "cleaning_report")
-    assert result.split.value_counts().to_dict() == {"train": 400, "test": 100}
+    assert result.split.value_counts().to_dict() == {"train": TRAIN_ROWS, "test": TEST_ROWS}
     assert report["dropped_columns"] == {"noise": "excluded", "serial": "near_unique"}
     assert report["remaining_nulls"] == pd.read_parquet(tmp_path / "cleaned").isna().sum().sum() == 0
     assert {"customer_no", "plan", "roaming"} < set(result.columns)
@@ -76,8 +76,8 @@ def test_preparation_from_the_command_line(spark, tmp_path):
 
 def test_engineered_features_are_fitted_on_the_train_rows(spark, data_path, sets):
     train = column(sets.train, "features")
-    scaled, cluster, to_centres, components = np.split(train, [5, 6, 11], axis=1)
-    assert len(sets.names) == 5 + 11 and len(train) == 400
+    scaled, indicators, cluster, to_centres, components = np.split(train, [5, 10, 11, 16], axis=1)
+    assert len(sets.names) == 5 + 5 + 11 and len(train) == TRAIN_ROWS and (indicators.sum(axis=1) == 2).all()
     assert scaled.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-9)
     assert scaled.std(axis=0) == pytest.approx(np.ones(5))
     assert np.array_equal(cluster[:, 0], to_centres.argmin(axis=1)) and len(np.unique(cluster)) == 5
@@ -94,7 +94,7 @@ def test_all_in_one_run_trains_once_and_leaves_no_metrics_when_stopped(spark, da
     result = run_all_in_one(spark, data_path, str(tmp_path), SMALL).toPandas()
     best = result[result.is_best].iloc[0]
     assert list(result.model) == list(SMALL) and best.roc_auc == result.roc_auc.max() > 0.85
-    assert (best.train_rows, best.test_rows, best.churn_rate) == (400, 100, TABLE.churn.mean())
+    assert (best.train_rows, best.test_rows, best.churn_rate) == (TRAIN_ROWS, TEST_ROWS, TABLE.churn.mean())
     importances = pd.read_csv(tmp_path / "feature_importance.csv")
     assert set(importances.Feature) == set(TABLE.columns) - {"customer_no", "churn"}
 
@@ -105,6 +105,49 @@ def test_all_in_one_run_trains_once_and_leaves_no_metrics_when_stopped(spark, da
     assert list(run_quick(spark, "no such table", str(tmp_path)).toPandas().model) == list(SMALL)
 
 
+def test_all_in_one_run_learns_from_the_fiftieth_commonest_of_many_levels(spark, tmp_path):
+    area = np.random.default_rng(0).permutation(np.repeat(np.arange(120), np.arange(130, 10, -1)))
+    table = pd.DataFrame({"area": area.astype(str), "noise": np.sin(np.arange(len(area))), "churn": (area == 49) * 1})
+    table.to_parquet(tmp_path / "raw.parquet")
+    learners = {name: SMALL[name] for name in ("logistic_regression", "gradient_boosting")}
+    assert run_all_in_one(spark, str(tmp_path / "raw.parquet"), str(tmp_path), learners).toPandas().roc_auc.min() > 0.999
+
+
+def test_training_run_learns_from_text_and_boolean_columns_and_takes_its_settings(spark, tmp_path):
+    town = np.arange(len(TABLE)) % 40
+    table = TABLE.assign(town=town.astype(str), churn=(TABLE.roaming & (TABLE.plan != "A") | (town < 5)) * 1)
+    table.rename_axis("row_id").reset_index().to_parquet(raw := str(tmp_path / "raw.parquet"))
+    folders = [str(tmp_path / name) for name in ("data", "models", "reports")]
+    settings = {"test_share": 0.3, "scaler": "minmax"}
+    linear = {"logistic_regression": Logistic()}
+    tuned = run_training(spark, raw, *folders, learners=linear, trials=2, folds=2, **settings).tail(1)[0]
+    assert tuned.roc_auc > 0.999 and tuned.test_rows == 600 and read_json(tmp_path / "reports", "tuning")["trials"] == 2
+
+    stored = load_feature_sets(spark, folders[0], **settings)
+    scaled = column(stored.train, "features")[:, :5]
+    assert (scaled.min(axis=0) == 0).all() and (scaled.max(axis=0) == 1).all()
+    assert reloaded_auc(spark, tmp_path / "models", raw, stored) == pytest.approx(tuned.roc_auc)
+    assert load_feature_sets(spark, folders[0], scaler="standard") is None
+
+
+def test_feature_run_with_the_power_scaler_from_the_command_line(spark, tmp_path):
+    TABLE.assign(calls=np.exp(TABLE.calls / 2)).to_parquet(tmp_path / "raw.parquet")
+    main(["features", str(tmp_path / "raw.parquet"), str(tmp_path), "--scaler", "yeo-johnson", "--test-share", "0.5"])
+    stored = load_feature_sets(spark, str(tmp_path))
+    calls = pd.Series(column(stored.train, "features")[:, stored.names.index("calls")])
+    assert len(calls) == 1000 and calls.std(ddof=0) == pytest.approx(1) and abs(calls.skew()) < 0.1
+
+
+def test_quick_run_lists_rejected_records_and_takes_a_forest_depth(spark, tmp_path, monkeypatch):
+    depths, fit = [], RandomForest.fit
+    monkeypatch.setattr(RandomForest, "fit", lambda self, *rest: depths.append(self.max_depth) or fit(self, *rest))
+    (tmp_path / "raw.arff").write_text(as_arff(TABLE[:100]) + "1,2\n")
+    forest = {"random_forest": SMALL["random_forest"]}
+    result = run_quick(spark, str(tmp_path / "raw.arff"), str(tmp_path), learners=forest, test_share=0.4, forest_depth=7)
+    assert depths == [7] and result.first().test_rows == 40
+    assert pd.read_parquet(tmp_path / "rejected_records").to_numpy().tolist() == [["raw.arff", 112, "field_count"]]
+
+
 def test_quick_run_explains_five_test_rows_by_signed_importances(spark, data_path, tmp_path):
     learners = {name: SMALL[name] for name in ("random_forest", "gradient_boosting")}
     assert run_quick(spark, data_path, str(tmp_path), learners=learners).where("is_best").first().roc_auc > 0.75
@@ -119,7 +162,7 @@ def test_quick_run_explains_five_test_rows_by_signed_importances(spark, data_pat
 
 def test_training_run_saves_a_tuned_model_that_can_be_explained(spark, data_path, data_folder, sets, tmp_path):
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
-    result = run_training(spark, "no such table", *folders, learners=SMALL, budget=Budget(trials=3), folds=2)
+    result = run_training(spark, "no such table", *folders, learners=SMALL, trials=3, folds=2)
     result = result.toPandas().set_index("model")
     families, tuned = result.drop("tuned"), result.loc["tuned"]
     assert tuned.family == families.roc_auc.idxmax() == read_json(tmp_path, "tuning")["family"]
@@ -147,7 +190,7 @@ def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder,
 
 
 def test_exploration_run_ranks_the_true_factors_first(spark, data_path, tmp_path):
-    settings = {"forest": replace(SMALL["random_forest"], trees=20), "maps": {"umap": Umap(iterations=20)}}
+    settings = {"forest_depth": 2, "maps": {"umap": Umap(iterations=20)}}
     result = run_exploration(spark, data_path, str(tmp_path), **settings).toPandas().set_index("feature")
     filled = TABLE[[*result.index, "churn"]].fillna({"balance": TABLE.balance.median()})
     assert set(result.index) == {"balance", "calls", "complaints", "inactive_days", "noise"}
@@ -179,9 +222,9 @@ def exports(tmp_path) -> str:
 
 def test_staged_run_matches_attributes_across_files(spark, exports, tmp_path):
     learners = {name: SMALL[name] for name in ("logistic_regression", "gradient_boosting")}
-    result = run_from_exports(spark, exports, str(tmp_path), learners, Budget(trials=3)).toPandas()
+    result = run_from_exports(spark, exports, str(tmp_path), learners, trials=3).toPandas()
     test = result[result.split == "test"]
-    assert list(result.sort_values(["file_name", "line_no"]).churn) == list(TABLE.churn) and len(test) == 100
+    assert list(result.sort_values(["file_name", "line_no"]).churn) == list(TABLE.churn) and len(test) == TEST_ROWS
     report = read_json(tmp_path, "final_model_metrics")
     assert report["metrics"][report["best_model"]]["roc_auc"] == pytest.approx(roc_auc(test.churn, test.probability))
     assert roc_auc(test.churn, test.probability) > 0.85 and len(read_json(tmp_path, "sample_explanations")) == 10
@@ -193,4 +236,4 @@ def test_a_failed_stage_stops_the_staged_run_and_keeps_earlier_files(spark, expo
     with pytest.raises(ZeroDivisionError):
         run_from_exports(spark, exports, str(tmp_path))
     assert [stage["status"] for stage in read_json(tmp_path, "stages")] == ["done", "done", "failed"]
-    assert spark.read.csv(str(tmp_path / "train"), header=True).count() == 400
+    assert spark.read.csv(str(tmp_path / "train"), header=True).count() == TRAIN_ROWS
