@@ -34,6 +34,8 @@ BLOCK_DOCUMENTS = 1024
 
 _BYTES_PER_DOCUMENT = 2048
 _COORDINATES_AT_ONCE = 48
+_SETS_PER_SAMPLE = 50
+_MAX_LONG_LISTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -179,9 +181,7 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
     Lists of one entry sort first and hold no partner, so they are counted into the prefix but left out.
     ``centrality`` is a set's collisions with all others: it is largest in the middle of a group of near copies.
     """
-    postings = sets.select("set_id", F.explode("keys").alias("key"))
-    lengths = Lookup(postings.groupBy("key").agg(*named(length="count(*)")).where("length > 1"), ["key"], "length")
-    shared = lengths.join(postings).groupBy("set_id")
+    shared = _shared_postings(sets).groupBy("set_id")
     shared = shared.agg(*named(lists="collect_list(struct(length, key))", centrality="sum(length)"))
     prefixes = shared.where(F.size("lists") >= min_collisions).selectExpr(
         "set_id", "centrality", f"slice(sort_array(lists).key, 1, size(lists) - {min_collisions} + 1) AS prefix"
@@ -189,6 +189,22 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
     return prefixes.join(sets.select("set_id", "doc_id", "brief").hint("merge"), "set_id")
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """Each posting (``set_id``, ``key``) in a list of two or more, with the exact ``length`` of that list.
+
+    A list is measured where its postings meet, in their only shuffle. A sample tells which lists are too long
+    for that; those are counted before any shuffle instead, and their lengths are broadcast.
+    """
+    postings = sets.select("set_id", F.explode("keys").alias("key"))
+    sampled = postings.where(f"pmod(xxhash64(set_id), {_SETS_PER_SAMPLE}) = 0").groupBy("key").count()
+    long_keys = sampled.where("count >= 4").orderBy(F.desc("count"), "key").limit(_MAX_LONG_LISTS).select("key")
+    counted = postings.join(F.broadcast(long_keys), "key").groupBy("key").agg(*named(length="count(*)"))
+    long_lists = F.broadcast(materialise(counted))
+    in_short_lists = postings.join(long_lists, "key", "left_anti")
+    measured = in_short_lists.withColumn("length", F.count("*").over(Window.partitionBy("key")))
+    return postings.join(long_lists, "key").unionByName(measured.where("length > 1"))
+
+
 def _with_texts(clusters: DataFrame, prefixes: DataFrame, docs: DataFrame) -> DataFrame:
     """The members of the candidate clusters, each with its text."""
     centralities = prefixes.groupBy("doc_id").agg(*named(centrality="max(centrality)"))
