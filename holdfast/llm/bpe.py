@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.batches import to_lists
 from holdfast.llm.tasks import Texts, add_columns, share
 
-CACHED_WORDS = 400_000
-CACHED_CHUNKS = 60_000
+CACHED_CHUNKS = 650_000
 
 # How a byte-level vocabulary splits text when it names no pattern of its own.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_LONGEST_CACHED = 64
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LONGEST_CACHED = 32
 _NO_SYMBOL = -1
 
 
@@ -41,12 +41,13 @@ class BytePairTokenizer:
         options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
         if model["type"] != "BPE" or any(options) or decoder not in (None, "ByteLevel"):
             raise ValueError("Only plain byte-level BPE vocabularies are supported.")
-        self._normalisers = [_normaliser(step) for step in _steps(definition["normalizer"], "normalizers")]
         self._word_pattern = _word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers"))
+        self._ignores_space = " " not in "".join(self._word_pattern.findall("a b 1 2 . , "))
+        steps = _steps(definition["normalizer"], "normalizers")
+        self._normalisers = [_normaliser(step) for step in steps if not (self._ignores_space and step == _ONE_SPACE)]
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._ignores_space = " " not in "".join([*self._word_pattern.findall("a b 1 2 . , "), *self._special_ids])
 
         ids, letters = model["vocab"], _byte_letters()
         self._inner_ids = [ids[letter] for letter in letters]
@@ -68,10 +69,16 @@ class BytePairTokenizer:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, as little-endian unsigned 32-bit integers."""
-        if not self._ignores_space:
-            return self._encode_chunk(text)
-        cached, direct = self._cached_chunk, self._encode_chunk
-        return b"".join([cached(chunk) if len(chunk) <= _LONGEST_CACHED else direct(chunk) for chunk in text.split()])
+        encoded, cached = [], self._cached_chunk
+        for part in self._special_pattern.split(text.decode(errors="replace")):
+            if part in self._special_ids:
+                encoded.append(struct.pack("<I", self._special_ids[part]))
+                continue
+            for normalise in self._normalisers:
+                part = normalise(part)
+            chunks = part.replace("\n", " ").split(" ") if self._ignores_space else self._word_pattern.findall(part)
+            encoded += [cached(own) if len(own) <= _LONGEST_CACHED else self._encode_chunk(own) for own in chunks]
+        return b"".join(encoded)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The vocabulary strings of each list of ids, concatenated. Null and unknown ids are skipped.
@@ -84,13 +91,12 @@ class BytePairTokenizer:
         joined = pc.binary_join(to_lists(self._spellings.take(flat.filter(is_known)), lengths), self._separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    @cached_property
-    def _cached_chunk(self) -> Callable[[bytes], bytes]:
-        return lru_cache(CACHED_CHUNKS)(self._encode_chunk)
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name not in ("_cached_chunk", "_ranks")}
 
     @cached_property
-    def _cached_word(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED_WORDS)(self._encode_word)
+    def _cached_chunk(self) -> Callable[[str], bytes]:
+        return lru_cache(CACHED_CHUNKS)(self._encode_chunk)
 
     @cached_property
     def _ranks(self) -> list[dict[int, int]]:
@@ -100,17 +106,12 @@ class BytePairTokenizer:
             ranks[left][right] = rank
         return ranks
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        encoded = []
-        for part in self._special_pattern.split(chunk.decode(errors="replace")):
-            if part in self._special_ids:
-                encoded.append(struct.pack("<I", self._special_ids[part]))
-                continue
-            for normalise in self._normalisers:
-                part = normalise(part)
-            for word in self._word_pattern.findall(part):
-                encoded.append(self._cached_word(word) if len(word) <= _LONGEST_CACHED else self._encode_word(word))
-        return b"".join(encoded)
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """A chunk is a word or, where spaces only separate words, all that stands between two spaces."""
+        words = self._word_pattern.findall(chunk) if self._ignores_space else [chunk]
+        if words == [chunk]:
+            return self._encode_word(chunk)
+        return b"".join(map(self._cached_chunk if len(chunk) <= _LONGEST_CACHED else self._encode_word, words))
 
     def _encode_word(self, word: str) -> bytes:
         """Apply the merges by rank, leftmost first, in O(n log n) for a word of n bytes.
