@@ -65,7 +65,7 @@ _OPTIONS = {
     "time_limit": {"type": float, "metavar": "SECONDS", "help": "when the search stops starting trials; may be inf"},
     "forest_depth": {"type": int, "help": f"the depth of untuned forests, {FOREST_DEPTH} by default and at most 30"},
     "files_per_batch": {"type": int, "help": "how many files a stream reads before it saves its progress"},
-    "state_buckets": {"type": int, "help": "how many state entries the lines are spread over; fixed at the first start"},
+    "state_buckets": {"type": int, "help": "how many state entries share the lines; fixed at the first start"},
 }
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

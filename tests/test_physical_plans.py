@@ -12,7 +12,14 @@ from tests.comparison import physical_plan
 
 @pytest.mark.parametrize(
     "name",
-    "stratified_split sample_rows scale_standard tree_shapley_values agnostic_shapley_values metrics_report_read".split(),
+    [
+        "stratified_split",
+        "sample_rows",
+        "scale_standard",
+        "tree_shapley_values",
+        "agnostic_shapley_values",
+        "metrics_report_read",
+    ],
 )
 def test_row_by_row_results_need_no_shuffle(spark, small_dir, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, small_dir))

@@ -49,7 +49,8 @@ def test_each_fit_uses_its_full_size(arguments_of, query, settings):
 
 
 def test_the_families_of_the_runs():
-    assert {getattr(learner, "trees", 100) for learner in [*BASELINE_FAMILIES.values(), *ENSEMBLE_FAMILIES.values()]} == {100}
+    learners = [*BASELINE_FAMILIES.values(), *ENSEMBLE_FAMILIES.values()]
+    assert {learner.trees for learner in learners if hasattr(learner, "trees")} == {100}
     assert [getattr(learner, "max_depth", None) for learner in ENSEMBLE_FAMILIES.values()][1:5] == [10, 5, 5, 5]
     assert BASELINE_FAMILIES["random_forest"].min_leaf_rows == 1 and ENSEMBLE_FAMILIES["knn"].voters == 5
     assert SEARCH_SPACES["gradient_boosting"].dimensions["min_split_rows"] == range(2, 21)

@@ -110,7 +110,8 @@ def test_all_in_one_run_learns_from_the_fiftieth_commonest_of_many_levels(spark,
     table = pd.DataFrame({"area": area.astype(str), "noise": np.sin(np.arange(len(area))), "churn": (area == 49) * 1})
     table.to_parquet(tmp_path / "raw.parquet")
     learners = {name: SMALL[name] for name in ("logistic_regression", "gradient_boosting")}
-    assert run_all_in_one(spark, str(tmp_path / "raw.parquet"), str(tmp_path), learners).toPandas().roc_auc.min() > 0.999
+    result = run_all_in_one(spark, str(tmp_path / "raw.parquet"), str(tmp_path), learners).toPandas()
+    assert result.roc_auc.min() > 0.999
 
 
 def test_training_run_learns_from_text_and_boolean_columns_and_takes_its_settings(spark, tmp_path):
@@ -143,7 +144,7 @@ def test_quick_run_lists_rejected_records_and_takes_a_forest_depth(spark, tmp_pa
     monkeypatch.setattr(RandomForest, "fit", lambda self, *rest: depths.append(self.max_depth) or fit(self, *rest))
     (tmp_path / "raw.arff").write_text(as_arff(TABLE[:100]) + "1,2\n")
     forest = {"random_forest": SMALL["random_forest"]}
-    result = run_quick(spark, str(tmp_path / "raw.arff"), str(tmp_path), learners=forest, test_share=0.4, forest_depth=7)
+    result = run_quick(spark, f"{tmp_path}/raw.arff", str(tmp_path), learners=forest, test_share=0.4, forest_depth=7)
     assert depths == [7] and result.first().test_rows == 40
     assert pd.read_parquet(tmp_path / "rejected_records").to_numpy().tolist() == [["raw.arff", 112, "field_count"]]
 
