@@ -24,7 +24,7 @@ _PARTS = {
 }
 _PART = re.compile("|".join(f"(?P<{part}>{pattern})" for part, pattern in _PARTS.items()))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TELLING_ANCESTORS = frozenset("article main nav header footer aside form section ul ol dl table blockquote figure".split())
+_TELLING_TAGS = frozenset("article main nav header footer aside form section ul ol dl table blockquote figure".split())
 _PARAGRAPH_LIKE = frozenset("p h1 h2 h3 h4 h5 h6 pre li ul ol dl dt dd blockquote".split())
 _HEADINGS = ("h1", "h2", "h3")
 
@@ -108,7 +108,7 @@ def _ancestry(page: Page, prose: list[int]) -> tuple[list[tuple[str, ...]], list
         is_major = titles[at] and 2 * prose[at] > prose[0] and element.tag != "header"
         wraps = is_major or n_blocks[at] == n_blocks[0]
         own = [f"{'wrapper' if wraps else 'part'}:{part}" for part in sorted(parts)]
-        own += [f"in:{element.tag}"] if element.tag in _TELLING_ANCESTORS else []
+        own += [f"in:{element.tag}"] if element.tag in _TELLING_TAGS else []
         inherited = ancestry[element.parent]
         ancestry.append(tuple(dict.fromkeys([*inherited, *own])) if own else inherited)
         is_aside.append(is_aside[element.parent] or (not wraps and bool(parts - {"content"})))

@@ -39,7 +39,8 @@ class Vocabulary:
         example = np.empty(len(hashes), np.int64)
         example[numbers] = np.arange(len(numbers))
         sizes = words.lengths[example] + 2
-        letters, bounds = np.frombuffer(words.data, np.uint8)[ranges(words.starts[example] - 1, sizes)], bounds_of(sizes)
+        letters = np.frombuffer(words.data, np.uint8)[ranges(words.starts[example] - 1, sizes)]
+        bounds = bounds_of(sizes)
         letters[bounds[:-1]] = letters[bounds[1:] - 1] = ord(" ")
         return cls(letters, bounds, hashes), numbers
 
