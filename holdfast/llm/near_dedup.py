@@ -152,7 +152,9 @@ def near_duplicate_classes(
     copy_links = Lookup(originals, ["digest"], "copies").join(linkable.select("digest", "doc_id"))
 
     prefixes = materialise(_prefixes(sets, minhash.min_collisions))
-    postings = prefixes.selectExpr("explode(prefix) AS group", "doc_id", "centrality", "1 AS weight", "brief AS payload")
+    postings = prefixes.selectExpr(
+        "explode(prefix) AS group", "doc_id", "centrality", "1 AS weight", "brief AS payload"
+    )
     clusters = connected_components(spanning_links(postings, minhash.collision_test, block_documents))
     near_links = spanning_links(_with_texts(clusters, prefixes, docs), minhash.jaccard_test, block_documents)
 
@@ -190,19 +192,21 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame) -> DataFrame:
-    """Each posting (``set_id``, ``key``) in a list of two or more, with the exact ``length`` of that list.
+    """Each posting (``set_id``, ``key``) in a list of two or more, with the ``length`` of that list.
 
     A list is measured where its postings meet, in their only shuffle. A sample tells which lists are too long
-    for that; those are counted before any shuffle instead, and their lengths are broadcast.
+    for one task; their postings stay spread out and take the sample's estimate. Lengths only order the lists,
+    and the prefix rule holds for any order that all sets share.
     """
     postings = sets.select("set_id", F.explode("keys").alias("key"))
     sampled = postings.where(f"pmod(xxhash64(set_id), {_SETS_PER_SAMPLE}) = 0").groupBy("key").count()
-    long_keys = sampled.where("count >= 4").orderBy(F.desc("count"), "key").limit(_MAX_LONG_LISTS).select("key")
-    counted = postings.join(F.broadcast(long_keys), "key").groupBy("key").agg(*named(length="count(*)"))
-    long_lists = F.broadcast(materialise(counted))
-    in_short_lists = postings.join(long_lists, "key", "left_anti")
-    measured = in_short_lists.withColumn("length", F.count("*").over(Window.partitionBy("key")))
-    return postings.join(long_lists, "key").unionByName(measured.where("length > 1"))
+    longest = sampled.where("count >= 4").orderBy(F.desc("count"), "key").limit(_MAX_LONG_LISTS)
+    estimates = longest.selectExpr("key", f"count * {_SETS_PER_SAMPLE} AS estimate")
+    own_list = Window.partitionBy("key", F.expr("if(estimate IS NULL, NULL, set_id)"))
+    measured = postings.join(F.broadcast(estimates), "key", "left").select(
+        "set_id", "key", F.coalesce("estimate", F.count("*").over(own_list)).alias("length")
+    )
+    return measured.where("length > 1")
 
 
 def _with_texts(clusters: DataFrame, prefixes: DataFrame, docs: DataFrame) -> DataFrame:
