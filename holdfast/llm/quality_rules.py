@@ -57,7 +57,7 @@ def apply_quality_rules(
     """
     weights = F.broadcast(bucket_log_ratios(docs, trusted_ids, rules))
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-    grams = docs.select(identity, "text").selectExpr("identity.*", _buckets(rules))
+    grams = _buckets(docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text"), rules, "doc_id", "text_hash")
     ratios = grams.join(weights, "bucket").groupBy("doc_id", "text_hash")
     ratios = ratios.agg(*named(ratio=f"sum(weight) / count(*) / {_UNIT}"))
     ratios = ratios.select(F.struct("doc_id", "text_hash").alias("identity"), "ratio")
@@ -80,19 +80,22 @@ def bucket_log_ratios(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRul
     """
     trusted = broadcast_if_few(trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-    counts = marked.selectExpr("is_trusted", _buckets(rules)).groupBy("bucket")
+    counts = _buckets(marked, rules, "is_trusted").groupBy("bucket")
     counts = counts.agg(*named(raw="count(*)", target="count(is_trusted)"))
     expected = "raw * (sum(target) OVER () / sum(raw) OVER ())"
     ratio = f"(target + {literal(rules.smoothing)}) / ({expected} + {literal(rules.smoothing)})"
     return materialise(counts.selectExpr("bucket", f"bigint(round({_UNIT} * ln({ratio}))) AS weight"))
 
 
-def _buckets(rules: QualityRules) -> str:
-    """SQL for one row per word and one per pair of a word and its predecessor, with the n-gram's ``bucket``."""
-    unigrams = f"transform(hashes, own -> pmod(own, {rules.buckets}))"
-    bigrams = f"transform(hashes, (own, at) -> pmod(hash(own, get(hashes, at - 1)), {rules.buckets}))"
-    grams = _let(f"concat({unigrams}, {bigrams})", hashes=f"transform({_WORDS}, word -> hash(word))")
-    return f"explode({grams}) AS bucket"
+def _buckets(docs: DataFrame, rules: QualityRules, *keep: str) -> DataFrame:
+    """One row per word and one per pair of a word and its predecessor, with the n-gram's ``bucket``.
+
+    There is no lambda here, as Spark would interpret it instead of generating code.
+    """
+    pairs = "inline(arrays_zip(words, slice(array_prepend(words, ''), 1, size(words)))) AS (word, earlier)"
+    grams = f"stack(2, pmod(hash(word), {rules.buckets}), pmod(hash(word, 0, earlier), {rules.buckets})) AS bucket"
+    split = docs.selectExpr(*keep, f"explode(array({_WORDS})) AS words")
+    return split.selectExpr(*keep, pairs).selectExpr(*keep, grams)
 
 
 def _statistics() -> str:
@@ -115,16 +118,16 @@ def _repeated_words() -> str:
     Each window becomes one integer, its hash above its position, because integers sort quickly. Only the
     windows whose hash equals a neighbour's are then spelt out and compared exactly.
     """
-    window_hash = "third * 1000003L + hashes[at + 1] * 1009L + hashes[at]"
-    mark = f"shiftleft({window_hash}, {_POSITION_BITS}) | at"
-    is_suspect = " OR ".join(f"shiftright(own ^ get(marks, at + {step}), {_POSITION_BITS}) = 0" for step in (-1, 1))
+    positions = f"{(1 << _POSITION_BITS) - 1}L"
+    alike = f"zip_with(marks, slice(marks, 2, size(marks)), (a, b) -> if(b <= (a | {positions}), array(a, b), array()))"
     spelt = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS gram, at)"
     is_repeat = " OR ".join(f"own.gram = get(grams, at + {step}).gram" for step in (-1, 1))
     return _let(
         "aggregate(transform(starts, (own, at) -> least(3, get(starts, at + 1) - own)), 0L, (sum, new) -> sum + new)",
-        hashes="transform(words, word -> hash(word))",
-        marks=f"sort_array(transform(slice(hashes, 3, size(hashes)), (third, at) -> {mark}))",
-        suspects=f"transform(filter(marks, (own, at) -> {is_suspect}), own -> int(own & {(1 << _POSITION_BITS) - 1}))",
+        pairs="zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))",
+        hashes=f"zip_with(pairs, slice(words, 3, size(words)), (a, b) -> xxhash64(a, b) & ~{positions})",
+        marks="sort_array(transform(slice(hashes, 1, greatest(size(words) - 2, 0)), (own, at) -> own | at))",
+        suspects=f"transform(array_distinct(flatten({alike})), own -> int(own & {positions}))",
         grams=f"sort_array(transform(suspects, at -> {spelt}))",
         starts=f"sort_array(filter(grams, (own, at) -> {is_repeat}).at)",
     )
