@@ -1,8 +1,8 @@
 """Finding the documents that quote or paraphrase items of a benchmark.
 
 Items are cut into overlapping pieces. Latent semantic retrieval proposes, among all passages of all documents,
-those that resemble a piece, and each proposal is then checked word by word. Case, spacing and punctuation do
-not matter. The benchmark is searched in blocks of bounded size, each in one pass without a shuffle of texts.
+those that resemble half of a piece, and each proposal is then checked word by word. Case, spacing and punctuation
+do not matter. The benchmark is searched in blocks of bounded size, each in one pass without a shuffle of texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from holdfast.functions.batches import to_lists
 from holdfast.functions.sql import named, quote
 from holdfast.llm.latent import PASSAGE_WORDS, PIECE_WORDS, LatentIndex, PassageCorpus, passages_of
 from holdfast.llm.tasks import Texts, add_columns, carried, reduce_texts, share, text_bytes
-from holdfast.llm.words import Windows, split_terms
+from holdfast.llm.words import Windows, bounds_of, split_terms
 from holdfast.operators.frames import Lookup, local_frame, union_all
 from holdfast.workspace import materialise
 
@@ -32,13 +32,14 @@ _CLOSING_WORDS = 4
 class LeakSettings:
     """What counts as a leak, and the size of the search.
 
-    A passage leaks a piece if it has ``min_coverage`` of the piece's terms, weighted by idf, and their longest
-    common subsequence has at least ``min_words`` words and ``min_overlap`` of the piece. Where the document also
-    gives the item's answer, ``min_overlap_with_answer`` is enough. An item of fewer than ``min_words`` words is
-    thus no evidence. The SVD keeps ``rank`` dimensions and is fitted on about ``fit_passages`` passages;
-    ``min_relative_cosine`` is the limit of ``LatentIndex.search``.
+    A passage leaks a piece if it quotes ``quote_words`` of it in a row. It also does if it has ``min_coverage`` of
+    the piece's terms, weighted by idf, and their longest common subsequence has at least ``min_words`` words and
+    ``min_overlap`` of the piece. Where the document also gives the item's answer, ``min_overlap_with_answer`` is
+    enough. An item of fewer than ``min_words`` words is thus no evidence. The SVD keeps ``rank`` dimensions and
+    is fitted on about ``fit_passages`` passages; ``min_relative_cosine`` is the limit of ``LatentIndex.search``.
     """
 
+    quote_words: int = 13
     min_words: int = 8
     min_coverage: float = 0.5
     min_overlap: float = 0.6
@@ -46,7 +47,7 @@ class LeakSettings:
     min_relative_cosine: float = 0.45
     rank: int = 192
     fit_passages: int = 20_000
-    block_pieces: int = 2_000
+    block_pieces: int = 1_000
 
 
 def flag_contamination(
@@ -103,13 +104,15 @@ class Piece:
             self.places[term] = self.places.get(term, 0) | 1 << at
         self.weights = dict(zip(terms.tolist(), weights.tolist(), strict=True))
 
-    def overlap(self, words: list[int], settings: LeakSettings) -> float:
-        """The share of the piece that ``words`` have in order, or 0 if they have too few or too common ones."""
+    def compare(self, passage: np.ndarray, settings: LeakSettings) -> tuple[bool, float]:
+        """Whether a passage quotes the piece, and the share of it that it has in order: 0 if that proves nothing."""
+        spelt, words, size = passage.tobytes(), passage.tolist(), settings.quote_words
+        is_quoted = any(self.terms[at : at + size].tobytes() in spelt for at in range(len(self.terms) - size + 1))
         covered = sum(self.weights[term] for term in self.weights.keys() & words)
-        if covered < settings.min_coverage * sum(self.weights.values()):
-            return 0.0
+        if not is_quoted and covered < settings.min_coverage * sum(self.weights.values()):
+            return False, 0.0
         common = common_subsequence(self.places, len(self.terms), words)
-        return common / len(self.terms) if common >= settings.min_words else 0.0
+        return is_quoted, common / len(self.terms) if is_quoted or common >= settings.min_words else 0.0
 
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Lookup:
@@ -156,8 +159,11 @@ def _search_block(docs: DataFrame, rows: list[Row], corpus: PassageCorpus, setti
 
     terms = [unsigned(row.terms) for row in rows]
     block = [Piece(row.item_id, own, corpus.weights(own), unsigned(row.answer)) for row, own in zip(rows, terms)]
-    index = LatentIndex(terms, np.array([1 / row.of for row in rows]), corpus, settings.rank)
-    shared = share(docs.sparkSession, (index, block))
+    halves = Windows.over(bounds_of([len(own) for own in terms]), PIECE_WORDS // 2, PIECE_WORDS // 4)
+    probes = np.split(halves.of(np.concatenate(terms), 0)[halves.filled], bounds_of(halves.lengths)[1:-1])
+    shares = 1 / np.bincount(halves.owners) / [row.of for row in rows]
+    index = LatentIndex(probes, shares[halves.owners], corpus, settings.rank)
+    shared = share(docs.sparkSession, (index, [block[owner] for owner in halves.owners]))
 
     def search(slices: Iterator[Texts]) -> Iterator[tuple]:
         for texts in slices:
@@ -168,18 +174,19 @@ def _search_block(docs: DataFrame, rows: list[Row], corpus: PassageCorpus, setti
 
 
 def _confirmed_leaks(texts: Texts, index: LatentIndex, pieces: list[Piece], settings: LeakSettings) -> Iterator[tuple]:
-    """Check each proposed passage, widened by half a piece on both sides for paraphrases that add words."""
+    """Check each proposed passage against its probe's piece, widened on both sides for paraphrases that add words."""
     hashes, bounds, passages = passages_of(texts)
-    best: dict[tuple[int, int], tuple[float, float]] = {}
-    for passage, number, cosine in index.search(hashes, passages, settings.min_relative_cosine):
-        owner, start = int(passages.owners[passage]), passages.starts[passage] - PIECE_WORDS // 2
+    best: dict[tuple[int, Piece], tuple[bool, float, float]] = {}
+    for passage, probe, cosine in index.search(hashes, passages, settings.min_relative_cosine):
+        owner, piece, start = int(passages.owners[passage]), pieces[probe], passages.starts[passage] - PIECE_WORDS // 2
         around = hashes[max(start, bounds[owner]) : min(start + PASSAGE_WORDS + PIECE_WORDS, bounds[owner + 1])]
-        if overlap := pieces[number].overlap(around.tolist(), settings):
-            best[owner, number] = max((overlap, cosine), best.get((owner, number), (0.0, 0.0)))
+        is_quoted, overlap = piece.compare(around, settings)
+        if overlap:
+            best[owner, piece] = max((is_quoted, overlap, cosine), best.get((owner, piece), ()))
     suspects = {owner for owner, _ in best}
     spelt = {at: (md5(texts[at]).hexdigest(), hashes[bounds[at] : bounds[at + 1]].tobytes()) for at in suspects}
-    for (owner, number), (overlap, cosine) in best.items():
+    for (owner, piece), (is_quoted, overlap, cosine) in best.items():
         digest, all_terms = spelt[owner]
-        answer_found = len(pieces[number].answer) > 0 and pieces[number].answer in all_terms
-        if overlap >= (settings.min_overlap_with_answer if answer_found else settings.min_overlap):
-            yield digest, pieces[number].item_id, cosine, overlap, answer_found
+        answer_found = len(piece.answer) > 0 and piece.answer in all_terms
+        if is_quoted or overlap >= (settings.min_overlap_with_answer if answer_found else settings.min_overlap):
+            yield digest, piece.item_id, cosine, overlap, answer_found

@@ -29,20 +29,21 @@ def test_the_bit_parallel_subsequence_equals_the_table(piece, words):
     assert common_subsequence(places, len(piece), words) == table[-1, -1]
 
 
-def test_copies_and_paraphrases_are_found_and_fragments_left_alone(spark):
+def test_copies_quotes_and_paraphrases_are_found_and_fragments_left_alone(spark):
     items = [prose(5000 + at, 12 + 7 * at) for at in range(12)]
     changes = [
         lambda item: item,
         lambda item: item.upper().replace(" ", " ,\n"),
         lambda item: edited(item, 0, len(item.split()) // 5),
         lambda item: " ".join(word + " indeed" * (at % 4 == 0) for at, word in enumerate(item.split())),
+        lambda item: " ".join(item.split()[max(len(item.split()) - 13, 0) // 2 :][:13]),
     ]
-    leaks = [hidden_in(100 * kind + at, changes[kind](items[at])) for kind in range(4) for at in range(12)]
+    leaks = [hidden_in(100 * kind + at, changes[kind](items[at])) for kind in range(5) for at in range(12)]
     fragments = [hidden_in(900 + at, " ".join(item.split()[:5])) for at, item in enumerate(items)]
     docs = documents(spark, [*leaks, *fragments, *(prose(2000 + at, 500) for at in range(100))])
     in_blocks = LeakSettings(block_pieces=15)
     found = by_id(flag_contamination(docs, local_frame(spark, enumerate(items), ITEMS), in_blocks), "item_ids")
-    assert found == [[at] for at in range(12)] * 4 + [[]] * 112
+    assert found == [[at] for at in range(12)] * 5 + [[]] * 112
 
 
 def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
