@@ -9,7 +9,7 @@ from holdfast.sources.arff import parse_arff, parse_arff_leniently
 from holdfast.sources.delimited import parse_csv
 from holdfast.sources.lines import read_lines
 from holdfast.sources.report_folder import ReportFolder
-from holdfast.sources.snapshots import VersionedTable, upsert
+from holdfast.sources.snapshots import BucketedTable, upsert
 from holdfast.workspace import together
 
 
@@ -63,4 +63,4 @@ def conclude_runs(spark: SparkSession, runs: str | DataFrame, report_folder: str
 
 def merge_feed(spark: SparkSession, data_path: str, feed_path: str, table_folder: str) -> DataFrame:
     """Merge a batch of snapshots into the table in a folder, which starts from the table at ``data_path``."""
-    return upsert(spark.read.parquet(data_path), spark.read.parquet(feed_path), VersionedTable(spark, table_folder))
+    return upsert(spark.read.parquet(data_path), spark.read.parquet(feed_path), BucketedTable(spark, table_folder))

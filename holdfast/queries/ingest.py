@@ -72,6 +72,6 @@ def split_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's current version after the snapshot feed is merged into the subscribers."""
-    target = snapshots.VersionedTable(spark, scratch_folder(spark, "subscribers"))
+    target = snapshots.BucketedTable(spark, scratch_folder(spark, "subscribers"))
     merged = snapshots.upsert(subscribers(spark, data_dir), load_table(spark, data_dir, "snapshot_feed"), target)
     return merged.selectExpr(KEY, snapshots.DELIVERY, *DESCRIPTIVE, measure_list(merged), LABEL)

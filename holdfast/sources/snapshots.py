@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
@@ -45,12 +46,47 @@ class VersionedTable:
         if version is None:
             version = max(finished, default=-1) + 1
         if version not in finished:
-            df.write.parquet(self._path(version), mode="overwrite")
+            self._writer(df).parquet(self._path(version), mode="overwrite")
+
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        return df.write
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:010d}"
 
 
+@dataclass(frozen=True)
+class BucketedTable(VersionedTable):
+    """A versioned table in which a version holds only the buckets that it replaces.
+
+    Runs of ``keys_per_run`` neighbouring keys share a bucket, so new lines touch few. A bucket is read from the
+    last version that has it, so a retention policy must keep that copy however old it is.
+    """
+
+    keys_per_run: int = 1 << 20
+    buckets: int = 1024
+
+    @property
+    def bucket(self) -> str:
+        """SQL for a row's bucket."""
+        return f"pmod({KEY} div {self.keys_per_run}, {self.buckets})"
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame | None:
+        """The current rows, or those of some buckets only; None if there are none."""
+        latest = {
+            int(folder.rpartition("=")[2]): folder
+            for version in self.versions()
+            if before is None or version < before
+            for folder in files.matching(self.spark, f"{self._path(version)}/key_bucket=*")
+        }
+        wanted = [folder for bucket, folder in latest.items() if buckets is None or bucket in buckets]
+        return self.spark.read.parquet(*wanted) if wanted else None
+
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        dealt = df.withColumn("key_bucket", F.expr(self.bucket)).hint("rebalance", "key_bucket")
+        return dealt.write.partitionBy("key_bucket").option("partitionOverwriteMode", "static")
+
+
 def merge_snapshots(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Each line's most recent version among the stored row and the feed's deliveries.
 
@@ -76,8 +112,14 @@ def merge_snapshots(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.join(winners.select(KEY), KEY, "left_anti").unionByName(winners)
 
 
-def upsert(base: DataFrame, feed: DataFrame, target: VersionedTable) -> DataFrame:
-    """Merge a batch of the feed into the target table, which starts from ``base``, and return it."""
-    current = target.read()
-    target.publish(merge_snapshots(base if current is None else current, feed))
-    return target.read()
+def upsert(base: DataFrame, feed: DataFrame, target: BucketedTable) -> DataFrame:
+    """Merge a batch of the feed into the target table, which starts from ``base``, and return it.
+
+    After the first batch, only the buckets that a batch has keys in are read and written again.
+    """
+    if target.versions():
+        touched = {bucket for (bucket,) in feed.selectExpr(target.bucket).distinct().collect()}
+        base = target.read(buckets=touched) or base.limit(0)
+    merged = merge_snapshots(base, feed)
+    target.publish(merged)
+    return target.read() or merged

@@ -177,7 +177,7 @@ def test_training_run_saves_a_tuned_model_that_can_be_explained(spark, data_path
     assert explained.mean_abs_shapley.corr(explained.importance_mean) > 0.7
 
 
-def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder, sets, tmp_path):
+def test_ensemble_run_survives_a_failed_fit_and_can_be_explained(spark, data_path, data_folder, sets, tmp_path):
     learners = ENSEMBLE_FAMILIES | SMALL | {"mlp": NeuralNetwork((4,), max_iterations=5), "unfit": UNFIT}
     folders = (data_folder, str(tmp_path / "models"), str(tmp_path))
     result = run_ensembles(spark, data_path, *folders, learners=learners, folds=2).toPandas().sort_values("auc_rank")
@@ -189,6 +189,11 @@ def test_ensemble_run_goes_on_after_a_failed_fit(spark, data_path, data_folder,
     assert best.roc_auc > 0.85
     assert reloaded_auc(spark, tmp_path / "models", data_path, sets) == pytest.approx(best.roc_auc)
 
+    pd.read_parquet(data_path)[:20].to_parquet(tmp_path / "few.parquet")
+    explained = run_explanation(spark, folders[1], str(tmp_path / "few.parquet"), str(tmp_path)).toPandas()
+    assert set(explained.feature) == set(sets.names) and set(explained.model) == {best.model}
+    assert explained.set_index("feature").mean_abs_shapley[["noise", "inactive_days"]].is_monotonic_increasing
+
 
 def test_exploration_run_ranks_the_true_factors_first(spark, data_path, tmp_path):
     settings = {"forest_depth": 2, "maps": {"umap": Umap(iterations=20)}}

@@ -20,7 +20,7 @@ from holdfast.sources.delimited import parse_csv
 from holdfast.sources.lines import read_lines
 from holdfast.sources.mixed import folder_churn_rates
 from holdfast.sources.saved_models import SavedModels
-from holdfast.sources.snapshots import VersionedTable, merge_snapshots, upsert
+from holdfast.sources.snapshots import BucketedTable, merge_snapshots, upsert
 from holdfast.sources.stores import ModelStore, SplitStore, StoreError
 from holdfast.sources.tables import load_customers, load_table
 from tests.awkward_tables import EXPORTS
@@ -173,7 +173,7 @@ def test_saved_models_report_what_is_missing(spark, small_dir, tmp_path):
 def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir, tmp_path):
     stored, feed = (load_table(spark, awkward_dir, name) for name in ("subscribers", "snapshot_feed"))
     stored = stored.select("row_id", "tariff", "created_at", "gprs_usage", "churn")
-    target = VersionedTable(spark, str(tmp_path))
+    target = BucketedTable(spark, str(tmp_path), keys_per_run=8, buckets=5)
     earlier = upsert(stored, feed.where("delivery_id >= 25"), target).count()
 
     (tmp_path / "v0000000001").mkdir()
@@ -181,6 +181,8 @@ def test_upserts_in_any_order_and_after_a_stop_give_one_table(spark, awkward_dir
     assert target.read().count() == earlier
     in_batches = upsert(stored, feed.where("delivery_id < 40"), target)
     assert_same_rows(in_batches.toArrow(), merge_snapshots(stored, feed).toArrow())
+    assert_same_rows(upsert(stored, feed.limit(1), target).toArrow(), in_batches.toArrow())
+    assert [len(list(version.glob("key_bucket=*"))) for version in sorted(tmp_path.glob("v*[02]"))] == [5, 1]
     with pytest.raises(ValueError, match="lacks these columns.*tariff"):
         merge_snapshots(stored, feed.drop("tariff"))
 
