@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.batches import to_vector
 from holdfast.workspace import materialise
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach, for each document linked to another.
 
-    ``links`` has the columns ``doc_id`` and ``other_id``. In each step a node takes its smallest neighbour
-    as its parent, the link to that parent moves on to the grandparent, and every other link moves to the
-    parents of its ends (Liu and Tarjan, 2019). Links never multiply, and paths halve with each step.
+    ``links`` has the columns ``doc_id`` and ``other_id``. First each task contracts its own share of them, of
+    bounded size, into stars. Then, step by step, a node takes its smallest neighbour as its parent, the link to
+    that parent moves on to the grandparent, and every other link moves to the parents of its ends (Liu and
+    Tarjan, 2019). Links never multiply, and paths halve with each step.
     Parents are aggregated before their shuffle and stored, which lets Spark split the join of a huge star.
     """
     edges = materialise(_ordered(links.selectExpr("doc_id AS a", "other_id AS b", "true AS moved")))
+    shares = edges.select("high", "low").repartition(edges.count() // LINKS_PER_TASK + 1)
+    edges = materialise(shares.mapInArrow(_contract, "high long, low long").withColumn("moved", F.lit(True)))
     while edges.where("moved").count():
         parents = materialise(edges.groupBy("high").agg(F.min("low").alias("parent")))
         ends = edges.join(parents.toDF("high", "of_high").hint("merge"), "high")
@@ -31,6 +41,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS doc_id", "low AS component_id").unionByName(roots)
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of some edges straight to the smallest that it reaches by them."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *([*map(to_vector, batch.columns)] for batch in batches)])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while ((of_ends := roots[numbers])[0] != of_ends[1]).any():
+        np.minimum.at(roots, of_ends.max(axis=0), of_ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"high": nodes, "low": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     ends = edges.where("a != b").groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     return ends.agg(F.max("moved").alias("moved"))

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from holdfast.llm import components
 from holdfast.llm.components import connected_components
 from holdfast.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_classes
 from holdfast.llm.spanning import spanning_links
@@ -91,7 +92,9 @@ def test_a_hot_group_costs_about_one_test_per_member(spark):
     assert len(links) == tests.value == 4999
 
 
-def test_components_of_a_long_path_a_star_and_a_random_graph(spark, many_partitions):
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_components_of_a_long_path_a_star_and_a_random_graph(spark, many_partitions, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     random = np.random.default_rng(0)
     links = [*pairwise(random.permutation(200).tolist()), *((399, leaf) for leaf in range(200, 400))]
     links += random.integers(400, 700, (200, 2)).tolist()
