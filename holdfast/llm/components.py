@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.batches import to_vector
-from holdfast.workspace import materialise
+from holdfast.llm.tasks import compacted
 
 LINKS_PER_TASK = 1_000_000
 
@@ -24,11 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Tarjan, 2019). Links never multiply, and paths halve with each step.
     Parents are aggregated before their shuffle and stored, which lets Spark split the join of a huge star.
     """
-    edges = materialise(_ordered(links.selectExpr("doc_id AS a", "other_id AS b", "true AS moved")))
-    shares = edges.select("high", "low").repartition(edges.count() // LINKS_PER_TASK + 1)
-    edges = materialise(shares.mapInArrow(_contract, "high long, low long").withColumn("moved", F.lit(True)))
+    edges = compacted(_ordered(links.selectExpr("doc_id AS a", "other_id AS b", "true AS moved")))
+    shares = edges.count() // LINKS_PER_TASK + 1
+    stars = compacted(edges.select("high", "low").repartition(shares).mapInArrow(_contract, "high long, low long"))
+    if shares == 1:
+        return stars.toDF("doc_id", "component_id")
+    edges = stars.where("high != low").withColumn("moved", F.lit(True))
     while edges.where("moved").count():
-        parents = materialise(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = compacted(edges.groupBy("high").agg(F.min("low").alias("parent")))
         ends = edges.join(parents.toDF("high", "of_high").hint("merge"), "high")
         ends = ends.join(parents.toDF("low", "of_low").hint("merge"), "low", "left")
         moved = ends.selectExpr(
@@ -36,13 +39,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             "coalesce(of_low, low) AS b",
             "low != of_high OR of_low IS NOT NULL AS moved",
         )
-        edges = materialise(_ordered(moved))
+        edges = compacted(_ordered(moved))
     roots = edges.select("low").distinct().selectExpr("low AS doc_id", "low AS component_id")
     return edges.selectExpr("high AS doc_id", "low AS component_id").unionByName(roots)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node of some edges straight to the smallest that it reaches by them."""
+    """Link every node of some edges straight to the smallest that it reaches by them, which may be itself."""
     ends = np.hstack([np.empty((2, 0), np.int64), *([*map(to_vector, batch.columns)] for batch in batches)])
     nodes, numbers = np.unique(ends, return_inverse=True)
     roots = np.arange(len(nodes))
@@ -50,7 +53,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(roots, of_ends.max(axis=0), of_ends.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    yield pa.record_batch({"high": nodes, "low": nodes[roots]}).filter(nodes != nodes[roots])
+    yield pa.record_batch({"high": nodes, "low": nodes[roots]})
 
 
 def _ordered(edges: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from holdfast.functions.batches import from_matrix
 from holdfast.functions.sql import named, quote
 from holdfast.llm.components import connected_components
 from holdfast.llm.spanning import PairTest, spanning_links
-from holdfast.llm.tasks import Texts, add_columns, broadcast_if_few, text_bytes
+from holdfast.llm.tasks import Texts, add_columns, broadcast_if_few, compacted, text_bytes
 from holdfast.llm.words import GOLDEN, bounds_of, distinct, mix, ranges, run_starts, split_words, sum_runs
 from holdfast.operators.frames import Lookup
 from holdfast.workspace import materialise
@@ -146,12 +146,12 @@ def near_duplicate_classes(
     sets = linkable.groupBy("digest").agg(
         *named(doc_id="min(doc_id)", copies="count(*)", keys="first(keys)", brief="first(brief)")
     )
-    sets = materialise(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    sets = compacted(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     originals = sets.where("copies > 1").selectExpr("digest", "copies", "doc_id AS other_id")
     copy_links = Lookup(originals, ["digest"], "copies").join(linkable.select("digest", "doc_id"))
 
-    prefixes = materialise(_prefixes(sets, minhash.min_collisions))
+    prefixes = compacted(_prefixes(sets, minhash.min_collisions))
     postings = prefixes.selectExpr(
         "explode(prefix) AS group", "doc_id", "centrality", "1 AS weight", "brief AS payload"
     )

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.batches import to_vector
 from holdfast.functions.sql import named
+from holdfast.llm.tasks import compacted
 from holdfast.llm.words import bounds_of, run_starts
 from holdfast.operators.frames import Lookup
-from holdfast.workspace import materialise
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 TestFactory = Callable[[list[bytes], np.ndarray], PairTest]
@@ -36,7 +36,7 @@ def spanning_links(members: DataFrame, make_test: TestFactory, block_weight: int
     ``make_test`` gets the payloads of some tiles (a block, with its visitors if any) and the tile number of
     each. It returns a test of pairs of positions, which is asked about one left position per tile at a time.
     """
-    members = materialise(members)
+    members = compacted(members)
     sizes = members.groupBy("group").agg(
         *named(
             size="count(*)",
@@ -44,14 +44,14 @@ def spanning_links(members: DataFrame, make_test: TestFactory, block_weight: int
             pivot="min(struct(-centrality, doc_id)).doc_id",
         )
     )
-    large = Lookup(sizes.where("blocks > 1"), ["group"], "size")
+    large = Lookup(compacted(sizes.where("blocks > 1")), ["group"], "size")
     homes = "explode(if(doc_id = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), coalesce(blocks, 1)))))"
     dealt = large.join(members, "left").selectExpr(
         "*", f"{homes} AS block", "0L AS visiting_block", "doc_id AS other_id", "true AS asks", "true AS answers"
     )
     links = _link_in_tiles(dealt.withColumn("leads", F.expr("doc_id <=> pivot")), make_test)
     if not large.is_empty:
-        links = materialise(links)
+        links = compacted(links)
         links = links.unionByName(_visit_other_blocks(large.join(members), links, make_test, block_weight))
     return links.select("doc_id", "other_id")
 
@@ -59,12 +59,12 @@ def spanning_links(members: DataFrame, make_test: TestFactory, block_weight: int
 def _visit_other_blocks(members: DataFrame, links: DataFrame, make_test: TestFactory, block_weight: int) -> DataFrame:
     """Test the members of large groups that did not reach their pivot against all blocks of their group."""
     classes = members.join(links, ["group", "doc_id"], "left")
-    classes = materialise(classes.withColumn("other_id", F.coalesce("other_id", "doc_id")))
+    classes = compacted(classes.withColumn("other_id", F.coalesce("other_id", "doc_id")))
     loose = classes.where("other_id != pivot")
-    parties = loose.groupBy("group").agg(*named(rows="max(size)", parties=f"ceil(sum(weight) / {block_weight})"))
-    visited = Lookup(parties, ["group"], "rows")
-    if visited.is_empty:
+    if loose.isEmpty():
         return links.limit(0)
+    parties = loose.groupBy("group").agg(*named(rows="max(size)", parties=f"ceil(sum(weight) / {block_weight})"))
+    visited = Lookup(compacted(parties), ["group"], "rows")
     visitors = visited.join(loose).selectExpr(
         "*",
         "explode(sequence(0L, blocks - 1)) AS block",

@@ -22,6 +22,7 @@ from holdfast.workspace import materialise
 
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_IDS = 500_000
+ROWS_PER_TASK = 50_000
 
 Texts = list[bytes]
 
@@ -109,9 +110,18 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def compacted(df: DataFrame) -> DataFrame:
+    """The table, checkpointed and read by only as many tasks as it has work for.
+
+    Links and candidates are a small part of a corpus, yet leave a shuffle in as many partitions as it would.
+    """
+    stored, cores = materialise(df), df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, stored.coalesce(cores).count() // ROWS_PER_TASK))
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """A table of a few numbers per row, computed once and marked for broadcast only if it counts few rows."""
-    ids = materialise(ids)
+    ids = compacted(ids)
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
 
 
