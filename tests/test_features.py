@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from holdfast.features.components import fit_components
-from holdfast.features.layout import lay_out
+from holdfast.features.layout import lay_out, local_mesh
 from holdfast.features.power import fit_power_scaler
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.features.segments import fit_segments
@@ -124,6 +124,35 @@ def test_neighbour_graph_finds_nearly_all_true_neighbours(spark):
     assert np.mean(graph.distance <= np.sort(gaps, axis=1)[graph.row_id, 14] + 1e-9) > 0.95
 
 
+def test_the_audit_raises_the_effort_where_a_few_probes_miss_too_much(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GRAPH_CELL_ROWS", 20)
+    points = np.random.default_rng(25).normal(size=(1200, 12))
+    graph = neighbour_graph(frame(spark, features=points)).toPandas()
+    assert np.mean(graph.distance <= np.sort(distances(points, points), axis=1)[graph.row_id, 15] + 1e-9) > 0.93
+
+
+def test_pods_keep_the_search_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "POD_ROWS", 8)
+    random = np.random.default_rng(26)
+    known, queries = random.integers(0, 12, (2, 1500, 4)).astype(float)
+    found = NeighbourIndex(frame(spark, features=known), most=5).search(frame(spark, features=queries))
+    found = found.toPandas().sort_values(["row_id", "neighbour_rank"]).neighbour_id.to_numpy().reshape(-1, 5)
+    assert np.array_equal(found, np.argsort(distances(queries, known), axis=1, kind="stable")[:, :5])
+
+
+def test_cells_that_stay_too_large_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_LEVELS", 1)
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 5)
+    with pytest.raises(ValueError, match="too close together"):
+        NeighbourIndex(frame(spark, features=np.arange(100.0)[:, None]), most=1)
+
+
+@pytest.mark.parametrize("spread", [0.01, 3, 1000])
+def test_a_tiles_own_grid_is_finer_than_the_kernel_on_a_map_of_any_size(spread):
+    positions = spread * np.random.default_rng(27).normal(size=(500, 2)) @ [1, 1j]
+    assert local_mesh(positions).spacing <= 0.5
+
+
 def test_maps_keep_neighbours_better_than_principal_components(spark):
     points = blobs(np.random.default_rng(13), count=8, size=60, width=10)
     df = frame(spark, features=np.vstack([points, np.repeat(points[:1], 200, axis=0)]))
