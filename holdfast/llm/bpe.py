@@ -6,7 +6,7 @@ import json
 import struct
 import unicodedata
 from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.batches import to_lists
 from holdfast.llm.tasks import Texts, add_columns, share
 
-CACHED_CHUNKS = 650_000
+CACHED_CHUNKS = 450_000
 
 # How a byte-level vocabulary splits text when it names no pattern of its own.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -69,7 +69,7 @@ class BytePairTokenizer:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, as little-endian unsigned 32-bit integers."""
-        encoded, cached = [], self._cached_chunk
+        encoded = []
         for part in self._special_pattern.split(text.decode(errors="replace")):
             if part in self._special_ids:
                 encoded.append(struct.pack("<I", self._special_ids[part]))
@@ -77,7 +77,7 @@ class BytePairTokenizer:
             for normalise in self._normalisers:
                 part = normalise(part)
             chunks = part.replace("\n", " ").split(" ") if self._ignores_space else self._word_pattern.findall(part)
-            encoded += [cached(own) if len(own) <= _LONGEST_CACHED else self._encode_chunk(own) for own in chunks]
+            encoded += map(self._cache.__getitem__, chunks)
         return b"".join(encoded)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -92,11 +92,11 @@ class BytePairTokenizer:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_cached_chunk", "_ranks")}
+        return {name: value for name, value in vars(self).items() if name not in ("_cache", "_ranks")}
 
     @cached_property
-    def _cached_chunk(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED_CHUNKS)(self._encode_chunk)
+    def _cache(self) -> _ChunkCache:
+        return _ChunkCache(self._encode_chunk)
 
     @cached_property
     def _ranks(self) -> list[dict[int, int]]:
@@ -109,9 +109,7 @@ class BytePairTokenizer:
     def _encode_chunk(self, chunk: str) -> bytes:
         """A chunk is a word or, where spaces only separate words, all that stands between two spaces."""
         words = self._word_pattern.findall(chunk) if self._ignores_space else [chunk]
-        if words == [chunk]:
-            return self._encode_word(chunk)
-        return b"".join(map(self._cached_chunk if len(chunk) <= _LONGEST_CACHED else self._encode_word, words))
+        return self._encode_word(chunk) if words == [chunk] else b"".join(map(self._cache.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
         """Apply the merges by rank, leftmost first, in O(n log n) for a word of n bytes.
@@ -142,6 +140,22 @@ class BytePairTokenizer:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _ChunkCache(dict):
+    """The ids of short chunks. When full it forgets its newer half, since frequent chunks tend to come early."""
+
+    def __init__(self, encode_chunk: Callable[[str], bytes]):
+        self._encode_chunk = encode_chunk
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self._encode_chunk(chunk)
+        if len(self) >= CACHED_CHUNKS:
+            for _ in range(CACHED_CHUNKS // 2):
+                self.popitem()
+        if len(chunk) <= _LONGEST_CACHED:
+            self[chunk] = ids
+        return ids
+
+
 def encode(
     docs: DataFrame,
     tokenizer: BytePairTokenizer,
