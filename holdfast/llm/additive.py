@@ -107,7 +107,8 @@ def _head(model: AdditiveModel, limit: int) -> tuple[pd.Index, np.ndarray]:
 
 
 def _sum_tail(tail: DataFrame, model: AdditiveModel) -> DataFrame:
-    values = Lookup(model.with_values(tail.groupBy("key").agg(F.count("*").alias("uses"))), ["key"], "uses")
+    keys = tail.groupBy("key").agg(F.count("*").alias("uses"))
+    values = Lookup(model.with_values(keys), ["key"], "uses", max_bytes=0)
     return values.join(tail).groupBy("row").agg(F.count("value"), F.sum("value"))
 
 
