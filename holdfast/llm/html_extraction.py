@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.block_features import N_LINK_KINDS, describe_blocks
 from holdfast.llm.crf import ChainModel, fit_chains
 from holdfast.llm.html_blocks import read_page
+from holdfast.llm.labelled import lowest_by_hash
 from holdfast.llm.tasks import Texts, add_columns, text_bytes
 
 TRAINING_PAGES = 2_000
@@ -33,7 +34,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> Chain
         return list(zip(*chains, strict=True))
 
     pages = labelled.select("html", "main_text", F.xxhash64("html", "main_text").alias("place")).dropna()
-    sample = pages.orderBy("place").limit(max_pages).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    sample = lowest_by_hash(pages, max_pages, "place").repartition(pages.sparkSession.sparkContext.defaultParallelism)
     schema = "features array<array<string>>, links array<int>, labels array<boolean>"
     chains = add_columns(sample, describe, schema, ["place"], [text_bytes("html"), text_bytes("main_text")])
     return fit_chains(chains.toArrow().sort_by("place"), N_LINK_KINDS)

@@ -12,6 +12,16 @@ from holdfast.operators.frames import local_frame
 from holdfast.workspace import materialise
 
 
+def lowest_by_hash(df: DataFrame, size: int, *columns: str, total: int | None = None) -> DataFrame:
+    """``size`` random rows, or all if fewer, chosen by a hash of the columns and in its order.
+
+    A filter first thins the ``total`` rows to about twice that, or every task would offer ``size`` of its own.
+    """
+    total = df.count() if total is None else total
+    shuffle = F.xxhash64(*columns)
+    return df.where(F.pmod(shuffle, F.lit(max(total, 1))) < 2 * size + 50).orderBy(shuffle).limit(size)
+
+
 @dataclass(frozen=True)
 class LabelSample:
     """For the labels 0 and 1: the sampled ``ids`` in random order, and the ``totals`` they were drawn from."""
@@ -29,10 +39,10 @@ class LabelSample:
         valid = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).where("label IN (0, 1)")
         agreed = valid.groupBy("doc_id").agg(*named(label="min(label)", other="max(label)")).where("label = other")
         known = materialise(agreed.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"))
-        totals = dict(known.groupBy("label").count().collect())
-        shuffled = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1)]
-        zeros, ones = ([row.doc_id for row in of_class.take(per_class)] for of_class in shuffled)
-        return cls((zeros, ones), (totals.get(0, 0), totals.get(1, 0)))
+        totals = known.agg(*named(zeros="count_if(label = 0)", ones="count_if(label = 1)")).first()
+        drawn = (lowest_by_hash(known.where(f"label = {at}"), per_class, "doc_id", total=totals[at]) for at in (0, 1))
+        zeros, ones = ([row.doc_id for row in rows.collect()] for rows in drawn)
+        return cls((zeros, ones), tuple(totals))
 
     @property
     def has_both_labels(self) -> bool:

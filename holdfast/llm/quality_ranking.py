@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.batches import from_matrix, logistic, row_slices, to_matrix, to_vector
 from holdfast.functions.sql import literal, sigmoid
-from holdfast.llm.labelled import LabelSample
+from holdfast.llm.labelled import LabelSample, lowest_by_hash
 from holdfast.llm.tasks import add_columns, carried
 from holdfast.llm.text_features import N_SHAPE_FEATURES, N_WORD_BUCKETS, text_features
 from holdfast.operators.frames import local_frame
@@ -77,9 +77,9 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     Pairs that name no document are ignored. Without any pair, every strength is 0.
     """
     ends = preferences.selectExpr("bigint(winner_id) AS winner", "bigint(loser_id) AS loser").dropna()
-    pairs = np.array(ends.orderBy(F.xxhash64("winner", "loser")).take(max_pairs), np.int64).reshape(-1, 2)
-    named_docs = docs.join(F.broadcast(_id_frame(docs.sparkSession, np.unique(pairs))), "doc_id", "left_semi")
-    return _fit(*_collect_features(named_docs), pairs)
+    pairs = np.array(lowest_by_hash(ends, max_pairs, "winner", "loser").collect(), np.int64).reshape(-1, 2)
+    ids = local_frame(docs.sparkSession, np.unique(pairs)[:, None].tolist(), "doc_id long")
+    return _fit(*_collect_features(docs.join(F.broadcast(ids), "doc_id", "left_semi")), pairs)
 
 
 def rank_documents(docs: DataFrame, ranker: Ranker, keep: Sequence[str] | None = None) -> DataFrame:
@@ -96,15 +96,12 @@ def cut_at_quantile(ranked: DataFrame, drop_share: float, cutoff: float = 0.3, s
     threshold = describe_columns(ranked, ["strength"], around(drop_share))[0].quantile(drop_share) or 0.0
     above = f"strength - {literal(threshold)}"
     curve = sigmoid(f"{literal(slope)} * ({above}) + {literal(math.log(cutoff / (1 - cutoff)))}")
-    score = f"if({above} >= 0, greatest({curve}, {literal(cutoff)}), least({curve}, {literal(math.nextafter(cutoff, 0))}))"
+    just_below = literal(math.nextafter(cutoff, 0))
+    score = f"if({above} >= 0, greatest({curve}, {literal(cutoff)}), least({curve}, {just_below}))"
     kept = carried(ranked, None, ["score", "predicted"])
     return ranked.selectExpr(*kept, f"{score} AS score", f"int({above} >= 0) AS predicted")
 
 
-def _id_frame(spark: SparkSession, ids: np.ndarray) -> DataFrame:
-    return local_frame(spark, ids[:, None].tolist(), "doc_id long")
-
-
 def _collect_features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted ids of a bounded sample, and one row of features for each."""
     rows = add_columns(docs, lambda texts: [from_matrix(text_features(texts))], "features array<float>", ["doc_id"])
