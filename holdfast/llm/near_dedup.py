@@ -169,12 +169,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows that share the smallest id, the one with the greatest text stays. Rows with a null id all stay.
     """
-    kept_ids = near_duplicate_classes(docs, minhash).where("kept").select("doc_id")
-    rows = docs.select("doc_id", "text", F.struct(*map(quote, docs.columns)).alias("row"))
-    kept = rows.join(kept_ids.hint("merge"), "doc_id", "left_semi")
+    per_id = near_duplicate_classes(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    exceptions = broadcast_if_few(per_id.where("NOT kept OR count > 1"))
+    rows = docs.select("doc_id", F.struct(*map(quote, docs.columns)).alias("row"))
+    plain = rows.join(exceptions, "doc_id", "left_anti").select("row.*")
+    if exceptions.where("kept").isEmpty():
+        return plain
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    first = kept.select("row", place.alias("place")).where("place = 1").select("row.*")
-    return first.union(docs.where("doc_id IS NULL"))
+    repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi").select("row", place.alias("place"))
+    return plain.union(repeated.where("place = 1").select("row.*"))
 
 
 def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
