@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pytest
 
+from holdfast import files, workspace
+from holdfast.explain import shuffling
 from holdfast.models import boosting, histograms
 from holdfast.models.boosting import Boosting
 from holdfast.models.training import Fit, TrainingSet
@@ -45,3 +47,23 @@ def test_a_pass_brings_back_bounded_histograms_however_many_models_grow(training
     for model, same in zip(Boosting.fit_together(training, fits), expected, strict=True):
         assert np.array_equal(model.scorer.value, same.scorer.value)
     assert max(sum(own.nbytes for own in answer.values()) for answer in answers) <= 10_000
+
+
+def test_temporary_tables_leave_no_files_and_spare_the_others(spark):
+    pattern = f"{workspace.shared_folder(spark)}/rdd-*"
+    before = set(files.matching(spark, pattern))
+    kept = workspace.materialise(spark.range(10).repartition(3))
+    with workspace.temporaries() as store:
+        assert store(kept).count() == store(kept.repartition(2)).count() == 10
+    assert len(set(files.matching(spark, pattern)) - before) == 1 and kept.count() == 10
+
+
+def test_shuffling_a_few_features_at_a_time_loses_the_same(spark, training, monkeypatch):
+    df, scorer = frame(spark, features=X, churn=Y), Boosting(trees=2).fit(training).scorer
+    expected = sorted(shuffling.auc_lost_by_shuffling(df, scorer, NAMES).collect())
+    for name, value in {"SCORES_PER_PASS": 1, "MIN_FEATURES_PER_PASS": 2, "ARC_ROWS": 70}.items():
+        monkeypatch.setattr(shuffling, name, value)
+    passes = recorded(monkeypatch, shuffling, "_shuffled_aucs")
+    for row, same in zip(sorted(shuffling.auc_lost_by_shuffling(df, scorer, NAMES).collect()), expected, strict=True):
+        assert row[1:] == pytest.approx(same[1:], abs=1e-14)
+    assert len(passes) == 2
