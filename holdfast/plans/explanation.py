@@ -24,7 +24,7 @@ from holdfast.sources.report_folder import ReportFolder
 from holdfast.sources.saved_models import TREE_FAMILIES, SavedModels
 from holdfast.sources.stores import ModelStore
 from holdfast.sources.tables import load_customers
-from holdfast.workspace import materialise, together
+from holdfast.workspace import materialise, temporaries, together
 
 DEPENDENCE_FEATURES = 10
 CURVE_FEATURES = 5
@@ -59,9 +59,8 @@ def run_explanation(
     subject = _latest_model(spark, model_folder, customers)
     model, rows, names = subject.model, subject.rows, subject.names
 
-    explained, importances, *_ = together(
+    importances, *_ = together(
         spark,
-        lambda: materialise(with_attributions(rows, model, population=rows)),
         lambda: materialise(_shuffle_importances(subject, seed)),
         lambda: _write_interactions(reports, subject),
         lambda: outputs.write_explanations(reports, rows, model, names, EXPLAINED_ROWS),
@@ -70,21 +69,13 @@ def run_explanation(
     descending = importances.orderBy(F.desc("importance_mean"), "feature").collect()
     reports.write_csv("permutation_importance", importances.columns, descending)
     leading = [row.feature for row in descending[:DEPENDENCE_FEATURES]]
-    per_row = tree_shapley.long_attributions(explained, names, list(map(names.index, leading)), KEY)
-    together(
+    sizes, _ = together(
         spark,
-        lambda: reports.write_table("shapley_dependence", per_row),
+        lambda: _attribute(reports, subject, leading),
         lambda: reports.write_summary(
             "partial_dependence", partial_dependence(rows, model, names, leading[:CURVE_FEATURES])
         ),
     )
-
-    sizes = (
-        explained.selectExpr("posexplode(shapley) AS (position, value)")
-        .groupBy("position")
-        .agg(*named(mean_abs_shapley="avg(abs(value))"))
-        .selectExpr(f"{column_name(names)} AS feature", "mean_abs_shapley")
-    )
     return importances.join(sizes, "feature", "left").selectExpr(
         "feature",
         f"{literal(subject.name)} AS model",
@@ -116,6 +107,21 @@ def _shuffle_importances(subject: _Subject, seed: int) -> DataFrame:
     return metric_lost_by_shuffling(subject.rows, subject.model, subject.names, seed=seed)
 
 
+def _attribute(reports: ReportFolder, subject: _Subject, leading: list[str]) -> DataFrame:
+    """Write the leading features' Shapley values, and keep of all the others only their mean size."""
+    names = subject.names
+    with temporaries() as store:
+        explained = store(with_attributions(subject.rows, subject.model, population=subject.rows))
+        per_row = tree_shapley.long_attributions(explained, names, list(map(names.index, leading)), KEY)
+        reports.write_table("shapley_dependence", per_row)
+        return materialise(
+            explained.selectExpr("posexplode(shapley) AS (position, value)")
+            .groupBy("position")
+            .agg(*named(mean_abs_shapley="avg(abs(value))"))
+            .selectExpr(f"{column_name(names)} AS feature", "mean_abs_shapley")
+        )
+
+
 def _write_interactions(reports: ReportFolder, subject: _Subject) -> None:
     if isinstance(subject.model, TreeModel):
         partners = tree_shapley.top_partners(tree_shapley.interaction_strengths(subject.rows, subject.model.scorer))

@@ -12,6 +12,8 @@ from holdfast.explain import shuffling
 from holdfast.models import boosting, histograms
 from holdfast.models.boosting import Boosting
 from holdfast.models.training import Fit, TrainingSet
+from holdfast.plans import explanation
+from holdfast.sources.report_folder import ReportFolder
 from tests.builders import frame
 
 NAMES = ["a", "b", "c"]
@@ -67,3 +69,12 @@ def test_shuffling_a_few_features_at_a_time_loses_the_same(spark, training, monk
     for row, same in zip(sorted(shuffling.auc_lost_by_shuffling(df, scorer, NAMES).collect()), expected, strict=True):
         assert row[1:] == pytest.approx(same[1:], abs=1e-14)
     assert len(passes) == 2
+
+
+def test_explaining_keeps_no_table_of_all_shapley_values(spark, training, tmp_path):
+    subject = explanation._Subject("boosted", Boosting(trees=1).fit(training), frame(spark, features=X, churn=Y), NAMES)
+    pattern = f"{workspace.shared_folder(spark)}/rdd-*"
+    before = set(files.matching(spark, pattern))
+    sizes = explanation._attribute(ReportFolder(spark, str(tmp_path)), subject, ["a"])
+    assert len(set(files.matching(spark, pattern)) - before) == 1
+    assert max(sizes.collect(), key=lambda row: row.mean_abs_shapley).feature == "a"
