@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pytest
 
 from holdfast import files, workspace
 from holdfast.explain import shuffling
+from holdfast.features.scaling import fit_feature_vector
 from holdfast.models import boosting, histograms
 from holdfast.models.boosting import Boosting
-from holdfast.models.training import Fit, TrainingSet
+from holdfast.models.linear import LinearModel
+from holdfast.models.training import Fit, Learner, TrainingSet
+from holdfast.models.validation import cross_validate
 from holdfast.plans import explanation
 from holdfast.sources.report_folder import ReportFolder
 from tests.builders import frame
@@ -78,3 +82,24 @@ def test_explaining_keeps_no_table_of_all_shapley_values(spark, training, tmp_pa
     sizes = explanation._attribute(ReportFolder(spark, str(tmp_path)), subject, ["a"])
     assert len(set(files.matching(spark, pattern)) - before) == 1
     assert max(sizes.collect(), key=lambda row: row.mean_abs_shapley).feature == "a"
+
+
+@dataclass(frozen=True)
+class Observer(Learner):
+    """Looks around instead of learning."""
+
+    look: Callable[[], None]
+
+    def fit(self, training, held_out=-1):
+        self.look()
+        return LinearModel([1.0], 0.0)
+
+
+def test_folds_of_a_large_table_hold_one_copy_of_it_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "CONCURRENT_ROWS", 500, raising=False)
+    pattern, held = f"{workspace.shared_folder(spark)}/rdd-*", []
+    before = set(files.matching(spark, pattern))
+    learner = Observer(lambda: held.append(len(set(files.matching(spark, pattern)) - before)))
+    raw = frame(spark, a=X[:, 0], churn=Y)
+    scores = cross_validate(raw, lambda rows: fit_feature_vector(rows, ["a"]), {"any": learner}, folds=3)
+    assert scores.count() == len(Y) and all(tables <= 1 + scored for scored, tables in enumerate(held))
