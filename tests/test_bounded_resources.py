@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -103,3 +104,16 @@ def test_folds_of_a_large_table_hold_one_copy_of_it_at_a_time(spark, monkeypatch
     raw = frame(spark, a=X[:, 0], churn=Y)
     scores = cross_validate(raw, lambda rows: fit_feature_vector(rows, ["a"]), {"any": learner}, folds=3)
     assert scores.count() == len(Y) and all(tables <= 1 + scored for scored, tables in enumerate(held))
+
+
+def test_separate_fits_on_a_large_table_take_turns(training, monkeypatch):
+    monkeypatch.setattr(workspace, "CONCURRENT_ROWS", 500, raising=False)
+    events = []
+
+    def look():
+        events.append("begin")
+        time.sleep(0.2)
+        events.append("end")
+
+    Observer.fit_together(training, [Fit(Observer(look), fold) for fold in (-1, 0, 1)])
+    assert events == ["begin", "end"] * 3
