@@ -17,9 +17,10 @@ from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
 from holdfast.models.validation import cross_validate
+from holdfast.operators import neighbours
 from holdfast.plans import explanation
 from holdfast.sources.report_folder import ReportFolder
-from tests.builders import frame
+from tests.builders import distances, frame
 
 NAMES = ["a", "b", "c"]
 X = np.random.default_rng(1).normal(size=(400, 3))
@@ -117,3 +118,15 @@ def test_separate_fits_on_a_large_table_take_turns(training, monkeypatch):
 
     Observer.fit_together(training, [Fit(Observer(look), fold) for fold in (-1, 0, 1)])
     assert events == ["begin", "end"] * 3
+
+
+def test_a_graph_searched_in_rounds_is_the_same(spark, monkeypatch):
+    df = frame(spark, features=X)
+    index = neighbours.NeighbourIndex(df, 16)
+    expected = sorted(neighbours.neighbour_graph(df, index=index).collect())
+    monkeypatch.setattr(neighbours, "VISITS_PER_ROUND", 1)
+    monkeypatch.setattr(index, "_rows", 150)
+    searches = recorded(monkeypatch, index, "_search_around")
+    assert sorted(neighbours.neighbour_graph(df, index=index).collect()) == expected
+    assert 0 < searches[-1].count() < 0.7 * len(X)
+    assert [row.distance for row in expected[::15]] == pytest.approx(np.sort(distances(X, X), axis=1)[:, 1])
