@@ -20,7 +20,7 @@ from holdfast.models.validation import cross_validate
 from holdfast.operators import neighbours
 from holdfast.plans import explanation
 from holdfast.sources.report_folder import ReportFolder
-from tests.builders import distances, frame
+from tests.builders import column, distances, frame
 
 NAMES = ["a", "b", "c"]
 X = np.random.default_rng(1).normal(size=(400, 3))
@@ -130,3 +130,14 @@ def test_a_graph_searched_in_rounds_is_the_same(spark, monkeypatch):
     assert sorted(neighbours.neighbour_graph(df, index=index).collect()) == expected
     assert 0 < searches[-1].count() < 0.7 * len(X)
     assert [row.distance for row in expected[::15]] == pytest.approx(np.sort(distances(X, X), axis=1)[:, 1])
+
+
+def test_an_exact_search_copies_queries_to_few_cells_and_tells_close_rows_apart(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 20, "EXACT_CELLS": 8, "POD_ROWS": 8, "MAX_PODS": 6}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    random = np.random.default_rng(3)
+    known, queries = 1000 * random.integers(0, 3, (2, 1200, 3)) + 1e-2 * random.normal(size=(2, 1200, 3))
+    index = neighbours.NeighbourIndex(frame(spark, features=known), 5, cell_rows=None)
+    assert index.placed.select("cell").distinct().count() <= 8
+    found = column(index.nearest(frame(spark, features=queries)), "neighbour_id")
+    assert np.array_equal(found, np.argsort(distances(queries, known), axis=1)[:, :5])
