@@ -11,7 +11,9 @@ import pytest
 
 from holdfast import files, workspace
 from holdfast.explain import shuffling
+from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
+from holdfast.functions.forces import TSne, Umap
 from holdfast.models import boosting, histograms
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
@@ -141,3 +143,18 @@ def test_an_exact_search_copies_queries_to_few_cells_and_tells_close_rows_apart(
     assert index.placed.select("cell").distinct().count() <= 8
     found = column(index.nearest(frame(spark, features=queries)), "neighbour_id")
     assert np.array_equal(found, np.argsort(distances(queries, known), axis=1)[:, :5])
+
+
+def test_links_travel_in_packets_and_join_both_directions(spark, monkeypatch):
+    monkeypatch.setattr(layout, "LINKS_PER_LOT", 3000)
+    monkeypatch.setattr(layout, "LOTS_PER_ROUND", 3)
+    df = frame(spark, features=X)
+    index = neighbours.NeighbourIndex(df, 16)
+    graph = neighbours.nearest_others(df, 15, 1.0, index)
+    for method, join in ((TSne(perplexity=10), lambda w: (w + w.T) / 2), (Umap(), lambda w: w + w.T - w * w.T)):
+        directed, found = np.zeros((2, len(X), len(X)))
+        np.put_along_axis(directed, column(graph, "neighbour_id"), method.link_weights(column(graph, "distance")), 1)
+        packets = layout._tiles(graph, len(X), index, method, workspace.materialise).toArrow()
+        starts, ends, weights = layout._links(packets)
+        np.add.at(found, (starts, ends), weights)
+        assert np.allclose(found, join(directed), rtol=1e-6, atol=1e-30) and len(packets) < len(X) / 4
