@@ -19,7 +19,7 @@ from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
 from holdfast.models.validation import cross_validate
-from holdfast.operators import neighbours
+from holdfast.operators import blocks, neighbours
 from holdfast.plans import explanation
 from holdfast.sources.report_folder import ReportFolder
 from tests.builders import column, distances, frame
@@ -158,3 +158,8 @@ def test_links_travel_in_packets_and_join_both_directions(spark, monkeypatch):
         starts, ends, weights = layout._links(packets)
         np.add.at(found, (starts, ends), weights)
         assert np.allclose(found, join(directed), rtol=1e-6, atol=1e-30) and len(packets) < len(X) / 4
+
+
+@pytest.mark.parametrize("rows", [4_000_000, 30_000_000, 10**9])
+def test_no_task_reads_more_than_a_few_hundred_megabytes_of_wide_rows(spark, rows):
+    assert 2048 * rows / blocks.task_count(spark, rows) < 300e6
