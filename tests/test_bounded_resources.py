@@ -14,7 +14,7 @@ from holdfast.explain import shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.functions.forces import TSne, Umap
-from holdfast.models import boosting, histograms
+from holdfast.models import boosting, histograms, newton
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
@@ -163,3 +163,12 @@ def test_links_travel_in_packets_and_join_both_directions(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [4_000_000, 30_000_000, 10**9])
 def test_no_task_reads_more_than_a_few_hundred_megabytes_of_wide_rows(spark, rows):
     assert 2048 * rows / blocks.task_count(spark, rows) < 300e6
+
+
+def test_trials_on_the_same_rows_prepare_them_once(monkeypatch):
+    block, weights = blocks.Block(features=X, label=Y, fold=np.arange(400) % 2), np.array([[900.0, 0, -1, 0.5]])
+    problems = [newton.Problem(3, fold, l2=l2) for fold in (0, 1) for l2 in (0.1, 1, 10)]
+    expected = [np.logaddexp(0, -problem.signed_rows(block) @ weights[0]).sum() for problem in problems]
+    prepared = recorded(monkeypatch, newton.Problem, "signed_rows")
+    losses = newton._for_each(block, newton.Problem.losses, [(problem, weights) for problem in problems])
+    assert np.concatenate(losses) == pytest.approx(expected, rel=1e-12) and len(prepared) == 2
