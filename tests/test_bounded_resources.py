@@ -14,7 +14,7 @@ from holdfast.explain import shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.functions.forces import TSne, Umap
-from holdfast.models import boosting, histograms, newton
+from holdfast.models import boosting, histograms, mllib, network, newton
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
@@ -22,7 +22,7 @@ from holdfast.models.validation import cross_validate
 from holdfast.operators import blocks, neighbours
 from holdfast.plans import explanation
 from holdfast.sources.report_folder import ReportFolder
-from tests.builders import column, distances, frame
+from tests.builders import column, distances, frame, roc_auc
 
 NAMES = ["a", "b", "c"]
 X = np.random.default_rng(1).normal(size=(400, 3))
@@ -172,3 +172,22 @@ def test_trials_on_the_same_rows_prepare_them_once(monkeypatch):
     prepared = recorded(monkeypatch, newton.Problem, "signed_rows")
     losses = newton._for_each(block, newton.Problem.losses, [(problem, weights) for problem in problems])
     assert np.concatenate(losses) == pytest.approx(expected, rel=1e-12) and len(prepared) == 2
+
+
+def test_the_networks_gradient_matches_finite_differences():
+    block = blocks.Block(features=X, label=Y, fold=np.arange(400) % 2, is_aside=np.arange(400) % 10 == 0)
+    weights = np.random.default_rng(4).normal(size=4 * 4 + 5 * 2 + 3)
+
+    def sums(at: np.ndarray, is_trial: bool = True) -> np.ndarray:
+        return network.loss_sums(block, [3, 4, 2, 1], 1, at, is_trial)
+
+    expected = [(sums(weights + shift)[2] - sums(weights - shift)[2]) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
+    assert sums(weights)[4:] == pytest.approx(expected, abs=1e-5)
+    assert list(sums(weights)[:2]) == [160, 40] and list(sums(weights, is_trial=False)[:2]) == [200, 0]
+
+
+def test_a_large_table_gets_its_network_from_passes_over_blocks(spark, training, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_MLLIB_NETWORK_ROWS", 100)
+    model = mllib.NeuralNetwork(hidden_layers=(6, 4), max_iterations=16, stint=8).fit(training)
+    scores = column(model.transform(frame(spark, features=X)), "probability")
+    assert model.sizes == [3, 6, 4, 1] and roc_auc(Y, scores) > roc_auc(Y, X[:, 0])
