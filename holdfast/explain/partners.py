@@ -14,6 +14,7 @@ from holdfast.workspace import materialise, together
 
 DEPENDENCE_FEATURES = 10
 MAX_CHUNK_ROWS = 50
+PAIRS_PER_TASK = 2_000_000
 
 
 def attribution_dependence(records: DataFrame, top: int = DEPENDENCE_FEATURES) -> DataFrame:
@@ -70,7 +71,7 @@ def best_partners(records: DataFrame, features: Sequence[str]) -> dict[str, str
     partner_squares = "count(*) * (var_pop(other) + pow(avg(other), 2) * (1 - count(*) / n))"
     correlation = f"try_divide(sum(other * deviation), spread * sqrt(n * {partner_squares}))"
     winners = (
-        centred.join(records.hint("merge"), "sample_id")
+        _with_entries(centred, records, len(features))
         .selectExpr("feature", "chunk", "n", "spread", "deviation", "inline(entries) AS (partner, other, ignored)")
         .where(f"partner <> feature AND {finite('other')} <> 0")
         .groupBy("feature", "partner", "chunk", "n", "spread")
@@ -85,3 +86,13 @@ def best_partners(records: DataFrame, features: Sequence[str]) -> dict[str, str
     scored, alphabetical = together(records.sparkSession, winners.collect, first_names.collect)
     unscored = {name: next((row.feature for row in alphabetical if row.feature != name), None) for name in features}
     return unscored | dict(scored)
+
+
+def _with_entries(centred: DataFrame, records: DataFrame, features: int) -> DataFrame:
+    """Each row with its sample's entries, and each chunk within one task of bounded size.
+
+    Left in the order of their samples, the rows would make every task keep sums for nearly all chunks and partners.
+    """
+    pairs = features * (records.selectExpr("sum(size(entries))").first()[0] or 0)
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK)
+    return centred.join(records.hint("merge"), "sample_id").repartition(tasks, "feature", "chunk")

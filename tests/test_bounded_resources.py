@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from holdfast import files, workspace
-from holdfast.explain import shuffling
+from holdfast.explain import partners, shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.functions.forces import TSne, Umap
@@ -191,3 +191,11 @@ def test_a_large_table_gets_its_network_from_passes_over_blocks(spark, training,
     model = mllib.NeuralNetwork(hidden_layers=(6, 4), max_iterations=16, stint=8).fit(training)
     scores = column(model.transform(frame(spark, features=X)), "probability")
     assert model.sizes == [3, 6, 4, 1] and roc_auc(Y, scores) > roc_auc(Y, X[:, 0])
+
+
+def test_each_chunk_of_samples_is_summed_by_one_task(spark, monkeypatch):
+    monkeypatch.setattr(partners, "PAIRS_PER_TASK", 20)
+    centred = spark.range(200).selectExpr("id AS sample_id", "'a' AS feature", "id div 5 AS chunk")
+    rows = partners._with_entries(centred, spark.range(200).selectExpr("id AS sample_id", "array(1, 2) AS entries"), 1)
+    assert rows.selectExpr("chunk", "spark_partition_id()").distinct().count() == 40
+    assert rows.rdd.getNumPartitions() >= 20
