@@ -2,7 +2,7 @@
 
 Items are cut into overlapping pieces. Latent semantic retrieval proposes, among all passages of all documents,
 those that resemble half of a piece, and each proposal is then checked word by word. Case, spacing and punctuation
-do not matter. The benchmark is searched in blocks of bounded size, each in one pass without a shuffle of texts.
+do not matter. The benchmark is searched in blocks of bounded size, each in two passes without a shuffle of texts.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ class LeakSettings:
     the piece's terms, weighted by idf, and their longest common subsequence has at least ``min_words`` words and
     ``min_overlap`` of the piece. Where the document also gives the item's answer, ``min_overlap_with_answer`` is
     enough. An item of fewer than ``min_words`` words is thus no evidence. The SVD keeps ``rank`` dimensions and
-    is fitted on about ``fit_passages`` passages; ``min_relative_cosine`` is the limit of ``LatentIndex.search``.
+    is fitted on all passages, unless ``fit_passages`` asks for about that many; ``min_relative_cosine`` is the limit
+    of ``LatentIndex.search``.
     """
 
     quote_words: int = 13
@@ -46,7 +47,7 @@ class LeakSettings:
     min_overlap_with_answer: float = 0.35
     min_relative_cosine: float = 0.45
     rank: int = 192
-    fit_passages: int = 20_000
+    fit_passages: int | None = None
     block_pieces: int = 1_000
 
 

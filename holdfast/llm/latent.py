@@ -27,6 +27,7 @@ _TERM_BITS = 20
 _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 512
+_WIDTH_STEP = 1.25
 
 
 def passages_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, Windows]:
@@ -37,15 +38,15 @@ def passages_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, Windows]:
 
 @dataclass(frozen=True)
 class PassageCorpus:
-    """The ``idf`` of each hashed term over all passages of a corpus, and a sample of its documents to fit on."""
+    """The ``idf`` of each hashed term over all passages of a corpus, and the documents and passages to fit on."""
 
     idf: np.ndarray
-    sample: DataFrame
-    n_sampled: float
+    fitted_on: DataFrame
+    n_fitted: float
 
     @classmethod
-    def of(cls, docs: DataFrame, fit_passages: int) -> PassageCorpus:
-        """Count in one pass, and draw whole documents by a hash so as to get about ``fit_passages`` passages."""
+    def of(cls, docs: DataFrame, fit_passages: int | None = None) -> PassageCorpus:
+        """Count in one pass. All documents are fitted on, or a draw by hash that has about ``fit_passages``."""
 
         def count(frequencies: np.ndarray, texts: Texts) -> None:
             hashes, _, passages = passages_of(texts)
@@ -56,6 +57,8 @@ class PassageCorpus:
         frequencies = sum_over_texts(docs, count, (_NO_TERM + 1,))
         n_passages = frequencies[_NO_TERM]
         idf = np.append(np.log((n_passages + 2) / (frequencies[:-1] + 1)), 0).astype(np.float32)
+        if fit_passages is None:
+            return cls(idf, docs, n_passages)
         chance = min(1.0, fit_passages / max(n_passages, 1))
         drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < chance * (1 << 40)).select("text")
         tasks = min(docs.sparkSession.sparkContext.defaultParallelism, int(chance * n_passages) // 2_000 + 1)
@@ -67,10 +70,11 @@ class PassageCorpus:
 
 
 class LatentIndex:
-    """A bounded set of pieces in the latent space of themselves and the corpus sample, which weigh equally.
+    """A bounded set of pieces in the latent space of themselves and the corpus, which weigh equally.
 
     The SVD is taken over the terms that the pieces use, as no other term can add to a cosine with them.
-    Each of its products with the sample's matrix is one distributed pass.
+    The iteration starts from the pieces' own subspace, so that one distributed pass over the corpus suffices;
+    the Nystroem method reads the components from its product.
     """
 
     def __init__(self, pieces: list[np.ndarray], shares: np.ndarray, corpus: PassageCorpus, rank: int, seed: int = 0):
@@ -78,27 +82,30 @@ class LatentIndex:
         terms = _term_sets(np.concatenate(pieces), windows)
         self._space = space = _TermSpace(corpus.idf, np.unique(terms[terms != _NO_TERM]))
         own = space.vectors(terms)
-        emphasis = shares / shares.sum() * max(corpus.n_sampled, 1)
+        emphasis = shares / shares.sum() * max(corpus.n_fitted, 1)
 
         def gram_times(matrix: np.ndarray) -> np.ndarray:
-            shared = share(corpus.sample.sparkSession, (space, matrix.astype(np.float32)))
+            shared = share(corpus.fitted_on.sparkSession, (space, matrix.astype(np.float32)))
 
             def add(product: np.ndarray, texts: Texts) -> None:
                 (hashes, _, passages), (terms_used, factor) = passages_of(texts), shared.value
                 product += terms_used.vectors(_term_sets(hashes, passages)).gram_times(factor)
 
-            of_sample = sum_over_texts(corpus.sample, add, matrix.shape)
+            of_corpus = sum_over_texts(corpus.fitted_on, add, matrix.shape)
             shared.unpersist()
-            return of_sample + own.gram_times(matrix, emphasis)
+            return of_corpus + own.gram_times(matrix, emphasis)
 
         random = np.random.default_rng(seed).normal(size=(space.size, min(space.size, rank + _OVERSAMPLING)))
-        basis = np.linalg.qr(gram_times(random))[0]
-        variances, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
-        self._components = (basis @ rotation[:, -rank:]).astype(np.float32)
+        basis = np.linalg.qr(own.gram_times(random, emphasis))[0]
+        product = gram_times(basis)
+        strengths, rotation = np.linalg.eigh(basis.T @ product)
+        root = product @ rotation / np.sqrt(np.maximum(strengths, 1e-6 * strengths[-1]))
+        components, deviations, _ = np.linalg.svd(root, full_matrices=False)
+        self._components = np.ascontiguousarray(components[:, :rank], np.float32)
 
         # Both sides are folded in with inverse singular values, lest what all passages share outweigh the rest.
         latent = own.times(self._components)
-        directions = latent / np.maximum(variances[-rank:], emphasis.max())
+        directions = latent / np.maximum(deviations[:rank] ** 2, emphasis.max())
         directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-30)
         self._directions = np.ascontiguousarray(directions.T, np.float32)
         self._lengths = ((directions * latent).sum(axis=1) * own.norms).astype(np.float32)
@@ -140,17 +147,33 @@ class _UnitVectors:
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """A M."""
-        product = np.empty((len(self.columns), 1, matrix.shape[1]), matrix.dtype)
-        for part in row_slices(len(product), self.columns.shape[1] * matrix.shape[1], 1 << 17):
-            np.matmul(self.values[part, None], matrix.take(self.columns[part], axis=0), out=product[part])
-        return product[:, 0]
+        return _weighted_sums(self.columns, self.values, matrix)
 
     def gram_times(self, matrix: np.ndarray, emphasis: np.ndarray | float = 1.0) -> np.ndarray:
         """A' E A M, where the diagonal E holds each row's emphasis."""
-        rows, places = np.nonzero(self.values)
-        columns, values = self.columns[rows, places].astype(np.int64), self.values[rows, places]
-        latent = np.ascontiguousarray(self.times(matrix).T * emphasis)
-        return np.column_stack([np.bincount(columns, values * own[rows], len(matrix)) for own in latent])
+        latent = self.times(matrix)
+        latent *= np.asarray(emphasis, latent.dtype)[..., None]
+        filled = np.flatnonzero(self.values)
+        columns = self.columns.ravel()[filled].astype(np.min_scalar_type(len(matrix)))
+        filled, uses = filled[np.argsort(columns, kind="stable")], np.bincount(columns, minlength=len(matrix))
+
+        # Terms that are used about equally often form a matrix of their own, with equally many entries in each row.
+        widths = np.where(uses > 0, np.ceil(_WIDTH_STEP ** np.ceil(np.log(uses + 0.5) / np.log(_WIDTH_STEP))), 0)
+        rows, values, starts = filled // self.columns.shape[1], self.values.ravel()[filled], bounds_of(uses)
+        product = np.zeros_like(matrix)
+        for width in np.unique(widths[widths > 0]):
+            terms, places = np.flatnonzero(widths == width), np.arange(int(width))
+            entries = np.minimum(starts[terms, None] + places, len(filled) - 1)
+            product[terms] = _weighted_sums(rows[entries], values[entries] * (places < uses[terms, None]), latent)
+        return product
+
+
+def _weighted_sums(picks: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Per row of ``picks``, the weighted sum of those rows of the matrix."""
+    product = np.empty((len(picks), 1, matrix.shape[1]), matrix.dtype)
+    for part in row_slices(len(product), picks.shape[1] * matrix.shape[1], 1 << 17):
+        np.matmul(weights[part, None], matrix.take(picks[part], axis=0), out=product[part])
+    return product[:, 0]
 
 
 def _term_sets(hashes: np.ndarray, windows: Windows) -> np.ndarray:

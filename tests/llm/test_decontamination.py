@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from holdfast.llm.decontamination import LeakSettings, Piece, common_subsequence, decontaminate, flag_contamination
-from holdfast.llm.latent import LatentIndex, PassageCorpus, passages_of
+from holdfast.llm.latent import LatentIndex, PassageCorpus, _UnitVectors, passages_of
 from holdfast.operators.frames import local_frame
 from tests.llm.corpora import assert_rows_carried, by_id, documents, edited, odd_documents, prose
 
@@ -88,3 +88,19 @@ def test_odd_rows(spark):
     assert sorted(decontaminate(docs, benchmark, few).collect()) == sorted(docs.where("doc_id < 100").collect())
     assert decontaminate(docs, benchmark.limit(0)).count() == docs.count()
     assert flag_contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_the_latent_space_is_fitted_on_every_passage(spark):
+    texts = [prose(at, 4_000) for at in range(200)]
+    corpus = PassageCorpus.of(documents(spark, texts), LeakSettings().fit_passages)
+    assert corpus.n_fitted == len(passages_of([text.encode() for text in texts])[2]) > 20_000
+    assert corpus.fitted_on.count() == len(texts)
+
+
+def test_the_sparse_gram_product_equals_the_dense_one():
+    random = np.random.default_rng(0)
+    columns, matrix = random.zipf(1.3, (300, 8)) % 400, random.normal(size=(400, 5))
+    values, emphasis, dense = random.random((300, 8)).round(1), random.random(300), np.zeros((300, 400))
+    np.add.at(dense, (np.arange(300)[:, None], columns), values)
+    found = _UnitVectors(columns, values, np.ones(300)).gram_times(matrix, emphasis)
+    assert np.allclose(found, dense.T * emphasis @ dense @ matrix)
