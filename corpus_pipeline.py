@@ -16,14 +16,14 @@ from holdfast.llm.decontamination import decontaminate
 from holdfast.llm.line_dedup import drop_common_lines
 from holdfast.llm.near_dedup import MinHash, drop_near_duplicates
 from holdfast.llm.queries import load_word_tokenizer, training_labels
-from holdfast.llm.toxicity import fit_toxicity, score_toxicity
+from holdfast.llm.toxicity import fit_toxicity_on_all, score_toxicity
 from holdfast.sources.tables import load_table, read_parquet
 from holdfast.workspace import scratch_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model trained on the labelled ones accepts."""
-    model = fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    """The documents that a model trained on all the labelled ones accepts."""
+    model = fit_toxicity_on_all(docs, training_labels(spark, sf_dir, "toxic"))
     return score_toxicity(_packed(docs), model, keep=["row"]).where("predicted = 0").select("row.*")
 
 

@@ -43,12 +43,14 @@ class AttentiveGru:
             result[part] = self._pool(self._recur(projected, windows[part]), windows[part])[0]
         return result
 
-    def gradients(self, inputs: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[dict, np.ndarray]:
-        """The gradient of the mean logistic loss by each weight, and by the inputs."""
+    def gradients(
+        self, inputs: np.ndarray, windows: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0
+    ) -> tuple[dict, np.ndarray]:
+        """The gradient of the mean logistic loss by each weight, and by the inputs. ``emphasis`` weighs the windows."""
         weights, tape = self.weights, []
         states = self._recur(self._project(inputs), windows, tape)
         log_odds, attention, votes = self._pool(states, windows)
-        by_log_odds = ((logistic(log_odds) - labels) / len(labels)).astype(states.dtype)
+        by_log_odds = (emphasis * (logistic(log_odds) - labels) / len(labels)).astype(states.dtype)
         by_votes = _both_ways(attention * by_log_odds)[..., None]
         by_salience = _both_ways(attention * (votes + weights["output_bias"] - log_odds) * by_log_odds)[..., None]
         by_states = by_votes * weights["output"].mT + by_salience * weights["attention"].mT

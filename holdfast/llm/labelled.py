@@ -1,4 +1,4 @@
-"""Bounded, reproducible samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers: all of them, or bounded, reproducible samples."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
+from holdfast.llm.tasks import broadcast_if_few, text_bytes
 from holdfast.operators.frames import local_frame
 from holdfast.workspace import materialise
 
@@ -36,9 +37,7 @@ class LabelSample:
         ``labels`` has ``doc_id`` and ``label``. Repeated labels count once. Labels that are not 0 or 1, that
         contradict each other, or that belong to none of ``docs`` are left out.
         """
-        valid = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).where("label IN (0, 1)")
-        agreed = valid.groupBy("doc_id").agg(*named(label="min(label)", other="max(label)")).where("label = other")
-        known = materialise(agreed.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"))
+        known = materialise(_agreed(labels).join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"))
         totals = known.agg(*named(zeros="count_if(label = 0)", ones="count_if(label = 1)")).first()
         drawn = (lowest_by_hash(known.where(f"label = {at}"), per_class, "doc_id", total=totals[at]) for at in (0, 1))
         zeros, ones = ([row.doc_id for row in rows.collect()] for rows in drawn)
@@ -53,3 +52,17 @@ class LabelSample:
         """The sampled rows of ``docs``, with their ``label``."""
         rows = [(doc_id, label) for label, ids in enumerate(self.ids) for doc_id in ids]
         return docs.join(F.broadcast(local_frame(docs.sparkSession, rows, "doc_id long, label int")), "doc_id")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents with a usable label as ``(text, label, weight)``. The copies of a text weigh 1 together."""
+    digests = docs.select("doc_id", F.xxhash64(text_bytes()).alias("digest"))
+    known = digests.join(_agreed(labels).hint("merge"), "doc_id").groupBy("digest", "label", "doc_id").count()
+    firsts = known.groupBy("digest", "label").agg(*named(doc_id="min(doc_id)", repeats="min_by(count, doc_id)"))
+    ids = firsts.groupBy("doc_id", "label").agg(*named(weight="1 / min(repeats)"))
+    return docs.select("doc_id", text_bytes().alias("text")).join(broadcast_if_few(ids), "doc_id").drop("doc_id")
+
+
+def _agreed(labels: DataFrame) -> DataFrame:
+    valid = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).where("label IN (0, 1)")
+    return valid.groupBy("doc_id").agg(*named(label="min(label)", other="max(label)")).where("label = other")

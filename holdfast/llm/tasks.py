@@ -67,13 +67,21 @@ def add_columns(
 
 def reduce_texts(docs: DataFrame, reduce: Callable[[Iterator[Texts]], Iterable[Sequence]], schema: str) -> DataFrame:
     """The rows that ``reduce`` yields, column by column, from all the texts of each task."""
+    texts = docs.select(text_bytes().alias("text"))
+    return reduce_rows(texts, lambda slices: reduce(part.column(0).to_pylist() for part in slices), schema)
+
+
+def reduce_rows(
+    rows: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """``reduce_texts`` with further columns beside the first, which must be binary and never null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in reduce(part.column(0).to_pylist() for part in _slices(batches)):
+        for columns in reduce(_slices(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return docs.select(text_bytes().alias("text")).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, Texts], None], shape: tuple[int, ...]) -> np.ndarray:

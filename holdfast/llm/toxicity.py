@@ -7,25 +7,29 @@ learning from those windows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from copy import deepcopy
+from dataclasses import dataclass, replace
 from itertools import accumulate, batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.batches import logistic
+from holdfast.functions.batches import logistic, to_vector
 from holdfast.llm.adam import Adam
+from holdfast.llm.corpus_evidence import FOLDS, count_evidence, folds_of
 from holdfast.llm.gru import PADDING, AttentiveGru
-from holdfast.llm.labelled import LabelSample
-from holdfast.llm.tasks import Texts, add_columns, share, text_bytes
-from holdfast.llm.word_inputs import EMBEDDING_WIDTH, N_CHANNELS, Embedding, Evidence, Vocabulary
+from holdfast.llm.labelled import LabelSample, labelled_texts
+from holdfast.llm.tasks import Texts, add_columns, reduce_rows, share, text_bytes
+from holdfast.llm.word_inputs import EMBEDDING_WIDTH, N_CHANNELS, Embedding, Evidence, FoldEvidence, Vocabulary
 from holdfast.llm.words import Windows, bounds_of, distinct, run_starts, split_terms
 from holdfast.workspace import materialise
 
-_FOLDS = 5
 _CLEAN_PER_STEP, _TOXIC_PER_STEP = 40, 24
+_WINDOWS_PER_REFINEMENT = 256
+_REFINEMENT_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -48,12 +52,13 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network with the tables that make its inputs. Its size is bounded by the training sample."""
+    """A trained network with the tables that make its inputs. Its output bias includes the ``calibration``."""
 
     evidence: Evidence
     embeddings: dict[str, np.ndarray]
     network: AttentiveGru
     settings: ToxicitySettings
+    calibration: float = 0.0
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The chance that each text is toxic, or 0 if it has no words."""
@@ -67,12 +72,30 @@ class ToxicityModel:
         return worst
 
 
-def fit_toxicity(
+def fit_toxicity_on_all(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel | None:
+    """Train on every document in ``labels``, in two passes over their texts on the cluster.
+
+    The first counts the evidence. In the second, each task trains the network on the worst window of each of its
+    documents, and the tasks' networks are averaged. The sample of ``fit_toxicity`` only gives them a common start.
+    """
+    examples = labelled_texts(docs, labels)
+    counted = count_evidence(examples)
+    model = fit_toxicity(docs, labels, settings, counted)
+    return model and _refined(model, examples, counted)
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: ToxicitySettings = ToxicitySettings(),
+    counted: FoldEvidence | None = None,
 ) -> ToxicityModel | None:
     """Train on a bounded sample of the documents in ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
     Copies of a text count once. There is no model unless both labels have a document with words.
+    ``counted`` replaces the sample's own evidence.
     """
     sample = LabelSample.draw(docs, labels, settings.documents_per_class)
     rows = sample.select_from(docs.select("doc_id", text_bytes().alias("text")))
@@ -87,7 +110,8 @@ def fit_toxicity(
     table = chosen.select_from(rows).toArrow()
     examples = sorted(set(zip(table["text"].to_pylist(), table["label"].to_pylist(), strict=True)))
     toxic_share = sample.totals[1] / max(sum(sample.totals), 1)
-    return train([text for text, _ in examples], np.array([label for _, label in examples]), toxic_share, settings)
+    texts, classes = [text for text, _ in examples], np.array([label for _, label in examples])
+    return train(texts, classes, toxic_share, settings, counted)
 
 
 def score_toxicity(
@@ -107,7 +131,13 @@ def score_toxicity(
     return add_columns(docs, compute, "score double, predicted int", keep)
 
 
-def train(texts: Texts, labels: np.ndarray, toxic_share: float, settings: ToxicitySettings) -> ToxicityModel | None:
+def train(
+    texts: Texts,
+    labels: np.ndarray,
+    toxic_share: float,
+    settings: ToxicitySettings,
+    counted: FoldEvidence | None = None,
+) -> ToxicityModel | None:
     """Train on sorted texts. ``toxic_share`` is that of the population, to which the scores are calibrated."""
     if len(set(labels.tolist())) < 2:
         return None
@@ -115,12 +145,16 @@ def train(texts: Texts, labels: np.ndarray, toxic_share: float, settings: Toxici
     windows = Windows.over(bounds, settings.window_words, settings.stride_words)
     if len(set(labels[windows.owners].tolist())) < 2:
         return None
-    # Near copies mostly sort next to each other, so runs of texts share a fold.
-    folds = np.arange(len(texts)) // max(1, len(texts) // (10 * _FOLDS)) % _FOLDS
-    documents = np.zeros((_FOLDS, 2, len(vocabulary)), np.int32)
-    for at, (fold, label) in enumerate(zip(folds, labels, strict=True)):
-        documents[fold, label, distinct(tokens[bounds[at] : bounds[at + 1]])] += 1
-    evidence, held_out = Evidence.fit(vocabulary, documents)
+    if counted:
+        folds = folds_of(vocabulary.hashes[tokens], bounds)
+        evidence, held_out = counted.overall(), counted.held_out(vocabulary)
+    else:
+        # Near copies mostly sort next to each other, so runs of texts share a fold.
+        folds = np.arange(len(texts)) // max(1, len(texts) // (10 * FOLDS)) % FOLDS
+        documents = np.zeros((FOLDS, 2, len(vocabulary)), np.int32)
+        for at, (fold, label) in enumerate(zip(folds, labels, strict=True)):
+            documents[fold, label, distinct(tokens[bounds[at] : bounds[at + 1]])] += 1
+        evidence, held_out = Evidence.fit(vocabulary, documents)
 
     random = np.random.default_rng(settings.seed)
     network = AttentiveGru.untrained(2 * EMBEDDING_WIDTH + N_CHANNELS, settings.hidden_units, random)
@@ -128,8 +162,59 @@ def train(texts: Texts, labels: np.ndarray, toxic_share: float, settings: Toxici
     examples = _Examples(vocabulary, held_out, windows.of(tokens, PADDING), folds[windows.owners])
     _alternate(model, examples, windows.owners, labels[windows.owners], random)
     odds = toxic_share / (1 - toxic_share)
-    network.weights["output_bias"] += np.log(odds * _CLEAN_PER_STEP / _TOXIC_PER_STEP)
-    return model
+    calibration = np.log(odds * _CLEAN_PER_STEP / _TOXIC_PER_STEP)
+    network.weights["output_bias"] += calibration
+    return replace(model, calibration=calibration)
+
+
+def _refined(start: ToxicityModel, examples: DataFrame, counted: FoldEvidence) -> ToxicityModel:
+    """The model after a pass over all ``labelled_texts``, in which the labels weigh as they do in ``_alternate``."""
+    sizes = dict(examples.groupBy("label").sum("weight").collect())
+    shares = np.array([_CLEAN_PER_STEP, _TOXIC_PER_STEP]) / (_CLEAN_PER_STEP + _TOXIC_PER_STEP)
+    emphasis, settings = shares * sum(sizes.values()) / [sizes[0], sizes[1]], start.settings
+    shared = share(examples.sparkSession, (replace(start, evidence=Evidence([], [])), counted))
+
+    def learn(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        model, seen = deepcopy(shared.value[0]), 0
+        optimiser, embedder = _optimisers(model)
+        model.network.weights["output_bias"] -= model.calibration
+        before = _flat_weights(model)
+        for part in slices:
+            words = split_terms(part["text"].to_pylist())
+            windows = Windows.over(words.bounds, settings.window_words, settings.stride_words)
+            if not len(windows):
+                continue
+            (vocabulary, tokens), owners = Vocabulary.of(words), windows.owners
+            folds, labels = folds_of(vocabulary.hashes[tokens], words.bounds)[owners], to_vector(part["label"])[owners]
+            own = _Examples(vocabulary, shared.value[1].held_out(vocabulary), windows.of(tokens, PADDING), folds)
+            worst = np.lexsort((-own.log_odds(model), owners))[run_starts(owners)]
+            weights = emphasis[labels] * to_vector(part["weight"])[owners]
+            for chosen in np.array_split(worst, len(worst) // _WINDOWS_PER_REFINEMENT + 1):
+                embedding, *batch = own.batch(model, chosen)
+                by_weights, by_inputs = model.network.gradients(*batch, labels[chosen], weights[chosen])
+                optimiser.step(by_weights, _REFINEMENT_RATE)
+                embedder.step(embedding.gradients(by_inputs), _REFINEMENT_RATE)
+            seen += len(worst)
+        moves = seen * np.append(_flat_weights(model) - before, 1.0)
+        yield np.flatnonzero(moves), moves[moves != 0]
+
+    found = reduce_rows(examples, learn, "place long, move double").groupBy("place").sum("move").toArrow()
+    moves, arrays = np.bincount(*map(to_vector, found.columns)), (start.network.weights | start.embeddings).values()
+    for array, move in zip(arrays, np.split(moves / moves[-1], np.cumsum([array.size for array in arrays]))):
+        array += move.reshape(array.shape)
+    return start
+
+
+def _flat_weights(model: ToxicityModel) -> np.ndarray:
+    return np.concatenate([array.ravel() for array in (model.network.weights | model.embeddings).values()])
+
+
+def _optimisers(model: ToxicityModel) -> tuple[Adam, Adam]:
+    """That of the network and that of the embeddings."""
+    weights = model.network.weights
+    # A large epsilon keeps the rows of rare words, whose gradients are tiny, from memorising their documents.
+    embedder = Adam(model.embeddings, dict.fromkeys(model.embeddings, 0.01), epsilon=1e-2)
+    return Adam(weights, dict.fromkeys(weights, 0.04)), embedder
 
 
 @dataclass(frozen=True)
@@ -164,10 +249,7 @@ class _Examples:
 def _alternate(
     model: ToxicityModel, examples: _Examples, owners: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> None:
-    settings, weights = model.settings, model.network.weights
-    optimiser = Adam(weights, dict.fromkeys(weights, 0.04))
-    # A large epsilon keeps the rows of rare words, whose gradients are tiny, from memorising their documents.
-    embedder = Adam(model.embeddings, dict.fromkeys(model.embeddings, 0.01), epsilon=1e-2)
+    settings, (optimiser, embedder) = model.settings, _optimisers(model)
     clean, last_step = np.empty(0, np.int64), settings.alternations * settings.steps_per_alternation
     for alternation in range(settings.alternations):
         suspicion = examples.log_odds(model) if alternation else examples.strongest_evidence()

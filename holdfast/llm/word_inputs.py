@@ -87,13 +87,7 @@ class Evidence:
         ``documents`` counts the documents of each word by fold and label. A network must be trained on the
         second result, or it would learn to trust a document's own label.
         """
-        totals = documents.sum(axis=(0, 2)) + 1
-        prior = _PRIOR_DOCUMENTS * totals / totals.sum()
-
-        def leaning(counts: np.ndarray) -> np.ndarray:
-            ratio = np.log((1 + counts[1] / prior[1]) / (1 + counts[0] / prior[0]))
-            return np.where((counts[1] > 1) & (ratio > _LEAST_EVIDENCE), ratio, 0).astype(np.float32)
-
+        totals = documents.sum(axis=(0, 2))
         evidence = cls([], [])
         held_out = np.zeros((len(documents), len(vocabulary), N_CHANNELS), np.float32)
         for channel, (keys, owners) in enumerate(vocabulary.channels()):
@@ -103,8 +97,8 @@ class Evidence:
                 counts[cell] = np.bincount(codes, documents[cell][owners], len(distinct))
             overall = counts.sum(axis=0)
             for fold, own in enumerate(counts):
-                held_out[fold, :, channel] = _strongest(leaning(overall - own)[codes], owners, len(vocabulary))
-            values = leaning(overall)
+                held_out[fold, :, channel] = _strongest(leaning(overall - own, totals)[codes], owners, len(vocabulary))
+            values = leaning(overall, totals)
             evidence.keys.append(pd.Index(distinct[values > 0]))
             evidence.values.append(np.append(values[values > 0], np.float32(0)))
         return evidence, held_out
@@ -118,6 +112,30 @@ class Evidence:
         )
 
 
+@dataclass(frozen=True)
+class FoldEvidence:
+    """``Evidence`` with a row of values per fold, from the other folds alone, and a last row from all."""
+
+    keys: list[pd.Index]
+    values: list[np.ndarray]
+
+    def overall(self) -> Evidence:
+        """The evidence of all folds."""
+        kept = [np.flatnonzero(values[-1]) for values in self.values]
+        keys = [index[own] for index, own in zip(self.keys, kept, strict=True)]
+        return Evidence(keys, [values[-1, np.append(own, -1)] for values, own in zip(self.values, kept, strict=True)])
+
+    def held_out(self, vocabulary: Vocabulary) -> np.ndarray:
+        """What the other folds say, by fold, word and channel."""
+        found = np.zeros((len(self.values[0]) - 1, len(vocabulary), N_CHANNELS), np.float32)
+        for channel, (keys, owners) in enumerate(vocabulary.channels()):
+            places = self.keys[channel].get_indexer(keys)
+            places, owners = places[places >= 0], owners[places >= 0]
+            for fold, values in enumerate(self.values[channel][:-1]):
+                found[fold, :, channel] = _strongest(values[places], owners, len(vocabulary))
+        return found
+
+
 class Embedding:
     """Reads a vocabulary's rows from two hashed tables: ``words``, and ``characters`` averaged over trigrams."""
 
@@ -152,6 +170,13 @@ class Embedding:
         return gradients
 
 
+def leaning(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The evidence of keys from their counts by label; ``totals`` are those of all words together."""
+    prior = _PRIOR_DOCUMENTS * (totals + 1) / (totals + 1).sum()
+    ratio = np.log((1 + counts[1] / prior[1]) / (1 + counts[0] / prior[0]))
+    return np.where((counts[1] > 1) & (ratio > _LEAST_EVIDENCE), ratio, 0).astype(np.float32)
+
+
 def _rows(keys: np.ndarray) -> np.ndarray:
     return (keys >> (64 - EMBEDDING_BITS)).astype(np.int64)
 

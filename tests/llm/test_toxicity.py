@@ -9,7 +9,9 @@ import pytest
 
 from holdfast.llm.gru import PADDING, AttentiveGru
 from holdfast.llm.labelled import LabelSample
-from holdfast.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from holdfast.llm.toxicity import ToxicitySettings, fit_toxicity, fit_toxicity_on_all, score_toxicity
+from holdfast.llm.word_inputs import Vocabulary
+from holdfast.llm.words import split_terms
 from holdfast.operators.frames import local_frame
 from tests.llm.corpora import assert_rows_carried, by_id, documents, odd_documents, prose
 
@@ -95,3 +97,16 @@ def test_label_samples_are_bounded_and_leave_out_unusable_labels(spark):
     rows = [(at, int(at < 4)) for at in range(30)] + [(0, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)]
     sample = LabelSample.draw(documents(spark, [""] * 30), local_frame(spark, rows, LABELS), per_class=5)
     assert sample.totals == (26, 3) and len(sample.ids[0]) == 5 and sorted(sample.ids[1]) == [1, 2, 3]
+
+
+def test_training_on_all_documents_learns_from_those_outside_the_sample(spark):
+    texts, classes = corpus(range(500))
+    labels, few = local_frame(spark, enumerate(classes), LABELS), ToxicitySettings(documents_per_class=50)
+    for doc_id in set(range(0, 500, 5)) - set(LabelSample.draw(documents(spark, texts), labels, 50).ids[1]):
+        texts[doc_id] = f"{prose(doc_id)} vrajjok"
+    model = fit_toxicity_on_all(documents(spark, texts), labels, few)
+    assert model.evidence.of(Vocabulary.of(split_terms([b"vrajjok"]))[0]).min() > 1
+
+    unseen, expected = corpus(range(1000, 1300))
+    found = by_id(score_toxicity(documents(spark, [*unseen, f"{prose(3000)} vrajjok"]), model), "predicted")
+    assert found[-1] == 1 and np.mean(np.equal(found[:-1], expected)) >= 0.98
