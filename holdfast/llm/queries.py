@@ -90,7 +90,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a word model and a context tree, both learnt from six sevenths."""
-    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
+    docs = _documents(spark, data_dir, reread=True).withColumn("held_out", _in_fold(2, of=7))
     train = docs.where("NOT held_out")
     return score_texts(docs, [UnigramModel(train), ContextTreeModel(train)], keep=["doc_id", "held_out"])
 
@@ -117,8 +117,8 @@ def _with_holdout(scored: DataFrame) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "documents", spread=True).select("doc_id", "text")
+def _documents(spark: SparkSession, data_dir: str, reread: bool = False) -> DataFrame:
+    return load_table(spark, data_dir, "documents", spread=True, reread=reread).select("doc_id", "text")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -21,6 +21,7 @@ from holdfast.models.training import Fit, Learner, TrainingSet
 from holdfast.models.validation import cross_validate
 from holdfast.operators import blocks, neighbours
 from holdfast.plans import explanation
+from holdfast.sources import tables
 from holdfast.sources.report_folder import ReportFolder
 from tests.builders import column, distances, frame, roc_auc
 
@@ -199,3 +200,11 @@ def test_each_chunk_of_samples_is_summed_by_one_task(spark, monkeypatch):
     rows = partners._with_entries(centred, spark.range(200).selectExpr("id AS sample_id", "array(1, 2) AS entries"), 1)
     assert rows.selectExpr("chunk", "spark_partition_id()").distinct().count() == 40
     assert rows.rdd.getNumPartitions() >= 20
+
+
+def test_a_small_table_that_is_read_again_is_not_shuffled_again(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "_BYTES_WORTH_A_TASK", 100)
+    spark.range(500).write.parquet(path := str(tmp_path / "table"))
+    table = tables.read_parquet(spark, path, spread=True, reread=True)
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out and table.distinct().count() == 500
