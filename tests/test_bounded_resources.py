@@ -14,7 +14,7 @@ from holdfast.explain import partners, shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.functions.forces import TSne, Umap
-from holdfast.models import boosting, histograms, mllib, network, newton
+from holdfast.models import boosting, histograms, mllib, network, newton, tuning
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
@@ -208,3 +208,12 @@ def test_a_small_table_that_is_read_again_is_not_shuffled_again(spark, tmp_path,
     table = tables.read_parquet(spark, path, spread=True, reread=True)
     table.explain()
     assert "Exchange" not in capsys.readouterr().out and table.distinct().count() == 500
+
+
+def test_a_search_unpacks_only_the_models_that_it_scores_together(spark, training, monkeypatch):
+    monkeypatch.setattr(tuning, "MAX_MODEL_NODES", 4)
+    unpacked = recorded(monkeypatch, boosting, "TreeModel")
+    monkeypatch.setattr(boosting, "divides_by_model", lambda *_: False)
+    fits = [Fit(Boosting(trees=1, max_depth=1, min_leaf_rows=rows)) for rows in range(1, 6)]
+    _, rows, quality = next(tuning._validate(frame(spark, features=X, churn=Y), Boosting.fit_lazily(training, fits)))
+    assert len(unpacked) == 2 and rows == len(Y) and quality > 0.6
