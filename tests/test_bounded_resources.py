@@ -217,3 +217,12 @@ def test_a_search_unpacks_only_the_models_that_it_scores_together(spark, trainin
     fits = [Fit(Boosting(trees=1, max_depth=1, min_leaf_rows=rows)) for rows in range(1, 6)]
     _, rows, quality = next(tuning._validate(frame(spark, features=X, churn=Y), Boosting.fit_lazily(training, fits)))
     assert len(unpacked) == 2 and rows == len(Y) and quality > 0.6
+
+
+def test_deep_trials_on_a_small_table_send_no_histograms_to_the_driver(training, monkeypatch):
+    monkeypatch.setattr(boosting, "task_count", lambda *_: 12)
+    monkeypatch.setattr(training, "names", list(map(str, range(73))))
+    assert boosting.divides_by_model(training, [Boosting(max_depth=12)] * 10)
+    assert not boosting.divides_by_model(training, [Boosting(max_depth=3)] * 10)
+    monkeypatch.setattr(training, "fold_sizes", {0: 10**7})
+    assert not boosting.divides_by_model(training, [Boosting(max_depth=12)] * 10)
