@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from holdfast import files, workspace
 from holdfast.explain import partners, shuffling
@@ -226,3 +227,9 @@ def test_deep_trials_on_a_small_table_send_no_histograms_to_the_driver(training,
     assert not boosting.divides_by_model(training, [Boosting(max_depth=3)] * 10)
     monkeypatch.setattr(training, "fold_sizes", {0: 10**7})
     assert not boosting.divides_by_model(training, [Boosting(max_depth=12)] * 10)
+
+
+def test_bulky_sums_reach_the_driver_once_and_not_once_per_task(training, monkeypatch):
+    collected = recorded(monkeypatch, RDD, "collect")
+    [total] = training.blocks.sums(lambda block: [np.full(1 << 18, len(block.label))], result_bytes=8 << 18)
+    assert (total == len(Y)).all() and list(map(len, collected)) == [1]
