@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import md5
+from itertools import batched, compress
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -26,6 +27,8 @@ from holdfast.workspace import materialise
 _LEAK = "text_md5 string, item_id long, cosine double, overlap double, answer_found boolean"
 _OUTPUTS = ("contaminated", "item_ids", "cosine", "overlap", "answer_found")
 _CLOSING_WORDS = 4
+_SLOT_BITS = 10
+_PROPOSALS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -116,6 +119,35 @@ class Piece:
         return is_quoted, common / len(self.terms) if is_quoted or common >= settings.min_words else 0.0
 
 
+class _Screen:
+    """Rules out, many at a time, proposals in which ``Piece.compare`` would find nothing.
+
+    Each piece has a small hash table of its terms' places. A collision can only make an absent term seem
+    present, so no leak is ever ruled out.
+    """
+
+    def __init__(self, pieces: Sequence[Piece]):
+        numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
+        self._of_probe = np.array([numbers[piece] for piece in pieces])
+        self._places = np.zeros((len(numbers), 1 << _SLOT_BITS), np.min_scalar_type((1 << PIECE_WORDS) - 1))
+        self._weights = np.zeros((len(numbers), PIECE_WORDS))
+        for piece, number in numbers.items():
+            for term, places in piece.places.items():
+                self._places[number, term >> (64 - _SLOT_BITS)] |= places
+                self._weights[number, places.bit_length() - 1] = piece.weights[term]
+
+    def passing(self, hashes: np.ndarray, around: Windows, probes: np.ndarray, settings: LeakSettings) -> np.ndarray:
+        """Whether each window may have the terms of a quote from its probe's piece, or enough of all its terms."""
+        numbers, slots = self._of_probe[probes], (around.of(hashes, 0) >> (64 - _SLOT_BITS)).view(np.int64)
+        present = np.bitwise_or.reduce(self._places.take(slots + (numbers[:, None] << _SLOT_BITS)), axis=1)
+        quotes = present
+        for _ in range(min(settings.quote_words - 1, PIECE_WORDS)):
+            quotes = quotes & (quotes >> 1)
+        weights = self._weights[numbers]
+        covered = (weights * (present[:, None] >> np.arange(PIECE_WORDS, dtype=present.dtype) & 1)).sum(axis=1)
+        return (quotes > 0) | (covered >= (settings.min_coverage - 1e-9) * weights.sum(axis=1))
+
+
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Lookup:
     """One row per distinct contaminated text."""
     corpus = PassageCorpus.of(docs, settings.fit_passages)
@@ -164,7 +196,8 @@ def _search_block(docs: DataFrame, rows: list[Row], corpus: PassageCorpus, setti
     probes = np.split(halves.of(np.concatenate(terms), 0)[halves.filled], bounds_of(halves.lengths)[1:-1])
     shares = 1 / np.bincount(halves.owners) / [row.of for row in rows]
     index = LatentIndex(probes, shares[halves.owners], corpus, settings.rank)
-    shared = share(docs.sparkSession, (index, [block[owner] for owner in halves.owners]))
+    pieces = [block[owner] for owner in halves.owners]
+    shared = share(docs.sparkSession, (index, pieces, _Screen(pieces)))
 
     def search(slices: Iterator[Texts]) -> Iterator[tuple]:
         for texts in slices:
@@ -174,16 +207,22 @@ def _search_block(docs: DataFrame, rows: list[Row], corpus: PassageCorpus, setti
     return reduce_texts(docs, search, _LEAK)
 
 
-def _confirmed_leaks(texts: Texts, index: LatentIndex, pieces: list[Piece], settings: LeakSettings) -> Iterator[tuple]:
+def _confirmed_leaks(
+    texts: Texts, index: LatentIndex, pieces: list[Piece], screen: _Screen, settings: LeakSettings
+) -> Iterator[tuple]:
     """Check each proposed passage against its probe's piece, widened on both sides for paraphrases that add words."""
     hashes, bounds, passages = passages_of(texts)
+    starts = np.maximum(passages.starts - PIECE_WORDS // 2, bounds[passages.owners])
+    ends = np.minimum(passages.starts + PASSAGE_WORDS + PIECE_WORDS // 2, bounds[passages.owners + 1])
+    widened = Windows(PASSAGE_WORDS + PIECE_WORDS, passages.owners, starts, ends - starts)
     best: dict[tuple[int, Piece], tuple[bool, float, float]] = {}
-    for passage, probe, cosine in index.search(hashes, passages, settings.min_relative_cosine):
-        owner, piece, start = int(passages.owners[passage]), pieces[probe], passages.starts[passage] - PIECE_WORDS // 2
-        around = hashes[max(start, bounds[owner]) : min(start + PASSAGE_WORDS + PIECE_WORDS, bounds[owner + 1])]
-        is_quoted, overlap = piece.compare(around, settings)
-        if overlap:
-            best[owner, piece] = max((is_quoted, overlap, cosine), best.get((owner, piece), ()))
+    for proposals in batched(index.search(hashes, passages, settings.min_relative_cosine), _PROPOSALS_AT_ONCE):
+        proposed, probes, _ = map(np.array, zip(*proposals, strict=True))
+        for passage, probe, cosine in compress(proposals, screen.passing(hashes, widened[proposed], probes, settings)):
+            owner, piece = int(passages.owners[passage]), pieces[probe]
+            is_quoted, overlap = piece.compare(hashes[starts[passage] : ends[passage]], settings)
+            if overlap:
+                best[owner, piece] = max((is_quoted, overlap, cosine), best.get((owner, piece), ()))
     suspects = {owner for owner, _ in best}
     spelt = {at: (md5(texts[at]).hexdigest(), hashes[bounds[at] : bounds[at + 1]].tobytes()) for at in suspects}
     for (owner, piece), (is_quoted, overlap, cosine) in best.items():

@@ -27,6 +27,8 @@ _TERM_BITS = 20
 _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 8
 _PASSAGES_AT_ONCE = 512
+# Every task of the fit hands on a dense matrix of some megabytes, however few passages it has read.
+_PASSAGES_PER_TASK = 200_000
 _WIDTH_STEP = 1.25
 
 
@@ -57,11 +59,13 @@ class PassageCorpus:
         frequencies = sum_over_texts(docs, count, (_NO_TERM + 1,))
         n_passages = frequencies[_NO_TERM]
         idf = np.append(np.log((n_passages + 2) / (frequencies[:-1] + 1)), 0).astype(np.float32)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
         if fit_passages is None:
-            return cls(idf, docs, n_passages)
+            waves = int(n_passages) // (cores * _PASSAGES_PER_TASK) + 1
+            return cls(idf, docs.coalesce(cores * waves), n_passages)
         chance = min(1.0, fit_passages / max(n_passages, 1))
         drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < chance * (1 << 40)).select("text")
-        tasks = min(docs.sparkSession.sparkContext.defaultParallelism, int(chance * n_passages) // 2_000 + 1)
+        tasks = min(cores, int(chance * n_passages) // 2_000 + 1)
         return cls(idf, materialise(drawn.repartition(tasks)), chance * n_passages)
 
     def weights(self, hashes: np.ndarray) -> np.ndarray:
@@ -119,7 +123,8 @@ class LatentIndex:
         for part in row_slices(len(passages), 1, _PASSAGES_AT_ONCE):
             vectors = self._space.vectors(_term_sets(hashes, passages[part]))
             cosines = vectors.times(self._components) @ self._directions
-            rows, pieces = np.nonzero(cosines * vectors.norms[:, None] >= least * self._lengths)
+            reached = np.flatnonzero(cosines * vectors.norms[:, None] >= least * self._lengths)
+            rows, pieces = np.divmod(reached, len(self._lengths))
             yield from zip((rows + part.start).tolist(), pieces.tolist(), cosines[rows, pieces].tolist(), strict=True)
 
 

@@ -110,7 +110,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes or paraphrases the benchmark, and which items."""
-    return flag_contamination(_documents(spark, data_dir), load_table(spark, data_dir, "benchmark"), keep=["doc_id"])
+    docs = _documents(spark, data_dir, reread=True)
+    return flag_contamination(docs, load_table(spark, data_dir, "benchmark"), keep=["doc_id"])
 
 
 def _with_holdout(scored: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from holdfast.llm import decontamination
 from holdfast.llm.decontamination import LeakSettings, Piece, common_subsequence, decontaminate, flag_contamination
 from holdfast.llm.latent import LatentIndex, PassageCorpus, _UnitVectors, passages_of
+from holdfast.llm.words import Windows, mix
 from holdfast.operators.frames import local_frame
 from tests.llm.corpora import assert_rows_carried, by_id, documents, edited, odd_documents, prose
 
@@ -104,3 +106,30 @@ def test_the_sparse_gram_product_equals_the_dense_one():
     np.add.at(dense, (np.arange(300)[:, None], columns), values)
     found = _UnitVectors(columns, values, np.ones(300)).gram_times(matrix, emphasis)
     assert np.allclose(found, dense.T * emphasis @ dense @ matrix)
+
+
+def test_many_small_partitions_do_not_each_hand_on_a_dense_matrix(spark):
+    cores = spark.sparkContext.defaultParallelism
+    corpus = PassageCorpus.of(documents(spark, [prose(at, 100) for at in range(60)]).repartition(3 * cores))
+    assert corpus.fitted_on.rdd.getNumPartitions() == cores and corpus.fitted_on.count() == 60
+
+
+@given(
+    st.lists(st.integers(0, 40), min_size=1, max_size=32),
+    st.lists(st.integers(0, 60), min_size=1, max_size=96),
+    st.integers(1, 40),
+    st.sampled_from([0.0, 0.25, 0.5, 1.0]),
+)
+def test_the_screen_never_rules_out_what_the_comparison_finds(terms, words, quote_words, coverage):
+    settings = LeakSettings(quote_words=quote_words, min_words=1, min_coverage=coverage)
+    piece = Piece(0, mix(np.array(terms, np.uint64)), 0.1 + np.array(terms) % 3, np.empty(0))
+    hashes, whole = mix(np.array(words, np.uint64)), Windows.over(np.array([0, len(words)]), 96, 96)
+    [passes] = decontamination._Screen([piece]).passing(hashes, whole, np.zeros(1, int), settings)
+    assert passes or not piece.compare(hashes, settings)[1]
+
+
+def test_the_screen_rules_out_fragments_but_not_quotes():
+    terms = mix(np.arange(1, 33, dtype=np.uint64))
+    screen = decontamination._Screen([Piece(0, terms, np.ones(32), np.empty(0))])
+    parts = Windows(96, np.zeros(3, int), np.array([0, 20, 19]), np.array([5, 12, 13]))
+    assert screen.passing(terms, parts, np.zeros(3, int), LeakSettings()).tolist() == [False, False, True]
