@@ -233,3 +233,18 @@ def test_bulky_sums_reach_the_driver_once_and_not_once_per_task(training, monkey
     collected = recorded(monkeypatch, RDD, "collect")
     [total] = training.blocks.sums(lambda block: [np.full(1 << 18, len(block.label))], result_bytes=8 << 18)
     assert (total == len(Y)).all() and list(map(len, collected)) == [1]
+
+
+def test_a_search_scores_its_trials_on_the_executors_and_fetches_only_the_best(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting, "divides_by_model", lambda *_: True)
+    validation, space = frame(spark, features=X + 0.1, churn=Y), tuning.SearchSpace({"max_depth": range(1, 9)})
+    unpacked = recorded(monkeypatch, tuning, "score_models")
+    fetched = recorded(monkeypatch, blocks.TaskResults, "fetch")
+    found = tuning.tune(training, validation, Boosting(trees=3, max_leaves=20), space, tuning.Budget(trials=4, wave=4))
+    assert not unpacked and len(fetched) == 1
+
+    fits = [Fit(Boosting(trees=3, max_leaves=20, **trial.settings)) for trial in found.trials]
+    results = tuning._validate(validation, Boosting.fit_together(training, fits))
+    for trial, (model, *expected) in zip(found.trials, results, strict=True):
+        assert [trial.validation_rows, trial.validation_auc] == expected
+        assert trial is not found.best or np.array_equal(model.scorer.value, found.model.scorer.value)
