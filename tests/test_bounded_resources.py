@@ -21,7 +21,7 @@ from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
 from holdfast.models.validation import cross_validate
 from holdfast.operators import blocks, neighbours
-from holdfast.plans import explanation
+from holdfast.plans import explanation, exploration
 from holdfast.sources import tables
 from holdfast.sources.report_folder import ReportFolder
 from tests.builders import column, distances, frame, roc_auc
@@ -248,3 +248,12 @@ def test_a_search_scores_its_trials_on_the_executors_and_fetches_only_the_best(s
     for trial, (model, *expected) in zip(found.trials, results, strict=True):
         assert [trial.validation_rows, trial.validation_auc] == expected
         assert trial is not found.best or np.array_equal(model.scorer.value, found.model.scorer.value)
+
+
+def test_ranking_and_mapping_leave_no_copy_of_the_features_on_disk(spark):
+    wide, folder = np.random.default_rng(5).normal(size=(len(Y), 200)), workspace.shared_folder(spark)
+    df, before = frame(spark, features=wide, churn=Y), set(files.matching(spark, f"{folder}/rdd-*"))
+    exploration.forest_ranking(df, list(map(str, range(200))), mllib.RandomForest(trees=2, max_depth=2))
+    [spots] = layout.lay_out(df, 200, [Umap(iterations=2)])
+    left = set(files.matching(spark, f"{folder}/rdd-*")) - before
+    assert sum(files.size_in_bytes(spark, path) for path in left) < wide.nbytes / 2 and spots.count() == len(Y)
