@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
@@ -14,7 +15,7 @@ from holdfast import files, workspace
 from holdfast.explain import partners, shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
-from holdfast.functions.forces import TSne, Umap
+from holdfast.functions.forces import Mesh, TSne, Umap
 from holdfast.models import boosting, histograms, mllib, network, newton, tuning
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
@@ -257,3 +258,25 @@ def test_ranking_and_mapping_leave_no_copy_of_the_features_on_disk(spark):
     [spots] = layout.lay_out(df, 200, [Umap(iterations=2)])
     left = set(files.matching(spark, f"{folder}/rdd-*")) - before
     assert sum(files.size_in_bytes(spark, path) for path in left) < wide.nbytes / 2 and spots.count() == len(Y)
+
+
+def test_a_tile_locates_the_points_that_stand_still_once_per_sweep(monkeypatch):
+    members = pa.table({"row_id": np.arange(len(X)), "x": X[:, 0], "y": X[:, 1]})
+    ends = np.arange(10, len(X))
+    tile = layout._packets("cell", np.zeros_like(ends), ends % 10, ends, np.ones(len(ends), np.float32))
+    mesh = Mesh(-5 - 5j, 0.5, 21)
+    masses = mesh.deposit(X[:, 0] + 1j * X[:, 1])
+    located = recorded(monkeypatch, Mesh, "corners")
+    moved = layout._relax(tile, members, mesh, masses, Umap(), range(20))
+    assert sum(own.nodes.shape[1] > 10 for own in located) == 2
+    assert len(moved) == 10 and np.isfinite(moved["x"]).all()
+
+
+def test_a_large_cell_is_searched_exactly_without_ranking_every_distance(monkeypatch):
+    known = np.random.default_rng(6).integers(0, 12, (1000, 3)).astype(float)
+    ranked = recorded(monkeypatch, np, "partition")
+    shortlists = neighbours._shortlists(known[:50], np.full(50, neighbours._UNBOUNDED), known, 5)
+    query, match, distance = map(np.concatenate, zip(*shortlists))
+    found = match[neighbours._best(query, distance, match, 5)].reshape(50, 5)
+    assert np.array_equal(found, np.argsort(distances(known[:50], known), axis=1, kind="stable")[:, :5])
+    assert sum(own.size for own in ranked) < 50 * len(known) / 10
