@@ -280,3 +280,13 @@ def test_a_large_cell_is_searched_exactly_without_ranking_every_distance(monkeyp
     found = match[neighbours._best(query, distance, match, 5)].reshape(50, 5)
     assert np.array_equal(found, np.argsort(distances(known[:50], known), axis=1, kind="stable")[:, :5])
     assert sum(own.size for own in ranked) < 50 * len(known) / 10
+
+
+def test_a_crowded_bin_gets_all_three_sums_exactly_from_one_visit(monkeypatch):
+    random, rows = np.random.default_rng(7), np.arange(50_000)
+    bins = (random.random((len(rows), 1)) < 0.001).astype(np.uint8)
+    slopes = histograms.derivatives(random.normal(0, 0.1, len(rows)), rows % 2)
+    expected = [np.bincount(bins[:, 0], weights) for weights in (*slopes, None)]
+    visits = recorded(monkeypatch, np, "bincount")
+    request = histograms.Request(-1, 1.0, 0, np.arange(1), 2, None, np.zeros(1, int), None)
+    assert np.array_equal(request.sum_by_cell(bins, *slopes, [rows])[:, 0], expected) and not visits
