@@ -290,3 +290,10 @@ def test_a_crowded_bin_gets_all_three_sums_exactly_from_one_visit(monkeypatch):
     visits = recorded(monkeypatch, np, "bincount")
     request = histograms.Request(-1, 1.0, 0, np.arange(1), 2, None, np.zeros(1, int), None)
     assert np.array_equal(request.sum_by_cell(bins, *slopes, [rows])[:, 0], expected) and not visits
+
+
+def test_trees_grown_in_shared_passes_wait_compressed(training, monkeypatch):
+    monkeypatch.setattr(boosting, "divides_by_model", lambda *_: False)
+    waiting = recorded(monkeypatch, boosting, "_grow_by_row")
+    model = Boosting(trees=1, max_depth=10).fit(training)
+    assert len(bytes(waiting[0][0][0])) < 0.7 * model.node_count * boosting._NODE.itemsize
