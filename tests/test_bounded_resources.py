@@ -16,7 +16,7 @@ from holdfast.explain import partners, shuffling
 from holdfast.features import layout
 from holdfast.features.scaling import fit_feature_vector
 from holdfast.functions.forces import Mesh, TSne, Umap
-from holdfast.models import boosting, histograms, mllib, network, newton, tuning
+from holdfast.models import binning, boosting, histograms, mllib, network, newton, tuning
 from holdfast.models.boosting import Boosting
 from holdfast.models.linear import LinearModel
 from holdfast.models.training import Fit, Learner, TrainingSet
@@ -297,3 +297,11 @@ def test_trees_grown_in_shared_passes_wait_compressed(training, monkeypatch):
     waiting = recorded(monkeypatch, boosting, "_grow_by_row")
     model = Boosting(trees=1, max_depth=10).fit(training)
     assert len(bytes(waiting[0][0][0])) < 0.7 * model.node_count * boosting._NODE.itemsize
+
+
+def test_the_counts_behind_bin_edges_are_merged_on_the_executors(training, monkeypatch):
+    expected = binning.bin_edges(training)
+    monkeypatch.setattr(blocks, "MAX_UNMERGED_BYTES", 1)
+    collected = recorded(monkeypatch, RDD, "collect")
+    assert all(map(np.array_equal, binning.bin_edges(training), expected))
+    assert set(map(len, collected)) == {1}
